@@ -1,7 +1,5 @@
 """The inputs that many queries start from."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,5 +42,5 @@ def dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_then_latest(records: DataFrame) -> list[DataFrame]:
     """The dumps as a stored table meets them: the history when it is set up, then the latest day."""
-    latest = F.lit(records.agg(F.max("dump_date")).first()[0] or date.min)
+    latest = F.lit(records.agg(F.max("dump_date")).first()[0]).cast("date")
     return [records.where(F.col("dump_date") < latest), records.where(F.col("dump_date") == latest)]

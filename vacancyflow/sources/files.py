@@ -71,7 +71,7 @@ def stored_dates(spark: SparkSession, root: str, column: str) -> set[date]:
 def read_dumps(spark: SparkSession, root: str, column: str, days: Collection[date] | None = None) -> DataFrame:
     """Stored dumps as (`column`, `record`), each record whole as JSON text; `days` picks folders."""
     schema = f"record string, {column} date"
-    if not exists(spark, root):
+    if not exists(spark, f"{root}/{column}=*"):
         return spark.createDataFrame([], schema).select(column, "record")
     dumps = spark.read.schema(schema).text(root, lineSep="\n").select(column, "record")
     return dumps if days is None else dumps.where(F.col(column).isin(sorted(days)))
