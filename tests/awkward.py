@@ -28,16 +28,19 @@ ODD_TITLES = [
     "\\N",
     "Ｊava",
 ]
-REQUIREMENTS = [None, "", "SQL, Python", "<hl>sql</hl>, python", "ja<hl>va</hl>/Kotlin", "С++ и Rust2", "ios developer; R."]
+REQUIREMENTS = [None, "", "SQL, Python", "<hl>sql</hl>, python", "ja<hl>va</hl>/Kotlin", "С++ и Rust2"]
+REQUIREMENTS += ["ios developer; R."]
 LABELS = ["Нет опыта", "От 1 года до 3 лет", "От 3 до 6 лет"]
 ODD_LABELS = [None, "", "Нет опыта ", "Более 6 лет", "Более шести", "От 03 до 06", "от 1 до 3", "От 5 лет"]
 PLACES = [("3", "Москва"), ("4", "Алматы")]
 ODD_PLACES = [(None, None), ("", ""), ("5", "Москва"), ("7", "Кольцо"), ("8", None), ("10", "москва"), ("99", "Нигде")]
 ODD_BOUNDS = [None, 0.0, NAN, INFINITY, -50_000.0, 0.25, 300.0, 9e6]
 ODD_CURRENCIES = [None, "", "USD", "usd", "USD ", "KZT", "BAD", "RUB"]
-ODD_TIMES = [None, "", "вчера", "14.10.2023 09:15", "2023-11-31T10:00:00+0300", "2023-10-09T25:10:00+0300", "2023", "2023-10"]
+ODD_TIMES = [None, "", "вчера", "14.10.2023 09:15", "2023-11-31T10:00:00+0300", "2023-10-09T25:10:00+0300"]
+ODD_TIMES += ["2023", "2023-10"]
 TIME_FORMS = ["%Y-%m-%dT%H:%M:%S" + zone for zone in ("+0300", "+03:00", "Z", "", "-0400", ".250Z")]
 TIME_FORMS += [" %Y-%m-%d %H:%M:%S+0300 ", "%Y-%m-%d"]
+UNKNOWN_FIELDS = [{"responses": 3}, {"responses": "3"}, {"schedule": None}, {"a.b": 1, "a": {"b": 2, "C": {"d": [{}]}}}]
 
 # A chain of depth five, a cycle with a tail, a loop, and an unlisted parent.
 PARENTS = {"1": None, "2": "1", "3": "2", "4": "1", "5": "3", "11": "5", "6": "7", "7": "8", "8": "6", "9": "8"}
@@ -54,7 +57,8 @@ class _Draw(random.Random):
     def salary(self, bounds: list = ODD_BOUNDS) -> dict | None:
         low = self.mostly([50_000.0, 75_000.0, 100_000.0, 100_001.0], bounds)
         high = self.mostly([100_000.0, 125_000.0, 150_000.0], bounds)
-        return self.struct(**pay(low, high, self.mostly(["RUR"], ODD_CURRENCIES, 0.25)), gross=self.choice([None, True]))
+        currency = self.mostly(["RUR"], ODD_CURRENCIES, 0.25)
+        return self.struct(**pay(low, high, currency), gross=self.choice([None, True, False]))
 
     def record(self, number: int, day: date, bounds: list = ODD_BOUNDS) -> dict:
         account = self.mostly([1], range(2, 30), 0.6)
@@ -85,8 +89,7 @@ class _Draw(random.Random):
             record = _Draw(number := self.randrange(25)).record(number, START, [None, 0.0, -5.0])
             if self.random() < 0.3:
                 record = {key: value for key, value in reversed(record.items()) if value is not None}
-            extra = [{"responses": 3}, {"responses": "3"}, {"schedule": None}, {"a.b": 1, "a": {"b": 2, "C": {"d": [{}]}}}]
-            records.append(record | self.mostly([{}], extra, 0.3))
+            records.append(record | self.mostly([{}], UNKNOWN_FIELDS, 0.3))
         return records
 
 
@@ -138,15 +141,16 @@ def search_pages() -> list[dict]:
 
 def dump_files() -> list[dict]:
     draw, rows = _Draw(3), []
-    damaged = ["", " ", "[]", "[ ]\n", '{"errors": []}', '[{"id": "1"}, {"id"', '[{"id": "1"}] []', "[{}, 3]", '["{}"]', "[null]"]
+    damaged = ["", " ", "[]", "[ ]\n", '{"errors": []}', '[{"id": "1"}, {"id"', '[{"id": "1"}] []']
+    damaged += ["[{}, 3]", '["{}"]', "[null]"]
     for folder in ("", "north/", "north/old/", "юг 2/"):
         for day in draw.sample(DUMP_DAYS[:8], 6):
             content = as_json(draw.json_records(draw.randint(1, 12)), indent=draw.choice([None, 2]))
             arrived = datetime(day.year, day.month, day.day, 23, 30, tzinfo=UTC) + timedelta(draw.choice([-1, 0, 60]))
             rows.append(dump_file(f"{folder}{day}_vacancies.json", draw.mostly([content], damaged, 0.2), arrived))
     rows += [dump_file(f"broken/2023-10-{2 * day + 1:02}_vacancies.json", text) for day, text in enumerate(damaged)]
-    strays = ["2023-10-02_vacancies.json.bak", "raw_vacancies.json", "2023-02-30_vacancies.json", "x2023-10-02_vacancies.json"]
-    strays += ["2023-10-02_Vacancies.json", "2023-10-02_vacancies.json/notes.txt"]
+    strays = ["2023-10-02_vacancies.json.bak", "raw_vacancies.json", "2023-02-30_vacancies.json"]
+    strays += ["x2023-10-02_vacancies.json", "2023-10-02_Vacancies.json", "2023-10-02_vacancies.json/notes.txt"]
     return rows + [dump_file(f"north/{name}", draw.json_records(2)) for name in strays]
 
 

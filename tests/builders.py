@@ -20,7 +20,8 @@ NOON = datetime(2023, 10, 2, 12, tzinfo=UTC)
 
 
 def entry(code: str, nominal: str, value: str) -> str:
-    return f"<Valute><CharCode>{code}</CharCode><Nominal>{nominal}</Nominal><Name>Валюта</Name><Value>{value}</Value></Valute>"
+    fields = {"CharCode": code, "Nominal": nominal, "Name": "Валюта", "Value": value}
+    return "<Valute>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in fields.items()) + "</Valute>"
 
 
 def sheet(*entries: str) -> bytes:
@@ -67,7 +68,8 @@ def page(search_id: int, number: int, total: int, items: Iterable[dict] = (), **
 
 
 def dump_file(path: str, content: str | list[dict], modified_at: datetime = NOON) -> dict:
-    return {"path": path, "modified_at": modified_at, "content": content if isinstance(content, str) else as_json(content)}
+    text = content if isinstance(content, str) else as_json(content)
+    return {"path": path, "modified_at": modified_at, "content": text}
 
 
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:

@@ -15,7 +15,8 @@ from vacancyflow.operators.skew import join_lookup
 def test_a_lookup_too_large_to_broadcast_joins_hot_cold_null_and_unknown_keys(spark, little_broadcast_room, how):
     keys = [1] * 100 + [None] * 100 + [-1] * 100 + list(range(-5, 60))
     table = {key: f"value {key}" for key in [None, *range(50)]}
-    joined = join_lookup(frame(spark, [(key,) for key in keys], "key int"), frame(spark, table.items(), "key int, v string"), ["key"], how)
+    rows = frame(spark, [(key,) for key in keys], "key int")
+    joined = join_lookup(rows, frame(spark, table.items(), "key int, v string"), ["key"], how)
     assert_same_rows(tuples(joined), [(key, table.get(key)) for key in keys if how == "left" or key in table])
 
 
@@ -38,7 +39,7 @@ def test_ranks_and_quantiles_are_exact_within_and_across_bands(spark):
     ranks = [(name, x, sum(y < x for y in values), len(values)) for name, values in groups.items() for x in set(values)]
     assert_same_rows(tuples(ranked_amounts(rows, ["name"], "x"), "name", "x", "rows_before", "rows_total"), ranks)
     shares = {"least": 0.0, "p10": 0.1, "median": 0.5, "greatest": 1.0}
-    expected = [(name, len(values), *np.quantile(values, list(shares.values())).tolist()) for name, values in groups.items()]
+    expected = [(name, len(xs), *np.quantile(xs, list(shares.values())).tolist()) for name, xs in groups.items()]
     assert_same_rows(tuples(exact_quantiles(rows, ["name"], "x", shares)), expected)
 
 

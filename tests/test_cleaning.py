@@ -45,7 +45,8 @@ def test_typed_records_are_cleaned(spark, rates):
     cleaned = clean_vacancies(raw_frame(spark, RECORDS), rates)
     assert cleaned.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.CLEANED]
     assert kept(cleaned) == KEPT
-    assert set(tuples(cleaned, "day_of_week", "hour", "day", "month", "year")) == {(2, 22, 30, 9, 2023), (2, 9, 2, 10, 2023)}
+    calendar_parts = set(tuples(cleaned, "day_of_week", "hour", "day", "month", "year"))
+    assert calendar_parts == {(2, 22, 30, 9, 2023), (2, 9, 2, 10, 2023)}
 
 
 def test_json_text_and_json_files_are_cleaned_alike(spark, rates, tmp_path):
@@ -80,7 +81,8 @@ def test_a_null_struct_differs_from_a_struct_of_nulls(spark):
 
 def test_marts(spark, rates):
     built = marts.build_marts(clean_vacancies(raw_frame(spark, RECORDS), rates))
-    pairs = [("Analyst", "Москва"), ("Data Engineer", "Алматы"), ("Data Engineer", "Москва"), ("data engineer", "Москва")]
+    titles = ["Analyst", "Data Engineer", "Data Engineer", "data engineer"]
+    pairs = list(zip(titles, ["Москва", "Алматы", "Москва", "Москва"]))
     salaries = [150_000, 150_000, 1_091_000 / 9, 150_000]
     assert tuples(built[marts.SALARY.name]) == [(*pair, salary) for pair, salary in zip(pairs, salaries)]
     assert tuples(built[marts.DEMAND.name]) == [(*pair, count) for pair, count in zip(pairs, [1, 1, 9, 1])]

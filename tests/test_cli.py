@@ -26,7 +26,8 @@ def collector(tmp_path):
 
 
 def test_cleaning_hands_over_to_publishing(spark, run, tmp_path, collector, capsys):
-    run(f"clean --input {collector}/{MONDAY}_vacancies.json --rates {{tmp}}/rates.xml --output {{tmp}}/c --run-date {MONDAY}")
+    dump = collector / f"{MONDAY}_vacancies.json"
+    run(f"clean --input {dump} --rates {{tmp}}/rates.xml --output {{tmp}}/c --run-date {MONDAY}")
     run(f"publish --input {{tmp}}/c --run-date {MONDAY} --target {{tmp}}/m --marts average_salary_by_city_profession")
     mart = spark.read.parquet(str(tmp_path / "m" / "average_salary_by_city_profession"))
     assert tuples(mart) == [("Data Engineer", "Москва", 193_000), ('Аналитик "BI"\n', "Москва", 150_000)]
@@ -48,9 +49,19 @@ def test_real_files_are_merged_but_never_into_their_own_folder(spark, run, tmp_p
     assert tuples(spark.read.json(str(tmp_path / "merged")), "id") == [("1",), ("1",), ("2",), ("2",)]
 
 
+def test_a_backfill_of_real_files_takes_only_its_range(run, tmp_path, collector):
+    for day in ("2023-09-30", "2023-10-01", "2023-10-03"):
+        (collector / f"{day}_vacancies.json").write_text(json.dumps([vacancy()]))
+    paths = "--input {tmp}/collectors --rates {tmp}/rates.xml --output {tmp}/cleaned --report {tmp}/report"
+    run(f"backfill {paths} --first 2023-10-01 --last {MONDAY}")
+    folders = sorted(folder.name for folder in (tmp_path / "cleaned").glob("*=*"))
+    assert folders == ["dump_date=2023-10-01", f"dump_date={MONDAY}"]
+
+
 def test_chosen_days_are_applied_to_a_stored_table(spark, run, tmp_path):
     run("update current --input {data}/raw_vacancies.parquet --output {tmp}/current --days 2023-09-26")
-    assert {str(row.last_seen) for row in CurrentVacancies(spark, str(tmp_path / "current")).read().collect()} == {"2023-09-26"}
+    current = CurrentVacancies(spark, str(tmp_path / "current")).read()
+    assert {str(row.last_seen) for row in current.collect()} == {"2023-09-26"}
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, capsys):

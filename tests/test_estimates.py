@@ -80,6 +80,10 @@ def field(row: dict, path: str):
     return row
 
 
+def mean_pay(rows: list[dict]) -> float:
+    return sum(row["average_salary"] for row in rows) / len(rows)
+
+
 def assert_close_counts(estimates: dict, exact: dict):
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - count) <= max(0.05 * count, 3) for key, count in exact.items())
@@ -94,8 +98,8 @@ def test_normalized_title_mart(results, cleaned_rows):
     expected = []
     for key, rows in groups.items():
         spellings = Counter(row["vacancy_name"] for row in rows)
-        mean = sum(row["average_salary"] for row in rows) / len(rows)
-        expected.append((*key, len(rows), len(spellings), mean, min(spellings, key=lambda name: (-spellings[name], name))))
+        commonest = max(sorted(spellings), key=spellings.get)
+        expected.append((*key, len(rows), len(spellings), mean_pay(rows), commonest))
     assert_same_rows(results["normalized_title_mart"].result(), expected)
 
 
@@ -114,7 +118,8 @@ def test_active_employers(results):
     rows = [(field(row, "area.name"), row["dump_date"], field(row, "employer.id")) for row in awkward.raw_rows()]
     rows = {row for row in rows if all(row)}
     exact = {
-        (region, day): len({e for r, d, e in rows if r == region and 0 <= (day - d).days < 30}) for region, day, _ in rows
+        (region, day): len({who for place, seen, who in rows if place == region and 0 <= (day - seen).days < 30})
+        for region, day, _ in rows
     }
     assert_close_counts({row[:2]: row[2] for row in results["approx_active_employers"].result()}, exact)
 
@@ -157,7 +162,8 @@ def test_salary_quantiles(results, paid_rows):
 
 def test_skill_premiums(results, awkward_dir):
     usable = "id != '' AND average_salary > 0 AND isfinite(average_salary)"
-    observed = run_sql(awkward_dir, f"SELECT id, ln(max(average_salary)) AS y FROM ({SQL['normalize_salary']}) WHERE {usable} GROUP BY id")
+    salaries = f"SELECT id, ln(max(average_salary)) AS y FROM ({SQL['normalize_salary']}) WHERE {usable} GROUP BY id"
+    observed = run_sql(awkward_dir, salaries)
     mentions = {(row["id"], row["skill"]) for row in run_sql(awkward_dir, SQL["skill_mentions"]).to_pylist()}
     design = np.array([[1] + [(id_, skill) in mentions for skill in SKILLS] for id_ in observed["id"].to_pylist()])
     fitted = np.linalg.lstsq(np.vstack([design, np.eye(17)[1:]]), np.append(observed["y"].to_numpy(), np.zeros(16)))[0]
@@ -171,13 +177,14 @@ def test_title_and_region_effects(results, paid_rows):
     design = np.array([[label in member for label in labels] for member in memberships], dtype=float)
     y = np.log([row["average_salary"] for row in paid_rows])
     effects = np.linalg.solve(design.T @ design + np.eye(len(labels)), design.T @ (y - y.mean()))
-    expected = [(*label, int(count), math.exp(effect)) for label, count, effect in zip(labels, design.sum(axis=0), effects)]
+    expected = [(*label, int(n), math.exp(effect)) for label, n, effect in zip(labels, design.sum(axis=0), effects)]
     assert_same_rows(results["title_region_pay_effects"].result(), expected, tolerance=5e-4)
 
 
 def test_models_answer_for_every_odd_id(results):
     ids = sorted({row.get("id") for row in awkward.raw_rows()} - {None, ""})
-    salaries, predicted_roles = results["predict_missing_salary"].result(), results["classify_professional_role"].result()
+    salaries = results["predict_missing_salary"].result()
+    predicted_roles = results["classify_professional_role"].result()
     assert sorted(row[0] for row in salaries) == sorted(row[0] for row in predicted_roles) == ids
     assert all(0 < row[3] < math.inf for row in salaries)
     assert {row[3] for row in predicted_roles} <= {"301", "308"}
@@ -242,6 +249,25 @@ def test_without_train_ids_nothing_is_predicted(spark, rates, tmp_path):
     assert tuples(roles.train_and_score(raw, str(tmp_path))) == [("5", "test", "1", None)]
 
 
+def test_a_single_train_id_without_any_text_is_enough_to_predict(spark, rates, tmp_path):
+    bare = {"id": "1", "salary": pay(70, 70), "professional_roles": [{"id": ""}]}
+    raw = raw_frame(spark, [bare, vacancy(id="2", salary=None)])
+    salaries = tuples(salary.train_and_score(raw, rates, str(tmp_path / "salary")))
+    assert_same_rows(predictions(salaries), [("1", 70.0), ("2", 70.0)])
+    assert predictions(tuples(roles.train_and_score(raw, str(tmp_path / "role")))) == [("1", ""), ("2", "")]
+
+
+def test_salary_by_profession(results, cleaned_rows):
+    profession_of = {row[0]: row[3] for row in results["cluster_professions"].result()}
+    groups = defaultdict(list)
+    for row in cleaned_rows:
+        groups[profession_of[row["vacancy_name"]], row["region_name"]].append(row)
+    expected = [
+        (*key, len({row["vacancy_name"] for row in rows}), len(rows), mean_pay(rows)) for key, rows in groups.items()
+    ]
+    assert_same_rows(results["salary_by_profession"].result(), expected)
+
+
 def test_titles_of_one_job_in_both_languages_are_one_profession(learned):
     found = defaultdict(set)
     for title, _, _, profession, _ in learned[2]["professions"].result():
@@ -255,7 +281,8 @@ def test_forecast_beats_last_week_and_ignores_the_test_days(spark, tmp_path):
     draw, counts = np.random.default_rng(3), {}
     for days in range(42):
         for region, level in enumerate([12, 5, 2, 1]):
-            counts[f"Город {region}", MONDAY + timedelta(days)] = int(draw.poisson(level * (0.3 if days % 7 > 4 else 1))) + 1
+            mean = level * (0.3 if days % 7 > 4 else 1)
+            counts[f"Город {region}", MONDAY + timedelta(days)] = int(draw.poisson(mean)) + 1
     records = [
         {"id": f"{day}/{number}", "area": {"name": region}, "dump_date": day}
         for (region, day), count in counts.items()
@@ -267,7 +294,8 @@ def test_forecast_beats_last_week_and_ignores_the_test_days(spark, tmp_path):
     assert stored_metrics(tmp_path)["error"] == pytest.approx(error)
     assert error < 0.9 * sum((actual - counts[region, day - timedelta(7)]) ** 2 for region, day, actual, _ in rows)
 
-    flood = [{"id": str(n), "area": {"name": f"Город {n % 6}"}, "dump_date": MONDAY + timedelta(38)} for n in range(300)]
+    test_day = MONDAY + timedelta(38)
+    flood = [{"id": str(n), "area": {"name": f"Город {n % 6}"}, "dump_date": test_day} for n in range(300)]
     flooded = tuples(forecast.backtest(raw_frame(spark, records + flood), str(tmp_path)))
     assert [(row[:2], row[3]) for row in flooded] == [(row[:2], row[3]) for row in rows]
 
@@ -288,14 +316,16 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
     candidates = defaultdict(list)
     for a, b in combinations(vacancies, 2):
         shared = {name for name in ("title", "skills", "place") if a[name] == b[name] and a[name] is not None}
-        tiers = [t for t, fields in enumerate(similar.MATCHES) if shared >= set(fields) and ("title" in fields or a["skills"])]
-        if tiers and a["employer"] != b["employer"]:
+        tiers = [tier for tier, fields in enumerate(similar.MATCHES) if shared >= set(fields)]
+        if tiers and ("title" in shared or a["skills"]) and a["employer"] != b["employer"]:
+            distance = abs(a["pay_step"] - b["pay_step"])
             for own, other in ((a, b), (b, a)):
-                candidates[own["id"]].append((tiers[0], abs(a["pay_step"] - b["pay_step"]), other["id"], other["employer"]))
+                candidates[own["id"]].append((tiers[0], distance, other["id"], other["employer"]))
     expected = []
     for own, others in candidates.items():
         best = {employer: other for *_, other, employer in sorted(others, reverse=True)}
         in_order = [other for *_, other, employer in sorted(others) if best[employer] == other]
         expected += [(own, position, other) for position, other in enumerate(in_order[:3], 1)]
-    described = frame(spark, vacancies, "id string, employer string, title string, skills int, place string, pay_step int")
+    schema = "id string, employer string, title string, skills int, place string, pay_step int"
+    described = frame(spark, vacancies, schema)
     assert_same_rows(tuples(similar.nearest_vacancies(described, 3), "id", "position", "similar_id"), expected)

@@ -65,9 +65,13 @@ def test_merging_replaces_the_history_and_reports_corrupt_dumps(spark, tmp_path)
     history, report = str(tmp_path / "history"), str(tmp_path / "report")
     ingestion.merge_dumps(files_of(spark, {WEDNESDAY: [vacancy()]}), history, report)
     # The second dump is cut off on purpose.
-    ingestion.merge_dumps(files_of(spark, {MONDAY: [{"new": 1}] * 2, TUESDAY: as_json([vacancy()] * 2)[:-9]}), history, report)
+    dumps = files_of(spark, {MONDAY: [{"new": 1}] * 2, TUESDAY: as_json([vacancy()] * 2)[:-9]})
+    ingestion.merge_dumps(dumps, history, report)
     assert tuples(read_dumps(spark, history, "dump_date")) == [(MONDAY, '{"new":1}')] * 2
-    assert [json.loads(line)["path"] for line in lines_under(tmp_path / "report")] == [f"north/{TUESDAY}_vacancies.json"]
+    (corrupt,) = map(json.loads, lines_under(tmp_path / "report"))
+    assert corrupt["path"] == f"north/{TUESDAY}_vacancies.json"
+    ingestion.merge_dumps(files_of(spark, {}), history, report)
+    assert read_dumps(spark, history, "dump_date").isEmpty()
 
 
 def test_a_backfill_resumes_and_a_rerun_replaces_only_its_own_dates(spark, rates, tmp_path):

@@ -76,7 +76,8 @@ def test_late_rows_restarts_and_a_replayed_batch_change_nothing(name, finished,
 
 def test_each_accepted_record_is_released_once(finished, awkward_dir):
     released = finished["stream_search_progress"].result().released_records().select("search_id", "page", "position")
-    assert_same_table(released.toArrow(), run_sql(awkward_dir, f"SELECT search_id, page, position FROM ({SQL['search_hits']})"))
+    hits = run_sql(awkward_dir, SQL["search_hits"]).select(released.columns)
+    assert_same_table(released.toArrow(), hits)
 
 
 def test_corrupt_dumps_are_reported_once(spark, finished, awkward_dir):
@@ -98,4 +99,5 @@ def test_stale_rows_are_set_aside_whole(spark, finished, awkward_dir):
 
 
 def test_a_job_that_has_seen_nothing_has_an_empty_result(spark, tmp_path):
-    assert tuples(DumpIngestion(spark, str(tmp_path)).read()) == tuples(SlidingDemand(spark, str(tmp_path)).read()) == []
+    for kind in (DumpIngestion, SlidingDemand):
+        assert tuples(kind(spark, str(tmp_path)).read()) == []

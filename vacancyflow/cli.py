@@ -10,9 +10,9 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vacancyflow import schemas
+from vacancyflow.functions.times import on_days
 from vacancyflow.jobs import cleaning, daily, ingestion, publishing
 from vacancyflow.jobs.incremental import ActiveEmployers, CurrentVacancies, IncrementalSalaryMart
 from vacancyflow.models import roles, salary
@@ -23,7 +23,7 @@ from vacancyflow.plans.catalog import QUERIES
 from vacancyflow.session import build_session
 from vacancyflow.sinks.files import write_table
 from vacancyflow.sinks.marts import MartTarget, mart_target
-from vacancyflow.sources.files import read_collector_files, read_rate_file, read_raw, stream_collector_files
+from vacancyflow.sources.files import dump_glob, read_collector_files, read_rate_file, read_raw, stream_collector_files
 from vacancyflow.sources.tables import stream_parquet
 from vacancyflow.storage import require_apart
 from vacancyflow.streaming.closures import ClosedVacancies
@@ -51,8 +51,8 @@ _OPTIONS = {
     "--rate-date": {**_DAY, "default": DEFAULT_RATE_DATE, "help": "the day whose rates convert salaries"},
     "--run-date": {**_DAY, "help": "the day that the run stands for"},
     "--days": {**_DAY, "nargs": "+", "help": "the days to process; all by default"},
-    "--first": {**_DAY, "default": date.min, "help": "the first day to process"},
-    "--last": {**_DAY, "default": date.max, "help": "the last day to process"},
+    "--first": {**_DAY, "help": "the first day to process"},
+    "--last": {**_DAY, "help": "the last day to process"},
     "--resume": {"action": "store_true", "help": "skip the days that are already there"},
     "--input-format": {"choices": ["json", "parquet", "orc"], "default": "json"},
     "--multiline": {"action": "store_true", "help": "each JSON file is one pretty-printed array"},
@@ -76,13 +76,15 @@ def _target(args: Namespace) -> MartTarget:
     return mart_target(args.target, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else None)
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path) if path.endswith(".parquet") else read_collector_files(spark, path)
+def _files(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_collector_files(spark, path, dump_glob(first, last))
 
 
 def _dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     raw = read_raw(spark, args.input, "parquet")
-    return raw.where(F.col("dump_date").isin(args.days)) if args.days else raw
+    return raw.where(on_days("dump_date", args.days)) if args.days else raw
 
 
 def run_daily(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +96,9 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Write one JSON dump per crawl day from the search log."""
     pages = spark.read.parquet(args.input)
-    ingestion.extract_dumps(pages.where(F.col("run_date").isin(args.days)) if args.days else pages, args.output, args.report)
+    if args.days:
+        pages = pages.where(on_days("run_date", args.days))
+    ingestion.extract_dumps(pages, args.output, args.report)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +124,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Clean a range of the collectors' dumps into one CSV folder per date."""
-    files, rates = _files(spark, args.input), _rates(spark, args)
+    files, rates = _files(spark, args.input, args.first, args.last), _rates(spark, args)
     cleaning.clean_dump_files(files, rates, args.output, args.report, args.first, args.last, args.resume)
 
 
@@ -199,7 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("land", land, "--input --output")
     add("merge", merge, "--input --output --report")
     add("ingest", ingest, "--input --output", "--every")
-    add("clean", clean, "--input --rates --output --run-date", "--rate-date --input-format --multiline --cleaned-format")
+    formats = "--input-format --multiline --cleaned-format"
+    add("clean", clean, "--input --rates --output --run-date", f"--rate-date {formats}")
     add("backfill", backfill, "--input --rates --output --report", "--first --last --resume --rate-date")
     add("publish", publish, "--input --run-date --target", "--marts --cleaned-format --jdbc-properties")
     add("update", update, "--input --output", "--days --rates --rate-date", ["current", "salary-mart", "employers"])

@@ -30,6 +30,8 @@ SKILLS = (
 )
 
 _WORD_CHARACTERS = r"\p{L}\p{Nd}+#"
+# Java looks behind by whole code points only if the pattern itself holds one beyond 16 bits.
+_ASTRAL_LETTER = "\N{MATHEMATICAL BOLD CAPITAL A}"
 
 
 def filled(*fields: str) -> Column:
@@ -81,7 +83,8 @@ def words(text: Column | str) -> Column:
 def skill_mask(text: Column | str) -> Column:
     """The skills that a text mentions as whole words: bit i stands for `SKILLS[i]`."""
     any_skill = "|".join(re.escape(skill) for skill in SKILLS)
-    pattern = f"(?:^|[^{_WORD_CHARACTERS}])({any_skill})(?![{_WORD_CHARACTERS}])"
+    # The cheap first test rules out most positions.
+    pattern = f"(?=[a-z])(?<![{_WORD_CHARACTERS}{_ASTRAL_LETTER}])({any_skill})(?![{_WORD_CHARACTERS}])"
     bits = F.expr("map({})".format(", ".join(f"'{skill}', {1 << place}" for place, skill in enumerate(SKILLS))))
     found = F.regexp_extract_all(searchable(text), F.lit(pattern), 1)
     return F.coalesce(F.aggregate(found, F.lit(0), lambda mask, skill: mask.bitwiseOR(bits[skill])), F.lit(0))

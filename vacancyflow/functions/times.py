@@ -1,5 +1,8 @@
 """Publication times and their calendar parts. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +60,12 @@ def calendar_parts(instant: Column | str, zone: Column | str = "UTC") -> list[Co
     ]
 
 
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of `days`. On a partition column this prunes folders."""
+    listed = ", ".join(f"DATE'{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})" if days else "false")
+
+
 def dates_between(first: Column | str, last: Column | str, step: int = 1) -> Column:
     """An array of every `step`-th date from `first` through `last`."""
     return F.transform(F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step)), F.date_from_unix_date)

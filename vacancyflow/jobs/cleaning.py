@@ -2,16 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from vacancyflow.functions.times import on_days
 from vacancyflow.jobs.ingestion import report_corrupt_dumps
 from vacancyflow.operators.cleaning import clean_vacancies, parse_records
 from vacancyflow.operators.dump_files import dated_dumps, dump_records
 from vacancyflow.operators.skew import spread
 from vacancyflow.reports.quality import distinct_records, rejected_records
 from vacancyflow.sinks.files import write_cleaned, write_cleaned_days, write_table
-from vacancyflow.sources.files import day_folder, stored_dates
+from vacancyflow.sources.files import day_folder, read_dumps, stored_dates
 
 
 def cleaned_folder(root: str, run_date: date) -> str:
@@ -31,8 +31,8 @@ def clean_dump_files(
     rates: DataFrame,
     root: str,
     report_path: str,
-    first: date = date.min,
-    last: date = date.max,
+    first: date | None = None,
+    last: date | None = None,
     resume: bool = False,
 ) -> None:
     """Clean the dumps dated `first` through `last`, pooled over all collectors, into one CSV folder per date.
@@ -40,10 +40,10 @@ def clean_dump_files(
     Duplicates are whole JSON records that are equal within a date. A date's folder appears only when it is
     complete, so with `resume` a stopped backfill skips the dates that it has finished.
     """
-    dumps = dated_dumps(files).where(f"dump_date BETWEEN DATE'{first}' AND DATE'{last}'")
+    dumps = dated_dumps(files).where(f"dump_date BETWEEN DATE'{first or date.min}' AND DATE'{last or date.max}'")
     stored = stored_dates(files.sparkSession, root, "dump_date")
-    if resume and stored:
-        dumps = dumps.where(~F.col("dump_date").isin(sorted(stored)))
+    if resume:
+        dumps = dumps.where(~on_days("dump_date", stored))
     days = [row.dump_date for row in dumps.select("dump_date").distinct().collect()] if stored else []
     dumps = spread(dumps)
     records = parse_records(dump_records(dumps).drop("path"))
@@ -51,6 +51,11 @@ def clean_dump_files(
     report_corrupt_dumps(dumps, report_path)
 
 
+def clean_history(spark: SparkSession, history_root: str, rates: DataFrame) -> DataFrame:
+    """A merged JSON history, cleaned as one batch, so that a record counts once however many days hold it."""
+    return clean_vacancies(parse_records(read_dumps(spark, history_root, "dump_date")), rates)
+
+
 def compact_history(raw: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with one copy of each record, and return it."""
     return write_table(distinct_records(raw), path)

@@ -7,10 +7,10 @@ from datetime import date
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from vacancyflow import schemas
+from vacancyflow.functions.times import on_days
 from vacancyflow.jobs.ingestion import extract_dumps
 from vacancyflow.jobs.publishing import publish
 from vacancyflow.operators.cleaning import clean_vacancies, parse_records
@@ -18,7 +18,6 @@ from vacancyflow.operators.marts import SALARY, salary_and_demand
 from vacancyflow.sinks.files import land_raw, write_cleaned_days
 from vacancyflow.sinks.marts import MartTarget
 from vacancyflow.sources.files import read_cleaned, read_dumps, stored_dates
-from vacancyflow.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +49,6 @@ def _run_stage(name: str, stage: Callable[[], None]) -> None:
         stage()
 
 
-def _cleaned_days(spark: SparkSession, folders: DailyFolders, days: Collection[date]) -> DataFrame:
-    if not exists(spark, folders.cleaned):
-        return spark.createDataFrame([], _CLEANED_BY_DAY)
-    return read_cleaned(spark, folders.cleaned, _CLEANED_BY_DAY).where(F.col(DAY).isin(sorted(days)))
-
-
 def run_days(
     pages: DataFrame,
     rates: DataFrame,
@@ -70,11 +63,14 @@ def run_days(
     """
     spark = pages.sparkSession
     if run_dates is not None:
-        pages = pages.where(F.col(DAY).isin(sorted(run_dates)))
+        pages = pages.where(on_days(DAY, run_dates))
     _run_stage("extraction", lambda: extract_dumps(pages, folders.dumps, folders.failed_searches))
 
     dumped = stored_dates(spark, folders.dumps, DAY)
     days = dumped if run_dates is None else dumped & set(run_dates)
+    if not days:
+        log.info("there is no dump for these days")
+        return salary_and_demand(spark.createDataFrame([], _CLEANED_BY_DAY), per=[DAY])
 
     def land() -> None:
         land_raw(read_dumps(spark, folders.dumps, DAY, days), folders.landing, DAY)
@@ -83,11 +79,10 @@ def run_days(
         records = parse_records(read_dumps(spark, folders.landing, DAY, days))
         write_cleaned_days(clean_vacancies(records, rates, per=[DAY]), folders.cleaned, DAY, days)
 
-    if days:
-        _run_stage("landing", land)
-        _run_stage("cleaning", clean)
-        if max(dumped) in days:
-            _run_stage("publishing", lambda: publish(_cleaned_days(spark, folders, [max(days)]), target, [SALARY]))
-    else:
-        log.info("there is no dump for these days")
-    return salary_and_demand(_cleaned_days(spark, folders, days), per=[DAY])
+    _run_stage("landing", land)
+    _run_stage("cleaning", clean)
+    cleaned = read_cleaned(spark, folders.cleaned, _CLEANED_BY_DAY)
+    latest = max(dumped)
+    if latest in days:
+        _run_stage("publishing", lambda: publish(cleaned.where(on_days(DAY, [latest])), target, [SALARY]))
+    return salary_and_demand(cleaned.where(on_days(DAY, days)), per=[DAY])

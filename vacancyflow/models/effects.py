@@ -1,5 +1,6 @@
 """Ridge regressions of log salary, which tell what a skill, a title or a region adds to pay."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -18,6 +19,7 @@ from vacancyflow.storage import materialize
 EFFECT_TOLERANCE = 2e-4
 # Residuals this far below their starting size are rounding noise.
 _NOISE_FLOOR = 1e-14
+MAX_STEPS = 1000
 
 
 def skill_premiums(raw: DataFrame, rates: DataFrame) -> DataFrame:
@@ -68,20 +70,22 @@ def _region_effects(cells: DataFrame) -> Lookup:
         F.expr("sum(n) AS row_count"), F.expr("1 + sum(n - n * n / title_weight) AS d"), F.expr("sum(rest) AS r")
     )
     regions = Lookup.of(start.selectExpr("*", "0D AS x", "0D AS p", "0D AS s"))
-    alpha = gamma = tolerance = None
-    while True:
-        spent = regions.attach_to(cells, ["region"]).selectExpr("region", f"{_left_by_titles('n * r / d')} AS part")
-        parts = spent.groupBy("region").agg(F.sum("part").alias("part"))
-        state = materialize(regions.table.join(parts, "region").selectExpr("*", "r / d + part AS w"))
-        residual, new_gamma, delta = state.selectExpr("max(abs(r))", "sum(r * r / d)", "sum(w * r / d)").first()
-        tolerance = tolerance or max(EFFECT_TOLERANCE, _NOISE_FLOOR * (residual or 0))
-        if (residual or 0) <= tolerance:
+    tolerance, alpha, last_gamma = None, 1.0, math.inf
+    for _ in range(MAX_STEPS):
+        parts = regions.attach_to(cells, ["region"]).selectExpr("region", f"{_left_by_titles('n * r / d')} AS part")
+        applied = regions.table.join(parts.groupBy("region").agg(F.sum("part").alias("part")), "region")
+        state = materialize(applied.selectExpr("*", "r / d + part AS w"))
+        sums = state.selectExpr("coalesce(max(abs(r)), 0)", "sum(r * r / d)", "sum(w * r / d)")
+        residual, gamma, delta = sums.first()
+        tolerance = tolerance or max(EFFECT_TOLERANCE, _NOISE_FLOOR * residual)
+        if residual <= tolerance:
             return replace(regions, table=state.select("region", "row_count", "x"))
-        beta = new_gamma / gamma if gamma else 0.0
-        alpha, gamma = new_gamma / (delta - (beta * new_gamma / alpha if gamma else 0.0)), new_gamma
+        beta = gamma / last_gamma
+        alpha, last_gamma = gamma / (delta - beta * gamma / alpha), gamma
         turned = state.withColumns({"p": F.expr(f"r / d + {beta}D * p"), "s": F.expr(f"w + {beta}D * s")})
-        moved = turned.selectExpr("region", "row_count", "d", f"r - {alpha}D * s AS r", f"x + {alpha}D * p AS x", "p", "s")
-        regions = replace(regions, table=moved)
+        moved = turned.withColumns({"r": F.expr(f"r - {alpha}D * s"), "x": F.expr(f"x + {alpha}D * p")})
+        regions = replace(regions, table=moved.drop("part", "w"))
+    raise RuntimeError(f"the region effects have not converged in {MAX_STEPS} steps")
 
 
 def title_and_region_effects(cleaned: DataFrame) -> DataFrame:

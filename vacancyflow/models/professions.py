@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.text import normalized_title, words
+from vacancyflow.operators.marts import salary_and_demand
 from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.storage import materialize
 
@@ -102,7 +103,8 @@ def _learn_professions(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     terms = [row.term for row in by_term.orderBy(F.desc("uses"), "term").take(MODEL_TERMS)]
     names = [row.core_title for row in cores]
 
-    summary = profiles.join(_numbered(spark, "core_title", names), "core_title").join(_numbered(spark, "term", terms), "term")
+    core_numbers, term_numbers = _numbered(spark, "core_title", names), _numbered(spark, "term", terms)
+    summary = profiles.join(core_numbers, "core_title").join(term_numbers, "term")
     cells = summary.selectExpr("core_title_number", "term_number", "uses / core_size").toArrow()
     rows, columns, values = (column.to_numpy() for column in cells.columns)
     shares = np.zeros((len(names), len(terms)))
@@ -118,6 +120,24 @@ def _learn_professions(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(F.broadcast(spark.createDataFrame(pa.table(table))) for table in tables)
 
 
+def _closest_professions(profiles: DataFrame) -> DataFrame:
+    """Per `core_title` that resembles a profession, the closest one and its `similarity`."""
+    weights, loadings = _learn_professions(profiles)
+    weighted = profiles.join(weights, "term").selectExpr("core_title", "term", "uses * weight AS value")
+    # A core has at most one row per term of the model.
+    unit = "try_divide(value, sqrt(sum(value * value) OVER (PARTITION BY core_title))) AS unit"
+    return (
+        weighted.selectExpr("*", unit)
+        .join(loadings, "term")
+        .groupBy("core_title", "profession")
+        .agg(F.expr("sum(unit * loading) AS similarity"))
+        .where(f"similarity >= {RELATED}")
+        .groupBy("core_title")
+        .agg(F.max(F.struct("similarity", "profession")).alias("closest"))
+        .select("core_title", "closest.*")
+    )
+
+
 def cluster_titles(raw: DataFrame) -> DataFrame:
     """Per title: its `vacancy_count`, `core_title`, `profession`, and the core's `similarity` to that profession.
 
@@ -137,12 +157,17 @@ def cluster_titles(raw: DataFrame) -> DataFrame:
     uses = mentions.where("core_title != ''").groupBy("core_title", "term").agg(F.count("*").alias("uses"))
     profiles = materialize(join_lookup(uses, sizes, ["core_title"]))
 
-    weights, loadings = _learn_professions(profiles)
-    weighted = profiles.join(weights, "term").selectExpr("core_title", "term", "uses * weight AS value")
-    # A core has at most one row per term of the model.
-    unit = weighted.selectExpr("*", "try_divide(value, sqrt(sum(value * value) OVER (PARTITION BY core_title))) AS unit")
-    matches = unit.join(loadings, "term").groupBy("core_title", "profession").agg(F.expr("sum(unit * loading) AS similarity"))
-    best = matches.where(f"similarity >= {RELATED}").groupBy("core_title").agg(F.max(F.struct("similarity", "profession")).alias("best"))
-    return join_lookup(titles.table, best, ["core_title"], "left").selectExpr(
-        "vacancy_name", "vacancy_count", "core_title", "coalesce(best.profession, core_title) AS profession", "best.similarity"
+    assigned = join_lookup(titles.table, _closest_professions(profiles), ["core_title"], "left")
+    profession = "coalesce(profession, core_title) AS profession"
+    return assigned.selectExpr("vacancy_name", "vacancy_count", "core_title", profession, "similarity")
+
+
+def profession_mart(cleaned: DataFrame, titles: DataFrame) -> DataFrame:
+    """Salary and demand per region and profession, for the `titles` that `cluster_titles` has assigned."""
+    by_title = materialize(salary_and_demand(cleaned))
+    assigned = join_lookup(by_title, titles.select("vacancy_name", "profession"), ["vacancy_name"])
+    return assigned.groupBy("profession", "region_name").agg(
+        F.expr("count(*) AS title_count"),
+        F.expr("sum(demand_count) AS demand_count"),
+        F.expr("sum(average_salary * demand_count) / sum(demand_count) AS average_salary"),
     )

@@ -57,7 +57,8 @@ def train_and_score(raw: DataFrame, folder: str) -> DataFrame:
         return score(None, examples)
     encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT)
     bayes = NaiveBayes(smoothing=SMOOTHING).fit(encoder.transform(roles.transform(train)))
-    model = PipelineModel([encoder, bayes, IndexToString(inputCol="prediction", outputCol="predicted_role", labels=labels)])
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=labels)
+    model = PipelineModel([encoder, bayes, decoder])
     save_model(model, folder)
     actual = F.col("actual_role")
     metrics = score(model, examples.where("split = 'test'")).agg(

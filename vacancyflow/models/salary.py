@@ -60,7 +60,8 @@ def _log_quartiles(train: DataFrame) -> list[float] | None:
 def _fit(train: DataFrame, quartiles: list[float]) -> PipelineModel:
     low, _, high = quartiles
     reach = FENCE_REACH * max(high - low, _LEAST_RANGE)
-    plausible = train.withColumn("label", F.ln("actual_salary")).where(F.col("label").between(low - reach, high + reach))
+    labelled = train.withColumn("label", F.ln("actual_salary"))
+    plausible = labelled.where(F.col("label").between(low - reach, high + reach))
     counts = plausible.select(F.explode("tokens").alias("token")).groupBy("token").count()
     commonest = counts.orderBy(F.desc("count"), "token").take(FEATURE_COUNT)
     row_count = plausible.count()

@@ -31,6 +31,8 @@ MATCHES = (
 # Pay counts in steps of 10 percent between these monthly amounts.
 PAY_STEP, LOWEST_PAY, HIGHEST_PAY = 1.1, 5_000, 5_000_000
 
+_PROFILE = ["title", "skills", "place", "pay_step"]
+
 
 def describe_vacancies(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Per `id`: its `employer`, `title`, `skills`, `place` and `pay_step`.
@@ -76,44 +78,59 @@ def _best_per_employer(candidates: str, count: int) -> str:
     return f"aggregate(sort_array({candidates}), slice({candidates}, 1, 0), (kept, it) -> {keep})"
 
 
-def nearest_vacancies(vacancies: DataFrame, count: int = 5) -> DataFrame:
-    """For the rows of `describe_vacancies`, up to `count` suggestions each, from as many other employers.
+def _first_employers(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """Within `keys`, each employer's least `id`, for the `count` employers whose ids come first."""
+    offers = rows.groupBy(*keys, "employer").agg(F.min("id").alias("id"))
+    return top_per_group(offers, keys, ["id"], count).drop("position")
 
-    Ties go to the least id. Sharing no skills at all is no match by itself.
-    """
 
-    def group_of(fields: tuple[str, ...]) -> str:
-        known = " AND ".join(f"{field} IS NOT NULL" for field in fields) if "title" in fields else "skills != 0"
-        return f"IF({known}, to_json(struct({', '.join(fields)})), NULL)"
+def _group_key(fields: tuple[str, ...]) -> str:
+    """The text shared by the vacancies that match in `fields`. Having no skills is no match by itself."""
+    known = " AND ".join(f"{field} IS NOT NULL" for field in fields) if "title" in fields else "skills != 0"
+    return f"IF({known}, to_json(struct({', '.join(fields)})), NULL)"
 
-    groups = ", ".join(group_of(fields) for fields in MATCHES)
-    members = vacancies.selectExpr("id", "employer", "pay_step", f"posexplode(array({groups})) AS (tier, shared)")
-    members = members.where("shared IS NOT NULL")
 
-    # One more than asked for, because a vacancy's own employer may be among them.
-    offers = members.groupBy("tier", "shared", "pay_step", "employer").agg(F.min("id").alias("id"))
-    contenders = top_per_group(offers, ["tier", "shared", "pay_step"], ["id"], count + 1)
-    lists = contenders.groupBy("tier", "shared").agg(F.expr("collect_list(struct(pay_step AS step, id, employer)) AS offers"))
+def _shortlists(members: DataFrame, count: int) -> DataFrame:
+    """Per group (`shared`) and `pay_step`, the `count` employers nearest in pay, each with its best vacancy."""
+    groups = (
+        _first_employers(members, ["tier", "shared", "pay_step"], count)
+        .groupBy("tier", "shared")
+        .agg(F.expr("collect_list(struct(pay_step AS step, id, employer)) AS offers"))
+    )
     ranked = "transform(offers, it -> struct(tier, abs(it.step - pay_step) AS distance, it.id, it.employer)) AS ranked"
-    shortlists = (
-        lists.where("size(offers) > 1")
+    return (
+        groups.where("size(offers) > 1")
         .selectExpr("*", "explode(array_distinct(offers.step)) AS pay_step")
         .selectExpr("shared", "pay_step", ranked)
-        .selectExpr("shared", "pay_step", f"{_best_per_employer('ranked', count + 1)} AS shortlist")
+        .selectExpr("shared", "pay_step", f"{_best_per_employer('ranked', count)} AS shortlist")
     )
 
-    pooled = (
-        join_lookup(members, shortlists, ["shared", "pay_step"])
-        .groupBy("id")
-        .agg(F.expr("flatten(collect_list(filter(shortlist, it -> it.employer != employer))) AS pool"))
+
+def nearest_vacancies(vacancies: DataFrame, count: int = 5) -> DataFrame:
+    """For the rows of `describe_vacancies`, up to `count` suggestions each, from as many other employers.
+
+    Ties go to the least id. Vacancies with the same profile share one list, which is one longer than asked
+    for because it may hold a vacancy's own employer.
+    """
+    offers = materialize(_first_employers(vacancies, _PROFILE, count + 1))
+    groups = f"posexplode(array({', '.join(map(_group_key, MATCHES))})) AS (tier, shared)"
+    members = offers.selectExpr("*", groups).where("shared IS NOT NULL")
+    profiles = offers.select(_PROFILE).distinct().selectExpr("*", groups).where("shared IS NOT NULL")
+    lists = (
+        join_lookup(profiles, _shortlists(members, count + 1), ["shared", "pay_step"])
+        .groupBy(_PROFILE)
+        .agg(F.expr("flatten(collect_list(shortlist)) AS pool"))
+        .selectExpr(*_PROFILE, f"{_best_per_employer('pool', count + 1)} AS best")
     )
+    others = f"posexplode(slice(filter(best, it -> it.employer != employer), 1, {count})) AS (rank, other)"
+    suggestions = join_lookup(vacancies, lists, _PROFILE).selectExpr("id", others)
     match_names = F.lit([",".join(fields) for fields in MATCHES])
-    return pooled.selectExpr("id", f"posexplode({_best_per_employer('pool', count)}) AS (place, best)").select(
+    return suggestions.select(
         "id",
-        (F.col("place") + 1).alias("position"),
-        F.col("best.id").alias("similar_id"),
-        match_names[F.col("best.tier")].alias("shared"),
-        F.col("best.distance").alias("pay_steps_apart"),
+        (F.col("rank") + 1).alias("position"),
+        F.col("other.id").alias("similar_id"),
+        match_names[F.col("other.tier")].alias("shared"),
+        F.col("other.distance").alias("pay_steps_apart"),
     )
 
 

@@ -1,6 +1,7 @@
 """Raw vacancy records to the flat, 13-column cleaned table with salaries in roubles."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,6 @@ FLAT_FIELDS = {
     "published_at": "published_at",
 }
 
-# A record without one of these can never be cleaned, so it is dropped in the scan, before any shuffle.
-_MAY_SURVIVE = " AND ".join(f"{path} IS NOT NULL" for name, path in FLAT_FIELDS.items() if name != "currency")
-
 
 def require_fields(raw: DataFrame) -> DataFrame:
     """`raw`, if it has all the fields that the cleaning reads."""
@@ -82,29 +80,39 @@ def normalize_salary(raw: DataFrame, rates: DataFrame, keep: Sequence[str] = ())
     )
 
 
-def derive_cleaned(
-    raw: DataFrame, rates: DataFrame, keep: Sequence[str] = (), zone: str = "UTC", one_sided: str = "drop"
-) -> DataFrame:
-    """Every record with the 13 cleaned columns, null where they cannot be derived.
-
-    The flat fields, `published_ts` and the unconverted `amount` stay alongside them.
-    """
-    parsed = flatten_vacancy(raw, keep).select(
-        "*",
+@cache
+def _parsed_fields(one_sided: str) -> tuple[Column, ...]:
+    """Built once, like `_final_columns`: from Python that takes longer than planning a query with them."""
+    return (
         vacancy_id(F.col("id")).alias("vacancy_id"),
         experience_years(F.col("experience_label")).alias("experience"),
         published_ts("published_at").alias("published_ts"),
         salary_midpoint("salary_from", "salary_to", one_sided).alias("amount"),
     )
-    return attach_rate(parsed, rates).select(
-        "*",
-        F.expr("name AS vacancy_name"),
-        F.expr("published_at AS publish_date"),
+
+
+@cache
+def _final_columns(zone: str) -> tuple[Column, ...]:
+    return (
+        F.col("name").alias("vacancy_name"),
+        F.col("published_at").alias("publish_date"),
         _in_roubles(F.col("amount")).alias("average_salary"),
         *calendar_parts("published_ts", zone),
     )
 
 
+def derive_cleaned(
+    raw: DataFrame, rates: DataFrame, keep: Sequence[str] = (), zone: str = "UTC", one_sided: str = "drop"
+) -> DataFrame:
+    """Every record with the 13 cleaned columns, null where they cannot be derived.
+
+    The flat fields, `published_ts` and the unconverted `amount` stay alongside them. Texts are parsed
+    before the join, where filters on the cleaned columns cannot make Spark parse them again.
+    """
+    parsed = flatten_vacancy(raw, keep).select("*", *_parsed_fields(one_sided))
+    return attach_rate(parsed, rates).select("*", *_final_columns(zone))
+
+
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Rows without null or NaN in any cleaned column. Empty strings and zero salaries stay."""
     return rows.dropna(subset=schemas.CLEANED.names)
@@ -124,12 +132,19 @@ def project_cleaned(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.select(*keep, *schemas.CLEANED.names)
 
 
+def _candidates(raw: DataFrame, one_sided: str = "drop") -> DataFrame:
+    """Without the records that lack a needed field, which are thus dropped in the scan, before any shuffle."""
+    optional = {"currency"} if one_sided == "drop" else {"currency", "salary_from", "salary_to"}
+    needed = ["salary", *(path for name, path in FLAT_FIELDS.items() if name not in optional)]
+    return require_fields(raw).where(" AND ".join(f"{path} IS NOT NULL" for path in needed))
+
+
 def surviving_records(
-    raw: DataFrame, rates: DataFrame, per: Sequence[str] = (), zone: str = "UTC", one_sided: str = "drop"
+    raw: DataFrame, rates: DataFrame, keep: Sequence[str] = (), zone: str = "UTC", one_sided: str = "drop"
 ) -> DataFrame:
-    """The rows of `clean_vacancies` with all the columns of `derive_cleaned`."""
-    candidates = require_fields(raw).where(_MAY_SURVIVE) if one_sided == "drop" else require_fields(raw)
-    return drop_incomplete(derive_cleaned(dedup_raw(candidates, per), rates, per, zone, one_sided))
+    """The rows of `clean_vacancies` with all the columns of `derive_cleaned` and the fields in `keep`."""
+    records = dedup_raw(_candidates(raw, one_sided), per=keep)
+    return drop_incomplete(derive_cleaned(records, rates, keep, zone, one_sided))
 
 
 def clean_vacancies(
@@ -148,7 +163,7 @@ def clean_with_fingerprints(raw: DataFrame, rates: DataFrame) -> DataFrame:
 
     Jobs that meet copies in different batches remember the 32-byte fingerprints instead of the records.
     """
-    marked = require_fields(raw).where(_MAY_SURVIVE).withColumn("fingerprint", row_fingerprint(record_fields(raw)))
+    marked = _candidates(raw).withColumn("fingerprint", row_fingerprint(record_fields(raw)))
     keep = ["dump_date", "fingerprint"]
     return project_cleaned(drop_incomplete(derive_cleaned(marked, rates, keep)), keep)
 

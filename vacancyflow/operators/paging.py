@@ -79,33 +79,35 @@ class SearchLog:
 
     def __init__(self, log: DataFrame):
         self._log = log
-        judged = judge_pages(spread(log.drop("fetched_at"))).drop("body")
-        self.pages = materialize(judged.distinct())
-        self._stops = Lookup.of(walk_searches(self.pages.withColumn("first_page", F.lit(0))))
-
-    @property
-    def stops(self) -> DataFrame:
-        """One row per search; see `walk_searches`."""
-        return self._stops.table
+        self._pages = materialize(judge_pages(spread(log.drop("fetched_at"))).drop("body"))
+        self._stops = Lookup.of(walk_searches(self._pages.withColumn("first_page", F.lit(0))))
 
     def _before_stop(self, pages: DataFrame) -> DataFrame:
         walked = self._stops.attach_to(pages, ["search_id"])
-        return walked.where("page >= 0 AND page < stop_page").select(pages.columns)
+        return walked.where("page >= 0 AND page < stop_page").select(pages.columns).distinct()
 
     def accepted_pages(self) -> DataFrame:
         """The judged pages that count, once each."""
-        return self._before_stop(self.pages)
+        return self._before_stop(self._pages)
 
     def accepted_bodies(self) -> DataFrame:
         """(`search_id`, `page`, `run_date`, `tag`, `body`) of the pages that count, once each."""
-        return self._before_stop(self._log.select("search_id", "page", "run_date", "tag", "body")).distinct()
+        return self._before_stop(self._log.select("search_id", "page", "run_date", "tag", "body"))
 
     def records(self) -> DataFrame:
         """The `page_items` of the pages that count. A vacancy that was returned twice appears twice."""
         return page_items(self.accepted_bodies())
 
+    def searches(self) -> DataFrame:
+        """The rows of `walk_searches` with each search's least `run_date` and `tag`, and what page 0 `found`."""
+        logged = self._pages.groupBy("search_id").agg(
+            F.min("run_date").alias("run_date"),
+            F.min("tag").alias("tag"),
+            F.expr("max(IF(page = 0 AND sound, found, NULL)) AS found"),
+        )
+        return logged.join(self._stops.table, "search_id")
+
     def failures(self) -> DataFrame:
         """The searches that did not run to their end, with day, tag, page and HTTP status."""
-        searches = self.pages.groupBy("search_id").agg(F.min("run_date").alias("run_date"), F.min("tag").alias("tag"))
-        failed = self.stops.where("outcome != 'complete'").join(searches, "search_id")
-        return failed.selectExpr("search_id", "run_date", "tag", "outcome", "stop_page AS page", "stop_status AS status")
+        failed = self.searches().where("outcome != 'complete'").drop("found")
+        return failed.withColumnsRenamed({"stop_page": "page", "stop_status": "status"})

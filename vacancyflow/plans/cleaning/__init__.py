@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancyflow import schemas
 from vacancyflow.jobs import cleaning as jobs
+from vacancyflow.jobs.ingestion import merge_dumps
 from vacancyflow.operators import cleaning
 from vacancyflow.plans import inputs
 from vacancyflow.reports import quality
@@ -76,3 +77,15 @@ def unconverted_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancies that one dump holds in differing copies, which the cleaning counts more than once."""
     return quality.conflicting_copies(inputs.whole_records(spark, data_dir))
+
+
+def one_sided_salary_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each title's mean salary would move if one salary bound were enough."""
+    return quality.one_sided_bias(inputs.whole_records(spark, data_dir), inputs.rates(spark, data_dir))
+
+
+def clean_merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the collectors' dumps into one JSON history, and clean that history as one batch."""
+    root = fresh_folder(spark, "merge")
+    merge_dumps(inputs.dump_files(spark, data_dir), f"{root}/history", f"{root}/corrupt_dumps")
+    return jobs.clean_history(spark, f"{root}/history", inputs.rates(spark, data_dir))

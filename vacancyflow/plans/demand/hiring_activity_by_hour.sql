@@ -1,6 +1,7 @@
 -- uses: publications
 WITH moments AS (
-    SELECT DISTINCT id, published_ts, timezone('Europe/Moscow', timezone('UTC', published_ts)) AS clock FROM publications
+    SELECT DISTINCT id, published_ts, timezone('Europe/Moscow', timezone('UTC', published_ts)) AS clock
+    FROM publications
 ), week AS (
     SELECT weekday::INT AS weekday, unnest(range(24))::INT AS hour FROM range(1, 8) AS days(weekday)
 )

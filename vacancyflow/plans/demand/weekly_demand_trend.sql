@@ -4,7 +4,8 @@ WITH counts AS (
     FROM cleaned GROUP BY ALL
 ), weeks AS (
     SELECT vacancy_name, week_start, coalesce(ids, 0) AS vacancy_count
-    FROM (SELECT vacancy_name, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    FROM (SELECT vacancy_name,
+                 unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
           FROM counts GROUP BY vacancy_name)
     LEFT JOIN counts USING (vacancy_name, week_start)
 )

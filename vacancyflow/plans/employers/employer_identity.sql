@@ -1,6 +1,7 @@
 -- uses: flat_rows
 WITH RECURSIVE names AS (
-    SELECT DISTINCT employer_id, nullif(lower(trim(employer_name, ' ')), '') AS name FROM flat_rows WHERE employer_id != ''
+    SELECT DISTINCT employer_id, nullif(lower(trim(employer_name, ' ')), '') AS name
+    FROM flat_rows WHERE employer_id != ''
 ), reached AS (
     SELECT DISTINCT employer_id, employer_id AS other FROM names
     UNION

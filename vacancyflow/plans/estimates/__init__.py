@@ -65,3 +65,9 @@ def cluster_professions(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vacancy, the five most comparable ones of other employers."""
     return similar.suggest(inputs.raw(spark, data_dir), inputs.rates(spark, data_dir))
+
+
+def salary_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary and demand mart by learned profession instead of by exact title."""
+    titles = professions.cluster_titles(inputs.raw(spark, data_dir))
+    return professions.profession_mart(inputs.cleaned(spark, data_dir), titles)

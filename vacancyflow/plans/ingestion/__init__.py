@@ -98,3 +98,8 @@ def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_dump_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days for which a collector delivered no usable dump."""
     return collectors.missing_days(spread(inputs.dump_files(spark, data_dir)))
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each crawl day and search word, whether any search ran to its end."""
+    return searches.crawl_coverage(inputs.search_log(spark, data_dir))

@@ -2,7 +2,8 @@
 WITH RECURSIVE members AS (
     SELECT row_number() OVER () AS number, batch, NULL::VARCHAR AS field_path, record AS member FROM file_items
     UNION ALL
-    SELECT number, batch, concat_ws('.', field_path, key), member -> ('/' || replace(replace(key, '~', '~0'), '/', '~1'))
+    SELECT number, batch, concat_ws('.', field_path, key),
+           member -> ('/' || replace(replace(key, '~', '~0'), '/', '~1'))
     FROM (SELECT *, unnest(json_keys(member)) AS key FROM members WHERE json_type(member) = 'OBJECT')
 )
 SELECT field_path,

@@ -9,7 +9,8 @@ WITH sheets AS (
            regexp_extract(entry, '<Value> *([+-]?[0-9]*[.,]?[0-9]*) *</Value>', 1) AS price
     FROM (SELECT rate_date, unnest(entries) AS entry, generate_subscripts(entries, 1) AS position FROM sheets)
 )
-SELECT rate_date, currency, TRY_CAST(replace(price, ',', '.') AS DOUBLE) / nullif(TRY_CAST(nominal AS DOUBLE), 0) AS rate
+SELECT rate_date, currency,
+       TRY_CAST(replace(price, ',', '.') AS DOUBLE) / nullif(TRY_CAST(nominal AS DOUBLE), 0) AS rate
 FROM entries
 WHERE currency != ''
 QUALIFY row_number() OVER (PARTITION BY rate_date, currency ORDER BY position) = 1

@@ -3,7 +3,8 @@ WITH walks AS (
     SELECT search_id, count(*) AS page_count, bool_or(pages <= page) AS ended, max(found) FILTER (page = 0) AS found
     FROM walked_pages GROUP BY ALL
 ), hits AS (
-    SELECT search_id, count(*) AS item_count, count(DISTINCT nullif(id, '')) AS vacancy_count FROM search_hits GROUP BY ALL
+    SELECT search_id, count(*) AS item_count, count(DISTINCT nullif(id, '')) AS vacancy_count
+    FROM search_hits GROUP BY ALL
 ), searches AS (
     SELECT search_id, tag, coalesce(page_count, 0) AS page_count, coalesce(item_count, 0) AS item_count,
            coalesce(vacancy_count, 0) AS vacancy_count, found, ended

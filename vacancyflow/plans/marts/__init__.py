@@ -63,3 +63,8 @@ def incremental_salary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_title_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary and demand mart with the spellings of a title merged into one profession."""
     return salaries.by_normalized_title(inputs.cleaned(spark, data_dir))
+
+
+def take_home_salary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary mart after income tax, so that gross and net offers can be compared."""
+    return salaries.take_home(inputs.whole_records(spark, data_dir), inputs.rates(spark, data_dir))

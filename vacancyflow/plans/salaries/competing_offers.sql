@@ -11,5 +11,6 @@ SELECT own.*,
        count(*) FILTER (rival.salary_to < own.salary_from) AS lower
 FROM offers AS own
 LEFT JOIN offers AS rival
-    ON rival.vacancy_name = own.vacancy_name AND rival.region_name = own.region_name AND rival.employer_id != own.employer_id
+    ON rival.vacancy_name = own.vacancy_name AND rival.region_name = own.region_name
+    AND rival.employer_id != own.employer_id
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: paid
 WITH quartiles AS (
-    SELECT vacancy_name, experience, quantile_cont(average_salary, 0.25) AS q1, quantile_cont(average_salary, 0.75) AS q3
+    SELECT vacancy_name, experience, quantile_cont(average_salary, 0.25) AS q1,
+           quantile_cont(average_salary, 0.75) AS q3
     FROM paid GROUP BY ALL HAVING count(*) >= 8
 )
 SELECT vacancy_id, vacancy_name, experience, average_salary, q1, q3,

@@ -1,8 +1,9 @@
 -- `records` with the UTC time of publication.
 SELECT * EXCLUDE (parts),
        TRY_CAST(parts.day || ' ' || coalesce(nullif(parts.time, ''), '00:00:00') AS TIMESTAMP)
-       - to_minutes(coalesce(TRY_CAST(parts.sign || '1' AS INT) * (TRY_CAST(parts.hours AS INT) * 60
-                                                                   + TRY_CAST(parts.minutes AS INT)), 0)) AS published_ts
+       - to_minutes(coalesce(
+           TRY_CAST(parts.sign || parts.hours AS INT) * 60 + TRY_CAST(parts.sign || parts.minutes AS INT), 0
+       )) AS published_ts
 FROM (
     SELECT *, regexp_extract(
         trim(published_at, ' '),

@@ -8,7 +8,8 @@ WITH RECURSIVE supports AS (
     SELECT subsets.id, skills || ',' || skill, skill, set_size + 1, expected * support
     FROM subsets JOIN supports ON supports.id = subsets.id AND skill > greatest_skill
 )
-SELECT skills, set_size, count(*) AS vacancy_count, count(*) / (SELECT count(DISTINCT id) FROM skill_mentions) AS support,
+SELECT skills, set_size, count(*) AS vacancy_count,
+       count(*) / (SELECT count(DISTINCT id) FROM skill_mentions) AS support,
        count(*) / (SELECT count(DISTINCT id) FROM skill_mentions) / max(expected) AS lift
 FROM subsets GROUP BY skills, set_size
 HAVING 200 * count(*) >= (SELECT count(DISTINCT id) FROM skill_mentions)

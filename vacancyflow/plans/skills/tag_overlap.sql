@@ -1,6 +1,7 @@
 -- uses: search_hits
 WITH sets AS (
-    SELECT tag, id, count(*) OVER (PARTITION BY tag) AS size FROM (SELECT DISTINCT tag, id FROM search_hits WHERE id != '')
+    SELECT tag, id, count(*) OVER (PARTITION BY tag) AS size
+    FROM (SELECT DISTINCT tag, id FROM search_hits WHERE id != '')
 )
 SELECT a.tag AS tag_a, b.tag AS tag_b, a.size AS count_a, b.size AS count_b, count(*) AS shared,
        count(*) / (a.size + b.size - count(*)) AS similarity

@@ -16,8 +16,12 @@ RECRUITERS_ZONE = "Europe/Moscow"
 
 def top_titles(raw: DataFrame, count: int = 10) -> DataFrame:
     """Each region's titles with the most distinct ids, and their share of all its titles' ids."""
-    rows = raw.where(filled("id", "name", "area.name")).selectExpr("area.name AS region_name", "name AS vacancy_name", "id")
-    titles = materialize(rows.groupBy("region_name", "vacancy_name").agg(F.count_distinct("id").alias("vacancy_count")))
+    titles = materialize(
+        raw.where(filled("id", "name", "area.name"))
+        .selectExpr("area.name AS region_name", "name AS vacancy_name", "id")
+        .groupBy("region_name", "vacancy_name")
+        .agg(F.count_distinct("id").alias("vacancy_count"))
+    )
     totals = titles.groupBy("region_name").agg(F.sum("vacancy_count").alias("total"))
     leaders = top_per_group(titles, ["region_name"], [F.desc("vacancy_count"), "vacancy_name"], count)
     return leaders.join(totals, "region_name").selectExpr(

@@ -69,9 +69,13 @@ def account_groups(raw: DataFrame) -> DataFrame:
     rows = raw.where(filled("employer.id")).selectExpr("employer.id AS employer_id", "employer.name AS name", "id")
     spellings = rows.select("employer_id", "name").distinct()
     names = materialize(spellings.selectExpr("employer_id", "lower(trim(name)) AS name"))
-    ends = names.where(filled("name")).groupBy("name").agg(F.expr("min(employer_id) AS b"), F.expr("max(employer_id) AS z"))
-    shared_names = ends.where("b != z").drop("z")
-    links = join_lookup(names, shared_names, ["name"]).selectExpr("employer_id AS a", "b")
+    shared_names = (
+        names.where(filled("name"))
+        .groupBy("name")
+        .agg(F.min("employer_id").alias("least_id"), F.max("employer_id").alias("greatest_id"))
+        .where("least_id != greatest_id")
+    )
+    links = join_lookup(names, shared_names, ["name"]).selectExpr("employer_id AS a", "least_id AS b")
 
     linked = connected_components(links).toDF("employer_id", "component")
     accounts = names.select("employer_id").distinct().join(linked, "employer_id", "left")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from vacancyflow.functions.money import salary_midpoint
 from vacancyflow.functions.text import experience_years
@@ -95,20 +96,46 @@ def field_profile(raw: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> Da
     return profile.withColumn("place", F.lit(list(fields))[F.col("place")]).withColumnRenamed("place", "field")
 
 
+def _leaves(path: str, kind: DataType) -> list[str]:
+    """A value as arguments for a hash, which would otherwise pass over nulls without a trace."""
+    if isinstance(kind, StructType):
+        inner = [leaf for field in kind for leaf in _leaves(f"{path}.`{field.name}`", field.dataType)]
+    else:
+        inner = [f"to_json({path})" if isinstance(kind, ArrayType) else path]
+    return [f"{path} IS NULL", *inner]
+
+
 def conflicting_copies(raw: DataFrame) -> DataFrame:
-    """The ids that one dump holds as differing records, with the top-level fields in which they differ."""
+    """The ids that one dump holds as differing records, with the top-level fields in which they differ.
+
+    Records are told apart by their full content. Only a hash of each field goes on to the second shuffle,
+    where it is compared with those of the same id and dump.
+    """
     fields = sorted(set(record_fields(raw)) - {"id"})
+    hashes = (f"xxhash64({', '.join(_leaves(f'`{name}`', raw.schema[name].dataType))})" for name in fields)
+    differing = (f"IF(min({hashed}) != max({hashed}), '{name}', NULL)" for name, hashed in zip(fields, hashes))
     variants = identified(raw).groupBy(raw.columns).agg(F.count("*").alias("copies"))
-    # Inside a struct a null is a value like any other.
-    differing = ", ".join(f"IF(min(struct(`{name}`)) != max(struct(`{name}`)), '{name}', NULL)" for name in fields)
     groups = variants.groupBy("dump_date", "id").agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("count(*) AS variant_count"),
-        F.expr(f"concat_ws(',', {differing}) AS differing_fields"),
+        F.expr(f"concat_ws(',', {', '.join(differing)}) AS differing_fields"),
     )
     return groups.where("variant_count > 1")
 
 
+def one_sided_bias(raw: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per title, the mean salary as published and as it would be if one salary bound were enough."""
+    rows = surviving_records(raw, rates, one_sided="use")
+    two_sided = salary_midpoint("salary_from", "salary_to").isNotNull()
+    titles = rows.groupBy("vacancy_name").agg(
+        F.count_if(two_sided).alias("cleaned_rows"),
+        F.count_if(~two_sided).alias("one_sided_rows"),
+        F.avg(F.when(two_sided, F.col("average_salary"))).alias("average_salary"),
+        F.avg("average_salary").alias("lenient_salary"),
+    )
+    return titles.withColumn("ratio", F.try_divide("lenient_salary", "average_salary"))
+
+
 def unconverted_currencies(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """The foreign or unknown currency codes whose cleaned salaries pass as roubles, and why."""
     foreign = surviving_records(raw.where(~F.col("salary.currency").eqNullSafe(BASE_CURRENCY)), rates)

@@ -16,6 +16,8 @@ from vacancyflow.storage import materialize
 
 # The lower bounds, in years, of the job board's four experience levels.
 EXPERIENCE_LEVELS = ("0", "1", "3", "6")
+# The standard rate of Russian personal income tax.
+INCOME_TAX_RATE = 0.13
 
 
 def at_publication_rate(raw: DataFrame, fixed_rates: DataFrame, dated_rates: DataFrame) -> DataFrame:
@@ -34,6 +36,21 @@ def at_publication_rate(raw: DataFrame, fixed_rates: DataFrame, dated_rates: Dat
     )
 
 
+def take_home(raw: DataFrame, rates: DataFrame, tax_rate: float = INCOME_TAX_RATE) -> DataFrame:
+    """The salary mart after income tax. The published mart mixes amounts before and after tax.
+
+    An amount that is marked neither way is taken as it stands, and counted in `unmarked_rows`.
+    """
+    rows = surviving_records(raw, rates, keep=["salary.gross"])
+    return rows.groupBy("vacancy_name", "region_name").agg(
+        F.expr("count(*) AS demand_count"),
+        F.expr("count_if(gross) AS gross_rows"),
+        F.expr("count_if(gross IS NULL) AS unmarked_rows"),
+        F.expr("avg(average_salary) AS average_salary"),
+        F.expr(f"avg(average_salary * IF(gross, 1 - {tax_rate}D, 1)) AS take_home_salary"),
+    )
+
+
 def percentiles(cleaned: DataFrame) -> DataFrame:
     """The exact 10th, 50th and 90th percentile per region and experience level."""
     shares = {"p10": 0.1, "median": 0.5, "p90": 0.9}
@@ -53,8 +70,8 @@ def outliers(cleaned: DataFrame, min_rows: int = 8, reach: float = 1.5) -> DataF
 
 def market_position(cleaned: DataFrame) -> DataFrame:
     """Where each salary, in whole roubles, stands among all salaries for the same title."""
-    usable = with_usable_salary(cleaned)
-    rows = materialize(usable.selectExpr("vacancy_id", "vacancy_name", "region_name", "round(average_salary) AS salary"))
+    usable = with_usable_salary(cleaned).withColumn("salary", F.round("average_salary"))
+    rows = materialize(usable.select("vacancy_id", "vacancy_name", "region_name", "salary"))
     ranks = ranked_amounts(rows, ["vacancy_name"], "salary").selectExpr(
         "vacancy_name", "salary", "rows_total AS peer_count", "rows_before AS lower_count"
     )

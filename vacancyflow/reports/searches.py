@@ -29,16 +29,13 @@ def search_hits(log: SearchLog) -> DataFrame:
 
 def search_completeness(log: SearchLog) -> DataFrame:
     """Per search, why it ended and how much it collected of the `found` that it announced."""
-    searches = log.pages.groupBy("search_id").agg(
-        F.min("tag").alias("tag"), F.expr("max(IF(page = 0 AND sound, found, NULL)) AS found")
-    )
     collected = (
         _with_id_and_name(log.records())
         .groupBy("search_id")
         .agg(F.expr("count(*) AS items"), F.expr("count(DISTINCT nullif(id, '')) AS ids"))
     )
     return (
-        log.stops.join(searches, "search_id")
+        log.searches()
         .join(collected, "search_id", "left")
         .selectExpr(
             "search_id",
@@ -52,6 +49,20 @@ def search_completeness(log: SearchLog) -> DataFrame:
     )
 
 
+def crawl_coverage(log: SearchLog) -> DataFrame:
+    """Per crawl day and tag, whether any search ran to its end, so that the day's dump holds the tag in full.
+
+    A failed search that a retry made up for leaves no hole; `best_pages` tells how far the best one came.
+    """
+    by_day_and_tag = log.searches().groupBy("run_date", "tag")
+    return by_day_and_tag.agg(
+        F.expr("count(*) AS search_count"),
+        F.expr("count_if(outcome != 'complete') AS failed_count"),
+        F.expr("max(stop_page) AS best_pages"),
+        F.expr("bool_or(outcome = 'complete') AS covered"),
+    )
+
+
 def tag_demand_and_salary(log: SearchLog, rates: DataFrame) -> DataFrame:
     """Per tag, its hits and distinct vacancies, and the mean salary after cleaning its hits on their own."""
     hits = parse_records(log.records().select("tag", "record"))

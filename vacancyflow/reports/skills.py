@@ -13,15 +13,17 @@ from vacancyflow.storage import materialize
 
 def skill_masks(raw: DataFrame) -> DataFrame:
     """Per `id`, the skills in any of its titles (`title_mask`) and in any title or requirement (`mask`)."""
-    texts = identified(raw).select("id", "name", "snippet.requirement").distinct()
-    masks = texts.select("id", skill_mask("name").alias("title"), skill_mask("requirement").alias("requirement"))
-    return masks.groupBy("id").agg(F.expr("bit_or(title) AS title_mask"), F.expr("bit_or(title | requirement) AS mask"))
+    rows = identified(raw).select(
+        "id", skill_mask("name").alias("title"), skill_mask("snippet.requirement").alias("requirement")
+    )
+    return rows.groupBy("id").agg(F.expr("bit_or(title) AS title_mask"), F.expr("bit_or(title | requirement) AS mask"))
 
 
 def mentions(raw: DataFrame) -> DataFrame:
     """One row per id and skill that it mentions, and whether a title does."""
     skills = skill_masks(raw).select("*", F.posexplode(F.lit(list(SKILLS))).alias("place", "skill"))
-    return skills.where("getbit(mask, place) = 1").selectExpr("id", "skill", "getbit(title_mask, place) = 1 AS in_title")
+    mentioned = skills.where("getbit(mask, place) = 1")
+    return mentioned.selectExpr("id", "skill", "getbit(title_mask, place) = 1 AS in_title")
 
 
 def frequent_sets(raw: DataFrame, one_in: int = 200) -> DataFrame:
@@ -36,8 +38,12 @@ def frequent_sets(raw: DataFrame, one_in: int = 200) -> DataFrame:
 
     bits = f"filter(transform(sequence(0, {len(SKILLS) - 1}), place -> shiftleft(1, place)), bit -> mask & bit != 0)"
     subsets = f"aggregate({bits}, array(0), (sets, bit) -> concat(sets, transform(sets, s -> s | bit)))"
-    counts = baskets.selectExpr("ids", f"explode({subsets}) AS subset").groupBy("subset")
-    frequent = counts.agg(F.sum("ids").alias("vacancy_count")).where(f"subset != 0 AND {one_in} * vacancy_count >= {total}")
+    frequent = (
+        baskets.selectExpr("ids", f"explode({subsets}) AS subset")
+        .groupBy("subset")
+        .agg(F.sum("ids").alias("vacancy_count"))
+        .where(f"subset != 0 AND {one_in} * vacancy_count >= {total}")
+    )
 
     own_supports = F.filter(supports, lambda _, place: F.getbit("subset", place) == 1)
     support = F.col("vacancy_count") / max(total, 1)

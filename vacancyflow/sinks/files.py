@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from vacancyflow import schemas
+from vacancyflow.functions.times import on_days
 from vacancyflow.sources.files import CSV_DIALECT, day_folder, stored_dates
 from vacancyflow.storage import materialize
 
@@ -39,7 +40,7 @@ def write_merged(records: DataFrame, root: str, column: str) -> None:
 def land_raw(records: DataFrame, root: str, column: str) -> None:
     """Store the days that `root` lacks, and leave those that have landed untouched."""
     landed = stored_dates(records.sparkSession, root, column)
-    write_dumps(records.where(~F.col(column).isin(sorted(landed))) if landed else records, root, column)
+    write_dumps(records.where(~on_days(column, landed)), root, column)
 
 
 def _save_cleaned(writer: DataFrameWriter, path: str, file_format: str) -> None:
@@ -79,6 +80,6 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_report(problems: DataFrame, path: str, subject: str) -> None:
     """Replace a JSON Lines report of problems, and log a warning that points to it if there are any."""
     problems.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    count = problems.sparkSession.read.text(path).count()
-    if count:
-        log.warning("%s: %d, listed in %s", subject, count, path)
+    example = problems.sparkSession.read.text(path).first()
+    if example:
+        log.warning("%s are listed in %s, for example %s", subject, path, example.value)

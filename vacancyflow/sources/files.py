@@ -1,15 +1,16 @@
 """Raw records, collectors' folders, rate sheets and cleaned rows as they lie in files."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancyflow import schemas
+from vacancyflow.functions.times import on_days
 from vacancyflow.sources.tables import ANY_FILE_AGE
-from vacancyflow.storage import exists, glob
+from vacancyflow.storage import glob
 
 # Shared by writer and reader, so that padding, quotes, backslashes and line breaks survive.
 CSV_DIALECT = {
@@ -41,15 +42,28 @@ def _as_dump_files(files: DataFrame) -> DataFrame:
     return files.selectExpr("path", "modificationTime AS modified_at", "CAST(content AS string) AS content")
 
 
-def read_collector_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root`, at any depth, in the layout of the `dump_files` table."""
-    return _as_dump_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root))
+def dump_glob(first: date | None = None, last: date | None = None) -> str:
+    """A glob for the names of dumps; with both dates, for that range only."""
+    if first is None or last is None:
+        return "????-??-??_vacancies.json"
+    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+    return "{" + ",".join(map(str, days)) + "}_vacancies.json"
+
+
+def read_collector_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+    """The files under `root`, at any depth, in the layout of the `dump_files` table.
+
+    Only files whose name matches the glob `names` are opened. Spark passes over files of no bytes.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    return _as_dump_files(reader.load(root))
 
 
 def stream_collector_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `root` as they arrive. A collector must move a finished file into place."""
+    """The dumps under `root` as they arrive. A collector must move a finished file into place."""
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
-    return _as_dump_files(reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).load(root))
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=dump_glob(), **ANY_FILE_AGE)
+    return _as_dump_files(reader.load(root))
 
 
 def read_rate_file(spark: SparkSession, path: str, rate_date: date) -> DataFrame:
@@ -71,15 +85,15 @@ def stored_dates(spark: SparkSession, root: str, column: str) -> set[date]:
 def read_dumps(spark: SparkSession, root: str, column: str, days: Collection[date] | None = None) -> DataFrame:
     """Stored dumps as (`column`, `record`), each record whole as JSON text; `days` picks folders."""
     schema = f"record string, {column} date"
-    if not exists(spark, f"{root}/{column}=*"):
+    if not stored_dates(spark, root, column):
         return spark.createDataFrame([], schema).select(column, "record")
     dumps = spark.read.schema(schema).text(root, lineSep="\n").select(column, "record")
-    return dumps if days is None else dumps.where(F.col(column).isin(sorted(days)))
+    return dumps if days is None else dumps.where(on_days(column, days))
 
 
 def read_appended(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """A Parquet table that a stream appends to, which is empty until its first batch."""
-    if not exists(spark, root):
+    if not glob(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).select(schema.names)
 

@@ -47,12 +47,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a path or glob."""
-    files, location = _locate(spark, pattern)
-    return bool(files.globStatus(location))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
     files, location = _locate(spark, path)

@@ -53,7 +53,7 @@ class ClosedVacancies(StreamJob):
             arrived = arrived.union(self._sightings.read(batch).where(due))
 
         vacancies = extend_dates(self._sightings, arrived, ["id"], batch)
-        both = vacancies.select("id", _closures("old_dates", old_horizon).alias("old"), _closures("dates", horizon).alias("new"))
+        both = vacancies.withColumns({"old": _closures("old_dates", old_horizon), "new": _closures("dates", horizon)})
         declared = both.selectExpr("id", "inline(array_except(new, old))", "false AS removed")
         disproved = "inline(filter(old, it -> NOT array_contains(new.last_seen, it.last_seen)))"
         self._closed.upsert(declared.union(both.selectExpr("id", disproved, "true AS removed")), batch)

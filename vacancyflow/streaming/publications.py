@@ -66,7 +66,8 @@ class SlidingDemand(StreamJob):
     def _periods(dates: str, weight: int) -> str:
         """The stretches of period ends that a sorted array of dates covers; they never overlap."""
         last_day = f"least(day + {SEARCH_PERIOD_DAYS - 1}, get({dates}, place + 1) - 1)"
-        return f"transform({dates}, (day, place) -> struct(day AS first_day, {last_day} AS last_day, {weight} AS weight))"
+        period = f"struct(day AS first_day, {last_day} AS last_day, {weight} AS weight)"
+        return f"transform({dates}, (day, place) -> {period})"
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
         vacancies = extend_dates(self._published, rows, ["region_name", "id"], batch).where("dates != old_dates")

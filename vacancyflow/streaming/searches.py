@@ -27,7 +27,8 @@ class SearchFailures(StreamJob):
             F.expr(f"count_if(NOT status <=> {HTTP_OK}) AS failure_count"),
             F.expr("count_if(status IS NULL) AS timeout_count"),
         )
-        counts = intervals.selectExpr("window.start AS interval_start", "*", "failure_count / request_count AS failure_share")
+        share = "failure_count / request_count AS failure_share"
+        counts = intervals.selectExpr("window.start AS interval_start", "*", share)
         return {"counts": upserts_into(self._counts, counts.drop("window"))}
 
     def read(self) -> DataFrame:
