@@ -63,6 +63,12 @@ def test_a_dump_without_any_salary_is_no_error(spark, rates, tmp_path):
     assert clean_vacancies(raw, rates).isEmpty()
 
 
+def test_json_that_holds_no_vacancies_is_refused(spark, tmp_path):
+    (tmp_path / "dump.json").write_text('{"errors": [{"type": "quota"}]}')
+    with pytest.raises(schemas.SchemaError, match="only errors"):
+        read_raw(spark, str(tmp_path / "dump.json"))
+
+
 def test_one_sided_salaries_and_another_zone_can_be_chosen(spark, rates):
     cleaned = clean_vacancies(raw_frame(spark, RECORDS[8:11]), rates, zone="Europe/Moscow", one_sided="use")
     assert tuples(cleaned, "vacancy_id", "average_salary", "hour") == [(7, 120_000, 12), (8, 80_000, 12)]

@@ -42,10 +42,11 @@ def test_real_files_are_ingested_once_and_late_ones_are_picked_up(spark, run, tm
     assert tuples(landed, "record_count", "vacancy_count") == [(1, 1), (4, 2)]
 
 
-def test_real_files_are_merged_but_never_into_their_own_folder(spark, run, tmp_path, collector):
+def test_real_files_are_landed_and_merged_but_never_into_their_own_folder(spark, run, tmp_path, collector):
     with pytest.raises(ValueError, match="outside"):
         run("merge --input {tmp}/collectors --output {tmp}/collectors/merged --report {tmp}/report")
-    run("merge --input {tmp}/collectors --output {tmp}/merged --report {tmp}/report")
+    run("land --input {tmp}/collectors --output {tmp}/landing")
+    run("merge --input {tmp}/landing --output {tmp}/merged --report {tmp}/report")
     assert tuples(spark.read.json(str(tmp_path / "merged")), "id") == [("1",), ("1",), ("2",), ("2",)]
 
 

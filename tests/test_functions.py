@@ -1,10 +1,11 @@
+import json
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from vacancyflow.functions import json_text, money, paths, text, times
+from vacancyflow.functions import hashing, json_text, money, paths, text, times
 
 NAN = float("nan")
 
@@ -137,6 +138,7 @@ def test_fingerprints_ignore_only_order_layout_and_null_members(spark):
         ['{"a": ["x"]}'],
         ['{"a": "\\"b\\":null"}'],
         ['{"a": ""}'],
+        [json.dumps({"a": 'long "quoted"\n' * 50_000})],
     ]
     digests = iter(evaluate(spark, lambda x: F.hex(json_text.json_fingerprint(x)), sum(groups, [])))
     per_group = [{next(digests) for _ in group} for group in groups]
@@ -144,6 +146,16 @@ def test_fingerprints_ignore_only_order_layout_and_null_members(spark):
     assert len(set.union(*per_group)) == len(groups)
 
 
+def test_row_fingerprints_tell_nulls_apart_at_every_depth(spark):
+    structs = [None, {}, {"a": "x"}, {"b": "x"}, {"a": ""}, {"a": "x", "b": ""}, {"a": "", "b": "x"}]
+    arrays = [None, [], [None], [{}], [{"a": "x"}], [None, {"a": "x"}], [{"a": "x"}, None]]
+    values = [(struct, array, number) for struct in structs for array in arrays for number in (None, 0.0, -0.0, NAN)]
+    rows = frame(spark, values, "s struct<a: string, b: string>, l array<struct<a: string>>, n double")
+    marked = rows.withColumn("fingerprint", hashing.row_fingerprint(rows.schema.fields))
+    counts = [marked.select(columns).distinct().count() for columns in (["fingerprint"], marked.columns)]
+    assert counts == [len(structs) * len(arrays) * 3] * 2
+
+
 def test_a_record_survives_parsing_and_rendering(spark):
     record = '{"id":"1","name":"Стажёр 😀","area":null}'
     schema = "id string, name string, area struct<name: string>"

@@ -77,8 +77,12 @@ def _target(args: Namespace) -> MartTarget:
 
 
 def _files(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The dump files in a Parquet table, in the output of `land`, or in real folders."""
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
+    landing = ingestion.landing_table(spark, path)
+    if landing.batches():
+        return landing.read()
     return read_collector_files(spark, path, dump_glob(first, last))
 
 

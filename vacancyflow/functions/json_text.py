@@ -53,11 +53,6 @@ def json_fingerprint(record: Column | str) -> Column:
     return F.unhex(F.sha2(without_nulls, 256))
 
 
-def row_fingerprint(fields: list[str]) -> Column:
-    """A SHA-256 digest of the named columns at every depth."""
-    return F.unhex(F.sha2(render_record(F.struct(*(f"`{field}`" for field in fields))), 256))
-
-
 def parse_record(record: Column | str, schema: StructType) -> Column:
     """The declared fields of a JSON record; a field of the wrong type is null."""
     return F.from_json(record, schema)

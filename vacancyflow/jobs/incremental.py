@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vacancyflow.functions.hashing import FINGERPRINT_TYPE
 from vacancyflow.operators.cleaning import clean_with_fingerprints, flatten_vacancy
 from vacancyflow.operators.marts import MART_KEYS
 from vacancyflow.operators.sightings import identified
@@ -62,7 +63,7 @@ class IncrementalSalaryMart:
     _TOTALS = "demand_count bigint, salary_sum double"
 
     def __init__(self, spark: SparkSession, root: str):
-        counted = f"fingerprint binary, dump_date date, {self._PAIR}, average_salary double"
+        counted = f"fingerprint {FINGERPRINT_TYPE}, dump_date date, {self._PAIR}, average_salary double"
         self._counted = AppendTable(spark, f"{root}/counted", counted)
         history = f"dump_date date, {self._PAIR}, new_rows bigint, {self._TOTALS}"
         self._history = AppendTable(spark, f"{root}/history", history)

@@ -27,7 +27,10 @@ def extract_dumps(pages: DataFrame, dumps_root: str, report_path: str) -> None:
 
 
 def landing_table(spark: SparkSession, path: str) -> AppendTable:
-    """The landed dumps, one row per source path, with the number of the run that landed each."""
+    """The landed dumps, with the number of the run that landed each.
+
+    Each source path has a row of its own. Millions of small files would overwhelm a shared file system.
+    """
     return AppendTable(spark, path, "path string, modified_at timestamp, content string, dump_date date, landed_by int")
 
 

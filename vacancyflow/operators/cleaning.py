@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow import schemas
-from vacancyflow.functions.json_text import json_fingerprint, parse_record, row_fingerprint
+from vacancyflow.functions.hashing import row_fingerprint
+from vacancyflow.functions.json_text import json_fingerprint, parse_record
 from vacancyflow.functions.money import is_positive_finite, salary_midpoint, to_base_currency
 from vacancyflow.functions.text import experience_years, vacancy_id
 from vacancyflow.functions.times import calendar_parts, published_ts
@@ -44,6 +45,11 @@ def record_fields(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name not in CRAWL_DATES]
 
 
+def with_fingerprint(raw: DataFrame) -> DataFrame:
+    """Add a `fingerprint` that stands for the whole record."""
+    return raw.withColumn("fingerprint", row_fingerprint([raw.schema[name] for name in record_fields(raw)]))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Replace the JSON text in `record` by the fields that the cleaning reads and a `fingerprint`.
 
@@ -161,9 +167,9 @@ def clean_vacancies(
 def clean_with_fingerprints(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Cleaned rows with their `dump_date` and the record's `fingerprint`, duplicates not yet removed.
 
-    Jobs that meet copies in different batches remember the 32-byte fingerprints instead of the records.
+    Jobs that meet copies in different batches remember the 16-byte fingerprints instead of the records.
     """
-    marked = _candidates(raw).withColumn("fingerprint", row_fingerprint(record_fields(raw)))
+    marked = with_fingerprint(_candidates(raw))
     keep = ["dump_date", "fingerprint"]
     return project_cleaned(drop_incomplete(derive_cleaned(marked, rates, keep)), keep)
 

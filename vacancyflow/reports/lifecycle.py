@@ -7,6 +7,7 @@ its size follows the length of the history and not the number of rows.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vacancyflow.functions.money import SALARY_TOLERANCE
 from vacancyflow.functions.text import filled
 from vacancyflow.operators.cleaning import flatten_vacancy, normalize_salary, with_usable_salary
 from vacancyflow.operators.sightings import (
@@ -20,8 +21,6 @@ from vacancyflow.operators.sightings import (
 from vacancyflow.operators.skew import join_lookup
 
 REPOST_GAP_DAYS = 14
-# Amounts that differ by no more than this many roubles count as equal.
-SALARY_TOLERANCE = 0.01
 
 
 def _over_dumps() -> WindowSpec:

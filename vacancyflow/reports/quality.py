@@ -4,17 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
-from vacancyflow.functions.money import salary_midpoint
+from vacancyflow.functions.hashing import content_hash
+from vacancyflow.functions.money import BASE_CURRENCY, salary_midpoint
 from vacancyflow.functions.text import experience_years
 from vacancyflow.functions.times import calendar_parts, iso_weekday, local_date, published_ts
 from vacancyflow.operators.cleaning import dedup_raw, derive_cleaned, failed_checks, record_fields, surviving_records
 from vacancyflow.operators.sightings import identified
 
-# The job board's code for the rouble.
-BASE_CURRENCY = "RUR"
-
 PROFILED_FIELDS = (
     "id",
     "name",
@@ -96,15 +93,6 @@ def field_profile(raw: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> Da
     return profile.withColumn("place", F.lit(list(fields))[F.col("place")]).withColumnRenamed("place", "field")
 
 
-def _leaves(path: str, kind: DataType) -> list[str]:
-    """A value as arguments for a hash, which would otherwise pass over nulls without a trace."""
-    if isinstance(kind, StructType):
-        inner = [leaf for field in kind for leaf in _leaves(f"{path}.`{field.name}`", field.dataType)]
-    else:
-        inner = [f"to_json({path})" if isinstance(kind, ArrayType) else path]
-    return [f"{path} IS NULL", *inner]
-
-
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """The ids that one dump holds as differing records, with the top-level fields in which they differ.
 
@@ -112,13 +100,13 @@ def conflicting_copies(raw: DataFrame) -> DataFrame:
     where it is compared with those of the same id and dump.
     """
     fields = sorted(set(record_fields(raw)) - {"id"})
-    hashes = (f"xxhash64({', '.join(_leaves(f'`{name}`', raw.schema[name].dataType))})" for name in fields)
-    differing = (f"IF(min({hashed}) != max({hashed}), '{name}', NULL)" for name, hashed in zip(fields, hashes))
     variants = identified(raw).groupBy(raw.columns).agg(F.count("*").alias("copies"))
-    groups = variants.groupBy("dump_date", "id").agg(
+    hashed = variants.withColumns({name: content_hash([raw.schema[name]]) for name in fields})
+    differing = ", ".join(f"IF(min(`{name}`) != max(`{name}`), '{name}', NULL)" for name in fields)
+    groups = hashed.groupBy("dump_date", "id").agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("count(*) AS variant_count"),
-        F.expr(f"concat_ws(',', {', '.join(differing)}) AS differing_fields"),
+        F.expr(f"concat_ws(',', {differing}) AS differing_fields"),
     )
     return groups.where("variant_count > 1")
 

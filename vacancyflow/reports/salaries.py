@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancyflow.functions.money import is_positive_finite, to_base_currency
+from vacancyflow.functions.money import BASE_CURRENCY, SALARY_TOLERANCE, is_positive_finite, to_base_currency
 from vacancyflow.functions.text import filled, normalized_title
 from vacancyflow.functions.times import local_date
 from vacancyflow.operators.cleaning import surviving_records, with_usable_salary
 from vacancyflow.operators.ranks import amount_band, exact_quantiles, ranked_amounts, running_totals
 from vacancyflow.operators.rates import attach_rate_in_force
 from vacancyflow.operators.skew import join_lookup
-from vacancyflow.reports.lifecycle import SALARY_TOLERANCE
-from vacancyflow.reports.quality import BASE_CURRENCY
 from vacancyflow.storage import materialize
 
 # The lower bounds, in years, of the job board's four experience levels.

@@ -23,9 +23,15 @@ def local_session(cores: int | str, settings: dict[str, str] | None = None) -> S
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": "8",
+        # Smaller tasks than Spark makes by default, so that a small input still uses all cores.
         "spark.sql.files.openCostInBytes": str(256 * 1024),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # A local disk lists a few hundred folders faster than a Spark job does.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        # The default manager starts a process for every rename on a local disk.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(settings=local | (settings or {}))

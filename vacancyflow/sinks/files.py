@@ -18,29 +18,33 @@ log = logging.getLogger(__name__)
 CSV_ROWS_PER_FILE = 1_000_000
 
 
-def _by_day(rows: DataFrame, column: str, *within: str, replace: str = "dynamic") -> DataFrameWriter:
-    """A writer of one folder per day. Rebalancing gives a small day one file and splits a large one.
+def _day_folders(rows: DataFrame, *columns: str, replace: str = "dynamic") -> DataFrameWriter:
+    """A writer of one folder per day.
 
     In dynamic mode Spark stages the folders and renames them into place, leaving other days alone.
     """
-    writer = rows.hint("rebalance", column).write.partitionBy(column, *within)
-    return writer.mode("overwrite").option("partitionOverwriteMode", replace)
+    return rows.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", replace)
+
+
+def _gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Rows arranged so that a small day becomes one file, while a large day is split among tasks."""
+    return rows.hint("rebalance", column)
 
 
 def write_dumps(records: DataFrame, root: str, column: str) -> None:
     """Store each day's `record` texts as JSON Lines, replacing only the days that have records."""
-    _by_day(records.select(column, "record"), column).text(root)
+    _day_folders(_gathered(records.select(column, "record"), column), column).text(root)
 
 
 def write_merged(records: DataFrame, root: str, column: str) -> None:
     """Replace the whole history under `root`, in the layout of `write_dumps`."""
-    _by_day(records.select(column, "record"), column, replace="static").text(root)
+    _day_folders(_gathered(records.select(column, "record"), column), column, replace="static").text(root)
 
 
-def land_raw(records: DataFrame, root: str, column: str) -> None:
-    """Store the days that `root` lacks, and leave those that have landed untouched."""
-    landed = stored_dates(records.sparkSession, root, column)
-    write_dumps(records.where(~on_days(column, landed)), root, column)
+def land_raw(dumps: DataFrame, root: str, column: str) -> None:
+    """Copy the days that `root` lacks, without a shuffle, and leave those that have landed untouched."""
+    landed = stored_dates(dumps.sparkSession, root, column)
+    _day_folders(dumps.where(~on_days(column, landed)).select(column, "record"), column).text(root)
 
 
 def _save_cleaned(writer: DataFrameWriter, path: str, file_format: str) -> None:
@@ -63,12 +67,12 @@ def write_cleaned_days(cleaned: DataFrame, root: str, column: str, days: Collect
         cleaned = materialize(cleaned)
         for day in rewritten - {row[0] for row in cleaned.select(column).distinct().collect()}:
             write_cleaned(cleaned.limit(0), day_folder(root, column, day))
-    _save_cleaned(_by_day(cleaned, column), root, "csv")
+    _save_cleaned(_day_folders(_gathered(cleaned, column), column), root, "csv")
 
 
 def append_by_day(rows: DataFrame, root: str, column: str, batch: int) -> None:
     """Add a batch to a Parquet table filed by day. A batch that is written again replaces its own folders."""
-    _by_day(rows.withColumn("batch", F.lit(batch)), column, "batch").parquet(root)
+    _day_folders(_gathered(rows, column).withColumn("batch", F.lit(batch)), column, "batch").parquet(root)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

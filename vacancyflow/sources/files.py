@@ -34,7 +34,11 @@ def read_raw(
     """
     reader = spark.read.format(file_format).options(**options)
     if schema is None and file_format == "json":
-        schema = schemas.overlay(reader.load(path).schema, schemas.REQUIRED_FIELDS)
+        inferred = reader.load(path).schema
+        # JSON may leave out a field that is null, but input without any known field is something else.
+        if inferred.names and set(inferred.names).isdisjoint(schemas.REQUIRED_FIELDS.names):
+            raise schemas.SchemaError(f"{path} holds no vacancy records, only {', '.join(inferred.names)}")
+        schema = schemas.overlay(inferred, schemas.REQUIRED_FIELDS)
     return (reader if schema is None else reader.schema(schema)).load(path)
 
 

@@ -12,8 +12,8 @@ from vacancyflow.storage import materialize
 def extend_dates(ledger: AppendTable, arrived: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
     """Add a batch of (`keys`, `day`) to the ledger; return these keys with their `old_dates` and all `dates`.
 
-    A null day adds nothing, but has its key returned. A key has one date per day at most, so the sorted
-    arrays stay short. Only earlier batches count as old, which makes a repeated batch give the same rows.
+    A key has one date per day at most, so the sorted arrays stay short. Only earlier batches count as old,
+    which makes a repeated batch give the same rows.
     """
     known = ledger.read(before=batch, matching=arrived.select(*keys))
     days = arrived.withColumn("old", F.lit(False)).unionByName(known.withColumn("old", F.lit(True)))
