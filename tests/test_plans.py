@@ -5,6 +5,7 @@ import re
 import pytest
 
 from vacancyflow.operators import marts
+from vacancyflow.operators.skew import BROADCAST_BYTES_SETTING
 from vacancyflow.plans import inputs
 from vacancyflow.reports import demand, employers
 
@@ -43,5 +44,14 @@ def test_a_report_reads_only_the_nested_fields_that_it_needs(spark, awkward_dir,
     assert "ReadSchema: struct<id:string,employer:struct<id:string>,area:struct<name:string>>" in plan
 
 
+def test_page_bodies_are_shuffled_once_even_without_broadcasts(spark, awkward_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "300")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    steps = plan_of(inputs.search_log(session, awkward_dir).accepted_bodies()).split("\n\n")
+    assert len([step for step in steps if re.match(r"\(\d+\) Exchange", step) and "first#" in step]) == 1
+    assert not [step for step in steps if re.match(r"\(\d+\) Exchange", step) and "body#" in step]
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(demand.top_titles(inputs.raw(spark, awkward_dir))))

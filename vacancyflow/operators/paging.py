@@ -15,6 +15,8 @@ from vacancyflow.operators.skew import Lookup, spread
 from vacancyflow.storage import materialize
 
 HTTP_OK = 200
+# Log rows that agree in these columns are copies of one response.
+PAGE_KEY = ["search_id", "page"]
 
 
 def union_searches(*logs: DataFrame) -> DataFrame:
@@ -82,17 +84,21 @@ class SearchLog:
         self._pages = materialize(judge_pages(spread(log.drop("fetched_at"))).drop("body"))
         self._stops = Lookup.of(walk_searches(self._pages.withColumn("first_page", F.lit(0))))
 
-    def _before_stop(self, pages: DataFrame) -> DataFrame:
-        walked = self._stops.attach_to(pages, ["search_id"])
-        return walked.where("page >= 0 AND page < stop_page").select(pages.columns).distinct()
+    def _accepted(self) -> DataFrame:
+        walked = self._stops.attach_to(self._pages, ["search_id"])
+        return walked.where("page >= 0 AND page < stop_page").select(self._pages.columns)
 
     def accepted_pages(self) -> DataFrame:
         """The judged pages that count, once each."""
-        return self._before_stop(self._pages)
+        return self._accepted().distinct()
 
     def accepted_bodies(self) -> DataFrame:
-        """(`search_id`, `page`, `run_date`, `tag`, `body`) of the pages that count, once each."""
-        return self._before_stop(self._log.select("search_id", "page", "run_date", "tag", "body"))
+        """(`search_id`, `page`, `run_date`, `tag`, `body`) of the pages that count, once each.
+
+        Bodies are shuffled once, by search and page, which serves both to drop copies and to join.
+        """
+        answered = self._log.where(F.col("status") == HTTP_OK).select(*PAGE_KEY, "run_date", "tag", "body")
+        return answered.dropDuplicates(PAGE_KEY).join(self._accepted().select(PAGE_KEY).distinct(), PAGE_KEY)
 
     def records(self) -> DataFrame:
         """The `page_items` of the pages that count. A vacancy that was returned twice appears twice."""

@@ -70,7 +70,10 @@ class Lookup:
         # Fewer than `room` keys can each hold more than 1/room of the rows.
         room = max(1, budget * self.row_count // self.byte_count)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        hot_keys = materialize(sizes.where(F.col("_rows") > rows.count() / room).drop("_rows"))
+        total = sizes.agg(F.sum("_rows")).scalar()
+        hot_keys = materialize(sizes.where(F.col("_rows") > total / room).drop("_rows"))
+        if hot_keys.isEmpty():
+            return rows.join(table, same_key, how).drop(*aliases.values())
         hot_table = hot_keys.join(table, same_key, how).drop(*aliases.values()).withColumnsRenamed(aliases)
         hot_rows = rows.join(F.broadcast(hot_table), same_key)
         other_rows = rows.join(F.broadcast(hot_keys.withColumnsRenamed(aliases)), same_key, "left_anti")

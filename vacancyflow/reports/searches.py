@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacancyflow.functions.text import filled
 from vacancyflow.operators.cleaning import derive_cleaned, failed_checks, parse_records
-from vacancyflow.operators.paging import SearchLog, page_items
+from vacancyflow.operators.paging import PAGE_KEY, SearchLog, page_items
 from vacancyflow.operators.ranks import running_totals
 from vacancyflow.storage import materialize
 
@@ -21,7 +21,7 @@ def search_hits(log: SearchLog) -> DataFrame:
     sizes = log.accepted_pages().select("search_id", "page", "item_count")
     band = F.expr(f"page DIV {_PAGES_PER_BAND}")
     offsets = running_totals(sizes, ["search_id"], "page", band, ["item_count"])
-    hits = _with_id_and_name(page_items(log.accepted_bodies().join(offsets, ["search_id", "page"])))
+    hits = _with_id_and_name(page_items(log.accepted_bodies().join(offsets, PAGE_KEY)))
     return hits.selectExpr(
         "search_id", "page", "position", "run_date", "tag", "item_count_before + position + 1 AS hit_rank", "id", "name"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vacancyflow.operators.paging import HTTP_OK, judge_pages, page_items, walk_searches
+from vacancyflow.operators.paging import HTTP_OK, PAGE_KEY, judge_pages, page_items, walk_searches
 from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.sinks.batches import AppendTable, KeyedTable
 from vacancyflow.storage import materialize
@@ -21,7 +21,7 @@ class SearchFailures(StreamJob):
         self._counts = KeyedTable(spark, f"{root}/counts", schema, ("interval_start",))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = stream.select("search_id", "page", "status", "fetched_at").dropDuplicates(["search_id", "page"])
+        requests = stream.select(*PAGE_KEY, "status", "fetched_at").dropDuplicates(PAGE_KEY)
         intervals = requests.groupBy(F.window("fetched_at", "10 minutes")).agg(
             F.expr("count(*) AS request_count"),
             F.expr(f"count_if(NOT status <=> {HTTP_OK}) AS failure_count"),
