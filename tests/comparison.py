@@ -1,6 +1,7 @@
-"""Running SQL over a data folder in DuckDB, and comparing tables as bags of rows."""
+"""What results are compared with, and comparing tables as bags of rows."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def documented_columns() -> dict[str, list[str]]:
+    """Each query's columns according to the guide."""
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    rows = re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", guide, re.MULTILINE)
+    return {name: columns.split(", ") for name, columns in rows}
+
+
 def _without_zone(table: pa.Table) -> pa.Table:
     naive = [pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(naive))

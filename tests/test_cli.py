@@ -5,6 +5,7 @@ import pytest
 from tests.builders import MONDAY, SHEET, as_json, pay, tuples, vacancy
 from vacancyflow.cli import main
 from vacancyflow.jobs.incremental import CurrentVacancies
+from vacancyflow.jobs.ingestion import landing_table
 from vacancyflow.plans.catalog import QUERIES
 from vacancyflow.streaming.records import DumpIngestion
 
@@ -43,13 +44,32 @@ def test_real_files_are_ingested_once_and_late_ones_are_picked_up(spark, run, tm
 
 
 def test_real_files_are_landed_and_merged_but_never_into_their_own_folder(spark, run, tmp_path, collector):
-    with pytest.raises(ValueError, match="outside"):
+    with pytest.raises(SystemExit, match="outside"):
         run("merge --input {tmp}/collectors --output {tmp}/collectors/merged --report {tmp}/report")
     run("land --input {tmp}/collectors --output {tmp}/landing")
     run("merge --input {tmp}/landing --output {tmp}/merged --report {tmp}/report")
     assert tuples(spark.read.json(str(tmp_path / "merged")), "id") == [("1",), ("1",), ("2",), ("2",)]
 
 
+def test_landing_ends_quietly_when_no_dump_has_arrived(spark, run, tmp_path):
+    (tmp_path / "collectors").mkdir()
+    run("land --input {tmp}/collectors --output {tmp}/landing")
+    assert landing_table(spark, str(tmp_path / "landing")).read().isEmpty()
+
+
+def test_a_missing_rate_sheet_stops_the_cleaning_before_it_writes(run, tmp_path):
+    inputs = "--input {data}/raw_vacancies.parquet --input-format parquet --rates {data}/rate_documents.parquet"
+    with pytest.raises(SystemExit, match="no rate sheet for 2020-01-01"):
+        run(f"clean {inputs} --rate-date 2020-01-01 --output {{tmp}}/cleaned --run-date {MONDAY}")
+    assert not (tmp_path / "cleaned").exists()
+
+
+def test_a_saved_model_scores_a_later_dump(spark, run, tmp_path):
+    run("train role --input {data}/raw_vacancies.parquet --model {tmp}/model --days 2023-09-25 2023-09-26")
+    run("score role --input {data}/raw_vacancies.parquet --model {tmp}/model --output {tmp}/roles --days 2023-11-24")
+    assert set(tuples(spark.read.parquet(str(tmp_path / "roles")), "predicted_role")) == {("301",), ("308",)}
+
+
 def test_a_backfill_of_real_files_takes_only_its_range(run, tmp_path, collector):
     for day in ("2023-09-30", "2023-10-01", "2023-10-03"):
         (collector / f"{day}_vacancies.json").write_text(json.dumps([vacancy()]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.builders import MONDAY, frame, pay, raw_frame, side_by_side, tuples, vacancy
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, documented_columns, run_sql
 from vacancyflow.functions.text import SKILLS
 from vacancyflow.jobs.incremental import ActiveEmployers
 from vacancyflow.models import forecast, professions, roles, salary, similar
@@ -60,8 +60,13 @@ def market(count: int = 1600) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def results(spark, awkward_dir):
-    return side_by_side(lambda name: tuples(QUERIES[name](spark, awkward_dir)), WITHOUT_SQL)
+def frames(spark, awkward_dir):
+    return side_by_side(lambda name: QUERIES[name](spark, awkward_dir), WITHOUT_SQL)
+
+
+@pytest.fixture(scope="module")
+def results(frames):
+    return side_by_side(lambda name: tuples(frames[name].result()), WITHOUT_SQL)
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +94,11 @@ def assert_close_counts(estimates: dict, exact: dict):
     assert all(abs(estimates[key] - count) <= max(0.05 * count, 3) for key, count in exact.items())
 
 
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_columns_are_as_documented(name, frames):
+    assert frames[name].result().columns == documented_columns()[name]
+
+
 def test_normalized_title_mart(results, cleaned_rows):
     groups = defaultdict(list)
     for row in cleaned_rows:
@@ -137,6 +147,9 @@ def test_sketches_of_many_values_added_day_by_day(spark, tmp_path):
         employers.add(many.where(F.col("dump_date") == MONDAY + timedelta(days)))
     exact = {MONDAY + timedelta(days): count for days, count in [(0, 30_000), (15, 60_000), (30, 60_000)]}
     assert_close_counts(dict(tuples(employers.estimates(), "dump_date", "employer_estimate")), exact)
+    last_day = max(exact)
+    latest = tuples(employers.estimates(since=last_day), "dump_date", "employer_estimate")
+    assert_close_counts(dict(latest), {last_day: exact[last_day]})
     dominant = {row[:2]: row[2] for row in tuples(sketches.dominant_values(many))}
     assert dominant == {("name", "common"): pytest.approx(1000, abs=450), ("area.name", "Москва"): 90_000}
 

@@ -79,7 +79,7 @@ def test_a_backfill_resumes_and_a_rerun_replaces_only_its_own_dates(spark, rates
 
     def run(contents, **options):
         cleaning.clean_dump_files(files_of(spark, contents), rates, root, str(tmp_path / "report"), **options)
-        return tuples(read_cleaned(spark, root, schemas.dated(schemas.CLEANED, "dump_date")), "dump_date", "vacancy_id")
+        return tuples(read_cleaned(spark, root, filed_by="dump_date"), "dump_date", "vacancy_id")
 
     days = (MONDAY, TUESDAY, WEDNESDAY)
     assert run({day: [vacancy()] for day in days}, last=MONDAY) == [(MONDAY, 1)]

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import side_by_side
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, documented_columns, run_sql
 from vacancyflow.operators.skew import BROADCAST_BYTES_SETTING
 from vacancyflow.plans.catalog import QUERIES, sql_definitions
 
@@ -51,6 +51,7 @@ def sample_results(spark, sample_data):
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql_on_odd_rows(name, awkward_results, awkward_dir):
     expected = run_sql(awkward_dir, SQL[name])
+    assert expected.column_names == documented_columns()[name]
     assert expected.num_rows, "the odd rows must give the query something to return"
     assert_same_table(awkward_results[name].result(), expected)
 
@@ -67,3 +68,4 @@ def test_query_matches_its_sql_on_the_sample_tables(name, sample_results, sample
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
+    assert list(documented_columns()) == list(QUERIES)

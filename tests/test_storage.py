@@ -84,5 +84,5 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
 def test_a_target_must_lie_apart_from_its_source(spark, tmp_path):
     storage.require_apart(spark, f"{tmp_path}/raw", f"{tmp_path}/raw_merged")
     for target in (f"{tmp_path}/raw/merged", f"file:{tmp_path}/raw/", str(tmp_path)):
-        with pytest.raises(ValueError, match="outside"):
+        with pytest.raises(storage.OverlapError):
             storage.require_apart(spark, f"{tmp_path}/raw", target)

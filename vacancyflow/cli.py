@@ -18,14 +18,14 @@ from vacancyflow.jobs.incremental import ActiveEmployers, CurrentVacancies, Incr
 from vacancyflow.models import roles, salary
 from vacancyflow.models.training import load_model
 from vacancyflow.operators.marts import MARTS, SALARY, preview
-from vacancyflow.operators.rates import DEFAULT_RATE_DATE, rates_on
+from vacancyflow.operators.rates import DEFAULT_RATE_DATE, MissingRatesError, rates_on
 from vacancyflow.plans.catalog import QUERIES
 from vacancyflow.session import build_session
 from vacancyflow.sinks.files import write_table
 from vacancyflow.sinks.marts import MartTarget, mart_target
 from vacancyflow.sources.files import dump_glob, read_collector_files, read_rate_file, read_raw, stream_collector_files
 from vacancyflow.sources.tables import stream_parquet
-from vacancyflow.storage import require_apart
+from vacancyflow.storage import OverlapError, require_apart
 from vacancyflow.streaming.closures import ClosedVacancies
 from vacancyflow.streaming.publications import EmployerSessions, HourlyPublications, SlidingDemand
 from vacancyflow.streaming.records import ContinuousCleaning, DumpIngestion, SalaryMartStream
@@ -40,7 +40,15 @@ _RECORD_STREAMS = {
 }
 _PAGE_STREAMS = {"search-progress": SearchProgress, "search-failures": SearchFailures}
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2023-10-02") from None
+
+
+_DAY = {"type": _day, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--input": {"help": "the file or folder to read"},
     "--output": {"help": "the folder to write"},
@@ -220,6 +228,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, args: Namespace) -> None:
+    given = vars(args)
+    for source in filter(None, map(given.get, ("input", "data", "rates"))):
+        for target in filter(None, map(given.get, ("output", "report"))):
+            require_apart(spark, source, target)
+    args.run(spark, args)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. No command may write into what it reads."""
     args = build_parser().parse_args(arguments)
@@ -229,9 +245,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vacancyflow").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"vacancyflow {args.command}")
-    given = vars(args)
-    for source in filter(None, map(given.get, ("input", "data", "rates"))):
-        for target in filter(None, map(given.get, ("output", "report"))):
-            require_apart(spark, source, target)
-    args.run(spark, args)
+    try:
+        _run(SparkSession.getActiveSession() or build_session(f"vacancyflow {args.command}"), args)
+    except (MissingRatesError, OverlapError, schemas.SchemaError) as refusal:
+        raise SystemExit(f"vacancyflow {args.command}: {refusal}") from None

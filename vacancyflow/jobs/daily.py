@@ -22,7 +22,6 @@ from vacancyflow.sources.files import read_cleaned, read_dumps, stored_dates
 log = logging.getLogger(__name__)
 
 DAY = "run_date"
-_CLEANED_BY_DAY = schemas.dated(schemas.CLEANED, DAY)
 
 
 @dataclass(frozen=True)
@@ -70,7 +69,7 @@ def run_days(
     days = dumped if run_dates is None else dumped & set(run_dates)
     if not days:
         log.info("there is no dump for these days")
-        return salary_and_demand(spark.createDataFrame([], _CLEANED_BY_DAY), per=[DAY])
+        return salary_and_demand(spark.createDataFrame([], schemas.dated(schemas.CLEANED, DAY)), per=[DAY])
 
     def land() -> None:
         land_raw(read_dumps(spark, folders.dumps, DAY, days), folders.landing, DAY)
@@ -81,7 +80,7 @@ def run_days(
 
     _run_stage("landing", land)
     _run_stage("cleaning", clean)
-    cleaned = read_cleaned(spark, folders.cleaned, _CLEANED_BY_DAY)
+    cleaned = read_cleaned(spark, folders.cleaned, filed_by=DAY)
     latest = max(dumped)
     if latest in days:
         _run_stage("publishing", lambda: publish(cleaned.where(on_days(DAY, [latest])), target, [SALARY]))

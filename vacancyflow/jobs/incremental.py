@@ -1,5 +1,7 @@
 """Stored tables that each new dump brings up to date, without going over the older dumps again."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,6 +119,12 @@ class ActiveEmployers:
         """Store the summaries of one or more dumps. Adding a dump twice changes no estimate."""
         self._summaries.write(employer_summaries(raw), self._summaries.next_batch())
 
-    def estimates(self, days: int = 30) -> DataFrame:
-        """Per region and dump, the employers of the trailing `days` days."""
-        return active_employers(self._summaries.read(), days)
+    def estimates(self, days: int = 30, since: date | None = None) -> DataFrame:
+        """Per region and dump, the employers of the trailing `days` days.
+
+        With `since`, only that dump and later ones are estimated, and older summaries than they need are not read.
+        """
+        if since is None:
+            return active_employers(self._summaries.read(), days)
+        needed = self._summaries.read().where(F.col("dump_date") > since - timedelta(days))
+        return active_employers(needed, days).where(F.col("dump_date") >= since)

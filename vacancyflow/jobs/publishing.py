@@ -30,7 +30,7 @@ def publish_run(
     file_format: str = "csv",
 ) -> None:
     """Publish the marts from the table that the cleaning job wrote for `run_date`."""
-    publish(read_cleaned(spark, cleaned_folder(cleaned_root, run_date), file_format=file_format), target, marts)
+    publish(read_cleaned(spark, cleaned_folder(cleaned_root, run_date), file_format), target, marts)
 
 
 def read_mart(spark: SparkSession, target: MartTarget, mart: Mart) -> DataFrame:

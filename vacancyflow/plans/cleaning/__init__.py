@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancyflow import schemas
 from vacancyflow.jobs import cleaning as jobs
 from vacancyflow.jobs.ingestion import merge_dumps
 from vacancyflow.operators import cleaning
@@ -25,7 +24,7 @@ def clean_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "backfill")
     files, rates = inputs.dump_files(spark, data_dir), inputs.rates(spark, data_dir)
     jobs.clean_dump_files(files, rates, f"{root}/cleaned", f"{root}/corrupt_dumps")
-    return read_cleaned(spark, f"{root}/cleaned", schemas.dated(schemas.CLEANED, "dump_date"))
+    return read_cleaned(spark, f"{root}/cleaned", filed_by="dump_date")
 
 
 def dedup_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,17 +102,16 @@ def read_appended(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(root).select(schema.names)
 
 
-def read_cleaned(
-    spark: SparkSession, path: str, schema: StructType = schemas.CLEANED, file_format: str = "csv"
-) -> DataFrame:
-    """Stored cleaned rows. Spark converts only the columns that are then selected.
+def read_cleaned(spark: SparkSession, path: str, file_format: str = "csv", filed_by: str | None = None) -> DataFrame:
+    """Stored cleaned rows, with the declared schema; `filed_by` names the date column of a table of day folders.
 
-    A CSV header that differs from `schema` fails the read, as does a damaged line.
+    Spark converts only the columns that are then selected. A CSV header with other names fails the read, as
+    does a damaged line.
     """
+    schema = schemas.CLEANED if filed_by is None else schemas.dated(schemas.CLEANED, filed_by)
     reader = spark.read.format(file_format).schema(schema)
-    if file_format == "csv":
-        # Cleaned rows hold no nulls, so a text that CSV reads as null was the empty string.
-        rows = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").load(path).fillna("")
-    else:
-        rows = reader.load(path)
-    return rows.select(schema.names)
+    if file_format != "csv":
+        return reader.load(path).select(schema.names)
+    rows = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").load(path)
+    # Cleaned rows hold no nulls, so a text that CSV reads as null was the empty string.
+    return rows.fillna("").select(schema.names)

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
+class OverlapError(ValueError):
+    """A job was asked to write into its own input."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which every executor can reach.
 
@@ -58,4 +62,4 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     located = (_locate(spark, path) for path in (source, target))
     first, second = (files.makeQualified(location).toString().rstrip("/") + "/" for files, location in located)
     if first.startswith(second) or second.startswith(first):
-        raise ValueError(f"the target {target} must lie outside the source {source}")
+        raise OverlapError(f"the target {target} must lie outside the source {source}")
