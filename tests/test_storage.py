@@ -5,6 +5,7 @@ import pytest
 
 from tests.builders import frame, tuples
 from vacancyflow import schemas, storage
+from vacancyflow.session import defaults
 from vacancyflow.sinks.batches import AppendTable, KeyedTable
 from vacancyflow.sinks.files import write_cleaned
 from vacancyflow.sources.files import read_cleaned
@@ -65,6 +66,14 @@ def test_a_keyed_table_keeps_the_last_change_of_each_key_across_snapshots(spark,
     assert tuples(table.read(2, matching=frame(spark, [("b",), ("b",)], "key string"))) == [("b", 2)]
 
 
+def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
+    session = spark.newSession()
+    session.conf.set("spark.chosen", "by the user")
+    with defaults(session, {"spark.chosen": "default", "spark.open": "default"}):
+        assert [session.conf.get(key) for key in ("spark.chosen", "spark.open")] == ["by the user", "default"]
+    assert [session.conf.get(key, None) for key in ("spark.chosen", "spark.open")] == ["by the user", None]
+
+
 def session_like(master, configured=None):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

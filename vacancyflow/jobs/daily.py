@@ -18,6 +18,7 @@ from vacancyflow.operators.marts import SALARY, salary_and_demand
 from vacancyflow.sinks.files import land_raw, write_cleaned_days
 from vacancyflow.sinks.marts import MartTarget
 from vacancyflow.sources.files import read_cleaned, read_dumps, stored_dates
+from vacancyflow.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ def run_days(
     days = dumped if run_dates is None else dumped & set(run_dates)
     if not days:
         log.info("there is no dump for these days")
-        return salary_and_demand(spark.createDataFrame([], schemas.dated(schemas.CLEANED, DAY)), per=[DAY])
+        return salary_and_demand(empty_table(spark, schemas.dated(schemas.CLEANED, DAY)), per=[DAY])
 
     def land() -> None:
         land_raw(read_dumps(spark, folders.dumps, DAY, days), folders.landing, DAY)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vacancyflow.functions.text import filled
 from vacancyflow.models.training import report_metrics
+from vacancyflow.sources.tables import empty_table
 from vacancyflow.storage import materialize
 
 TEST_DAYS = 7
@@ -39,7 +40,7 @@ def backtest(raw: DataFrame, metrics_path: str) -> DataFrame:
     """
     first_day, last_day = raw.agg(F.min("dump_date"), F.max("dump_date")).first()
     if last_day is None:
-        return raw.sparkSession.createDataFrame([], _SCHEMA)
+        return empty_table(raw.sparkSession, _SCHEMA)
     test_days = [last_day - timedelta(days) for days in reversed(range(TEST_DAYS))]
     counts = materialize(new_vacancies(raw))
     earlier = F.col("day") < test_days[0]

@@ -31,6 +31,18 @@ FLAT_FIELDS = {
     "published_at": "published_at",
 }
 
+# When a cleaned column keeps its row out. The calendar parts fail together with `publish_date`.
+_FAULTS = {
+    "vacancy_id": "vacancy_id IS NULL",
+    "vacancy_name": "vacancy_name IS NULL",
+    "employer_name": "employer_name IS NULL",
+    "region_name": "region_name IS NULL",
+    "average_salary": "average_salary IS NULL OR isnan(average_salary)",
+    "experience": "experience IS NULL",
+    "employment": "employment IS NULL",
+    "publish_date": "published_ts IS NULL",
+}
+
 
 def require_fields(raw: DataFrame) -> DataFrame:
     """`raw`, if it has all the fields that the cleaning reads."""
@@ -86,9 +98,9 @@ def normalize_salary(raw: DataFrame, rates: DataFrame, keep: Sequence[str] = ())
     )
 
 
+# Building these expressions from Python takes longer than planning a query with them, so they are kept.
 @cache
 def _parsed_fields(one_sided: str) -> tuple[Column, ...]:
-    """Built once, like `_final_columns`: from Python that takes longer than planning a query with them."""
     return (
         vacancy_id(F.col("id")).alias("vacancy_id"),
         experience_years(F.col("experience_label")).alias("experience"),
@@ -126,10 +138,7 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 def failed_checks() -> Column:
     """For a row of `derive_cleaned`, the names of the cleaned columns that keep it out, in column order."""
-    faults = {name: f"{name} IS NULL" for name in schemas.CLEANED.names[:8]}
-    faults["average_salary"] += " OR isnan(average_salary)"
-    faults["publish_date"] = "published_ts IS NULL"
-    names = ", ".join(f"IF({fault}, '{name}', NULL)" for name, fault in faults.items())
+    names = ", ".join(f"IF({fault}, '{name}', NULL)" for name, fault in _FAULTS.items())
     return F.expr(f"array_compact(array({names}))")
 
 

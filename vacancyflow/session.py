@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -35,3 +38,16 @@ def local_session(cores: int | str, settings: dict[str, str] | None = None) -> S
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(settings=local | (settings or {}))
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of `settings` that the session has not chosen for itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyflow.operators.skew import Lookup
+from vacancyflow.sources.tables import empty_table
 from vacancyflow.storage import glob
 
 REMOVED = "removed"
@@ -29,9 +30,7 @@ def _commit(rows: DataFrame, folder: str) -> None:
 
 
 def _load(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
 def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
@@ -95,9 +94,10 @@ class KeyedTable:
         """
         folders = self._folders(before)
         if not folders:
-            return _load(self.spark, self.schema, [])
+            return empty_table(self.spark, self.schema)
         versions = _narrowed(self._versions(folders), matching)
-        return self._current(self._latest(versions) if len(folders) > 1 else versions)
+        latest = self._latest(versions) if len(folders) > 1 else versions
+        return latest.where(f"NOT {REMOVED}").drop(REMOVED, "_batch")
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace one row per key; a row with a true `removed` column deletes its key."""
@@ -128,7 +128,3 @@ class KeyedTable:
         values = F.struct(*(name for name in columns if name not in self.keys))
         latest = versions.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_latest"))
         return latest.select(*self.keys, "_latest.*").select(columns)
-
-    @staticmethod
-    def _current(latest: DataFrame) -> DataFrame:
-        return latest.where(f"NOT {REMOVED}").drop(REMOVED, "_batch")

@@ -9,70 +9,73 @@ from pyspark.sql import functions as F
 
 from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
+from vacancyflow.session import defaults
 from vacancyflow.sources.files import CSV_DIALECT, day_folder, stored_dates
 from vacancyflow.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# A CSV file with line breaks in its values cannot be split, so its length bounds a reader's task.
-CSV_ROWS_PER_FILE = 1_000_000
+_FORMAT_OPTIONS = {
+    # A CSV file with line breaks in its values cannot be split, so its length bounds a reader's task.
+    "csv": {**CSV_DIALECT, "quoteAll": True, "maxRecordsPerFile": 1_000_000},
+}
+# Opening a file takes longer than writing a small day, so even a few kilobytes are worth a task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
-def _day_folders(rows: DataFrame, *columns: str, replace: str = "dynamic") -> DataFrameWriter:
-    """A writer of one folder per day.
+def _overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {}))
 
-    In dynamic mode Spark stages the folders and renames them into place, leaving other days alone.
+
+def _write_folders(rows: DataFrame, root: str, file_format: str, *columns: str, replace: str = "dynamic") -> None:
+    """Write a folder per value of `columns`.
+
+    In dynamic mode Spark stages the folders and renames them into place, leaving all others alone.
     """
-    return rows.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", replace)
+    with defaults(rows.sparkSession, _SMALL_TASKS):
+        _overwriting(rows, file_format).partitionBy(*columns).option("partitionOverwriteMode", replace).save(root)
 
 
-def _gathered(rows: DataFrame, column: str) -> DataFrame:
+def _by_day(rows: DataFrame, column: str) -> DataFrame:
     """Rows arranged so that a small day becomes one file, while a large day is split among tasks."""
     return rows.hint("rebalance", column)
 
 
 def write_dumps(records: DataFrame, root: str, column: str) -> None:
     """Store each day's `record` texts as JSON Lines, replacing only the days that have records."""
-    _day_folders(_gathered(records.select(column, "record"), column), column).text(root)
+    _write_folders(_by_day(records.select(column, "record"), column), root, "text", column)
 
 
 def write_merged(records: DataFrame, root: str, column: str) -> None:
     """Replace the whole history under `root`, in the layout of `write_dumps`."""
-    _day_folders(_gathered(records.select(column, "record"), column), column, replace="static").text(root)
+    _write_folders(_by_day(records.select(column, "record"), column), root, "text", column, replace="static")
 
 
 def land_raw(dumps: DataFrame, root: str, column: str) -> None:
     """Copy the days that `root` lacks, without a shuffle, and leave those that have landed untouched."""
     landed = stored_dates(dumps.sparkSession, root, column)
-    _day_folders(dumps.where(~on_days(column, landed)).select(column, "record"), column).text(root)
-
-
-def _save_cleaned(writer: DataFrameWriter, path: str, file_format: str) -> None:
-    if file_format == "csv":
-        writer = writer.options(**CSV_DIALECT, quoteAll=True, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    writer.format(file_format).save(path)
+    _write_folders(dumps.where(~on_days(column, landed)).select(column, "record"), root, "text", column)
 
 
 def write_cleaned(cleaned: DataFrame, path: str, file_format: str = "csv") -> None:
     """Replace the folder with the 13 cleaned columns, in order."""
-    _save_cleaned(cleaned.select(schemas.CLEANED.names).write.mode("overwrite"), path, file_format)
+    _overwriting(cleaned.select(schemas.CLEANED.names), file_format).save(path)
 
 
 def write_cleaned_days(cleaned: DataFrame, root: str, column: str, days: Collection[date]) -> None:
-    """Replace the CSV folders of `days`, and no others. A day that has lost all its rows is emptied."""
-    spark = cleaned.sparkSession
-    rewritten = stored_dates(spark, root, column) & set(days)
+    """Replace the CSV folder of each day in `cleaned`, and empty those of `days` that have lost all their rows."""
+    rewritten = stored_dates(cleaned.sparkSession, root, column) & set(days)
     cleaned = cleaned.select(column, *schemas.CLEANED.names)
     if rewritten:
         cleaned = materialize(cleaned)
         for day in rewritten - {row[0] for row in cleaned.select(column).distinct().collect()}:
             write_cleaned(cleaned.limit(0), day_folder(root, column, day))
-    _save_cleaned(_day_folders(_gathered(cleaned, column), column), root, "csv")
+    _write_folders(_by_day(cleaned, column), root, "csv", column)
 
 
 def append_by_day(rows: DataFrame, root: str, column: str, batch: int) -> None:
     """Add a batch to a Parquet table filed by day. A batch that is written again replaces its own folders."""
-    _day_folders(_gathered(rows, column).withColumn("batch", F.lit(batch)), column, "batch").parquet(root)
+    _write_folders(_by_day(rows, column).withColumn("batch", F.lit(batch)), root, "parquet", column, "batch")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
-from vacancyflow.sources.tables import ANY_FILE_AGE
+from vacancyflow.sources.tables import ANY_FILE_AGE, empty_table
 from vacancyflow.storage import glob
 
 # Shared by writer and reader, so that padding, quotes, backslashes and line breaks survive.
@@ -90,7 +90,7 @@ def read_dumps(spark: SparkSession, root: str, column: str, days: Collection[dat
     """Stored dumps as (`column`, `record`), each record whole as JSON text; `days` picks folders."""
     schema = f"record string, {column} date"
     if not stored_dates(spark, root, column):
-        return spark.createDataFrame([], schema).select(column, "record")
+        return empty_table(spark, schema).select(column, "record")
     dumps = spark.read.schema(schema).text(root, lineSep="\n").select(column, "record")
     return dumps if days is None else dumps.where(on_days(column, days))
 
@@ -98,7 +98,7 @@ def read_dumps(spark: SparkSession, root: str, column: str, days: Collection[dat
 def read_appended(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """A Parquet table that a stream appends to, which is empty until its first batch."""
     if not glob(spark, root):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(root).select(schema.names)
 
 

@@ -18,6 +18,11 @@ TABLES = {
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimiser knows to have no rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -1,12 +1,12 @@
 """What the streaming jobs share: where they keep their progress, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vacancyflow.session import defaults
 from vacancyflow.sinks.batches import KeyedTable
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as changes.
@@ -16,21 +16,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
@@ -40,8 +26,14 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], mode:
     """
 
     def adaptively(batch: DataFrame, number: int) -> None:
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        # The batch's session belongs to this stream alone.
+        settings = batch.sparkSession.conf
+        before = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, "true")
+        try:
             apply(batch, number)
+        finally:
+            settings.set(_ADAPTIVE, before)
 
     return stream.writeStream.outputMode(mode).foreachBatch(adaptively)
 
@@ -80,8 +72,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on what has arrived and then stop, or keep looking for more `every` so often ("5 minutes")."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        defaults = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with _settings(self.spark, defaults):
+        with defaults(self.spark, _STATE_DEFAULTS):
             return [
                 writer.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(stream).items()
