@@ -52,6 +52,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(row[1] for row in members.collect()) == [list(shape) for shape in shapes]
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    chain = spark.range(30_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(chain).groupBy("component").agg(F.count("*"), F.count_distinct("node"))
+    assert [row[1:] for row in sizes.collect()] == [(30_001, 30_001)]
+
+
 def test_ancestors_in_a_deep_tree_with_a_cycle(spark):
     parents = {n: n - 1 for n in range(40)} | {100: 101, 101: 102, 102: 100, 103: 102, 200: 200, 300: None}
     expected = {n: set(range(n + 1)) for n in range(40)} | dict.fromkeys([100, 101, 102], {100, 101, 102})

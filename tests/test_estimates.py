@@ -19,7 +19,7 @@ from tests.builders import MONDAY, frame, pay, raw_frame, side_by_side, tuples,
 from tests.comparison import assert_same_rows, documented_columns, run_sql
 from vacancyflow.functions.text import SKILLS
 from vacancyflow.jobs.incremental import ActiveEmployers
-from vacancyflow.models import forecast, professions, roles, salary, similar
+from vacancyflow.models import effects, forecast, professions, roles, salary, similar
 from vacancyflow.models.training import load_model
 from vacancyflow.plans.catalog import QUERIES, sql_definitions
 from vacancyflow.reports import sketches
@@ -184,14 +184,28 @@ def test_skill_premiums(results, awkward_dir):
     assert_same_rows(results["skill_salary_premiums"].result(), expected)
 
 
-def test_title_and_region_effects(results, paid_rows):
-    memberships = [{("title", row["vacancy_name"]), ("region", row["region_name"])} for row in paid_rows]
+def solved_effects(rows: list[dict]) -> list[tuple]:
+    memberships = [{("title", row["vacancy_name"]), ("region", row["region_name"])} for row in rows]
     labels = sorted(set.union(*memberships))
     design = np.array([[label in member for label in labels] for member in memberships], dtype=float)
-    y = np.log([row["average_salary"] for row in paid_rows])
-    effects = np.linalg.solve(design.T @ design + np.eye(len(labels)), design.T @ (y - y.mean()))
-    expected = [(*label, int(n), math.exp(effect)) for label, n, effect in zip(labels, design.sum(axis=0), effects)]
-    assert_same_rows(results["title_region_pay_effects"].result(), expected, tolerance=5e-4)
+    y = np.log([row["average_salary"] for row in rows])
+    fitted = np.linalg.solve(design.T @ design + np.eye(len(labels)), design.T @ (y - y.mean()))
+    return [(*label, int(n), math.exp(effect)) for label, n, effect in zip(labels, design.sum(axis=0), fitted)]
+
+
+def test_title_and_region_effects(results, paid_rows):
+    assert_same_rows(results["title_region_pay_effects"].result(), solved_effects(paid_rows), tolerance=5e-4)
+
+
+def test_effects_converge_where_regions_are_linked_only_in_a_long_chain(spark):
+    draw = random.Random(3)
+    offers = [
+        {"vacancy_name": f"title {n}", "region_name": f"town {n + step}", "average_salary": draw.uniform(2e4, 2e5)}
+        for n in range(35)
+        for step in (0, 1)
+    ] * 200
+    cleaned = frame(spark, offers, "vacancy_name string, region_name string, average_salary double")
+    assert_same_rows(tuples(effects.title_and_region_effects(cleaned)), solved_effects(offers), tolerance=5e-4)
 
 
 def test_models_answer_for_every_odd_id(results):

@@ -13,7 +13,7 @@ from vacancyflow.operators.cleaning import normalize_salary, with_usable_salary
 from vacancyflow.operators.sightings import identified
 from vacancyflow.operators.skew import Lookup
 from vacancyflow.reports.skills import skill_masks
-from vacancyflow.storage import materialize
+from vacancyflow.storage import materialize, store_pass
 
 # The equations are diagonally dominant by 1, so no effect is further off than their greatest residual.
 EFFECT_TOLERANCE = 2e-4
@@ -74,7 +74,7 @@ def _region_effects(cells: DataFrame) -> Lookup:
     for _ in range(MAX_STEPS):
         parts = regions.attach_to(cells, ["region"]).selectExpr("region", f"{_left_by_titles('n * r / d')} AS part")
         applied = regions.table.join(parts.groupBy("region").agg(F.sum("part").alias("part")), "region")
-        state = materialize(applied.selectExpr("*", "r / d + part AS w"))
+        state = store_pass(applied.selectExpr("*", "r / d + part AS w"), "effects")
         sums = state.selectExpr("coalesce(max(abs(r)), 0)", "sum(r * r / d)", "sum(w * r / d)")
         residual, gamma, delta = sums.first()
         tolerance = tolerance or max(EFFECT_TOLERANCE, _NOISE_FLOOR * residual)

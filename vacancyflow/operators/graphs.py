@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.operators.skew import Lookup, join_lookup
-from vacancyflow.storage import materialize
+from vacancyflow.storage import materialize, store_pass
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         steps.append(moves.table)
         moved = moves.renamed("b", "to_b").attach_to(moves.renamed("a", "to_a").attach_to(links, ["a"]), ["b"])
-        links = materialize(_undirected(moved.selectExpr("to_a AS a", "to_b AS b")))
+        links = store_pass(_undirected(moved.selectExpr("to_a AS a", "to_b AS b")), "links")
 
     components = steps.pop().toDF("node", "component")
     for step in reversed(steps):

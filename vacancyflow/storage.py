@@ -40,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_pass(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, for the state of a loop that joins it with itself.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates, so after a dozen
+    passes planning would stall on numbers of millions of digits. A written table is estimated by its files.
+    """
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
