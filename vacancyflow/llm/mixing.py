@@ -187,8 +187,14 @@ class Census:
         return Mixture(self._axes, named, {tuple(cell[:-1]): float(rate) for cell, rate in zip(cells, rates)}, miss)
 
 
-def balanced_mixture(docs: DataFrame, share: float = 0.5, exponent: float = 0.5) -> Mixture:
-    """The mixture that keeps `share` of the words and flattens `source`, `lang` and the `keyword_topic` of `text`."""
-    axes = {"source": F.col("source"), "lang": F.col("lang"), "topic": keyword_topic(F.col("text"))}
-    census = Census(docs, axes, word_count(F.col("text")))
+def balanced_mixture(
+    docs: DataFrame, share: float = 0.5, exponent: float = 0.5, topic: Column | None = None, tokens: Column | None = None
+) -> Mixture:
+    """The mixture that keeps `share` of the tokens and flattens `source`, `lang` and topic.
+
+    Unless they are given, topics and tokens are the `keyword_topic` and the `word_count` of `text`.
+    """
+    topic = keyword_topic(F.col("text")) if topic is None else topic
+    tokens = word_count(F.col("text")) if tokens is None else tokens
+    census = Census(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}, tokens)
     return census.calibrate(census.tempered_targets(exponent), share)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacancyflow.llm.columns import words
 from vacancyflow.llm.jaccard_join import JaccardJoin
-from vacancyflow.llm.mixing import balanced_mixture, word_count
+from vacancyflow.llm.mixing import balanced_mixture, keyword_topic, word_count
 from vacancyflow.llm.neighbours import VectorIndex
 from vacancyflow.llm.packing import pack_pieces
 from vacancyflow.llm.pii import BASE_RECOGNIZERS, find_personal_data
@@ -15,6 +15,7 @@ from vacancyflow.llm.substring_dedup import remove_repeated_windows
 from vacancyflow.llm.suffix_dedup import remove_repeated_bytes
 from vacancyflow.llm.tokens import tokenize
 from vacancyflow.sources.tables import table_path
+from vacancyflow.storage import store_pass
 
 QUERY_EVERY = 100
 
@@ -73,10 +74,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its chance of entering a balanced half of the corpus, and whether it does."""
-    docs = _documents(spark, data_dir)
-    mixture = balanced_mixture(docs)
-    described = mixture.axes["topic"].alias("topic"), word_count(F.col("text")).alias("n_tokens")
-    return mixture.decide(docs).select("doc_id", "source", "lang", *described, "probability", "selected")
+    described = keyword_topic(F.col("text")).alias("topic"), word_count(F.col("text")).alias("n_tokens")
+    profiles = store_pass(_documents(spark, data_dir).select("doc_id", "source", "lang", *described), "profiles")
+    mixture = balanced_mixture(profiles, topic=F.col("topic"), tokens=F.col("n_tokens"))
+    return mixture.decide(profiles, identity=["doc_id"])
 
 
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
