@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vacancyflow.llm.arrays import changes, offsets_of, pack, ranges, unpack
@@ -26,6 +26,7 @@ from vacancyflow.llm.divide_skip import InvertedIndex
 from vacancyflow.llm.words import Words, lower_ascii
 from vacancyflow.operators.graphs import connected_components
 from vacancyflow.operators.ranks import top_per_group
+from vacancyflow.operators.skew import Lookup
 from vacancyflow.storage import store_pass
 
 SHINGLE_WORDS = 5
@@ -197,7 +198,7 @@ class JaccardJoin:
         nodes = self._searched.join(self._sets, "node", "left_semi")
         return nodes.select("node", "unshared", F.inline("cells"))
 
-    def _tiles(self, roles: DataFrame):
+    def _tiles(self, roles: DataFrame, sets: DataFrame) -> GroupedData:
         """Group (`cell`, `side`, `node`, `hub`, `indexed`, `probing`) so that indexed and probing nodes all meet."""
 
         def parts(role: str, size: int) -> Column:
@@ -214,14 +215,14 @@ class JaccardJoin:
         )
         row = "transform(sequence(0L, probing_parts - 1), part -> indexed_part * probing_parts + part)"
         column = "transform(sequence(0L, indexed_parts - 1), part -> part * probing_parts + probing_part)"
-        tiles = placed.join(self._searched.select("node", "n_shingles", "shingles"), "node").selectExpr(
+        tiles = placed.join(sets.select("node", "n_shingles", "shingles"), "node").selectExpr(
             "*", f"explode(array_union(IF(indexed, {row}, array()), IF(probing, {column}, array()))) AS tile"
         )
         indexed_here = "indexed AND tile DIV probing_parts = indexed_part AS indexed"
         columns = ["cell", "side", "tile", "node", "hub", "n_shingles", "shingles", indexed_here]
         return tiles.selectExpr(*columns).groupBy("cell", "side", "tile")
 
-    def _connect(self, roles: DataFrame) -> DataFrame:
+    def _connect(self, roles: DataFrame, sets: DataFrame) -> DataFrame:
         """(`cell`, `node`, `root`, `anchored`): nodes connected within a tile, and whether to its first row."""
         threshold = self._threshold
 
@@ -232,7 +233,7 @@ class JaccardJoin:
             return pa.table({"cell": rows["cell"], **found})
 
         schema = "cell long, node long, root long, anchored boolean"
-        return store_pass(self._tiles(roles).applyInArrow(connect, schema), "shingle-links")
+        return store_pass(self._tiles(roles, sets).applyInArrow(connect, schema), "shingle-links")
 
     def _links(self) -> DataFrame:
         """Enough links (`a`, `b`) to connect all nodes that any chain of similar pairs connects."""
@@ -240,19 +241,22 @@ class JaccardJoin:
         hubs = top_per_group(members.where("indexed"), ["cell"], ["unshared", "node"], self._tile_sets)
         hubs = hubs.select("cell", "node", F.col("position").alias("hub"))
         members = store_pass(members.join(hubs, ["cell", "node"], "left"), "shingle-cells")
-        found = self._connect(
-            members.selectExpr("cell", "0 AS side", "node", "hub", "hub IS NOT NULL AS indexed", "true AS probing")
-        )
+        roles = members.selectExpr("cell", "0 AS side", "node", "hub", "hub IS NOT NULL AS indexed", "true AS probing")
+        found = self._connect(roles, self._searched)
 
+        # Where a cell indexes more than its hubs, every pair is still open unless both ends are anchored.
         others = members.where("hub IS NULL")
-        if not others.where("indexed").isEmpty():
+        others = others.join(others.where("indexed").select("cell").distinct(), "cell", "left_semi")
+        crowded = Lookup.of(others.select("node").distinct())
+        if crowded.row_count:
             anchored = found.where("anchored").select("cell", "node", "anchored")
             others = others.join(anchored, ["cell", "node"], "left").fillna(False, "anchored")
             sides = (
                 "inline(array(struct(0 AS side, indexed, NOT anchored AS probing), "
                 "struct(1 AS side, indexed AND NOT anchored AS indexed, anchored AS probing)))"
             )
-            found = found.unionByName(self._connect(others.selectExpr("cell", "node", "hub", sides)))
+            roles = others.selectExpr("cell", "node", "hub", sides)
+            found = found.unionByName(self._connect(roles, crowded.matching(self._searched)))
         return found.selectExpr("node AS a", "root AS b")
 
     def _with_sets(self, sets: DataFrame) -> DataFrame:
@@ -282,7 +286,8 @@ class JaccardJoin:
             return pa.table({"a": ends[:, 0], "b": ends[:, 1], "similarity": found[:, 2]})
 
         roles = self._members().selectExpr("cell", "0 AS side", "node", "0 AS hub", "indexed", "true AS probing")
-        links = self._tiles(roles).applyInArrow(list_links, "a long, b long, similarity double").distinct()
+        tiles = self._tiles(roles, self._searched)
+        links = tiles.applyInArrow(list_links, "a long, b long, similarity double").distinct()
         for end in "ab":
             links = links.join(self._sets.selectExpr(f"node AS {end}", f"first_id AS id_{end}"), end)
         return links.selectExpr("least(id_a, id_b) AS first", "greatest(id_a, id_b) AS second", "similarity")
