@@ -235,6 +235,7 @@ def learned(spark, rates, tmp_path_factory):
         "misled salary": lambda: salary.train_and_score(wrong_pay, rates, str(folder / "misled salary")),
         "role": lambda: roles.train_and_score(raw, str(folder / "role")),
         "misled role": lambda: roles.train_and_score(wrong_roles, str(folder / "misled role")),
+        "similar": lambda: similar.suggest(raw, rates),
         "professions": lambda: professions.cluster_titles(raw),
     }
     return folder, raw, side_by_side(lambda name: tuples(runs[name]()), runs)
@@ -334,7 +335,8 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
             "id": f"{number:03}",
             "employer": draw.choice(["giant"] * 12 + list("abcdefghijkl")),
             "title": draw.choice(["qa"] * 6 + ["analyst", "rare", None]),
-            "skills": draw.choice([0, 1, 1, 3, 4 + number]),
+            "needs": draw.choice([None, 1, 1, 3, 4 + number]),
+            "specialty": draw.choice([None, "django", "selenium"]),
             "place": draw.choice(["Москва"] * 3 + ["Алматы", None]),
             "pay_step": draw.choice([120, 120, 121, 123, draw.randrange(90, 160)]),
         }
@@ -342,9 +344,9 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
     ]
     candidates = defaultdict(list)
     for a, b in combinations(vacancies, 2):
-        shared = {name for name in ("title", "skills", "place") if a[name] == b[name] and a[name] is not None}
+        shared = {name for name in ("title", "needs", "specialty", "place") if a[name] == b[name] and a[name] is not None}
         tiers = [tier for tier, fields in enumerate(similar.MATCHES) if shared >= set(fields)]
-        if tiers and ("title" in shared or a["skills"]) and a["employer"] != b["employer"]:
+        if tiers and a["employer"] != b["employer"]:
             distance = abs(a["pay_step"] - b["pay_step"])
             for own, other in ((a, b), (b, a)):
                 candidates[own["id"]].append((tiers[0], distance, other["id"], other["employer"]))
@@ -353,6 +355,75 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
         best = {employer: other for *_, other, employer in sorted(others, reverse=True)}
         in_order = [other for *_, other, employer in sorted(others) if best[employer] == other]
         expected += [(own, position, other) for position, other in enumerate(in_order[:3], 1)]
-    schema = "id string, employer string, title string, skills int, place string, pay_step int"
+    schema = "id string, employer string, title string, needs int, specialty string, place string, pay_step int"
     described = frame(spark, vacancies, schema)
     assert_same_rows(tuples(similar.nearest_vacancies(described, 3), "id", "position", "similar_id"), expected)
+
+
+def test_suggestions_are_for_the_same_job_at_similar_pay(learned):
+    def job(record):
+        return next(number for number, (titles, *_) in enumerate(JOBS) if any(name in record["name"] for name in titles))
+
+    records, found = market(), learned[2]["similar"].result()
+    pairs = [(records[int(row[0])], records[int(row[2])]) for row in found]
+    assert len(pairs) == 5 * 1600 and fmean(job(a) == job(b) for a, b in pairs) > 0.99
+    assert median(abs(math.log(a["salary"]["to"] / b["salary"]["to"])) for a, b in pairs if a["salary"] and b["salary"]) < 0.3
+
+
+def test_any_word_of_the_requirements_moves_a_suggestion(spark, rates):
+    needs = ["Знание Selenium", "Знание Django", "Опыт Django", "Опыт Selenium", "Знание, опыт", "Опыт, знание"]
+    records = [vacancy(id=str(n), employer={"id": str(n)}, snippet={"requirement": text}) for n, text in enumerate(needs)]
+    best = similar.suggest(raw_frame(spark, records), rates, count=1)
+    assert [other for _, other in tuples(best, "id", "similar_id")] == list("321054")
+
+
+def test_a_rare_employer_moves_a_prediction(spark, rates, tmp_path):
+    common = [vacancy(id=f"{n}-{copy}", employer={"id": str(n)}) for n in range(1100) for copy in "abcd"]
+    rare = [vacancy(id=f"r{n}", employer={"id": "rare"}, salary=pay(0, 250_000) if n < 3 else None) for n in (1, 2, 3)]
+    predicted = dict(predictions(tuples(salary.train_and_score(raw_frame(spark, common + rare), rates, str(tmp_path)))))
+    assert predicted["r3"] > 1.1 * predicted["0-a"]
+
+
+def test_the_smallest_of_thousands_of_professions_is_found(spark):
+    def titles(copies):
+        ads = spark.range(1100).selectExpr("id AS job", "explode(array('dev', 'разработчик')) AS word")
+        return ads.selectExpr("*", f"explode(sequence(1, {copies} * (3 + job % 4))) AS ad").selectExpr(
+            "concat(word, job, ' ', job, IF(ad % (3 + job % 4) = 0, ' срочно', '')) AS name",
+            "concat_ws('-', job, word, ad) AS id",
+            "struct(concat('tool', job, ', skill', job, ' и опыт') AS requirement) AS snippet",
+            "array(named_struct('id', '1')) AS professional_roles",
+        )
+
+    found = tuples(professions.cluster_titles(titles(1)))
+    assert len({row[2] for row in found}) > 2000
+    assert len({(row[0].split()[1], row[3]) for row in found}) == len({row[3] for row in found}) == 1100
+    counts = titles(100).groupBy(F.col("name").alias("vacancy_name")).agg(F.count("*").alias("vacancy_count"))
+    assert tuples(professions.core_titles(counts), "vacancy_name", "core_title") == [(row[0], row[2]) for row in found]
+
+
+def test_a_core_may_be_long_and_a_rare_tail_is_cut(spark):
+    long = "инженер по охране труда и технике безопасности на производстве"
+    counts = [("инженер", 50), (long, 40), (f"Старший {long} в цех", 1), ("инженер в цех", 4)]
+    cores = professions.core_titles(frame(spark, counts, "vacancy_name string, vacancy_count bigint"))
+    assert dict(tuples(cores, "vacancy_count", "core_title")) == {50: "инженер", 40: long, 1: long, 4: "инженер"}
+
+
+def test_a_region_with_only_old_rows_still_gets_a_forecast(spark, tmp_path):
+    days = [("Старый", 1), *(("Новый", day) for day in range(200))]
+    records = [{"id": str(day), "area": {"name": name}, "dump_date": MONDAY + timedelta(day)} for name, day in days]
+    predicted = dict(tuples(forecast.backtest(raw_frame(spark, records), str(tmp_path)), "region_name", "predicted_count"))
+    assert 0 < predicted["Старый"] < 0.01 < predicted["Новый"]
+
+
+def test_models_keep_their_promises_on_the_sample_tables(spark, sample_data):
+    names = ["predict_missing_salary", "classify_professional_role", "forecast_regional_demand"]
+    runs = side_by_side(lambda name: tuples(QUERIES[name](spark, str(sample_data / "sf0.01"))), names)
+    paid, labelled, days = (runs[name].result() for name in names)
+    usual, test = median(row[2] for row in paid if row[1] == "train"), [row for row in paid if row[1] == "test"]
+    assert median(abs(math.log(row[3] / row[2])) for row in test) <= 0.6 * median(abs(math.log(usual / row[2])) for row in test)
+    ((commonest, _),) = Counter(row[2] for row in labelled if row[1] == "train").most_common(1)
+    test = [row for row in labelled if row[1] == "test"]
+    assert sum(row[2] != row[3] for row in test) <= 0.25 * sum(row[2] != commonest for row in test)
+    counts = forecast.new_vacancies(spark.read.parquet(str(sample_data / "sf0.01" / "raw_vacancies.parquet")))
+    seen = {(region, day + timedelta(7)): ids for region, day, ids in tuples(counts)}
+    assert sum((row[2] - row[3]) ** 2 for row in days) <= 0.9 * sum((row[2] - seen.get(row[:2], 0)) ** 2 for row in days)

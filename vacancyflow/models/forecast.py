@@ -1,13 +1,14 @@
 """Each region's new vacancies per day: the usual total for that weekday, times the region's recent share.
 
-Single regions are too noisy to have a weekly pattern of their own, and a median over several weeks is
+Single regions are too noisy to have a weekly pattern of their own, and a median weighted by age is
 not misled by holidays, missed crawls or the catch-up after them.
 """
 
+import math
 from datetime import date, timedelta
-from statistics import median
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.text import filled
@@ -16,7 +17,8 @@ from vacancyflow.sources.tables import empty_table
 from vacancyflow.storage import materialize
 
 TEST_DAYS = 7
-HISTORY_DAYS = 56
+# The whole history counts, a day half as much for every so many days of its age.
+HALF_LIFE_DAYS = 28
 
 _SCHEMA = "region_name string, forecast_date date, actual_count bigint, predicted_count double"
 
@@ -28,9 +30,16 @@ def new_vacancies(raw: DataFrame) -> DataFrame:
     return first_days.groupBy("region_name", "day").agg(F.count("*").alias("ids"))
 
 
+def _weight(age: int | Column) -> float | Column:
+    return 0.5 ** (age / HALF_LIFE_DAYS)
+
+
 def _usual_total(totals: dict[date, int], day: date) -> float:
-    same_weekday = [total for earlier, total in totals.items() if earlier.weekday() == day.weekday()]
-    return float(median(same_weekday or totals.values() or [0]))
+    """The weighted median of the totals on that weekday, or on all days if there is none yet."""
+    days = [earlier for earlier in totals if earlier.weekday() == day.weekday()] or list(totals)
+    days.sort(key=totals.get)
+    reached = list(accumulate(_weight((max(days) - earlier).days) for earlier in days))
+    return float(next((totals[earlier] for earlier, weight in zip(days, reached) if weight >= reached[-1] / 2), 0))
 
 
 def backtest(raw: DataFrame, metrics_path: str) -> DataFrame:
@@ -44,10 +53,11 @@ def backtest(raw: DataFrame, metrics_path: str) -> DataFrame:
     test_days = [last_day - timedelta(days) for days in reversed(range(TEST_DAYS))]
     counts = materialize(new_vacancies(raw))
     earlier = F.col("day") < test_days[0]
-    recent = earlier & (F.col("day") >= test_days[0] - timedelta(HISTORY_DAYS))
-
-    totals = dict(counts.where(recent).groupBy("day").agg(F.sum("ids")).collect())
-    recent_total = max(sum(totals.values()), 1)
+    totals = dict(counts.where(earlier).groupBy("day").agg(F.sum("ids")).collect())
+    latest = max(totals, default=last_day)
+    weighted_total = math.fsum(total * _weight((latest - day).days) for day, total in totals.items()) or 1
+    # Decimals add up alike in any order, so a rerun gives the same digits.
+    weighted_ids = F.when(earlier, F.col("ids") * _weight(F.datediff(F.lit(latest), "day"))).cast("decimal(36, 22)")
     # On the crawl's first day the whole stock of vacancies looks new.
     totals.pop(first_day, None)
     usual = F.map_from_arrays(F.lit(test_days), F.lit([_usual_total(totals, day) for day in test_days]))
@@ -55,7 +65,7 @@ def backtest(raw: DataFrame, metrics_path: str) -> DataFrame:
     last_two_weeks = F.when(F.col("day") >= test_days[0] - timedelta(7), F.struct("day", "ids"))
     regions = counts.groupBy("region_name").agg(
         F.bool_or(earlier).alias("known"),
-        (F.sum(F.when(recent, F.col("ids")).otherwise(0)) / recent_total).alias("share"),
+        (F.sum(weighted_ids).cast("double") / weighted_total).alias("share"),
         F.map_from_entries(F.collect_list(last_two_weeks)).alias("seen"),
     )
     forecasts = (

@@ -2,18 +2,18 @@
 
 Spelling cannot tell that "Тестировщик" and "QA Engineer" are one job, but what their vacancies ask for can.
 Titles are first cut down to a core, so that rare variants pool their evidence. Cores whose vacancies have
-similar requirements and roles then form a profession, named after its commonest core.
+similar requirements and roles then form a profession, named after its commonest core. All cores and all terms
+take part, and stay in Spark tables throughout.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.text import normalized_title, words
+from vacancyflow.operators.graphs import connected_components
 from vacancyflow.operators.marts import salary_and_demand
 from vacancyflow.operators.skew import Lookup, join_lookup
-from vacancyflow.storage import materialize
+from vacancyflow.storage import materialize, store_pass
 
 # Words that give the rank of a job and not its kind, as they look in a normalised title.
 GRADE_WORDS = (
@@ -32,132 +32,124 @@ GRADE_WORDS = (
     "главный",
 )
 
-MAX_CORE_WORDS = 6
-# A title with this many vacancies has enough evidence to be judged by itself.
-ESTABLISHED_VACANCIES = 100
-# The size of the summary from which the professions are learned. Every core is then assigned in Spark.
-MODEL_CORES, MODEL_TERMS = 2000, 1000
-# Cosine similarities: for two cores to be one profession, and for a rare core to join one at all.
-SAME_PROFESSION, RELATED = 0.85, 0.5
-# A centre is a unit vector, so dropping smaller loadings leaves a profession few terms.
-_LEAST_LOADING = 0.01
+# A title stands by itself if it has this share of the vacancies of the commonest title within it.
+ESTABLISHED_SHARE = 0.1
+# The cosine similarity at which two cores are one profession.
+SAME_PROFESSION = 0.85
+# Each core draws terms in proportion to their weight, and is filed under every run of one to three draws.
+_DRAWS, _LONGEST_RUN = 16, 3
+
+
+def _contained_titles(known: Lookup) -> DataFrame:
+    """(`plain`, `phrase`, `uses`): for each known title, the known titles that it contains, itself included.
+
+    At each word, only as many words are tried as some known title that begins with it has.
+    """
+    titles = known.table.selectExpr("phrase AS plain", "split(phrase, ' ') AS tokens")
+    lengths = titles.groupBy(F.expr("tokens[0] AS token")).agg(F.expr("collect_set(size(tokens)) AS lengths"))
+    starts = join_lookup(titles.selectExpr("*", "posexplode(tokens) AS (start, token)"), lengths, ["token"])
+    fitting = "filter(lengths, length -> start + length <= size(tokens))"
+    phrases = f"explode(transform({fitting}, length -> array_join(slice(tokens, start + 1, length), ' '))) AS phrase"
+    return known.attach_to(starts.selectExpr("plain", phrases), ["phrase"])
 
 
 def core_titles(titles: DataFrame) -> DataFrame:
     """Add the `core_title` to (`vacancy_name`, `vacancy_count`), which has one row per title.
 
-    Without grades and remarks, a title's core is the longest established title that it contains, or else
-    the commonest. "Senior Data Analyst в новый проект" thus becomes "data analyst".
+    Without grades and remarks, a title's core is the longest established title that it contains. "Senior Data
+    Analyst в новый проект" thus becomes "data analyst". Only ratios of counts matter, not the size of the market.
     """
     plain = F.array_join(F.filter(words(normalized_title("vacancy_name")), lambda word: ~word.isin(*GRADE_WORDS)), " ")
     titles = materialize(titles.withColumn("plain", plain))
     known = Lookup.of(titles.groupBy(F.col("plain").alias("phrase")).agg(F.sum("vacancy_count").alias("uses")))
-    phrases = known.table.selectExpr("phrase AS plain", "split(phrase, ' ') AS tokens").selectExpr(
-        "plain",
-        f"""explode(array_union(array(plain), flatten(transform(tokens, (token, start) -> transform(
-                sequence(1, {MAX_CORE_WORDS}), length -> array_join(slice(tokens, start + 1, length), ' ')
-            ))))) AS phrase""",
+    contained = _contained_titles(known).groupBy("plain").agg(
+        F.expr("collect_set(struct(length(phrase) AS length, uses, phrase)) AS options"), F.expr("max(uses) AS most")
     )
-    merit = f"struct(IF(uses >= {ESTABLISHED_VACANCIES}, length(phrase), 0), uses, phrase)"
-    cores = known.attach_to(phrases, ["phrase"]).groupBy("plain").agg(F.expr(f"max({merit}).phrase AS core_title"))
-    return join_lookup(titles, cores, ["plain"]).drop("plain")
+    best = f"array_max(filter(options, it -> it.uses >= {ESTABLISHED_SHARE} * most)).phrase AS core_title"
+    return join_lookup(titles, contained.selectExpr("plain", best), ["plain"]).drop("plain")
 
 
-def _learn_centres(shares: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
-    """Term weights, and each profession's leading core and unit centre, from a core-by-term matrix of shares.
+def _unit_vectors(profiles: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(`core_title`, `core_size`, `term`, `unit`) from the `uses` of each term in each core.
 
-    A term weighs as much as the core explains of its variance beyond chance, so stock phrases drop out.
-    Cores come largest first; each joins the most similar profession so far or founds a new one.
+    A term weighs as much as the cores explain of its variance beyond chance, so stock phrases drop out.
     """
-    total = max(sizes.sum(), 1)
-    overall = sizes @ shares / total
-    explained = sizes @ (shares - overall) ** 2 / np.maximum(overall * (1 - overall), 1e-9)
-    weights = np.sqrt(np.maximum(explained - (len(sizes) - 1), 0) / total)
-    leaders, sums, centres = [], np.zeros_like(shares), np.zeros_like(shares)
-    for core, profile in enumerate(shares * weights):
-        length = np.linalg.norm(profile)
-        if length == 0:
-            continue
-        similarity = centres[: len(leaders)] @ profile / length
-        # The profile of a small core is noisy, and looks less like its profession than it is.
-        needed = SAME_PROFESSION * np.sqrt(sizes[core] / (sizes[core] + 1))
-        profession = similarity.argmax() if similarity.max(initial=0) >= needed else len(leaders)
-        if profession == len(leaders):
-            leaders.append(core)
-        sums[profession] += sizes[core] * profile
-        centres[profession] = sums[profession] / np.linalg.norm(sums[profession])
-    return weights, leaders, centres[: len(leaders)]
-
-
-def _numbered(spark: SparkSession, column: str, values: list[str]) -> DataFrame:
-    table = pa.table({column: pa.array(values, pa.string()), f"{column}_number": np.arange(len(values))})
-    return F.broadcast(spark.createDataFrame(table))
-
-
-def _learn_professions(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The model as two broadcast tables: (`term`, `weight`) and (`term`, `profession`, `loading`)."""
-    spark = profiles.sparkSession
-    by_core = profiles.groupBy("core_title").agg(F.max("core_size").alias("size"))
-    cores = by_core.orderBy(F.desc("size"), "core_title").take(MODEL_CORES)
-    by_term = profiles.groupBy("term").agg(F.sum("uses").alias("uses"))
-    terms = [row.term for row in by_term.orderBy(F.desc("uses"), "term").take(MODEL_TERMS)]
-    names = [row.core_title for row in cores]
-
-    core_numbers, term_numbers = _numbered(spark, "core_title", names), _numbered(spark, "term", terms)
-    summary = profiles.join(core_numbers, "core_title").join(term_numbers, "term")
-    cells = summary.selectExpr("core_title_number", "term_number", "uses / core_size").toArrow()
-    rows, columns, values = (column.to_numpy() for column in cells.columns)
-    shares = np.zeros((len(names), len(terms)))
-    shares[rows, columns] = values
-    weights, leaders, centres = _learn_centres(shares, np.array([row.size for row in cores], dtype=float))
-
-    terms, professions = pa.array(terms, pa.string()), pa.array([names[leader] for leader in leaders], pa.string())
-    profession, term = np.nonzero(centres > _LEAST_LOADING)
-    tables = (
-        {"term": terms, "weight": weights},
-        {"term": terms.take(term), "profession": professions.take(profession), "loading": centres[profession, term]},
-    )
-    return tuple(F.broadcast(spark.createDataFrame(pa.table(table))) for table in tables)
-
-
-def _closest_professions(profiles: DataFrame) -> DataFrame:
-    """Per `core_title` that resembles a profession, the closest one and its `similarity`."""
-    weights, loadings = _learn_professions(profiles)
-    weighted = profiles.join(weights, "term").selectExpr("core_title", "term", "uses * weight AS value")
-    # A core has at most one row per term of the model.
-    unit = "try_divide(value, sqrt(sum(value * value) OVER (PARTITION BY core_title))) AS unit"
-    return (
-        weighted.selectExpr("*", unit)
-        .join(loadings, "term")
-        .groupBy("core_title", "profession")
-        .agg(F.expr("sum(unit * loading) AS similarity"))
-        .where(f"similarity >= {RELATED}")
-        .groupBy("core_title")
-        .agg(F.max(F.struct("similarity", "profession")).alias("closest"))
-        .select("core_title", "closest.*")
+    cores, total = sizes.selectExpr("count(*)", "coalesce(sum(core_size), 1)").first()
+    terms = profiles.groupBy("term").agg(
+        F.expr(f"sum(uses) / {total} AS overall"), F.expr("sum(pow(uses, 2) / core_size) AS squares")
     )
+    explained = f"(squares - {total} * pow(overall, 2)) / greatest(overall * (1 - overall), 1e-9)"
+    weights = terms.selectExpr("term", f"sqrt(greatest({explained} - {cores - 1}, 0)) AS weight").where("weight > 0.01")
+    values = join_lookup(profiles, weights, ["term"]).selectExpr("core_title", "core_size", "term", "uses * weight AS value")
+    values = store_pass(values, "profiles")
+    lengths = values.groupBy("core_title").agg(F.expr("sqrt(sum(value * value)) AS length"))
+    units = join_lookup(values, lengths, ["core_title"]).withColumn("unit", F.expr("value / length"))
+    return store_pass(units.drop("value", "length"), "profiles")
 
 
-def cluster_titles(raw: DataFrame) -> DataFrame:
-    """Per title: its `vacancy_count`, `core_title`, `profession`, and the core's `similarity` to that profession.
+def _candidates(vectors: DataFrame) -> DataFrame:
+    """(`core_title`, `leader`, `leader_size`): each core with the largest core of every bucket that it falls into.
 
-    A core that resembles no profession stays one of its own, with a null similarity.
+    Buckets are weighted MinHash signatures. A member meets only the leader, so a crowded bucket costs no more
+    per core than a small one.
     """
-    rows = raw.where("name IS NOT NULL").withColumnRenamed("name", "vacancy_name")
-    vacancies = materialize(
-        rows.groupBy("vacancy_name", "id").agg(
-            F.expr("max(snippet.requirement) AS requirement"), F.expr("min(get(professional_roles, 0).id) AS role")
-        )
+    uniform = "(shiftrightunsigned(xxhash64({}, term), 11) + 1) / pow(2, 53)"
+    draws = ", ".join(f"min_by(xxhash64(term), -ln({uniform.format(seed)}) / unit)" for seed in range(_DRAWS))
+    signed = vectors.groupBy("core_title", "core_size").agg(F.expr(f"array({draws}) AS draws"))
+    runs = [(start, length) for length in range(1, _LONGEST_RUN + 1) for start in range(1, _DRAWS - length + 2)]
+    buckets = ", ".join(f"xxhash64({start}, slice(draws, {start}, {length}))" for start, length in runs)
+    members = materialize(signed.selectExpr("core_title", "core_size", f"explode(array({buckets})) AS bucket"))
+    leaders = members.groupBy("bucket").agg(F.expr("max(struct(core_size, core_title)) AS largest"))
+    pairs = join_lookup(members, leaders, ["bucket"]).where("largest.core_title != core_title")
+    return pairs.selectExpr("core_title", "largest.core_title AS leader", "largest.core_size AS leader_size").distinct()
+
+
+def _closest_leaders(vectors: DataFrame) -> DataFrame:
+    """(`core_title`, `leader`, `similarity`) for the cores that are one profession with a larger core."""
+    theirs = vectors.selectExpr("core_title AS leader", "term", "unit AS leader_unit")
+    products = vectors.join(_candidates(vectors), "core_title").join(theirs, ["leader", "term"])
+    cosines = products.groupBy("core_title", "core_size", "leader", "leader_size").agg(
+        F.expr("round(sum(unit * leader_unit), 9) AS similarity")
     )
-    titles = Lookup.of(core_titles(vacancies.groupBy("vacancy_name").agg(F.count("*").alias("vacancy_count"))))
-    sizes = titles.table.groupBy("core_title").agg(F.sum("vacancy_count").alias("core_size"))
+    # The profile of a small core is noisy, and looks less like its profession than it is.
+    needed = f"{SAME_PROFESSION} * sqrt(core_size / (core_size + 1) * leader_size / (leader_size + 1))"
+    closest = cosines.where(f"similarity >= {needed}").groupBy("core_title")
+    return closest.agg(F.expr("max(struct(similarity, leader)) AS best")).select("core_title", "best.*")
+
 
-    terms = F.array_compact(F.array_union(words("requirement"), F.array(F.expr("'role:' || role"))))
-    mentions = titles.attach_to(vacancies, ["vacancy_name"]).select("core_title", F.explode(terms).alias("term"))
-    uses = mentions.where("core_title != ''").groupBy("core_title", "term").agg(F.count("*").alias("uses"))
-    profiles = materialize(join_lookup(uses, sizes, ["core_title"]))
+def _professions(profiles: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(`core_title`, `profession`, `similarity`) for the cores that share a profession with another.
 
-    assigned = join_lookup(titles.table, _closest_professions(profiles), ["core_title"], "left")
+    A core follows one larger core at most, so a vague title cannot bridge two professions.
+    """
+    followers = store_pass(_closest_leaders(_unit_vectors(profiles, sizes)), "followers")
+    trees = connected_components(followers.selectExpr("core_title AS a", "leader AS b"))
+    cores = store_pass(trees.withColumnRenamed("node", "core_title").join(followers, "core_title", "left"), "cores")
+    roots = cores.where("leader IS NULL").selectExpr("component", "core_title AS profession")
+    return join_lookup(cores, roots, ["component"]).select("core_title", "profession", "similarity")
+
+
+def cluster_titles(raw: DataFrame) -> DataFrame:
+    """Per title: its `vacancy_count`, `core_title` and `profession`, and the `similarity` that placed the core.
+
+    The similarity is null for the core after which a profession is named. All the requirements and main roles
+    with which a vacancy was ever seen count, each term once.
+    """
+    rows = raw.where("name IS NOT NULL").selectExpr(
+        "name AS vacancy_name", "id", "snippet.requirement", "'role:' || get(professional_roles, 0).id AS role"
+    )
+    versions = materialize(rows.distinct())
+    counts = versions.select("vacancy_name", "id").distinct().groupBy("vacancy_name").count()
+    titles = Lookup.of(core_titles(counts.withColumnRenamed("count", "vacancy_count")))
+    cores = titles.table.where("core_title != ''").groupBy("core_title")
+    sizes = Lookup.of(cores.agg(F.sum("vacancy_count").alias("core_size")))
+
+    terms = F.explode(F.array_compact(F.array_union(words("requirement"), F.array("role")))).alias("term")
+    mentions = titles.attach_to(versions, ["vacancy_name"]).select("core_title", "vacancy_name", "id", terms).distinct()
+    uses = materialize(mentions.groupBy("core_title", "term").agg(F.count("*").alias("uses")))
+    professions = _professions(sizes.attach_to(uses, ["core_title"]), sizes.table)
+
+    assigned = join_lookup(titles.table, professions, ["core_title"], "left")
     profession = "coalesce(profession, core_title) AS profession"
     return assigned.selectExpr("vacancy_name", "vacancy_count", "core_title", profession, "similarity")
 

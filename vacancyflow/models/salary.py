@@ -1,7 +1,7 @@
-"""Salaries for the vacancies that state none: a ridge regression of log salary on words and categories."""
+"""Salaries for the vacancies that state none: a robust ridge regression of log salary on words and categories."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,14 @@ from vacancyflow.operators.cleaning import normalize_salary
 from vacancyflow.operators.sightings import identified
 from vacancyflow.storage import materialize
 
-# With this many features the normal equations are summed in one pass and solved at once.
-FEATURE_COUNT = 1024
+# Every token is hashed to one of this many coefficients, which the executors fit together by L-BFGS.
+FEATURE_COUNT = 2**18
 # The ridge penalty on the summed squared error; it halves the effect of a feature seen in a few rows only.
 PENALTY = 2.0
-# Log salaries this many interquartile ranges outside the quartiles are hourly, yearly or unconverted amounts.
-FENCE_REACH = 2.0
-_LEAST_RANGE = 0.25
+# Under the Cauchy loss, a row whose log salary is off by this much counts half. Hourly, yearly and unconverted
+# amounts are off by ten times as much, so they stay in the fit but hardly move it.
+ROBUST_SCALE = 0.4
+_REWEIGHTINGS, _SOLVER_STEPS = 2, 30
 
 _CATEGORIES = {
     "place": "area.id",
@@ -52,22 +53,26 @@ def salary_examples(raw: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _log_quartiles(train: DataFrame) -> list[float] | None:
-    # Rounded logarithms take few distinct values, so their exact quartiles need little memory.
-    return train.selectExpr("percentile(round(ln(actual_salary), 3), array(0.25, 0.5, 0.75))").first()[0]
+def _log_median(train: DataFrame) -> float | None:
+    # Rounded logarithms take few distinct values, so their exact median needs little memory.
+    return train.selectExpr("median(round(ln(actual_salary), 3))").first()[0]
 
 
-def _fit(train: DataFrame, quartiles: list[float]) -> PipelineModel:
-    low, _, high = quartiles
-    reach = FENCE_REACH * max(high - low, _LEAST_RANGE)
-    labelled = train.withColumn("label", F.ln("actual_salary"))
-    plausible = labelled.where(F.col("label").between(low - reach, high + reach))
-    counts = plausible.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = counts.orderBy(F.desc("count"), "token").take(FEATURE_COUNT)
-    row_count = plausible.count()
-    encoder = CountVectorizerModel.from_vocabulary([row.token for row in commonest], "tokens", "features", binary=True)
-    regression = LinearRegression(solver="normal", standardization=False, regParam=PENALTY / row_count)
-    return PipelineModel([encoder, regression.fit(encoder.transform(plausible))])
+def _fit(train: DataFrame, log_median: float, feature_count: int) -> PipelineModel:
+    """Iteratively reweighted least squares, starting from the distances to the median."""
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count, binary=True)
+    labelled = encoder.transform(train).select("features", F.ln("actual_salary").alias("label"))
+    regression = LinearRegression(solver="l-bfgs", standardization=False, maxIter=_SOLVER_STEPS, weightCol="weight")
+    # The median knows nothing of a vacancy, so honest rows lie further from it than from a fit.
+    predicted, scale = labelled.withColumn("prediction", F.lit(log_median)), 2 * ROBUST_SCALE
+    for _ in range(_REWEIGHTINGS):
+        weight = F.expr(f"1 / (1 + pow((label - prediction) / {scale}, 2)) AS weight")
+        weighted = predicted.select("features", "label", weight)
+        # Spark multiplies its penalty by the total weight and divides it by the labels' standard deviation.
+        total, deviation = weighted.selectExpr("sum(weight)", "stddev_pop(label)").first()
+        fitted = regression.setRegParam(PENALTY * deviation / total).fit(weighted)
+        predicted, scale = fitted.transform(labelled), ROBUST_SCALE
+    return PipelineModel([encoder, fitted])
 
 
 def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
@@ -80,22 +85,22 @@ def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     return predicted.select("id", "split", "actual_salary", "predicted_salary")
 
 
-def train_and_score(raw: DataFrame, rates: DataFrame, folder: str) -> DataFrame:
+def train_and_score(raw: DataFrame, rates: DataFrame, folder: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Learn from the train ids, save the model and its test error in `folder`, and score every id.
 
     The error is the median absolute log ratio; the baseline always answers the train ids' median.
     """
     examples = materialize(salary_examples(raw, rates))
     train = examples.where("split = 'train'")
-    quartiles = _log_quartiles(train)
-    if quartiles is None:
+    log_median = _log_median(train)
+    if log_median is None:
         return score(None, examples)
-    model = _fit(train, quartiles)
+    model = _fit(train, log_median, feature_count)
     save_model(model, folder)
     metrics = score(model, examples.where("split = 'test'")).selectExpr(
         "count(*) AS test_ids",
         "percentile_approx(abs(ln(predicted_salary) - ln(actual_salary)), 0.5) AS error",
-        f"percentile_approx(abs({quartiles[1]}D - ln(actual_salary)), 0.5) AS baseline_error",
+        f"percentile_approx(abs({log_median}D - ln(actual_salary)), 0.5) AS baseline_error",
     )
     report_metrics(metrics, f"{folder}/metrics")
     return score(model, examples)

@@ -1,7 +1,7 @@
 """The most comparable vacancies of other employers, found exactly without comparing all pairs.
 
 Two vacancies are the more comparable the earlier the first of `MATCHES` that they share, and then the
-closer their pay. Pay is measured in a fixed number of steps, and only a few employers per step can ever be
+closer their pay. Pay is measured in steps of ten percent, and only a few employers per step can ever be
 suggested. However large a group of matching vacancies is, it thus reduces to a short list.
 """
 
@@ -11,31 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.money import is_positive_finite
+from vacancyflow.functions.text import words
 from vacancyflow.models.professions import core_titles
 from vacancyflow.models.training import latest_known
 from vacancyflow.operators.cleaning import normalize_salary
 from vacancyflow.operators.ranks import top_per_group
 from vacancyflow.operators.sightings import identified
 from vacancyflow.operators.skew import join_lookup
-from vacancyflow.reports.skills import skill_masks
 from vacancyflow.storage import materialize
 
-# What two vacancies may have in common, closest first. The title is its core; skills are the search words.
+# What two vacancies may have in common, closest first. The title is its core; see `_requirements` for the rest.
 MATCHES = (
-    ("title", "skills", "place"),
+    ("title", "needs", "place"),
+    ("title", "specialty", "place"),
+    ("title", "needs"),
     ("title", "place"),
-    ("title", "skills"),
+    ("title", "specialty"),
     ("title",),
-    ("skills",),
+    ("needs",),
+    ("specialty",),
 )
-# Pay counts in steps of 10 percent between these monthly amounts.
-PAY_STEP, LOWEST_PAY, HIGHEST_PAY = 1.1, 5_000, 5_000_000
+PAY_STEP = 1.1
 
-_PROFILE = ["title", "skills", "place", "pay_step"]
+_PROFILE = ["title", "needs", "specialty", "place", "pay_step"]
+
+
+def _requirements(raw: DataFrame) -> DataFrame:
+    """Per `id`, what its whole requirement texts ask for.
+
+    `needs` is a hash of the set of all their words. `specialty` is the rarest of those words that another
+    employer uses too, which tells most about the job.
+    """
+    texts = identified(raw).selectExpr("id", "coalesce(employer.id, employer.name, id) AS asker", "snippet.requirement")
+    mentions = texts.distinct().select("id", "asker", F.explode(words("requirement")).alias("word"))
+    mentions = materialize(mentions.groupBy("id", "word").agg(F.min("asker").alias("asker")))
+    usage = mentions.groupBy("word").agg(F.expr("IF(min(asker) < max(asker), count(*), NULL) AS uses"))
+    return join_lookup(mentions, usage, ["word"]).groupBy("id").agg(
+        F.expr("bit_xor(xxhash64(word)) AS needs"),
+        F.expr("min(IF(uses IS NULL, NULL, struct(uses, word))).word AS specialty"),
+    )
 
 
 def describe_vacancies(raw: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per `id`: its `employer`, `title`, `skills`, `place` and `pay_step`.
+    """Per `id`: its `employer`, `title`, `needs`, `specialty`, `place` and `pay_step`.
 
     A vacancy without a salary gets the typical pay of its title and experience level.
     """
@@ -57,17 +75,18 @@ def describe_vacancies(raw: DataFrame, rates: DataFrame) -> DataFrame:
     titled = join_lookup(latest, titles.selectExpr("vacancy_name", "nullif(core_title, '') AS title"), ["vacancy_name"])
     typical = titled.groupBy("title", "level").agg(F.avg("log_pay").alias("typical"))
     overall = latest.agg(F.avg("log_pay")).scalar()
-    log_pay = F.greatest(F.lit(math.log(LOWEST_PAY)), F.coalesce("log_pay", "typical", overall))
+    log_pay = F.coalesce("log_pay", "typical", overall, F.lit(0.0))
     return (
         join_lookup(titled, typical, ["title", "level"])
-        .join(skill_masks(raw), "id")
+        .join(_requirements(raw), "id", "left")
         .select(
             "id",
             F.expr("coalesce('account:' || account, 'name:' || employer_name, 'vacancy:' || id) AS employer"),
             "title",
-            F.col("mask").alias("skills"),
+            "needs",
+            "specialty",
             "place",
-            F.floor(F.least(log_pay, F.lit(math.log(HIGHEST_PAY))) / math.log(PAY_STEP)).cast("int").alias("pay_step"),
+            F.floor(log_pay / math.log(PAY_STEP)).cast("int").alias("pay_step"),
         )
     )
 
@@ -85,8 +104,8 @@ def _first_employers(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
 
 
 def _group_key(fields: tuple[str, ...]) -> str:
-    """The text shared by the vacancies that match in `fields`. Having no skills is no match by itself."""
-    known = " AND ".join(f"{field} IS NOT NULL" for field in fields) if "title" in fields else "skills != 0"
+    """The text shared by the vacancies that match in `fields`. An unknown field matches nothing."""
+    known = " AND ".join(f"{field} IS NOT NULL" for field in fields)
     return f"IF({known}, to_json(struct({', '.join(fields)})), NULL)"
 
 
