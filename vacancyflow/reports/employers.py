@@ -50,10 +50,16 @@ def pay_premium(cleaned: DataFrame) -> DataFrame:
     job = ["vacancy_name", "region_name", "experience"]
     by_employer = with_usable_salary(cleaned).groupBy(*job, "employer_name")
     own = materialize(by_employer.agg(F.count("*").alias("own_rows"), F.sum("average_salary").alias("own_pay")))
-    markets = own.groupBy(job).agg(F.sum("own_rows").alias("all_rows"), F.sum("own_pay").alias("all_pay"))
-    contested = markets.where("all_rows > 1")
-    benchmark = "try_divide(all_pay - own_pay, all_rows - own_rows) AS benchmark"
-    compared = join_lookup(own, contested, job, "left").selectExpr("*", benchmark)
+    # Subtracting the largest payer from the total could cancel everyone else, so the others are summed apart.
+    payer = "struct(own_pay, employer_name)"
+    leaders = own.groupBy(job).agg(F.expr(f"max({payer}) AS leader"), F.expr("count(*) AS employers"))
+    ranked = materialize(join_lookup(own, leaders.where("employers > 1"), job, "left"))
+    markets = ranked.where("employers > 1").groupBy(job).agg(
+        F.expr("sum(own_rows) AS all_rows"), F.expr(f"sum(IF({payer} = leader, 0, own_pay)) AS followers_pay")
+    )
+    others_pay = f"IF({payer} = leader, followers_pay, leader.own_pay + (followers_pay - own_pay))"
+    benchmark = f"{others_pay} / (all_rows - own_rows) AS benchmark"
+    compared = join_lookup(ranked, markets, job, "left").selectExpr("*", benchmark)
     return compared.groupBy("employer_name").agg(
         F.expr("sum(own_rows) AS row_count"),
         F.expr("sum(IF(benchmark IS NULL, 0, own_rows)) AS compared_rows"),

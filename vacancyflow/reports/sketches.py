@@ -1,5 +1,6 @@
 """Estimates from mergeable summaries of bounded size, for questions about the full history."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -46,10 +47,18 @@ def salary_quantiles(cleaned: DataFrame, percents: Sequence[int] = (25, 50, 75,
 def dominant_values(
     raw: DataFrame, fields: Sequence[str] = ("name", "employer.name", "area.name"), min_share: float = 0.0075
 ) -> DataFrame:
-    """The values that fill about `min_share` or more of the rows, from one pass that shuffles no rows."""
-    leaders = int(1 / min_share) + 2
-    tops = ", ".join(f"'{field}', approx_top_k({field}, {leaders}, {TRACKED_VALUES})" for field in fields)
-    summary = raw.selectExpr("count(*) AS total", f"map({tops}) AS tops")
+    """The values that fill about `min_share` or more of the rows, from one pass that shuffles no rows.
+
+    The tasks' summaries are merged in two levels, so a reducer meets about the square root of their number.
+    """
+    leaders, groups = int(1 / min_share) + 2, math.isqrt(raw.rdd.getNumPartitions()) + 1
+    sketches = (F.expr(f"approx_top_k_accumulate({field}, {TRACKED_VALUES}) AS top{i}") for i, field in enumerate(fields))
+    grouped = raw.withColumn("group", F.spark_partition_id() % groups).groupBy("group")
+    tops = ", ".join(
+        f"'{field}', approx_top_k_estimate(approx_top_k_combine(top{i}, {TRACKED_VALUES}), {leaders})"
+        for i, field in enumerate(fields)
+    )
+    summary = grouped.agg(F.count("*").alias("rows"), *sketches).selectExpr("sum(rows) AS total", f"map({tops}) AS tops")
     values = summary.selectExpr("total", "explode(tops) AS (field, top)").selectExpr("total", "field", "inline(top)")
     dominant = values.where(f"item IS NOT NULL AND count >= {min_share} * total")
     return dominant.selectExpr("field", "item AS value", "count AS row_estimate")
