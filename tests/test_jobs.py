@@ -10,10 +10,12 @@ from tests.comparison import assert_same_table, run_sql
 from vacancyflow import schemas
 from vacancyflow.jobs import cleaning, daily, ingestion, publishing
 from vacancyflow.jobs.incremental import CurrentVacancies, IncrementalSalaryMart
+from vacancyflow.jobs.warehouse import Warehouse
 from vacancyflow.operators.marts import SALARY
 from vacancyflow.plans import inputs
 from vacancyflow.plans.catalog import sql_definitions
 from vacancyflow.sinks.batches import KeyedTable
+from vacancyflow.sinks.files import append_by_day
 from vacancyflow.sinks.marts import FolderTarget
 from vacancyflow.sources.files import read_cleaned, read_dumps
 
@@ -114,6 +116,86 @@ def test_the_daily_chain_retries_a_stage_and_publishes_only_the_latest_day(spark
     assert tuples(publishing.read_mart(spark, target, SALARY), "average_salary") == [(20,)]
 
 
+def test_reruns_and_single_days_give_what_one_fresh_run_gives(spark, rates, tmp_path):
+    folders, target = daily.DailyFolders.under(str(tmp_path)), FolderTarget(str(tmp_path / "marts"))
+    over_midnight = [page(1, 0, 1, [vacancy()]), page(1, 1, 1, [vacancy(id="2")], run_date=TUESDAY)]
+    for day in (TUESDAY, MONDAY):
+        marts = daily.run_days(pages_of(spark, *over_midnight), rates, folders, target, [day])
+        assert tuples(marts, "run_date", "demand_count") == [(day, 1)]
+    late = page(2, 0, 0, [vacancy(id="3", salary=pay(0, 50_000))], run_date=TUESDAY)
+    marts = daily.run_days(pages_of(spark, *over_midnight, late), rates, folders, target)
+    assert tuples(marts, "run_date", "demand_count") == [(MONDAY, 1), (TUESDAY, 2)]
+    assert tuples(publishing.read_mart(spark, target, SALARY), "average_salary") == [(100_000,)]
+    versions = {str(path.relative_to(folders.landing)): len(lines_under(path)) for path in tmp_path.glob("landing/*/v*")}
+    assert versions == {f"run_date={day}/version={n}": n for day, n in [(MONDAY, 1), (TUESDAY, 1), (TUESDAY, 2)]}
+
+
+def test_numbers_keep_their_digits_and_a_dump_cannot_close_its_own_envelope(spark, tmp_path):
+    exact = '{"a":12345678901234567890.5,"b":[1e400,-7,"1.5 \\" 2e999"],"c":"😀"}'
+    # These dumps are malformed on purpose.
+    tails = ['],"closed":true}', '],"x":[[1]', ',"x":null', "}}", '},"x":{"y":1', ",[]"]
+    malformed = {TUESDAY + timedelta(n): '[{"a":1}]' + tail for n, tail in enumerate(tails)}
+    ingestion.merge_dumps(files_of(spark, {MONDAY: f"[{exact}]"} | malformed), str(tmp_path / "all"), str(tmp_path / "report"))
+    assert lines_under(tmp_path / "all") == [exact]
+    assert len(lines_under(tmp_path / "report")) == len(tails)
+
+
+def test_json_files_are_cleaned_as_one_batch_and_damage_is_reported(spark, rates, tmp_path):
+    def record(number, **more):
+        return as_json(vacancy(id=str(number), **more))
+
+    # Some of these files are damaged on purpose.
+    contents = {
+        "a.json": as_json([vacancy(id="1", views=41, tags=["1", "2"]), vacancy(id="2")], indent=2),
+        "_b/lines.json": f"{record(1, tags=['1', '2'], views='41', gone=None)}\r\n\n[{record(3)}]\n{record(4)[:-5]}\n7",
+        "c d/_e/more.json": f"{record(1, views=41, tags=['12'])}\n{record(5, salary=None)}",
+        "cut.json": f"[{record(6)},{record(7)[:-5]}",
+        "c d/zero.json": "",
+        "white.json": " \n",
+        "none.json": "[]",
+        "notes.txt": record(8),
+    }
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(content, encoding="utf-8")
+    folder = cleaning.clean_json_files(spark, str(tmp_path / "in"), rates, str(tmp_path / "out"), MONDAY)
+    assert tuples(read_cleaned(spark, folder), "vacancy_id") == [(1,), (1,), (2,), (3,)]
+    problems = map(json.loads, lines_under(tmp_path / "out" / "_problems"))
+    assert {row["path"].partition("/in/")[2]: (row["problem"], row["damaged_lines"]) for row in problems} == {
+        "_b/lines.json": ("damaged", 2),
+        "cut.json": ("damaged", 1),
+        "c d/zero.json": ("blank", 0),
+        "white.json": ("blank", 0),
+    }
+
+
+def test_warehouse_keys_never_change_and_a_stopped_load_can_be_repeated(spark, rates, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    later = [vacancy(dump_date=TUESDAY, name="", salary=pay(0, 0)), vacancy(dump_date=TUESDAY, salary=pay(0, 50_000))]
+    raw = raw_frame(spark, [vacancy(), vacancy(), *later])
+    warehouse.load(raw.where(F.col("dump_date") == MONDAY), rates)
+    first_keys = set(tuples(warehouse.members(), "dimension", "member", "member_key"))
+
+    def write_then_stop(*arguments):
+        append_by_day(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("vacancyflow.jobs.warehouse.append_by_day", write_then_stop)
+        warehouse.load(raw, rates)
+    assert warehouse.facts().count() == 1
+    for _ in range(2):
+        warehouse.load(raw, rates)
+    members = tuples(warehouse.members())
+    assert first_keys < {row[:3] for row in members} and len({(row[0], row[2]) for row in members}) == 4
+    assert [row[:2] + row[3:] for row in members] == [
+        ("employer", "Acme", 1, MONDAY, 3, pytest.approx(200_000 / 3)),
+        ("region", "Москва", 1, MONDAY, 3, pytest.approx(200_000 / 3)),
+        ("title", "", 2, TUESDAY, 1, 0),
+        ("title", "Data Engineer", 1, MONDAY, 2, 100_000),
+    ]
+
+
 @pytest.fixture(scope="module")
 def fed_in_batches(spark, awkward_dir, tmp_path_factory):
     raw, rates = inputs.whole_records(spark, awkward_dir), inputs.rates(spark, awkward_dir)

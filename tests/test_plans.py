@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tests.builders import frame, tuples
+from vacancyflow.jobs import ingestion
 from vacancyflow.operators import marts
 from vacancyflow.operators.skew import BROADCAST_BYTES_SETTING
 from vacancyflow.plans import inputs
-from vacancyflow.reports import demand, employers
+from vacancyflow.reports import demand, employers, sketches
+from vacancyflow.sinks.batches import AppendTable, KeyedTable
 
 
 @pytest.fixture
@@ -44,13 +47,54 @@ def test_a_report_reads_only_the_nested_fields_that_it_needs(spark, awkward_dir,
     assert "ReadSchema: struct<id:string,employer:struct<id:string>,area:struct<name:string>>" in plan
 
 
-def test_page_bodies_are_shuffled_once_even_without_broadcasts(spark, awkward_dir, plan_of):
+def shuffled_columns(plan: str) -> list[str]:
+    """The input line of each shuffle."""
+    return re.findall(r"^\(\d+\) Exchange\n(Input .*)", plan, re.MULTILINE)
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES_SETTING, "300")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    steps = plan_of(inputs.search_log(session, awkward_dir).accepted_bodies()).split("\n\n")
-    assert len([step for step in steps if re.match(r"\(\d+\) Exchange", step) and "first#" in step]) == 1
-    assert not [step for step in steps if re.match(r"\(\d+\) Exchange", step) and "body#" in step]
+    return session
+
+
+def test_page_bodies_cross_one_shuffle_from_log_to_dump(no_automatic_broadcasts, awkward_dir, plan_of, monkeypatch):
+    no_automatic_broadcasts.conf.set(BROADCAST_BYTES_SETTING, "300")
+    written = []
+    monkeypatch.setattr("vacancyflow.sinks.files._write_folders", lambda rows, *_: written.append(plan_of(rows)))
+    monkeypatch.setattr(ingestion, "write_report", lambda *_: None)
+    ingestion.extract_dumps(no_automatic_broadcasts.read.parquet(f"{awkward_dir}/search_pages.parquet"), "dumps", "report")
+    assert len([line for line in shuffled_columns(*written) if re.search("body#|max#|record#", line)]) == 1
+
+
+def test_file_contents_cross_no_shuffle_when_they_land(no_automatic_broadcasts, awkward_dir, plan_of, tmp_path):
+    files = inputs.dump_files(no_automatic_broadcasts, awkward_dir)
+    ingestion.land_dumps(files.limit(3), str(tmp_path))
+    assert not shuffles(plan_of(ingestion.unlanded_dumps(files, ingestion.landing_table(files.sparkSession, str(tmp_path)))))
+
+
+def test_a_dump_is_validated_only_for_the_report(spark, awkward_dir, plan_of, tmp_path):
+    assert "damage" not in plan_of(ingestion.sound_records(inputs.dump_files(spark, awkward_dir), str(tmp_path / "report")))
+
+
+def test_stored_state_is_not_shuffled_however_many_keys_are_looked_up(no_automatic_broadcasts, plan_of, tmp_path):
+    session, schema = no_automatic_broadcasts, "key bigint, payload bigint"
+    session.conf.set(BROADCAST_BYTES_SETTING, "10")
+    ledger = AppendTable(session, str(tmp_path / "ledger"), schema, lookup_by=("key",))
+    keyed = KeyedTable(session, str(tmp_path / "keyed"), schema, ("key",), lookup_by=("key",))
+    for batch in (0, 1):
+        ledger.write(frame(session, [(key, batch) for key in range(50)], schema), batch)
+    keyed.upsert(ledger.read(before=1), 0)
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    for table, payloads in ((ledger, (0, 1)), (keyed, (0,))):
+        found = table.read(matching=session.range(45, 60).toDF("key"))
+        assert not [line for line in shuffled_columns(plan_of(found)) if "payload" in line]
+        assert tuples(found) == [(key, payload) for key in range(45, 50) for payload in payloads]
+
+
+def test_dominant_values_are_merged_in_two_levels(spark, awkward_dir, plan_of):
+    assert shuffles(plan_of(sketches.dominant_values(inputs.raw(spark, awkward_dir)))) == 2
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):

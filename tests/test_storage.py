@@ -8,6 +8,7 @@ from vacancyflow import schemas, storage
 from vacancyflow.session import defaults
 from vacancyflow.sinks.batches import AppendTable, KeyedTable
 from vacancyflow.sinks.files import write_cleaned
+from vacancyflow.sinks.marts import FolderTarget
 from vacancyflow.sources.files import read_cleaned
 
 HARD_TEXTS = ["", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\\N", "null", "#", "\ufeff", "😀"]
@@ -49,6 +50,28 @@ def test_a_batch_counts_only_once_it_is_complete(spark, tmp_path):
     assert table.next_batch() == 2
 
 
+def test_the_folders_that_a_read_opens_stay_few(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "n bigint", compact_after=4)
+    for batch in range(14):
+        table.write(spark.range(batch, batch + 1, 1, 1).toDF("n"), batch)
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
+    table.write(spark.range(13, 14).toDF("n"), 13)
+    for before in (None, 13, 10, 5):
+        assert sorted(tuples(table.read(before))) == [(n,) for n in range(before or 14)]
+
+
+def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
+    target, numbers = FolderTarget(str(tmp_path)), spark.range(0, 8, 1, 4)
+    target.replace("mart", numbers)
+    with pytest.raises(Exception, match="halfway"):
+        target.replace("mart", numbers.selectExpr("IF(id < 4, -id, raise_error('halfway')) AS id"))
+    assert target.read(spark, "mart", numbers.schema).count() == 8
+    assert [path.name for path in tmp_path.iterdir()] == ["mart"]
+    target.replace("mart", numbers.limit(1))
+    assert spark.read.parquet(str(tmp_path / "mart")).count() == 1
+    assert spark.read.parquet(str(next((tmp_path / ".replaced").iterdir()))).count() == 8
+
+
 def test_a_keyed_table_keeps_the_last_change_of_each_key_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, n int", ("key",), compact_after=2)
     batches = [

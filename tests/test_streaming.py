@@ -1,13 +1,15 @@
 """Each stream ends with the rows of its SQL definition, however its input arrives and whenever it stops."""
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tests import awkward
-from tests.builders import side_by_side, tuples, write_parquet
+from tests.builders import MONDAY, side_by_side, tuples, vacancy, write_parquet
 from tests.comparison import assert_same_table, run_sql
 from vacancyflow.plans import inputs
 from vacancyflow.plans.catalog import sql_definitions
-from vacancyflow.sources.tables import TABLES, stream_parquet
+from vacancyflow.schemas import SchemaError
+from vacancyflow.sources.tables import TABLES, stream_parquet, stream_table
 from vacancyflow.streaming.closures import ClosedVacancies
 from vacancyflow.streaming.publications import EmployerSessions, HourlyPublications, SlidingDemand
 from vacancyflow.streaming.records import ContinuousCleaning, DumpIngestion, SalaryMartStream
@@ -101,3 +103,18 @@ def test_stale_rows_are_set_aside_whole(spark, finished, awkward_dir):
 def test_a_job_that_has_seen_nothing_has_an_empty_result(spark, tmp_path):
     for kind in (DumpIngestion, SlidingDemand):
         assert tuples(kind(spark, str(tmp_path)).read()) == []
+
+
+def test_streams_compare_whole_records_and_refuse_a_changed_layout(spark, rates, tmp_path):
+    def arrive(name, **extra):
+        layout = StructType([*TABLES["raw_vacancies"], *(StructField(column, StringType()) for column in extra)])
+        write_parquet([vacancy(dump_date=MONDAY, **extra)], layout, tmp_path / "raw_vacancies.parquet" / name)
+        return stream_table(spark, str(tmp_path), "raw_vacancies")
+
+    mart, cleaned = (kind(spark, str(tmp_path / kind.__name__), rates) for kind in (SalaryMartStream, ContinuousCleaning))
+    for count, schedule in enumerate(["remote", "office"], 1):
+        stream = arrive(f"{schedule}.parquet", schedule=schedule)
+        assert tuples(mart.run(stream), "demand_count") == [(count,)]
+        assert cleaned.run(stream).count() == count
+    with pytest.raises(SchemaError, match="responses"):
+        mart.run(arrive("wider.parquet", responses="1"))

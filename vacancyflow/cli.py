@@ -15,16 +15,17 @@ from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
 from vacancyflow.jobs import cleaning, daily, ingestion, publishing
 from vacancyflow.jobs.incremental import ActiveEmployers, CurrentVacancies, IncrementalSalaryMart
+from vacancyflow.jobs.warehouse import Warehouse
 from vacancyflow.models import roles, salary
 from vacancyflow.models.training import load_model
 from vacancyflow.operators.marts import MARTS, SALARY, preview
 from vacancyflow.operators.rates import DEFAULT_RATE_DATE, MissingRatesError, rates_on
 from vacancyflow.plans.catalog import QUERIES
 from vacancyflow.session import build_session
-from vacancyflow.sinks.files import write_table
+from vacancyflow.sinks.files import write_report, write_table
 from vacancyflow.sinks.marts import MartTarget, mart_target
 from vacancyflow.sources.files import dump_glob, read_collector_files, read_rate_file, read_raw, stream_collector_files
-from vacancyflow.sources.tables import stream_parquet
+from vacancyflow.sources.tables import layout_of_files, stream_parquet
 from vacancyflow.storage import OverlapError, require_apart
 from vacancyflow.streaming.closures import ClosedVacancies
 from vacancyflow.streaming.publications import EmployerSessions, HourlyPublications, SlidingDemand
@@ -62,8 +63,11 @@ _OPTIONS = {
     "--first": {**_DAY, "help": "the first day to process"},
     "--last": {**_DAY, "help": "the last day to process"},
     "--resume": {"action": "store_true", "help": "skip the days that are already there"},
-    "--input-format": {"choices": ["json", "parquet", "orc"], "default": "json"},
-    "--multiline": {"action": "store_true", "help": "each JSON file is one pretty-printed array"},
+    "--input-format": {
+        "choices": ["json", "json-lines", "parquet", "orc"],
+        "default": "json",
+        "help": "json takes .json files of any layout and reports damage; json-lines splits large files and stops at it",
+    },
     "--cleaned-format": {"choices": ["csv", "parquet", "orc"], "default": "csv"},
     "--target": {"help": "a folder or a jdbc: URL for the marts"},
     "--jdbc-properties": {"type": Path, "help": "a JSON file with user, password and other JDBC options"},
@@ -107,10 +111,7 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Write one JSON dump per crawl day from the search log."""
-    pages = spark.read.parquet(args.input)
-    if args.days:
-        pages = pages.where(on_days("run_date", args.days))
-    ingestion.extract_dumps(pages, args.output, args.report)
+    ingestion.extract_dumps(spark.read.parquet(args.input), args.output, args.report, args.days)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -125,13 +126,18 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the records of each newly arrived dump file exactly once."""
+    unscanned = read_collector_files(spark, args.input, dump_glob()).where("modified_at IS NULL")
+    write_report(unscanned.select("path"), f"{args.output}/blank", "dumps of no bytes")
     DumpIngestion(spark, args.output).run(stream_collector_files(spark, args.input), args.every)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean raw records into the run's 13-column table."""
-    raw = read_raw(spark, args.input, args.input_format, multiLine=str(args.multiline))
-    cleaning.clean_batch(raw, _rates(spark, args), args.output, args.run_date, args.cleaned_format)
+    destination = _rates(spark, args), args.output, args.run_date, args.cleaned_format
+    if args.input_format == "json":
+        cleaning.clean_json_files(spark, args.input, *destination)
+    else:
+        cleaning.clean_batch(read_raw(spark, args.input, args.input_format.removesuffix("-lines")), *destination)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -150,12 +156,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
-    """Apply dumps to a stored table: the current vacancies, the salary mart or the employer summaries."""
+    """Apply dumps to a stored table: the current vacancies, the salary mart, the warehouse or the employer summaries."""
     dumps = _dumps(spark, args)
     if args.name == "current":
         CurrentVacancies(spark, args.output).merge(dumps)
     elif args.name == "salary-mart":
         IncrementalSalaryMart(spark, args.output).apply(dumps, _rates(spark, args))
+    elif args.name == "warehouse":
+        Warehouse(spark, args.output).load(dumps, _rates(spark, args))
     else:
         ActiveEmployers(spark, args.output).add(dumps)
 
@@ -167,7 +175,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job = (_RECORD_STREAMS | _PAGE_STREAMS)[args.name](spark, args.output)
     schema = schemas.SEARCH_PAGES if args.name in _PAGE_STREAMS else schemas.RAW_VACANCIES
-    job.run(stream_parquet(spark, args.input, schema), args.every)
+    job.run(stream_parquet(spark, args.input, layout_of_files(spark, args.input, schema)), args.every)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -215,11 +223,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("land", land, "--input --output")
     add("merge", merge, "--input --output --report")
     add("ingest", ingest, "--input --output", "--every")
-    formats = "--input-format --multiline --cleaned-format"
+    formats = "--input-format --cleaned-format"
     add("clean", clean, "--input --rates --output --run-date", f"--rate-date {formats}")
     add("backfill", backfill, "--input --rates --output --report", "--first --last --resume --rate-date")
     add("publish", publish, "--input --run-date --target", "--marts --cleaned-format --jdbc-properties")
-    add("update", update, "--input --output", "--days --rates --rate-date", ["current", "salary-mart", "employers"])
+    tables = ["current", "salary-mart", "warehouse", "employers"]
+    add("update", update, "--input --output", "--days --rates --rate-date", tables)
     streams = [*_PRICED_STREAMS, *_RECORD_STREAMS, *_PAGE_STREAMS]
     add("stream", stream, "--input --output", "--every --rates --rate-date", streams)
     add("train", train, "--input --model", "--days --rates --rate-date", ["salary", "role"])

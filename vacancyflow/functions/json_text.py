@@ -1,5 +1,7 @@
 """Validating, splitting and comparing JSON text inside the JVM."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,13 @@ JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # As an element type this accepts objects only, and skips over their content without keeping it.
 ANY_OBJECT = "struct<_: string>"
 
+# A name that no input can hold, since it is drawn anew in every process.
+_UNGUESSABLE = f"k{secrets.token_hex(16)}"
+
+# Signs of a number that a double may not hold, and the next number with a fraction or exponent outside strings.
+_LONG_NUMBER = r"[0-9.]{17}|[0-9][eE][+-]?[0-9]{3}"
+_NEXT_REAL = rf'\G((?:[^"0-9-]++|{JSON_STRING}|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,13 +29,14 @@ def parse_strictly(text: Column | str, data_type: str) -> Column:
     """The text as `data_type`, or null unless all of it is exactly one well-formed JSON value of that type.
 
     Spark's parser keeps what precedes a fault and ignores what follows the first value. Inside an envelope
-    both show: a fault fills `damage`, and trailing text keeps the parser from reaching `closed`.
+    both show: a fault fills `damage`, and trailing text adds a key or keeps the parser from the closing one.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"content array<{data_type}>, closed boolean, damage string", _STANDARD_JSON)
+    envelope = F.concat(F.lit(f'{{"{_UNGUESSABLE}":{{"value":'), text, F.lit(f',"{_UNGUESSABLE}":null}}}}'))
+    parsed = F.from_json(envelope, f"{_UNGUESSABLE} map<string, {data_type}>, damage string", _STANDARD_JSON)
 
     def unwrap(it: Column) -> Column:
-        return F.when(it["damage"].isNull() & it["closed"] & (F.size(it["content"]) == 1), it["content"][0])
+        whole = F.map_keys(it[_UNGUESSABLE]) == F.lit(["value", _UNGUESSABLE])
+        return F.when(it["damage"].isNull() & whole, it[_UNGUESSABLE]["value"])
 
     return F.transform(F.array(parsed), unwrap)[0]
 
@@ -41,16 +51,34 @@ def _rewritten(record: Column | str) -> Column:
     return F.coalesce(F.to_json(F.try_parse_json(record)), record)
 
 
-def unescaped(record: Column) -> Column:
-    """A record with emoji as characters; splitting an array writes them as escaped surrogate pairs."""
-    return F.when(record.rlike(r"\\uD[89AB]"), _rewritten(record)).otherwise(record)
+def split_array(text: Column, field: str | None = None) -> Column:
+    """The elements of a well-formed JSON array, or of the array in an object's `field`, each as one line of JSON.
+
+    Spark writes the elements anew, with numbers as doubles and emoji as escapes. So long numbers travel as marked
+    strings, and an element with such escapes is rewritten.
+    """
+    marked = F.regexp_replace(text, _NEXT_REAL, f'$1"{_UNGUESSABLE}$2"')
+    guarded = F.when(text.rlike(_LONG_NUMBER), marked).otherwise(text)
+    elements = F.from_json(guarded, f"{field} array<string>")[field] if field else F.from_json(guarded, "array<string>")
 
+    def restored(record: Column) -> Column:
+        plain = F.when(record.contains(r"\uD") & record.rlike(r"\\uD[89AB]"), _rewritten(record)).otherwise(record)
+        unmarked = F.regexp_replace(plain, f'"{_UNGUESSABLE}([^"]*)"', "$1")
+        return F.when(record.contains(_UNGUESSABLE), unmarked).otherwise(plain)
 
-def json_fingerprint(record: Column | str) -> Column:
-    """A SHA-256 digest shared by the records that differ only in key order, layout or omitted null fields."""
-    # Every string is consumed whole, so text inside one is never taken for a null member.
-    without_nulls = F.regexp_replace(_rewritten(record), f",?(?:{JSON_STRING}:null|({JSON_STRING}))", "$1")
-    return F.unhex(F.sha2(without_nulls, 256))
+    return F.transform(elements, restored)
+
+
+def json_fingerprint(record: Column | str, integers_as_text: bool = False) -> Column:
+    """A SHA-256 digest shared by the records that differ only in key order, layout or omitted null fields.
+
+    With `integers_as_text`, 41 also equals "41", as it does in a column whose type is inferred from both.
+    """
+    # Every string is consumed whole, so text inside one is never taken for a null member or an integer.
+    plain = _rewritten(record)
+    if integers_as_text:
+        plain = F.regexp_replace(plain, f'"(0|-?[1-9][0-9]*+)"(?!:)|({JSON_STRING})', "$1$2")
+    return F.unhex(F.sha2(F.regexp_replace(plain, f",?(?:{JSON_STRING}:null|({JSON_STRING}))", "$1"), 256))
 
 
 def parse_record(record: Column | str, schema: StructType) -> Column:

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancyflow.functions.times import on_days
-from vacancyflow.jobs.ingestion import report_corrupt_dumps
+from vacancyflow.jobs.ingestion import sound_records
 from vacancyflow.operators.cleaning import clean_vacancies, parse_records
-from vacancyflow.operators.dump_files import dated_dumps, dump_records
+from vacancyflow.operators.dump_files import dated_dumps, salvage, salvaged_records
 from vacancyflow.operators.skew import spread
 from vacancyflow.reports.quality import distinct_records, rejected_records
-from vacancyflow.sinks.files import write_cleaned, write_cleaned_days, write_table
-from vacancyflow.sources.files import day_folder, read_dumps, stored_dates
+from vacancyflow.sinks.files import write_cleaned, write_cleaned_days, write_report, write_table
+from vacancyflow.sources.files import day_folder, read_collector_files, read_dumps, stored_dates
+from vacancyflow.storage import store_pass
 
 
 def cleaned_folder(root: str, run_date: date) -> str:
@@ -26,6 +27,29 @@ def clean_batch(raw: DataFrame, rates: DataFrame, root: str, run_date: date, fil
     return folder
 
 
+def clean_json_files(
+    spark: SparkSession,
+    path: str,
+    rates: DataFrame,
+    root: str,
+    run_date: date,
+    file_format: str = "csv",
+    names: str = "*.json",
+) -> str:
+    """Clean the files under `path` that match `names` as one batch, like `clean_batch`, whatever their fields.
+
+    Records count once across all files, and are compared in every field. What is readable in a damaged file is
+    kept. Damaged and blank files are listed by path under `root`, in `_problems` and then the run's date.
+    """
+    salvaged = store_pass(salvage(spread(read_collector_files(spark, path, names))), "salvaged")
+    problems = salvaged.where("damaged_lines > 0 OR size(arrays) = 0").selectExpr(
+        "path", "IF(damaged_lines > 0, 'damaged', 'blank') AS problem", "damaged_lines"
+    )
+    write_report(problems, f"{root}/_problems/{run_date}", "damaged and blank files")
+    records = parse_records(salvaged_records(salvaged), integers_as_text=True)
+    return clean_batch(records, rates, root, run_date, file_format)
+
+
 def clean_dump_files(
     files: DataFrame,
     rates: DataFrame,
@@ -45,10 +69,8 @@ def clean_dump_files(
     if resume:
         dumps = dumps.where(~on_days("dump_date", stored))
     days = [row.dump_date for row in dumps.select("dump_date").distinct().collect()] if stored else []
-    dumps = spread(dumps)
-    records = parse_records(dump_records(dumps).drop("path"))
+    records = parse_records(sound_records(dumps, report_path).drop("path"))
     write_cleaned_days(clean_vacancies(records, rates, per=["dump_date"]), root, "dump_date", days)
-    report_corrupt_dumps(dumps, report_path)
 
 
 def clean_history(spark: SparkSession, history_root: str, rates: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from vacancyflow.operators.cleaning import clean_vacancies, parse_records
 from vacancyflow.operators.marts import SALARY, salary_and_demand
 from vacancyflow.sinks.files import land_raw, write_cleaned_days
 from vacancyflow.sinks.marts import MartTarget
-from vacancyflow.sources.files import read_cleaned, read_dumps, stored_dates
+from vacancyflow.sources.files import read_cleaned, read_dumps, read_landed, stored_dates
 from vacancyflow.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -59,12 +59,11 @@ def run_days(
     """Run the chain for `run_dates`, or for every day, and return each day's salary and demand mart.
 
     The days pass through each stage together, as one Spark job. A day without a dump drops out after the
-    first. The published table shows the latest day that has a dump, so a backfill leaves it alone.
+    first. The published table shows the latest day that has a dump, so a backfill leaves it alone. A dump that
+    late responses have changed lands as a new version, so a rerun gives what a fresh run would.
     """
     spark = pages.sparkSession
-    if run_dates is not None:
-        pages = pages.where(on_days(DAY, run_dates))
-    _run_stage("extraction", lambda: extract_dumps(pages, folders.dumps, folders.failed_searches))
+    _run_stage("extraction", lambda: extract_dumps(pages, folders.dumps, folders.failed_searches, run_dates))
 
     dumped = stored_dates(spark, folders.dumps, DAY)
     days = dumped if run_dates is None else dumped & set(run_dates)
@@ -76,7 +75,7 @@ def run_days(
         land_raw(read_dumps(spark, folders.dumps, DAY, days), folders.landing, DAY)
 
     def clean() -> None:
-        records = parse_records(read_dumps(spark, folders.landing, DAY, days))
+        records = parse_records(read_landed(spark, folders.landing, DAY, days))
         write_cleaned_days(clean_vacancies(records, rates, per=[DAY]), folders.cleaned, DAY, days)
 
     _run_stage("landing", land)

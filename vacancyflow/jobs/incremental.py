@@ -32,7 +32,7 @@ class CurrentVacancies:
                  salary_to double, currency string, published_at string, first_seen date, last_seen date"""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self._SCHEMA, ("id",))
+        self._table = KeyedTable(spark, path, self._SCHEMA, ("id",), lookup_by=("id",))
 
     def merge(self, raw: DataFrame) -> None:
         """Insert the new ids of some dumps and update the known ones. Only rows that change are written."""
@@ -66,10 +66,10 @@ class IncrementalSalaryMart:
 
     def __init__(self, spark: SparkSession, root: str):
         counted = f"fingerprint {FINGERPRINT_TYPE}, dump_date date, {self._PAIR}, average_salary double"
-        self._counted = AppendTable(spark, f"{root}/counted", counted)
+        self._counted = AppendTable(spark, f"{root}/counted", counted, lookup_by=("fingerprint",))
         history = f"dump_date date, {self._PAIR}, new_rows bigint, {self._TOTALS}"
         self._history = AppendTable(spark, f"{root}/history", history)
-        self._mart = KeyedTable(spark, f"{root}/mart", f"{self._PAIR}, {self._TOTALS}", MART_KEYS)
+        self._mart = KeyedTable(spark, f"{root}/mart", f"{self._PAIR}, {self._TOTALS}", MART_KEYS, lookup_by=MART_KEYS)
 
     def apply(self, raw: DataFrame, rates: DataFrame) -> None:
         """Count the records of one or more dumps that no earlier dump held."""

@@ -1,14 +1,17 @@
 """From search responses and collectors' files to stored dumps."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyflow.operators.dump_files import corrupt_dumps, dated_dumps, dump_records
+from vacancyflow.functions.times import on_days
+from vacancyflow.operators.dump_files import dated_dumps, records_and_corrupt_dumps
 from vacancyflow.operators.paging import SearchLog
 from vacancyflow.operators.rates import first_rate_per_currency, rate_entries, rate_problems
-from vacancyflow.operators.skew import spread
+from vacancyflow.operators.skew import Lookup, join_lookup, spread
 from vacancyflow.sinks.batches import AppendTable
 from vacancyflow.sinks.files import write_dumps, write_merged, write_report
 from vacancyflow.storage import materialize
@@ -16,13 +19,19 @@ from vacancyflow.storage import materialize
 log = logging.getLogger(__name__)
 
 
-def extract_dumps(pages: DataFrame, dumps_root: str, report_path: str) -> None:
+def extract_dumps(
+    pages: DataFrame, dumps_root: str, report_path: str, run_dates: Collection[date] | None = None
+) -> None:
     """Write the records of the accepted search pages as one dump per `run_date`, and report failed searches.
 
-    Only the days that have records are replaced.
+    Only the days that have records are replaced, and with `run_dates` only those among them. A search that
+    crosses midnight is still walked whole.
     """
+    wanted = F.lit(True) if run_dates is None else on_days("run_date", run_dates)
+    if run_dates is not None:
+        pages = join_lookup(pages, pages.where(wanted).select("search_id").distinct(), ["search_id"])
     searches = SearchLog(pages)
-    write_dumps(searches.records(), dumps_root, "run_date")
+    write_dumps(searches.records().where(wanted), dumps_root, "run_date")
     write_report(searches.failures(), report_path, "failed searches")
 
 
@@ -31,7 +40,16 @@ def landing_table(spark: SparkSession, path: str) -> AppendTable:
 
     Each source path has a row of its own. Millions of small files would overwhelm a shared file system.
     """
-    return AppendTable(spark, path, "path string, modified_at timestamp, content string, dump_date date, landed_by int")
+    schema = "path string, modified_at timestamp, content string, dump_date date, landed_by int"
+    return AppendTable(spark, path, schema, compact_after=None)
+
+
+def unlanded_dumps(files: DataFrame, landing: AppendTable) -> DataFrame:
+    """The dumps whose paths have not landed. Only paths are compared, and only the new ones are then looked up."""
+    dumps = dated_dumps(files)
+    if not landing.batches():
+        return dumps
+    return Lookup.of(dumps.select("path").join(landing.read().select("path"), "path", "left_anti")).matching(dumps)
 
 
 def land_dumps(files: DataFrame, landing_path: str) -> int:
@@ -41,22 +59,21 @@ def land_dumps(files: DataFrame, landing_path: str) -> int:
     """
     landing = landing_table(files.sparkSession, landing_path)
     run = max(landing.next_batch(), 1)
-    absent = dated_dumps(files).join(landing.read().select("path"), "path", "left_anti")
-    arrived = landing.write(absent.withColumn("landed_by", F.lit(run)), run).count()
+    arrived = landing.write(unlanded_dumps(files, landing).withColumn("landed_by", F.lit(run)), run).count()
     log.info("run %d landed %d dumps", run, arrived)
     return arrived
 
 
-def report_corrupt_dumps(files: DataFrame, report_path: str) -> None:
-    """List the dumps that give no records because they are not well-formed."""
-    write_report(corrupt_dumps(files), report_path, "corrupt dumps")
+def sound_records(files: DataFrame, report_path: str) -> DataFrame:
+    """The records of the sound dumps. The dumps that are not well-formed are listed in a report."""
+    records, corrupt = records_and_corrupt_dumps(spread(dated_dumps(files)))
+    write_report(corrupt, report_path, "corrupt dumps")
+    return records
 
 
 def merge_dumps(files: DataFrame, history_root: str, report_path: str) -> None:
     """Replace the merged history with every record of every sound dump, duplicates and all fields kept."""
-    dumps = spread(dated_dumps(files))
-    write_merged(dump_records(dumps), history_root, "dump_date")
-    report_corrupt_dumps(dumps, report_path)
+    write_merged(sound_records(files, report_path), history_root, "dump_date")
 
 
 def load_rates(documents: DataFrame, report_path: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancyflow.storage import replace_folder
+
 log = logging.getLogger(__name__)
 
 
@@ -28,14 +30,14 @@ def prefixed(prefix: str, tokens: Column) -> Column:
 
 def report_metrics(metrics: DataFrame, path: str) -> None:
     """Log one row of test metrics and store it as JSON."""
-    metrics.write.mode("overwrite").json(path)
+    replace_folder(metrics.sparkSession, path, metrics.write.json)
     stored = metrics.sparkSession.read.schema(metrics.schema).json(path).first()
     log.info("test metrics in %s: %s", path, stored.asDict())
 
 
 def save_model(model: PipelineModel, folder: str) -> None:
     """Replace the model in `folder`."""
-    model.write().overwrite().save(f"{folder}/model")
+    replace_folder(SparkSession.active(), f"{folder}/model", model.save)
 
 
 def load_model(folder: str) -> PipelineModel:

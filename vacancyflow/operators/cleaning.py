@@ -62,13 +62,14 @@ def with_fingerprint(raw: DataFrame) -> DataFrame:
     return raw.withColumn("fingerprint", row_fingerprint([raw.schema[name] for name in record_fields(raw)]))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, integers_as_text: bool = False) -> DataFrame:
     """Replace the JSON text in `record` by the fields that the cleaning reads and a `fingerprint`.
 
     The fingerprint stands for all other fields, known or not, when duplicates are removed.
     """
     fields = F.inline(F.array(parse_record("record", schemas.REQUIRED_FIELDS)))
-    return records.select("*", fields).withColumn("fingerprint", json_fingerprint("record")).drop("record")
+    fingerprint = json_fingerprint("record", integers_as_text)
+    return records.select("*", fields).withColumn("fingerprint", fingerprint).drop("record")
 
 
 def flatten_vacancy(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,13 +4,14 @@ A search is walked from page 0. It stops before the first page that is missing o
 first page whose `pages` value is at most its own number.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.evaluation import computed_once
-from vacancyflow.functions.json_text import ANY_OBJECT, count_objects, parse_strictly, unescaped
+from vacancyflow.functions.json_text import ANY_OBJECT, count_objects, parse_strictly, split_array
 from vacancyflow.operators.skew import Lookup, spread
 from vacancyflow.storage import materialize
 
@@ -18,6 +19,8 @@ HTTP_OK = 200
 # Log rows that agree in these columns are copies of one response.
 PAGE_KEY = ["search_id", "page"]
 
+_BYTES_PER_SLICE = 128 * 1024 * 1024
+
 
 def union_searches(*logs: DataFrame) -> DataFrame:
     """Several crawlers' logs as one. Their search ids must not collide."""
@@ -72,8 +75,7 @@ def walk_searches(pages: DataFrame) -> DataFrame:
 
 def page_items(pages: DataFrame) -> DataFrame:
     """Replace the `body` of sound pages by one row per item: its `position` and the whole `record` as JSON."""
-    items = F.expr("posexplode(from_json(body, 'items array<string>').items) AS (position, record)")
-    return pages.select("*", items).drop("body").withColumn("record", unescaped(F.col("record")))
+    return pages.select("*", F.posexplode(split_array(F.col("body"), "items")).alias("position", "record")).drop("body")
 
 
 class SearchLog:
@@ -81,7 +83,8 @@ class SearchLog:
 
     def __init__(self, log: DataFrame):
         self._log = log
-        self._pages = materialize(judge_pages(spread(log.drop("fetched_at"))).drop("body"))
+        judged = judge_pages(spread(log.drop("fetched_at")))
+        self._pages = materialize(judged.withColumn("body_bytes", F.octet_length("body")).drop("body"))
         self._stops = Lookup.of(walk_searches(self._pages.withColumn("first_page", F.lit(0))))
 
     def _accepted(self) -> DataFrame:
@@ -90,15 +93,24 @@ class SearchLog:
 
     def accepted_pages(self) -> DataFrame:
         """The judged pages that count, once each."""
-        return self._accepted().distinct()
+        return self._accepted().drop("body_bytes").distinct()
 
     def accepted_bodies(self) -> DataFrame:
         """(`search_id`, `page`, `run_date`, `tag`, `body`) of the pages that count, once each.
 
-        Bodies are shuffled once, by search and page, which serves both to drop copies and to join.
+        Bodies are shuffled once, into slices of a day. That one shuffle brings each together with its copies
+        and its verdict, and leaves the rows arranged for writing a few files per day.
         """
-        answered = self._log.where(F.col("status") == HTTP_OK).select(*PAGE_KEY, "run_date", "tag", "body")
-        return answered.dropDuplicates(PAGE_KEY).join(self._accepted().select(PAGE_KEY).distinct(), PAGE_KEY)
+        days = self._pages.groupBy("run_date").agg(F.sum("body_bytes")).collect()
+        counts = (F.lit(value) for day, size in days for value in (day, math.ceil((size or 1) / _BYTES_PER_SLICE)))
+        slices = F.coalesce(F.create_map(*counts).cast("map<date, int>")[F.col("run_date")], F.lit(1))
+        keys = [*PAGE_KEY, "run_date", "tag"]
+        bodies = self._log.where(F.col("status") == HTTP_OK).select(*keys, "body", F.lit(False).alias("accepted"))
+        verdicts = self._accepted().select(*keys, F.lit(True).alias("accepted"))
+        rows = bodies.unionByName(verdicts, allowMissingColumns=True)
+        sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*PAGE_KEY), slices)).repartition("run_date", "slice")
+        pages = sliced.groupBy("slice", *keys).agg(F.max("body").alias("body"), F.bool_or("accepted").alias("accepted"))
+        return pages.where("accepted").select(*keys, "body")
 
     def records(self) -> DataFrame:
         """The `page_items` of the pages that count. A vacancy that was returned twice appears twice."""

@@ -48,10 +48,22 @@ class Lookup:
     def _budget(self) -> int:
         return int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the broadcast budget."""
+        return self.byte_count <= self._budget()
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        table = F.broadcast(self.table) if self.is_small else self.table
+        return rows.join(table, self.table.columns, how).select(rows.columns)
+
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The `rows` that equal a row of the lookup in all its columns. No key may dominate `rows`."""
-        table = F.broadcast(self.table) if self.byte_count <= self._budget() else self.table
-        return rows.join(table, self.table.columns, "left_semi").select(rows.columns)
+        """The `rows` that equal a row of the lookup in all its columns. For wide rows of one key use `attach_to`."""
+        return self._filter(rows, "left_semi")
+
+    def excluding(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that `matching` leaves out."""
+        return self._filter(rows, "left_anti") if self.row_count else rows
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner") -> DataFrame:
         """`rows` with the lookup's other columns. Null keys match each other, as they do in a grouping.
@@ -64,7 +76,7 @@ class Lookup:
         aliases = {key: f"_lookup_{key}" for key in keys}
         table = self.table.withColumnsRenamed(aliases)
         same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-        if self.byte_count <= budget:
+        if self.is_small:
             return rows.join(F.broadcast(table), same_key, how).drop(*aliases.values())
 
         # Fewer than `room` keys can each hold more than 1/room of the rows.

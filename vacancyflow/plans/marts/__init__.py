@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancyflow.jobs import publishing
 from vacancyflow.jobs.cleaning import clean_batch
 from vacancyflow.jobs.incremental import IncrementalSalaryMart
+from vacancyflow.jobs.warehouse import Warehouse
 from vacancyflow.operators import marts
 from vacancyflow.plans import inputs
 from vacancyflow.reports import salaries
 from vacancyflow.sinks.marts import FolderTarget
 from vacancyflow.storage import fresh_folder, materialize
 
+# The early warehouse load sees only the dumps before this day.
+_EARLY_LOAD = date(2023, 11, 15)
+
 
 def _published(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
     target = FolderTarget(fresh_folder(spark, "marts"))
@@ -60,6 +64,15 @@ def incremental_salary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.history()
 
 
+def load_vacancy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse in an early and a late run, and list its dimensions' members with their facts."""
+    warehouse, rates = Warehouse(spark, fresh_folder(spark, "warehouse")), inputs.rates(spark, data_dir)
+    records = inputs.whole_records(spark, data_dir)
+    warehouse.load(records.where(f"dump_date < DATE'{_EARLY_LOAD}'"), rates)
+    warehouse.load(records, rates)
+    return warehouse.members()
+
+
 def normalized_title_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary and demand mart with the spellings of a title merged into one profession."""
     return salaries.by_normalized_title(inputs.cleaned(spark, data_dir))

@@ -102,6 +102,14 @@ def missing_fields(actual: StructType, required: StructType) -> list[str]:
     return missing
 
 
+def _overlaid(found: DataType | None, required: DataType) -> DataType:
+    if isinstance(found, StructType) and isinstance(required, StructType):
+        return overlay(found, required)
+    if isinstance(found, ArrayType) and isinstance(required, ArrayType):
+        return ArrayType(_overlaid(found.elementType, required.elementType))
+    return required
+
+
 def overlay(inferred: StructType, required: StructType) -> StructType:
     """`inferred` with every required field present and of its required type.
 
@@ -110,6 +118,5 @@ def overlay(inferred: StructType, required: StructType) -> StructType:
     fields = {field.name: field.dataType for field in inferred}
     for field in required:
         found = fields.get(field.name)
-        both_nested = isinstance(found, StructType) and isinstance(field.dataType, StructType)
-        fields[field.name] = overlay(found, field.dataType) if both_nested else field.dataType
+        fields[field.name] = _overlaid(found, field.dataType)
     return StructType([StructField(name, kind) for name, kind in fields.items()])

@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import re
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -40,6 +42,13 @@ def local_session(cores: int | str, settings: dict[str, str] | None = None) -> S
     return build_session(settings=local | (settings or {}))
 
 
+def single_machine_folder(spark: SparkSession) -> str:
+    """A working folder for a session that names none. A cluster is refused, since its executors would not share it."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="vacancyflow-")
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the session has not chosen for itself."""

@@ -1,127 +1,171 @@
 """Parquet tables that change in numbered batches.
 
-A batch is one folder, and counts only once Spark has put its success marker there. A stopped write is
-therefore invisible, and a batch that is written again changes nothing. Each table has one writer at a time.
+A batch is one folder, and counts only once its success marker is there. A stopped write is therefore invisible,
+and a batch that is written again changes nothing. Each table has one writer at a time.
+
+A table that is searched by the columns `lookup_by` is written with Spark's bucketing on them. However many keys
+a batch looks up, only those keys are then shuffled and never the stored rows. Every `compact_after` batches are
+merged into a snapshot; folders older than the last two snapshots are no longer read and may be archived.
 """
 
 import re
-from dataclasses import dataclass
+import uuid
+from dataclasses import KW_ONLY, dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyflow.operators.skew import Lookup
 from vacancyflow.sources.tables import empty_table
-from vacancyflow.storage import glob
+from vacancyflow.storage import glob, touch
 
 REMOVED = "removed"
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-def _committed(spark: SparkSession, path: str, kind: str, before: int | None = None) -> list[int]:
-    markers = glob(spark, f"{path}/{kind}-*/_SUCCESS")
-    numbers = sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-    return [number for number in numbers if before is None or number < before]
-
-
-def _commit(rows: DataFrame, folder: str) -> None:
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marked.mode("overwrite").parquet(folder)
 
-
-def _load(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+class _Folder(NamedTuple):
+    number: int
+    path: str
+    buckets: int
 
 
-def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    return rows if matching is None else Lookup.of(matching.distinct()).matching(rows)
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda older, newer: older.union(newer), parts)
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that only gains rows. `schema` is in DDL."""
+class _Batches:
+    """The folders of one table. `schema` is in DDL; `sort_by` orders files so that range filters skip most rows."""
 
     spark: SparkSession
     path: str
     schema: str
+    _: KW_ONLY
+    lookup_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    compact_after: int | None = 16
+
+    def _committed(self, kind: str) -> list[_Folder]:
+        markers = glob(self.spark, f"{self.path}/{kind}-*/_SUCCESS*")
+        found = (re.fullmatch(r"(.*-(\d+))/_SUCCESS-?(\d*)", marker) for marker in markers)
+        return sorted(_Folder(int(match[2]), match[1], int(match[3] or 0)) for match in found)
+
+    def _is_due(self, folders: list[_Folder]) -> bool:
+        return self.compact_after is not None and len(folders) >= self.compact_after
+
+    def _commit(self, rows: DataFrame, folder: str) -> None:
+        if not self.lookup_by:
+            rows.write.option(_MARK_SUCCESS, True).mode("overwrite").parquet(folder)
+            return
+        # Spark keeps bucketing in its catalog, so the folder is an external table for the length of the write.
+        buckets, name = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"batch_{uuid.uuid4().hex}"
+        writer = rows.repartition(buckets, *self.lookup_by).write.bucketBy(buckets, *self.lookup_by)
+        writer = writer.sortBy(*self.sort_by or self.lookup_by).option(_MARK_SUCCESS, False)
+        writer.saveAsTable(name, "parquet", "overwrite", path=folder)
+        self.spark.sql(f"DROP TABLE {name}")
+        touch(self.spark, f"{folder}/_SUCCESS-{buckets}")
+
+    def _load(self, folder: _Folder, schema: str, touched: Lookup | None) -> DataFrame:
+        if touched is None or touched.is_small or not folder.buckets:
+            rows = self.spark.read.schema(schema).parquet(folder.path)
+        else:
+            name, location = f"batch_{uuid.uuid4().hex}", folder.path.replace("'", r"\'")
+            buckets = f"CLUSTERED BY ({', '.join(self.lookup_by)}) INTO {folder.buckets} BUCKETS"
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {buckets} LOCATION '{location}'")
+            rows = self.spark.table(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        return rows if touched is None else touched.matching(rows)
+
+
+@dataclass(frozen=True)
+class AppendTable(_Batches):
+    """A table that only gains rows. A snapshot holds all the batches before its number."""
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return _committed(self.spark, self.path, "batch")
+        return [folder.number for folder in self._committed("batch")]
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
         return max(self.batches(), default=-1) + 1
 
+    def _folders(self, before: int | None) -> list[_Folder]:
+        snapshot = [folder for folder in self._committed("snapshot") if before is None or folder.number <= before][-1:]
+        first = snapshot[0].number if snapshot else 0
+        since = [folder for folder in self._committed("batch") if folder.number >= first]
+        return snapshot + [folder for folder in since if before is None or folder.number < before]
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those that the table held before the batch numbered `before`.
 
-        `matching` narrows them, in the scan if it is small, to the rows that agree with one of its rows.
+        `matching` holds the columns `lookup_by`, and narrows the rows to those that agree with one of its rows.
         """
-        folders = [f"{self.path}/batch-{number}" for number in _committed(self.spark, self.path, "batch", before)]
-        rows = _load(self.spark, self.schema, folders)
-        return _narrowed(rows, matching) if folders else rows
+        folders = self._folders(before)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        if matching is None:
+            return self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+        touched = Lookup.of(matching.distinct())
+        return _union([self._load(folder, self.schema, touched) for folder in folders])
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store `rows` as a batch, in place of any earlier attempt at it, and return what it holds."""
-        folder = f"{self.path}/batch-{batch}"
-        _commit(rows, folder)
-        return _load(self.spark, self.schema, [folder])
+        earlier = self._folders(batch)
+        if len(earlier) > 1 and self._is_due(earlier):
+            self._commit(self.read(before=batch), f"{self.path}/snapshot-{batch}")
+        self._commit(rows, f"{self.path}/batch-{batch}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch-{batch}")
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, in which a batch stores only the rows that it changes.
-
-    After `compact_after` such batches the next one stores a full snapshot, so that a read merges a bounded
-    number of folders. Folders older than the last two snapshots are no longer read and may be archived.
-    """
+class KeyedTable(_Batches):
+    """A table with one row per key, in which a batch stores only the rows that it changes."""
 
-    spark: SparkSession
-    path: str
-    schema: str
     keys: tuple[str, ...]
-    compact_after: int = 16
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
-        return max(self._folders(), default=-1) + 1
+        return max((folder.number for folder in self._folders()), default=-1) + 1
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that the table held before the batch numbered `before`.
 
-        `matching` holds key columns, and narrows the table to those keys before its folders are merged.
+        `matching` holds the columns `lookup_by`, and narrows the table to those keys before its folders are merged.
         """
         folders = self._folders(before)
         if not folders:
             return empty_table(self.spark, self.schema)
-        versions = _narrowed(self._versions(folders), matching)
+        versions = self._versions(folders, None if matching is None else Lookup.of(matching.distinct()))
         latest = self._latest(versions) if len(folders) > 1 else versions
         return latest.where(f"NOT {REMOVED}").drop(REMOVED, "_batch")
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace one row per key; a row with a true `removed` column deletes its key."""
         folders = self._folders()
-        if batch <= max(folders, default=-1):
+        if folders and batch <= folders[-1].number:
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        if len(folders) < self.compact_after:
-            _commit(changes, f"{self.path}/changes-{batch}")
-        else:
+        if self._is_due(folders):
             versions = self._versions(folders).unionByName(changes.withColumn("_batch", F.lit(batch)))
-            _commit(self._latest(versions).where(f"NOT {REMOVED}"), f"{self.path}/snapshot-{batch}")
+            self._commit(self._latest(versions).where(f"NOT {REMOVED}"), f"{self.path}/snapshot-{batch}")
+        else:
+            self._commit(changes, f"{self.path}/changes-{batch}")
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
+    def _folders(self, before: int | None = None) -> list[_Folder]:
         """The latest snapshot and the changes since, by ascending batch number."""
-        snapshot = _committed(self.spark, self.path, "snapshot", before)[-1:]
-        changes = [n for n in _committed(self.spark, self.path, "changes", before) if n > max(snapshot, default=-1)]
-        return {n: f"{self.path}/snapshot-{n}" for n in snapshot} | {n: f"{self.path}/changes-{n}" for n in changes}
+        snapshots, changes = (
+            [folder for folder in self._committed(kind) if before is None or folder.number < before]
+            for kind in ("snapshot", "changes")
+        )
+        return snapshots[-1:] + [folder for folder in changes if not snapshots or folder.number > snapshots[-1].number]
 
-    def _versions(self, folders: dict[int, str]) -> DataFrame:
+    def _versions(self, folders: list[_Folder], touched: Lookup | None = None) -> DataFrame:
         schema = f"{self.schema}, {REMOVED} boolean"
-        parts = (_load(self.spark, schema, [folder]).withColumn("_batch", F.lit(n)) for n, folder in folders.items())
-        return reduce(lambda older, newer: older.union(newer), parts)
+        return _union([self._load(one, schema, touched).withColumn("_batch", F.lit(one.number)) for one in folders])
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         columns = [name for name in versions.columns if name != "_batch"]

@@ -1,4 +1,4 @@
-"""Dumps, cleaned rows and plain tables as files."""
+"""Dumps, cleaned rows and plain tables as files. Old content stays until the new is complete."""
 
 import logging
 from collections.abc import Collection
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
 from vacancyflow.session import defaults
-from vacancyflow.sources.files import CSV_DIALECT, day_folder, stored_dates
-from vacancyflow.storage import materialize
+from vacancyflow.sources.files import CSV_DIALECT, day_folder, landed_versions, read_landed, stored_dates
+from vacancyflow.storage import materialize, replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +23,15 @@ _FORMAT_OPTIONS = {
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
-def _overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {}))
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    return rows.write.format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {}))
 
 
-def _write_folders(rows: DataFrame, root: str, file_format: str, *columns: str, replace: str = "dynamic") -> None:
-    """Write a folder per value of `columns`.
-
-    In dynamic mode Spark stages the folders and renames them into place, leaving all others alone.
-    """
+def _write_folders(rows: DataFrame, root: str, file_format: str, *columns: str) -> None:
+    """Write a folder per value of `columns`. Spark stages them and renames them into place, leaving all others."""
     with defaults(rows.sparkSession, _SMALL_TASKS):
-        _overwriting(rows, file_format).partitionBy(*columns).option("partitionOverwriteMode", replace).save(root)
+        writer = _writer(rows, file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*columns).save(root)
 
 
 def _by_day(rows: DataFrame, column: str) -> DataFrame:
@@ -42,24 +40,41 @@ def _by_day(rows: DataFrame, column: str) -> DataFrame:
 
 
 def write_dumps(records: DataFrame, root: str, column: str) -> None:
-    """Store each day's `record` texts as JSON Lines, replacing only the days that have records."""
-    _write_folders(_by_day(records.select(column, "record"), column), root, "text", column)
+    """Store each day's `record` texts as JSON Lines, replacing only the days that have records.
+
+    Nothing is shuffled, so the records should come arranged by day.
+    """
+    _write_folders(records.select(column, "record"), root, "text", column)
 
 
 def write_merged(records: DataFrame, root: str, column: str) -> None:
     """Replace the whole history under `root`, in the layout of `write_dumps`."""
-    _write_folders(_by_day(records.select(column, "record"), column), root, "text", column, replace="static")
+    by_day = _by_day(records.select(column, "record"), column)
+    replace_folder(records.sparkSession, root, lambda folder: write_dumps(by_day, folder, column))
+
+
+def _digests(dumps: DataFrame, column: str) -> set[tuple]:
+    """Per day, numbers that change with its records but not with their order."""
+    total = F.sum(F.xxhash64("record").cast("decimal(38, 0)"))
+    return {tuple(day) for day in dumps.groupBy(column).agg(F.count("*"), total).collect()}
 
 
 def land_raw(dumps: DataFrame, root: str, column: str) -> None:
-    """Copy the days that `root` lacks, without a shuffle, and leave those that have landed untouched."""
-    landed = stored_dates(dumps.sparkSession, root, column)
-    _write_folders(dumps.where(~on_days(column, landed)).select(column, "record"), root, "text", column)
+    """Copy each day that is new or has changed as a further version, without a shuffle. No version is touched again."""
+    spark = dumps.sparkSession
+    versions = landed_versions(spark, root, column)
+    offered = _digests(dumps.where(on_days(column, versions)), column) if versions else set()
+    if offered:
+        same = offered & _digests(read_landed(spark, root, column, [day for day, *_ in offered]), column)
+        dumps = dumps.where(~on_days(column, [day for day, *_ in same]))
+    latest = F.create_map(*(F.lit(value) for day, *_ in offered for value in (day, versions[day])))
+    version = F.coalesce(latest.cast("map<date, int>")[F.col(column)], F.lit(0)) + 1
+    _write_folders(dumps.select(column, version.alias("version"), "record"), root, "text", column, "version")
 
 
 def write_cleaned(cleaned: DataFrame, path: str, file_format: str = "csv") -> None:
     """Replace the folder with the 13 cleaned columns, in order."""
-    _overwriting(cleaned.select(schemas.CLEANED.names), file_format).save(path)
+    replace_folder(cleaned.sparkSession, path, _writer(cleaned.select(schemas.CLEANED.names), file_format).save)
 
 
 def write_cleaned_days(cleaned: DataFrame, root: str, column: str, days: Collection[date]) -> None:
@@ -80,13 +95,13 @@ def append_by_day(rows: DataFrame, root: str, column: str, batch: int) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return what it then holds."""
-    rows.write.mode("overwrite").parquet(path)
+    replace_folder(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_report(problems: DataFrame, path: str, subject: str) -> None:
     """Replace a JSON Lines report of problems, and log a warning that points to it if there are any."""
-    problems.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    replace_folder(problems.sparkSession, path, problems.write.option("ignoreNullFields", False).json)
     example = problems.sparkSession.read.text(path).first()
     if example:
         log.warning("%s are listed in %s, for example %s", subject, path, example.value)

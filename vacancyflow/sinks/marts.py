@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vacancyflow.storage import materialize
+from vacancyflow.storage import materialize, replace_folder
 
 
 class MartTarget(Protocol):
@@ -21,12 +21,12 @@ class MartTarget(Protocol):
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """One Parquet folder per mart under `root`."""
+    """One Parquet folder per mart under `root`. A failed publication leaves the previous one in place."""
 
     root: str
 
     def replace(self, table: str, mart: DataFrame) -> None:
-        mart.write.mode("overwrite").parquet(f"{self.root}/{table}")
+        replace_folder(mart.sparkSession, f"{self.root}/{table}", mart.write.parquet)
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{self.root}/{table}")

@@ -1,8 +1,11 @@
 """Raw records, collectors' folders, rate sheets and cleaned rows as they lie in files."""
 
+import re
 from collections.abc import Collection
 from datetime import date, timedelta
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +13,7 @@ from pyspark.sql.types import StructType
 from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
 from vacancyflow.sources.tables import ANY_FILE_AGE, empty_table
-from vacancyflow.storage import glob
+from vacancyflow.storage import glob, hidden_folders
 
 # Shared by writer and reader, so that padding, quotes, backslashes and line breaks survive.
 CSV_DIALECT = {
@@ -31,8 +34,9 @@ def read_raw(
     """Raw records with all their fields, from JSON (one array or one record per line) or a columnar format.
 
     Duplicates are judged on every field, so a `schema` must be complete. Giving one saves JSON a second pass.
+    Damaged JSON fails the read; `jobs.cleaning.clean_json_files` reports it and goes on.
     """
-    reader = spark.read.format(file_format).options(**options)
+    reader = spark.read.format(file_format).options(mergeSchema=True, mode="FAILFAST").options(**options)
     if schema is None and file_format == "json":
         inferred = reader.load(path).schema
         # JSON may leave out a field that is null, but input without any known field is something else.
@@ -54,19 +58,36 @@ def dump_glob(first: date | None = None, last: date | None = None) -> str:
     return "{" + ",".join(map(str, days)) + "}_vacancies.json"
 
 
+def _literally(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 def read_collector_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
     """The files under `root`, at any depth, in the layout of the `dump_files` table.
 
-    Only files whose name matches the glob `names` are opened. Spark passes over files of no bytes.
+    Only files whose name matches the glob `names` are opened, each by one task and up to 2 GB. Spark lists files
+    of no bytes but does not scan them, so they are added, with a null `modified_at`.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return _as_dump_files(reader.load(root))
+    scanned = reader.load([root, *map(_literally, hidden_folders(spark, root))])
+    paths = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in scanned.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    blank = listed.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
+    return _as_dump_files(scanned).unionByName(blank, allowMissingColumns=True)
 
 
 def stream_collector_files(spark: SparkSession, root: str) -> DataFrame:
-    """The dumps under `root` as they arrive. A collector must move a finished file into place."""
+    """The dumps under `root` as they arrive. A collector must move a finished file into place.
+
+    Folders whose name begins with an underscore are followed if they exist at the start. Files of no bytes are
+    passed over; `read_collector_files` finds them.
+    """
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=dump_glob(), **ANY_FILE_AGE)
+    if hidden := hidden_folders(spark, root):
+        (top,) = glob(spark, root)
+        below = [_literally(path.removeprefix(f"{top}/")) for path in hidden]
+        root = f"{top}/{{{','.join(['[^_.]*', *below])}}}"
     return _as_dump_files(reader.load(root))
 
 
@@ -95,6 +116,20 @@ def read_dumps(spark: SparkSession, root: str, column: str, days: Collection[dat
     return dumps if days is None else dumps.where(on_days(column, days))
 
 
+def landed_versions(spark: SparkSession, root: str, column: str) -> dict[date, int]:
+    """The newest version of each day that has landed under `root`."""
+    found = (re.search(r"=([\d-]+)/version=(\d+)$", path) for path in glob(spark, f"{root}/{column}=*/version=*"))
+    return dict(sorted((date.fromisoformat(match[1]), int(match[2])) for match in found))
+
+
+def read_landed(spark: SparkSession, root: str, column: str, days: Collection[date]) -> DataFrame:
+    """The newest landed version of each of these days, in the layout of `read_dumps`."""
+    versions, schema = landed_versions(spark, root, column), f"record string, {column} date, version int"
+    folders = [f"{day_folder(root, column, day)}/version={versions[day]}" for day in versions.keys() & set(days)]
+    reader = spark.read.schema(schema).option("basePath", root)
+    return (reader.text(folders, lineSep="\n") if folders else empty_table(spark, schema)).select(column, "record")
+
+
 def read_appended(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """A Parquet table that a stream appends to, which is empty until its first batch."""
     if not glob(spark, root):

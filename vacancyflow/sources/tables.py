@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vacancyflow import schemas
-from vacancyflow.storage import is_file
+from vacancyflow.storage import glob, is_file
 
 TABLES = {
     "raw_vacancies": schemas.RAW_VACANCIES,
@@ -43,10 +43,18 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def layout_of_files(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The `declared` fields and all others that the Parquet files under `path` now hold."""
+    if not is_file(spark, path) and not glob(spark, f"{path}/[^_.]*"):
+        return declared
+    return schemas.overlay(spark.read.option("mergeSchema", True).parquet(path).schema, declared)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of the data folder as a stream."""
+    """A table of the data folder as a stream, with every column that its files hold at the start."""
     path = table_path(data_dir, table)
+    schema = layout_of_files(spark, path, TABLES[table])
     if is_file(spark, path):
         # A stream takes a folder or a glob, and braces make a glob of a file name.
         path = f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
-    return stream_parquet(spark, path, TABLES[table], files_per_batch)
+    return stream_parquet(spark, path, schema, files_per_batch)

@@ -1,12 +1,13 @@
 """Shared working storage, and listings on any file system that Hadoop can reach."""
 
-import re
-import tempfile
+import itertools
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+from vacancyflow.session import single_machine_folder
 
 
 class OverlapError(ValueError):
@@ -16,14 +17,10 @@ class OverlapError(ValueError):
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset; see `single_machine_folder`.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not _SINGLE_MACHINE.fullmatch(context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vacancyflow-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or single_machine_folder(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,6 +59,47 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def hidden_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders at any depth under `root` that Spark's readers pass over for their leading underscore."""
+    files, found = _locate(spark, root)[0], []
+    for depth in itertools.count():
+        level = root.rstrip("/") + "/*" * depth
+        if not files.globStatus(_locate(spark, f"{level}/*")[1]):
+            return found
+        paths = (status.getPath() for status in files.globStatus(_locate(spark, f"{level}/_*")[1]) if status.isDirectory())
+        found += [path.toString() for path in paths if "=" not in path.getName()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    files, location = _locate(spark, path)
+    files.create(location).close()
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a new folder, and put that in the place of `path` only once it is complete.
+
+    The previous content is not deleted. It moves to the folder `.replaced` beside `path`.
+    """
+    files, target = _locate(spark, path)
+    target = files.makeQualified(target)
+    parent, version = target.getParent().toString(), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    staged = _locate(spark, f"{parent}/.staged-{version}")[1]
+    previous = _locate(spark, f"{parent}/.replaced/{target.getName()}-{version}")[1]
+    try:
+        write(staged.toString())
+        files.mkdirs(staged)
+        existed = files.exists(target)
+        if existed and not (files.mkdirs(previous.getParent()) and files.rename(target, previous)):
+            raise OSError(f"could not set {path} aside")
+        if not files.rename(staged, target):
+            if existed:
+                files.rename(previous, target)
+            raise OSError(f"could not move the new {path} into place")
+    finally:
+        files.delete(staged, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
     files, location = _locate(spark, path)

@@ -34,7 +34,9 @@ class ClosedVacancies(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._horizons = AppendTable(spark, f"{root}/horizons", "day date")
-        self._sightings = AppendTable(spark, f"{root}/sightings", "id string, day date")
+        self._sightings = AppendTable(
+            spark, f"{root}/sightings", "id string, day date", lookup_by=("id",), sort_by=("day",)
+        )
         schema = "id string, last_seen date, closed_on date, reopened_on date"
         self._closed = KeyedTable(spark, f"{root}/closures", schema, ("id", "last_seen"))
 

@@ -54,9 +54,10 @@ class SlidingDemand(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._published = AppendTable(spark, f"{root}/published", "region_name string, id string, day date")
-        schema = "region_name string, last_day date, vacancy_count bigint"
-        self._counts = KeyedTable(spark, f"{root}/counts", schema, ("region_name", "last_day"))
+        published = "region_name string, id string, day date"
+        self._published = AppendTable(spark, f"{root}/published", published, lookup_by=("region_name", "id"))
+        schema, keys = "region_name string, last_day date, vacancy_count bigint", ("region_name", "last_day")
+        self._counts = KeyedTable(spark, f"{root}/counts", schema, keys, lookup_by=keys)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = publications(stream.where(filled("area.name")), "area.name AS region_name")
@@ -93,7 +94,8 @@ class EmployerSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = "employer_id string, session_start timestamp, session_end timestamp, publication_count bigint"
-        self._sessions = KeyedTable(spark, f"{root}/sessions", schema, ("employer_id", "session_start"))
+        keys = ("employer_id", "session_start")
+        self._sessions = KeyedTable(spark, f"{root}/sessions", schema, keys, lookup_by=keys[:1])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = publications(stream.where(filled("employer.id")), "employer.id AS employer_id")

@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from vacancyflow import schemas
-from vacancyflow.jobs.ingestion import report_corrupt_dumps
+from vacancyflow.jobs.ingestion import sound_records
 from vacancyflow.operators.cleaning import clean_with_fingerprints
-from vacancyflow.operators.dump_files import dated_dumps, dump_records
+from vacancyflow.operators.dump_files import dated_dumps
 from vacancyflow.operators.marts import MART_KEYS, salary_and_demand
-from vacancyflow.operators.skew import spread
 from vacancyflow.sinks.batches import KeyedTable
 from vacancyflow.sinks.files import append_by_day
 from vacancyflow.sources.files import read_appended
@@ -26,9 +25,8 @@ class DumpIngestion(StreamJob):
         return {"landed": each_batch(dated_dumps(stream), self._land)}
 
     def _land(self, dumps: DataFrame, batch: int) -> None:
-        dumps = spread(dumps)
-        append_by_day(dump_records(dumps), f"{self.root}/landed", "dump_date", batch)
-        report_corrupt_dumps(dumps, f"{self.root}/corrupt/batch={batch}")
+        records = sound_records(dumps, f"{self.root}/corrupt/batch={batch}")
+        append_by_day(records, f"{self.root}/landed", "dump_date", batch)
 
     def read(self) -> DataFrame:
         """(`dump_date`, `path`, `record`), each record whole as JSON text."""
@@ -50,6 +48,7 @@ class ContinuousCleaning(StreamJob):
         self._rates = rates
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        self.hold_layout(stream)
         first_copies = clean_with_fingerprints(stream, self._rates).dropDuplicates(["dump_date", "fingerprint"])
         return {"cleaned": each_batch(first_copies.drop("fingerprint"), self._append)}
 
@@ -71,6 +70,7 @@ class SalaryMartStream(StreamJob):
         self._mart = KeyedTable(spark, f"{root}/mart", schema, MART_KEYS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        self.hold_layout(stream)
         cleaned = clean_with_fingerprints(stream, self._rates).select("fingerprint", *MART_KEYS, "average_salary")
         return {"mart": upserts_into(self._mart, salary_and_demand(cleaned.dropDuplicates(["fingerprint"])))}
 

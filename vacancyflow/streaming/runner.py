@@ -6,8 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vacancyflow.schemas import SchemaError
 from vacancyflow.session import defaults
 from vacancyflow.sinks.batches import KeyedTable
+from vacancyflow.sources.tables import empty_table
+from vacancyflow.storage import glob, replace_folder
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as changes.
 _STATE_DEFAULTS = {
@@ -69,6 +72,18 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's stored result."""
 
+    def hold_layout(self, stream: DataFrame) -> None:
+        """Keep the stream's columns with the progress, and refuse to continue with others.
+
+        State that stands for whole records cannot be compared with records of another layout.
+        """
+        folder = f"{self.root}/layout"
+        if not glob(self.spark, folder):
+            replace_folder(self.spark, folder, empty_table(self.spark, stream.schema).write.parquet)
+        held, found = self.spark.read.parquet(folder).schema.simpleString(), stream.schema.simpleString()
+        if held != found:
+            raise SchemaError(f"{self.root} was built from {held}, but the input is now {found}; start a new folder")
+
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on what has arrived and then stop, or keep looking for more `every` so often ("5 minutes")."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}

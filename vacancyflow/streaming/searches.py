@@ -39,46 +39,54 @@ class SearchFailures(StreamJob):
 class SearchProgress(StreamJob):
     """Releases each page's records once, as soon as it and all earlier pages of its search are accepted.
 
-    A page that arrives before its predecessors is held in a table until they come. Each batch resumes the
-    walk of the searches that it touches at their first unreleased page.
+    A page that arrives before its predecessors is judged once and held until they come. Each batch resumes the
+    walk of the searches that it touches from the held verdicts alone; a held body is read only to release it.
     """
 
     _PAGE = "search_id bigint, page int, run_date date, tag string"
-    _LOGGED = ("search_id", "page", "run_date", "tag", "status", "body")
+    _VERDICT = ("status", "sound", "pages", "item_count")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._records = AppendTable(spark, f"{root}/records", f"{self._PAGE}, position int, record string")
-        self._held = KeyedTable(spark, f"{root}/held", f"{self._PAGE}, status int, body string", ("search_id", "page"))
+        records, search = f"{self._PAGE}, position int, record string", ("search_id",)
+        self._records = AppendTable(spark, f"{root}/records", records, compact_after=None)
+        verdicts = "search_id bigint, page int, status int, sound boolean, pages int, item_count int"
+        self._held = KeyedTable(spark, f"{root}/held", verdicts, tuple(PAGE_KEY), lookup_by=search)
+        bodies = f"{self._PAGE}, body string"
+        self._bodies = KeyedTable(spark, f"{root}/bodies", bodies, tuple(PAGE_KEY), lookup_by=tuple(PAGE_KEY))
         schema = "search_id bigint, released_pages bigint, released_items bigint, state string"
-        self._progress = KeyedTable(spark, f"{root}/searches", schema, ("search_id",))
+        self._progress = KeyedTable(spark, f"{root}/searches", schema, search, lookup_by=search)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"searches": each_batch(stream.select(*self._LOGGED), self._apply)}
+        return {"searches": each_batch(stream.select(*PAGE_KEY, "run_date", "tag", "status", "body"), self._apply)}
 
     def _open_pages(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The new and the held pages of the touched searches that have not ended, judged."""
+        """The verdicts on the new and the held pages of the touched searches that have not ended."""
         touched = arrived.select("search_id")
         held = self._held.read(batch, touched).withColumn("held", F.lit(True))
-        pages = arrived.withColumn("held", F.lit(False)).unionByName(held)
-        resumed = join_lookup(pages, self._progress.read(batch, touched), ["search_id"], "left")
-        waiting = resumed.where("state IS NULL OR state = 'waiting'").selectExpr(
-            *self._LOGGED,
-            "coalesce(released_pages, 0) AS first_page",
-            "coalesce(released_items, 0) AS items_before",
-            "held",
+        pages = arrived.select(*PAGE_KEY, *self._VERDICT, F.lit(False).alias("held")).unionByName(held)
+        once_each = materialize(pages.groupBy(*PAGE_KEY, *self._VERDICT).agg(F.bool_or("held").alias("held")))
+        resumed = join_lookup(once_each, self._progress.read(batch, touched), ["search_id"], "left")
+        return resumed.where("state IS NULL OR state = 'waiting'").selectExpr(
+            *once_each.columns, "coalesce(released_pages, 0) AS first_page", "coalesce(released_items, 0) AS items_before"
         )
-        once_each = waiting.groupBy(*self._LOGGED, "first_page", "items_before").agg(F.bool_or("held").alias("held"))
-        return materialize(judge_pages(once_each))
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
+        arrived = materialize(judge_pages(arrived.dropDuplicates(PAGE_KEY)))
         pages = self._open_pages(arrived, batch)
-        walked = Lookup.of(walk_searches(pages)).attach_to(pages, ["search_id"])
+        walked = materialize(Lookup.of(walk_searches(pages)).attach_to(pages, ["search_id"]))
         released, early = "page >= first_page AND page < stop_page", "outcome = 'missing' AND page > stop_page"
 
-        bodies = walked.where(released).select("search_id", "page", "run_date", "tag", "body")
-        self._records.write(page_items(bodies), batch)
-        holding = walked.where(f"held != ({early})").selectExpr(*self._LOGGED, "held AS removed")
+        def new_bodies(condition: str) -> DataFrame:
+            chosen = Lookup.of(walked.where(f"NOT held AND {condition}").select(PAGE_KEY))
+            return chosen.matching(arrived.select(*PAGE_KEY, "run_date", "tag", "body"))
+
+        held_bodies = self._bodies.read(batch, walked.where(f"held AND {released}").select(PAGE_KEY))
+        self._records.write(page_items(new_bodies(released).unionByName(held_bodies)), batch)
+        let_go = walked.where(f"held AND NOT ({early})").selectExpr(*PAGE_KEY, "true AS removed")
+        taken_in = new_bodies(early).withColumn("removed", F.lit(False))
+        self._bodies.upsert(taken_in.unionByName(let_go, allowMissingColumns=True), batch)
+        holding = walked.where(f"held != ({early})").selectExpr(*PAGE_KEY, *self._VERDICT, "held AS removed")
         self._held.upsert(holding, batch)
         searches = walked.groupBy("search_id", "stop_page", "outcome").agg(
             F.expr(f"max(items_before) + sum(IF({released}, item_count, 0)) AS released_items")
