@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use inside or add, which an input may hold as well.
 CLASHING = (
     "block bucket node cell shard row score quality pii probability selected sequence_id offset length piece "
-    "tokens level0 id label component_id doc_id_row p _"
+    "tokens level0 id label component_id rate p _"
 ).split()
 
 _STOP_WORDS = ["the", "of", "and", "to", "in"]
@@ -26,7 +26,7 @@ def prose(seed: int, count: int) -> str:
 
 def edited(text: str, *places: int) -> str:
     """The text with the words at these places replaced by others."""
-    return " ".join(f"edit{place}x{len(places)}" if place in places else word for place, word in enumerate(text.split()))
+    return " ".join(f"edit{n}x{len(places)}" if n in places else word for n, word in enumerate(text.split()))
 
 
 def odd_documents() -> list[tuple[int | None, str | None]]:

@@ -2,7 +2,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import tuples
 from tests.llm.samples import documents, odd_documents
 from vacancyflow.llm.mixing import OTHER, Census, balanced_mixture, keyword_topic, rake
 
@@ -35,7 +34,7 @@ def test_samples_meet_explicit_targets_whatever_the_partitioning(spark):
     shares = [rows["size"][chosen].sum() / rows["size"].sum() for chosen in (rows.source == "hot", rows.lang == "de")]
     assert shares == pytest.approx([0.1, 0.5], abs=0.02) and rows.lang.notna().all()
     assert rows["size"].sum() == pytest.approx(0.3 * 30_000 * 10, rel=0.03)
-    assert tuples(mixture.decide(docs.repartition(5)).where("selected"), "doc_id") == tuples(mixture.sample(docs), "doc_id")
+    assert set(mixture.decide(docs.repartition(5)).where("selected").toPandas().doc_id) == set(rows.doc_id)
     assert census.tempered_targets(least_share=0.01)["source"].keys() == {"hot", OTHER}
 
 

@@ -27,7 +27,7 @@ def assert_same_ids(texts: list[str], name: str = DEFAULT_TOKENIZER) -> None:
 
 def test_the_encoder_gives_the_ids_of_the_tokenizer():
     draw = random.Random(1)
-    parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "'s", "'", "a", "Th", "é", "7", "!", "語", "<|endoftext|>"]
+    parts = [*"  \n\t\u00a0\u0085\u2003'aé7!語", "  ", "'s", "Th", "<|endoftext|>"]
     tokenizer = Tokenizer.from_str(definition())
     assert_same_ids(["", " ", "x" * 5000] + ["".join(draw.choices(parts, k=n % 30)) for n in range(3000)])
     assert_same_ids([f"a{chr(code)}b 1{chr(code)} {chr(code)}  !{chr(code)}" for code in range(0x900)])
@@ -55,7 +55,7 @@ def test_every_item_goes_where_the_sum_of_squares_is_least():
 
 def test_sequences_hold_every_token_of_odd_rows_once(spark):
     rows, tokenizer = odd_documents(), Tokenizer.from_str(definition())
-    pieces = tokenize(documents(spark, rows), limit=256).selectExpr("*", "'kept' AS shard", "'x' AS opener", "0 AS offset")
+    pieces = tokenize(documents(spark, rows), limit=256).selectExpr("*", "7 AS shard", "8 AS opener", "9 AS offset")
     sequences = assemble_sequences(pack_pieces(pieces, 256, shard_pieces=6)).collect()
     found = Counter()
     for sequence in sequences:

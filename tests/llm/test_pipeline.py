@@ -8,7 +8,8 @@ from vacancyflow.storage import store_pass
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     clean = [(key, prose(key, 80)) for key in range(100, 200)]
-    planted = [(200, edited(clean[0][1], 79)), (201, f"{prose(201, 60)} jo@example.org"), (202, prose(202, 60) + "#" * 50)]
+    near_copy, personal, junk = edited(clean[0][1], 79), f"{prose(201, 60)} jo@example.org", prose(202, 60) + "#" * 50
+    planted = [(200, near_copy), (201, personal), (202, junk)]
     docs, kept = documents(spark, odd_documents() + clean + planted), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:

@@ -12,7 +12,8 @@ LABELS = "doc_id long, quality int"
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
-    assert np.mean((Network.fit(points[:2000], labels[:2000]).probabilities(points[2000:]) >= 0.5) == labels[2000:]) > 0.95
+    network = Network.fit(points[:2000], labels[:2000])
+    assert np.mean((network.probabilities(points[2000:]) >= 0.5) == labels[2000:]) > 0.95
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -32,7 +33,7 @@ def test_held_out_junk_is_told_from_prose_and_odd_rows_get_scores(spark):
     docs = documents(spark, [*texts.items(), *odd_documents()])
     known = [(n, int(n % 4 > 0)) for n in range(100, 400)]
     labels = frame(spark, [*known, *known[:9], (None, 1), (2, None), (4, 7), (9999, 1)], LABELS)
-    scored = QualityClassifier.fit(docs, labels, training_rows=250).score(docs).select("doc_id", "score", "id").collect()
+    scored = QualityClassifier.fit(docs, labels, training_rows=250).score(docs).collect()
     assert len(scored) == docs.count() and all(0 <= row.score <= 1 and row.id == "kept" for row in scored)
     scores = {row.doc_id: row.score for row in scored}
     assert all((scores[n] >= 0.5) == (n % 4 > 0) for n in range(400, 500))
@@ -41,7 +42,8 @@ def test_held_out_junk_is_told_from_prose_and_odd_rows_get_scores(spark):
 
 def test_without_both_labels_every_text_gets_the_prior(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
-    assert tuples(QualityClassifier.fit(docs, frame(spark, [(1, 1)], LABELS)).score(docs), "score") == [(pytest.approx(2 / 3),)] * 2
+    one_sided = QualityClassifier.fit(docs, frame(spark, [(1, 1)], LABELS))
+    assert tuples(one_sided.score(docs), "score") == [(pytest.approx(2 / 3),)] * 2
     untrained = QualityClassifier.fit(documents(spark, []), frame(spark, [], LABELS))
     assert tuples(untrained.score(docs), "score") == [(0.5,)] * 2
     assert untrained.score(documents(spark, [])).isEmpty()

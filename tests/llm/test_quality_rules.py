@@ -1,11 +1,12 @@
 import random
+import re
 
 from tests.builders import tuples
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, prose
 from vacancyflow.llm.quality_rules import Rule, assess_quality, keep_good_documents
 
-SIGNALS = [f"quality.signals.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+SIGNALS = [f"quality.signals.{name}" for name in "n_words word_chars n_symbols n_dup_lines n_repeat_words".split()]
 
 
 def broken(spark, texts, **options) -> list[list[str]]:
@@ -50,4 +51,4 @@ def test_filtering_keeps_whole_rows_and_uses_no_python(spark, capsys):
     assert [row.doc_id for row in kept.collect()] == [5, 5, 6, 7, 8, 8, None, None, -9, 2**62]
     assert keep_good_documents(documents(spark, [])).isEmpty()
     kept.explain()
-    assert not {"Python", "Exchange"} & set(capsys.readouterr().out.split())
+    assert not re.search("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)

@@ -38,7 +38,8 @@ def test_personal_data(spark, data_dir, texts):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return *(counts[kind] for kind in brute_force.PERSONAL_DATA), brute_force.sha256(listed), listed
 
-    found = by_id(queries.personal_data(spark, data_dir), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+    result = queries.personal_data(spark, data_dir)
+    found = by_id(result, "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
     assert found == {key: expected(text) for key, text in texts.items()}
 
 

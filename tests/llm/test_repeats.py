@@ -37,8 +37,8 @@ def many_buckets(monkeypatch):
 def test_suffix_arrays_are_sorted(texts):
     offsets = offsets_of(np.array([len(text) for text in texts], np.int64))
     found = suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), offsets)
-    expected = [first + i for text, first in zip(texts, offsets) for i in sorted(range(len(text)), key=lambda i: text[i:])]
-    assert found.tolist() == expected
+    suffixes = [(n, text[i:], offsets[n] + i) for n, text in enumerate(texts) for i in range(len(text))]
+    assert found.tolist() == [position for _, _, position in sorted(suffixes)]
 
 
 @pytest.mark.parametrize("window", [3, 13])

@@ -6,7 +6,11 @@ from tests.builders import frame, tuples
 from vacancyflow.llm.url_filter import HostRule, MinedRule, filter_urls, mine_rules
 
 LABELLED = "url string, blocked boolean"
-HOST_RULES = [HostRule("allow", "com"), HostRule("block", "example.com", "/en/"), HostRule("allow", "www.example.com", "/en/")]
+HOST_RULES = [
+    HostRule("allow", "com"),
+    HostRule("block", "example.com", "/en/"),
+    HostRule("allow", "www.example.com", "/en/"),
+]
 
 
 def pages(spark, urls):
@@ -39,7 +43,7 @@ def test_mining_finds_the_combination_and_holds_on_unseen_urls(spark):
 
     rare, odd = [("http://rare.org/", True)] * 9, [(None, True), ("http://news.org/x", None)]
     rules = mine_rules(frame(spark, [*examples(range(10)), *rare, *odd], LABELLED))
-    assert [(rule.tokens, rule.confidence) for rule in rules] == [(("host:casino",), 1), (("host:free", "path:pills"), 1)]
+    assert [rule[:2] for rule in rules] == [(("host:casino",), 1), (("host:free", "path:pills"), 1)]
     unseen = frame(spark, list(examples(range(10, 13))), LABELLED)
     assert set(tuples(filter_urls(unseen, [], rules), "blocked", "verdict")) == {(True, "block"), (False, "allow")}
 

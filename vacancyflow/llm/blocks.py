@@ -6,7 +6,8 @@ distinct one, packed with others, to the bucket of its hash. The bucket adds up
 answers each in the order in which it asked, so no position has to travel.
 
 A fingerprint that fills a third of the corpus costs one entry per block. Blocks depend only on their rows'
-content, so a task that is run again after the loss of an executor sends the same bytes.
+content, so a task that is run again after the loss of an executor sends the same bytes. Copies of a text are
+spread by their ids; a document is never split, so a task's memory grows with the longest one.
 """
 
 import math

@@ -88,7 +88,8 @@ class _Profiler:
         order = np.lexsort((~indexed, cells, rows))
         order = order[changes(rows[order]) | changes(cells[order])]
         entries = pa.StructArray.from_arrays([cells[order], indexed[order]], ["cell", "indexed"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(sizes) + 1)).astype(np.int32), entries)
+        bounds = np.searchsorted(rows[order], np.arange(len(sizes) + 1))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
 
     def describe(self, block: Block, shingles: _Shingles, totals: np.ndarray) -> pa.Table:
         sizes = shingles.sizes
@@ -210,9 +211,8 @@ class JaccardJoin:
             parts("probing", self._tile_sets * _PROBING_PER_INDEXED),
         )
         shapes = shapes.where("nodes > 1 AND indexed_parts > 0 AND probing_parts > 0")
-        placed = roles.where("indexed OR probing").join(shapes, ["cell", "side"]).withColumns(
-            {role + "_part": F.pmod(F.xxhash64("node"), f"{role}_parts") for role in ("indexed", "probing")}
-        )
+        own_parts = {f"{role}_part": F.pmod(F.xxhash64("node"), f"{role}_parts") for role in ("indexed", "probing")}
+        placed = roles.where("indexed OR probing").join(shapes, ["cell", "side"]).withColumns(own_parts)
         row = "transform(sequence(0L, probing_parts - 1), part -> indexed_part * probing_parts + part)"
         column = "transform(sequence(0L, indexed_parts - 1), part -> part * probing_parts + probing_part)"
         tiles = placed.join(sets.select("node", "n_shingles", "shingles"), "node").selectExpr(
@@ -302,7 +302,6 @@ def drop_near_duplicates(
     with the least text stays. Wordless texts are groups of their own and stay.
     """
     groups = JaccardJoin(docs, threshold, width, key, text).groups()
-    survivors = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    rows = docs.select(key, F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias(f"{key}_row"))
-    kept = rows.join(survivors, key, "left_semi")
-    return kept.groupBy(key).agg(F.min_by(f"{key}_row", F.struct(F.col(f"{key}_row")[text])).alias("row")).select("row.*")
+    survivors = groups.where("doc_id = component_id").select("doc_id")
+    kept = docs.select(F.col(key).alias("doc_id"), F.struct("*").alias("row")).join(survivors, "doc_id", "left_semi")
+    return kept.groupBy("doc_id").agg(F.min_by("row", F.struct(F.col("row")[text])).alias("row")).select("row.*")

@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from vacancyflow.llm.columns import WORD, let, or_empty
 from vacancyflow.storage import store_pass
@@ -108,12 +108,12 @@ class Mixture:
 
     def _with_rates(self, docs: DataFrame) -> tuple[DataFrame, Column]:
         cell = F.array(*(_pooled(level.cast("string"), self.named[axis]) for axis, level in self.axes.items()))
-        fields = [*(StructField(f"level{i}", StringType()) for i in range(len(self.axes))), StructField("p", DoubleType())]
-        rows = docs.sparkSession.createDataFrame([(*key, rate) for key, rate in self.rates.items()], StructType(fields))
+        cells, rates = pa.array(list(self.rates), pa.list_(pa.string())), np.array(list(self.rates.values()), float)
         # The name is longer than any of the documents' columns, so it clashes with none.
         name = "_" * (1 + max(map(len, docs.columns)))
-        table = rows.select(F.struct(F.array(*rows.columns[:-1]).alias("cell"), "p").alias(name))
-        return docs.join(F.broadcast(table), cell == F.col(name)["cell"], "left"), F.coalesce(F.col(name)["p"], F.lit(0.0))
+        table = docs.sparkSession.createDataFrame(pa.table({"cell": cells, "rate": rates}))
+        joined = docs.join(F.broadcast(table.select(F.struct("*").alias(name))), cell == F.col(name)["cell"], "left")
+        return joined, F.coalesce(F.col(name)["rate"], F.lit(0.0))
 
     @staticmethod
     def _draw(identity: Sequence[str], seed: int) -> Column:
@@ -147,7 +147,8 @@ class Census:
         self._columns = {axis: f"level{i}" for i, axis in enumerate(axes)}
         levels = [level.cast("string").alias(self._columns[axis]) for axis, level in axes.items()]
         counted = docs.select(*levels, F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"))
-        self._cells = store_pass(counted.groupBy(*self._columns.values()).agg(F.sum("tokens").alias("tokens")), "census")
+        cells = counted.groupBy(*self._columns.values()).agg(F.sum("tokens").alias("tokens"))
+        self._cells = store_pass(cells, "census")
 
     def tempered_targets(self, exponent: float = 0.5, least_share: float = 0.001) -> dict[str, dict[str, float]]:
         """Targets that flatten every axis: a level weighs its share of the tokens to the power `exponent`.
@@ -188,7 +189,11 @@ class Census:
 
 
 def balanced_mixture(
-    docs: DataFrame, share: float = 0.5, exponent: float = 0.5, topic: Column | None = None, tokens: Column | None = None
+    docs: DataFrame,
+    share: float = 0.5,
+    exponent: float = 0.5,
+    topic: Column | None = None,
+    tokens: Column | None = None,
 ) -> Mixture:
     """The mixture that keeps `share` of the tokens and flattens `source`, `lang` and topic.
 

@@ -71,7 +71,7 @@ def _search_shard(shard: pa.Table, queries: pa.Table, count: int, beam: int) ->
         vectors = stored["vectors"].reshape(-1, points.shape[1])
         graph = Graph(vectors, stored["layer_sizes"], stored["neighbours"], shard["degree"][0].as_py())
         for query, point, nodes in zip(queries["id"].to_numpy(), points, graph.search(points, max(beam, count + 1))):
-            nodes = nodes[nodes >= 0] if len(vectors) > beam else np.arange(len(vectors))
+            nodes = nodes[nodes >= 0]
             # Ties go to the smaller id, so only a node's first few ids can be among the nearest.
             taken = np.minimum(bounds[nodes + 1] - bounds[nodes], count + 1)
             ids = stored["ids"][ranges(bounds[nodes], taken)]
@@ -131,7 +131,8 @@ class VectorIndex:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long")))
 
         keys, tasks = ("dimension", "shard", "block"), 2 * shard_count * blocks
-        asked = _usable(queries, key, vector).withColumn("block", _part(blocks)).withColumn("shard", each_of(shard_count))
+        asked = _usable(queries, key, vector).select("*", _part(blocks).alias("block"))
+        asked = asked.withColumn("shard", each_of(shard_count))
         offered = self.shards.withColumn("block", each_of(blocks))
         tiles = offered.repartition(tasks, *keys).groupBy(*keys).cogroup(asked.repartition(tasks, *keys).groupBy(*keys))
         found = tiles.applyInArrow(

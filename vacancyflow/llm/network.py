@@ -58,7 +58,8 @@ class Network:
         network._descend(network._standardised(features[training]), labels[training], random)
         if not len(calibration):
             return network
-        return replace(network, temperature=fit_temperature(network._logits(features[calibration]), labels[calibration]))
+        logits = network._logits(features[calibration])
+        return replace(network, temperature=fit_temperature(logits, labels[calibration]))
 
     def _standardised(self, features: np.ndarray) -> np.ndarray:
         return np.clip((features - self.centre) / self.scale, -_FEATURE_LIMIT, _FEATURE_LIMIT)

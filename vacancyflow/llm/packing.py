@@ -74,9 +74,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed `PIECES`: its `ids`, its `length`, and the `documents` in it with their offsets."""
+    """One row per sequence of packed `PIECES`: its `length`, its `ids`, and its `documents` with offsets."""
     parts = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("length"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
     return parts.selectExpr(
         "sequence_id",

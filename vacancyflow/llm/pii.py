@@ -187,7 +187,8 @@ def personal_spans(
         return F.concat(*(_confirmed_spans(text, has_digit, each, rank) for rank, each in enumerate(recognizers)))
 
     accepted = F.filter(F.sort_array(let(text.rlike("[0-9]"), proposed)), lambda span: span["score"] >= threshold)
-    return F.transform(accepted, lambda s: F.struct(*(s[name].alias(name) for name in ("kind", "start", "end", "score"))))
+    fields = ("kind", "start", "end", "score")
+    return F.transform(accepted, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
 def masked(text: Column, spans: Column) -> Column:

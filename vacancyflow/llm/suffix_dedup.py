@@ -158,16 +158,14 @@ class _Windows:
         starts, ends = true_spans(repeated, offsets)
         owner = owners(offsets, starts)
         runs = addresses[ranges(first_copy[owner], copies[owner])] + (starts - offsets[owner]).repeat(copies[owner])
+        repeats = _repeated_runs(runs, (ends - starts).repeat(copies[owner]))
 
         open_classes = split[segment[firsts]]
         samples, owner = windows[firsts[open_classes]], segment[firsts[open_classes]]
         content = data.data
         digests = [xxhash.xxh3_128_digest(content[start : start + self.length]) for start in samples.tolist()]
         sample_addresses = addresses[first_copy[owner]] + samples - offsets[owner]
-        return [
-            _repeated_runs(runs, (ends - starts).repeat(copies[owners(offsets, starts)])),
-            _findings(pa.array(digests, pa.binary()), occurrences[open_classes], sample_addresses, 0),
-        ]
+        return [repeats, _findings(pa.array(digests, pa.binary()), occurrences[open_classes], sample_addresses, 0)]
 
     def find_repeats(self, segments: pa.Table) -> pa.Table:
         """Runs of repeated windows in one shard, and the digests of the windows of split anchors."""
@@ -210,7 +208,9 @@ class _Windows:
         )
 
 
-def _findings(digests: pa.Array, copies: np.ndarray | int, addresses: np.ndarray, windows: np.ndarray | int) -> pa.Table:
+def _findings(
+    digests: pa.Array, copies: np.ndarray | int, addresses: np.ndarray, windows: np.ndarray | int
+) -> pa.Table:
     columns = {"copies": copies, "address": addresses, "windows": windows}
     numbers = {name: np.broadcast_to(values, len(digests)).astype(np.int64) for name, values in columns.items()}
     return pa.table({"digest": digests, **numbers})
@@ -253,5 +253,5 @@ def remove_repeated_bytes(
     merged = findings.groupBy("digest", F.when(F.isnull("digest"), F.col("address"))).agg(
         F.sum("copies").alias("copies"), F.min("address").alias("address"), F.min("windows").alias("windows")
     )
-    final = merged.where("copies = 1").select(F.shiftright("address", 32).cast("int").alias("block"), "address", "windows")
+    final = merged.where("copies = 1").selectExpr("int(shiftright(address, 32)) AS block", "address", "windows")
     return corpus.receive(final, search.cut, _RESULT)

@@ -37,7 +37,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
         model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in definition["added_tokens"])
     )
     if not plain:
@@ -129,7 +129,8 @@ def tokenize(
 
     Only longer documents are cut, and only their first piece may be short. `start` counts the document's
     earlier ids, and `ids` holds little-endian 32-bit numbers. The tokenizer file is read on the submitting
-    machine; by default it is `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names.
+    machine; by default it is `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names. As in `tokenizers`, the
+    spelling of a special token in a text gives that token.
 
     A null or empty text is one piece that holds `end_id`. Ids are only passed on, so they may be null or repeat,
     and a repeated row gives its pieces again. Other columns are ignored, and no rows give no rows.

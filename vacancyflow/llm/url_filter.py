@@ -121,7 +121,11 @@ def mine_rules(
     candidates = [tuple(sorted(row["items"])) for row in itemsets.collect()]
 
     index = RuleIndex(candidates)
-    matches = F.arrow_udf(lambda lists: pa.array(map(index.matches, lists.to_pylist()), pa.list_(pa.int32())), "array<int>")
+
+    @F.arrow_udf("array<int>")
+    def matches(token_lists: pa.Array) -> pa.Array:
+        return pa.array(map(index.matches, token_lists.to_pylist()), pa.list_(pa.int32()))
+
     matched = examples.select("blocked", F.explode(matches("tokens")).alias("rule"))
     counted = matched.groupBy("rule").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("seen"))
     confident = counted.where(F.col("hits") >= min_confidence * F.col("seen")).collect()
