@@ -6,7 +6,9 @@ import pytest
 
 from tests.builders import frame, tuples
 from vacancyflow.jobs import ingestion
+from vacancyflow.models import effects
 from vacancyflow.operators import marts
+from vacancyflow.operators.dump_files import judge_files
 from vacancyflow.operators.skew import BROADCAST_BYTES_SETTING
 from vacancyflow.plans import inputs
 from vacancyflow.reports import demand, employers, sketches
@@ -64,18 +66,22 @@ def test_page_bodies_cross_one_shuffle_from_log_to_dump(no_automatic_broadcasts,
     written = []
     monkeypatch.setattr("vacancyflow.sinks.files._write_folders", lambda rows, *_: written.append(plan_of(rows)))
     monkeypatch.setattr(ingestion, "write_report", lambda *_: None)
-    ingestion.extract_dumps(no_automatic_broadcasts.read.parquet(f"{awkward_dir}/search_pages.parquet"), "dumps", "report")
+    pages = no_automatic_broadcasts.read.parquet(f"{awkward_dir}/search_pages.parquet")
+    ingestion.extract_dumps(pages, "dumps", "report")
     assert len([line for line in shuffled_columns(*written) if re.search("body#|max#|record#", line)]) == 1
 
 
 def test_file_contents_cross_no_shuffle_when_they_land(no_automatic_broadcasts, awkward_dir, plan_of, tmp_path):
     files = inputs.dump_files(no_automatic_broadcasts, awkward_dir)
     ingestion.land_dumps(files.limit(3), str(tmp_path))
-    assert not shuffles(plan_of(ingestion.unlanded_dumps(files, ingestion.landing_table(files.sparkSession, str(tmp_path)))))
+    landing = ingestion.landing_table(files.sparkSession, str(tmp_path))
+    assert not shuffles(plan_of(ingestion.unlanded_dumps(files, landing)))
 
 
 def test_a_dump_is_validated_only_for_the_report(spark, awkward_dir, plan_of, tmp_path):
-    assert "damage" not in plan_of(ingestion.sound_records(inputs.dump_files(spark, awkward_dir), str(tmp_path / "report")))
+    files = inputs.dump_files(spark, awkward_dir)
+    assert "damage" in plan_of(judge_files(files))
+    assert "damage" not in plan_of(ingestion.sound_records(files, str(tmp_path / "report")))
 
 
 def test_stored_state_is_not_shuffled_however_many_keys_are_looked_up(no_automatic_broadcasts, plan_of, tmp_path):
@@ -97,5 +103,15 @@ def test_dominant_values_are_merged_in_two_levels(spark, awkward_dir, plan_of):
     assert shuffles(plan_of(sketches.dominant_values(inputs.raw(spark, awkward_dir)))) == 2
 
 
+def test_a_solver_step_does_not_shuffle_the_cells_by_title(spark, awkward_dir, plan_of, monkeypatch):
+    def explain_and_stop(state, _):
+        raise InterruptedError(plan_of(state))
+
+    monkeypatch.setattr(effects, "store_pass", explain_and_stop)
+    with pytest.raises(InterruptedError, match="Window") as step:
+        effects.title_and_region_effects(inputs.cleaned(spark, awkward_dir))
+    assert not [line for line in shuffled_columns(str(step.value)) if "title" in line]
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(demand.top_titles(inputs.raw(spark, awkward_dir))))

@@ -13,6 +13,7 @@ from vacancyflow.operators.cleaning import normalize_salary, with_usable_salary
 from vacancyflow.operators.sightings import identified
 from vacancyflow.operators.skew import Lookup
 from vacancyflow.reports.skills import skill_masks
+from vacancyflow.session import defaults
 from vacancyflow.storage import materialize, store_pass
 
 # The equations are diagonally dominant by 1, so no effect is further off than their greatest residual.
@@ -48,7 +49,9 @@ def _cells(cleaned: DataFrame) -> DataFrame:
     """
     rows = with_usable_salary(cleaned).selectExpr("vacancy_name AS title", "region_name AS region", "average_salary")
     sums = rows.groupBy("title", "region").agg(F.count("*").alias("n"), F.expr("sum(ln(average_salary)) AS y"))
-    cells = materialize(sums.selectExpr("*", "1 + sum(n) OVER (PARTITION BY title) AS title_weight"))
+    # Only without adaptive execution does a checkpoint remember that it is partitioned and sorted by title.
+    with defaults(cleaned.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        cells = materialize(sums.selectExpr("*", "1 + sum(n) OVER (PARTITION BY title) AS title_weight"))
     mean = cells.selectExpr("coalesce(sum(y) / sum(n), 0)").first()[0]
     return cells.withColumn("y", F.col("y") - F.col("n") * mean)
 
