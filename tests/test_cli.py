@@ -54,14 +54,16 @@ def test_real_files_are_landed_and_merged_but_never_into_their_own_folder(spark,
 def test_empty_files_and_folders_with_an_underscore_are_not_lost(spark, run, tmp_path, collector):
     (collector / "_south").mkdir()
     (collector / "_south" / f"{MONDAY}_vacancies.json").write_text(as_json([vacancy()]), encoding="utf-8")
-    (collector / "2023-10-03_vacancies.json").touch()
+    blank = collector / "2023-10-03_vacancies.json"
+    blank.touch()
     run("land --input {tmp}/collectors --output {tmp}/landing")
     assert landing_table(spark, str(tmp_path / "landing")).read().count() == 3
     run("merge --input {tmp}/collectors --output {tmp}/merged --report {tmp}/report")
     run("ingest --input {tmp}/collectors --output {tmp}/landed")
-    assert DumpIngestion(spark, str(tmp_path / "landed")).read().count() == spark.read.text(str(tmp_path / "merged")).count() == 5
+    assert spark.read.text(str(tmp_path / "merged")).count() == 5
+    assert DumpIngestion(spark, str(tmp_path / "landed")).read().count() == 5
     for report in ("report", "landed/blank"):
-        assert tuples(spark.read.json(str(tmp_path / report)), "path") == [(f"file:{collector}/2023-10-03_vacancies.json",)]
+        assert tuples(spark.read.json(str(tmp_path / report)), "path") == [(f"file:{blank}",)]
 
 
 def test_landing_ends_quietly_when_no_dump_has_arrived(spark, run, tmp_path):

@@ -344,7 +344,7 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
     ]
     candidates = defaultdict(list)
     for a, b in combinations(vacancies, 2):
-        shared = {name for name in ("title", "needs", "specialty", "place") if a[name] == b[name] and a[name] is not None}
+        shared = {name for name in a if a[name] == b[name] and a[name] is not None}
         tiers = [tier for tier, fields in enumerate(similar.MATCHES) if shared >= set(fields)]
         if tiers and a["employer"] != b["employer"]:
             distance = abs(a["pay_step"] - b["pay_step"])
@@ -362,17 +362,18 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
 
 def test_suggestions_are_for_the_same_job_at_similar_pay(learned):
     def job(record):
-        return next(number for number, (titles, *_) in enumerate(JOBS) if any(name in record["name"] for name in titles))
+        return next(titles for titles, *_ in JOBS if any(name in record["name"] for name in titles))
 
     records, found = market(), learned[2]["similar"].result()
     pairs = [(records[int(row[0])], records[int(row[2])]) for row in found]
     assert len(pairs) == 5 * 1600 and fmean(job(a) == job(b) for a, b in pairs) > 0.99
-    assert median(abs(math.log(a["salary"]["to"] / b["salary"]["to"])) for a, b in pairs if a["salary"] and b["salary"]) < 0.3
+    ratios = [a["salary"]["to"] / b["salary"]["to"] for a, b in pairs if a["salary"] and b["salary"]]
+    assert median(abs(math.log(ratio)) for ratio in ratios) < 0.3
 
 
 def test_any_word_of_the_requirements_moves_a_suggestion(spark, rates):
     needs = ["Знание Selenium", "Знание Django", "Опыт Django", "Опыт Selenium", "Знание, опыт", "Опыт, знание"]
-    records = [vacancy(id=str(n), employer={"id": str(n)}, snippet={"requirement": text}) for n, text in enumerate(needs)]
+    records = [vacancy(id=str(n), employer={"id": str(n)}, snippet={"requirement": x}) for n, x in enumerate(needs)]
     best = similar.suggest(raw_frame(spark, records), rates, count=1)
     assert [other for _, other in tuples(best, "id", "similar_id")] == list("321054")
 
@@ -411,7 +412,7 @@ def test_a_core_may_be_long_and_a_rare_tail_is_cut(spark):
 def test_a_region_with_only_old_rows_still_gets_a_forecast(spark, tmp_path):
     days = [("Старый", 1), *(("Новый", day) for day in range(200))]
     records = [{"id": str(day), "area": {"name": name}, "dump_date": MONDAY + timedelta(day)} for name, day in days]
-    predicted = dict(tuples(forecast.backtest(raw_frame(spark, records), str(tmp_path)), "region_name", "predicted_count"))
+    predicted = dict(predictions(tuples(forecast.backtest(raw_frame(spark, records), str(tmp_path)))))
     assert 0 < predicted["Старый"] < 0.01 < predicted["Новый"]
 
 
@@ -420,10 +421,12 @@ def test_models_keep_their_promises_on_the_sample_tables(spark, sample_data):
     runs = side_by_side(lambda name: tuples(QUERIES[name](spark, str(sample_data / "sf0.01"))), names)
     paid, labelled, days = (runs[name].result() for name in names)
     usual, test = median(row[2] for row in paid if row[1] == "train"), [row for row in paid if row[1] == "test"]
-    assert median(abs(math.log(row[3] / row[2])) for row in test) <= 0.6 * median(abs(math.log(usual / row[2])) for row in test)
+    error = median(abs(math.log(row[3] / row[2])) for row in test)
+    assert error <= 0.6 * median(abs(math.log(usual / row[2])) for row in test)
     ((commonest, _),) = Counter(row[2] for row in labelled if row[1] == "train").most_common(1)
     test = [row for row in labelled if row[1] == "test"]
     assert sum(row[2] != row[3] for row in test) <= 0.25 * sum(row[2] != commonest for row in test)
     counts = forecast.new_vacancies(spark.read.parquet(str(sample_data / "sf0.01" / "raw_vacancies.parquet")))
     seen = {(region, day + timedelta(7)): ids for region, day, ids in tuples(counts)}
-    assert sum((row[2] - row[3]) ** 2 for row in days) <= 0.9 * sum((row[2] - seen.get(row[:2], 0)) ** 2 for row in days)
+    error = sum((row[2] - row[3]) ** 2 for row in days)
+    assert error <= 0.9 * sum((row[2] - seen.get(row[:2], 0)) ** 2 for row in days)

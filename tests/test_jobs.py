@@ -126,7 +126,7 @@ def test_reruns_and_single_days_give_what_one_fresh_run_gives(spark, rates, tmp_
     marts = daily.run_days(pages_of(spark, *over_midnight, late), rates, folders, target)
     assert tuples(marts, "run_date", "demand_count") == [(MONDAY, 1), (TUESDAY, 2)]
     assert tuples(publishing.read_mart(spark, target, SALARY), "average_salary") == [(100_000,)]
-    versions = {str(path.relative_to(folders.landing)): len(lines_under(path)) for path in tmp_path.glob("landing/*/v*")}
+    versions = {f"{path.parent.name}/{path.name}": len(lines_under(path)) for path in tmp_path.glob("landing/*/v*")}
     assert versions == {f"run_date={day}/version={n}": n for day, n in [(MONDAY, 1), (TUESDAY, 1), (TUESDAY, 2)]}
 
 
@@ -135,7 +135,8 @@ def test_numbers_keep_their_digits_and_a_dump_cannot_close_its_own_envelope(spar
     # These dumps are malformed on purpose.
     tails = ['],"closed":true}', '],"x":[[1]', ',"x":null', "}}", '},"x":{"y":1', ",[]"]
     malformed = {TUESDAY + timedelta(n): '[{"a":1}]' + tail for n, tail in enumerate(tails)}
-    ingestion.merge_dumps(files_of(spark, {MONDAY: f"[{exact}]"} | malformed), str(tmp_path / "all"), str(tmp_path / "report"))
+    files = files_of(spark, {MONDAY: f"[{exact}]"} | malformed)
+    ingestion.merge_dumps(files, str(tmp_path / "all"), str(tmp_path / "report"))
     assert lines_under(tmp_path / "all") == [exact]
     assert len(lines_under(tmp_path / "report")) == len(tails)
 

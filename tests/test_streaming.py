@@ -111,7 +111,8 @@ def test_streams_compare_whole_records_and_refuse_a_changed_layout(spark, rates,
         write_parquet([vacancy(dump_date=MONDAY, **extra)], layout, tmp_path / "raw_vacancies.parquet" / name)
         return stream_table(spark, str(tmp_path), "raw_vacancies")
 
-    mart, cleaned = (kind(spark, str(tmp_path / kind.__name__), rates) for kind in (SalaryMartStream, ContinuousCleaning))
+    mart = SalaryMartStream(spark, str(tmp_path / "mart"), rates)
+    cleaned = ContinuousCleaning(spark, str(tmp_path / "cleaned"), rates)
     for count, schedule in enumerate(["remote", "office"], 1):
         stream = arrive(f"{schedule}.parquet", schedule=schedule)
         assert tuples(mart.run(stream), "demand_count") == [(count,)]

@@ -66,7 +66,7 @@ _OPTIONS = {
     "--input-format": {
         "choices": ["json", "json-lines", "parquet", "orc"],
         "default": "json",
-        "help": "json takes .json files of any layout and reports damage; json-lines splits large files and stops at it",
+        "help": "json takes any layout and reports damage; json-lines splits large files and stops at damage",
     },
     "--cleaned-format": {"choices": ["csv", "parquet", "orc"], "default": "csv"},
     "--target": {"help": "a folder or a jdbc: URL for the marts"},
@@ -156,7 +156,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
-    """Apply dumps to a stored table: the current vacancies, the salary mart, the warehouse or the employer summaries."""
+    """Apply dumps to the current vacancies, the salary mart, the warehouse or the employer summaries."""
     dumps = _dumps(spark, args)
     if args.name == "current":
         CurrentVacancies(spark, args.output).merge(dumps)

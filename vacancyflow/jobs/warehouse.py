@@ -16,6 +16,7 @@ from vacancyflow.storage import glob, store_pass
 # Each dimension, and the cleaned column that holds its members.
 DIMENSIONS = {"title": "vacancy_name", "employer": "employer_name", "region": "region_name"}
 
+_MEASURES = ("dump_date", "vacancy_id", "average_salary")
 _KEYS = [f"{name}_key" for name in DIMENSIONS]
 _FACTS = f"dump_date date, vacancy_id bigint, average_salary double, {', '.join(f'{key} bigint' for key in _KEYS)}"
 
@@ -31,7 +32,9 @@ class Warehouse:
         self._spark, self._facts = spark, f"{root}/facts"
         self._loads = AppendTable(spark, f"{root}/loads", "dump_date date, batch int")
         schema = "member string, member_key bigint, added_by int"
-        self.dimensions = {name: AppendTable(spark, f"{root}/{name}", schema, lookup_by=("member",)) for name in DIMENSIONS}
+        self.dimensions = {
+            name: AppendTable(spark, f"{root}/{name}", schema, lookup_by=("member",)) for name in DIMENSIONS
+        }
 
     def _keys_for(self, dimension: AppendTable, members: DataFrame, load: int) -> Lookup:
         """(`member`, `member_key`) for these distinct members, after adding the new ones above all earlier keys."""
@@ -48,12 +51,12 @@ class Warehouse:
         load = max(self._loads.next_batch(), 1)
         raw = raw.where(~on_days("dump_date", [row.dump_date for row in self._loads.read().collect()]))
         cleaned = clean_vacancies(raw, rates, per=["dump_date"])
-        facts = cleaned = store_pass(cleaned.select("dump_date", "vacancy_id", "average_salary", *DIMENSIONS.values()), "facts")
+        facts = cleaned = store_pass(cleaned.select(*_MEASURES, *DIMENSIONS.values()), "facts")
         for name, column in DIMENSIONS.items():
             keys = self._keys_for(self.dimensions[name], cleaned.selectExpr(f"{column} AS member").distinct(), load)
             facts = keys.renamed(column, f"{name}_key").attach_to(facts, [column], "left")
         checked = (F.coalesce(key, F.raise_error(f"a fact has no {key}")).alias(key) for key in _KEYS)
-        append_by_day(facts.select("dump_date", "vacancy_id", "average_salary", *checked), self._facts, "dump_date", load)
+        append_by_day(facts.select(*_MEASURES, *checked), self._facts, "dump_date", load)
         self._loads.write(raw.select("dump_date").distinct().withColumn("batch", F.lit(load)), load)
 
     def facts(self) -> DataFrame:

@@ -80,8 +80,8 @@ def _unit_vectors(profiles: DataFrame, sizes: DataFrame) -> DataFrame:
     )
     explained = f"(squares - {total} * pow(overall, 2)) / greatest(overall * (1 - overall), 1e-9)"
     weights = terms.selectExpr("term", f"sqrt(greatest({explained} - {cores - 1}, 0)) AS weight").where("weight > 0.01")
-    values = join_lookup(profiles, weights, ["term"]).selectExpr("core_title", "core_size", "term", "uses * weight AS value")
-    values = store_pass(values, "profiles")
+    weighted = join_lookup(profiles, weights, ["term"])
+    values = store_pass(weighted.selectExpr("core_title", "core_size", "term", "uses * weight AS value"), "profiles")
     lengths = values.groupBy("core_title").agg(F.expr("sqrt(sum(value * value)) AS length"))
     units = join_lookup(values, lengths, ["core_title"]).withColumn("unit", F.expr("value / length"))
     return store_pass(units.drop("value", "length"), "profiles")

@@ -52,13 +52,14 @@ def dominant_values(
     The tasks' summaries are merged in two levels, so a reducer meets about the square root of their number.
     """
     leaders, groups = int(1 / min_share) + 2, math.isqrt(raw.rdd.getNumPartitions()) + 1
-    sketches = (F.expr(f"approx_top_k_accumulate({field}, {TRACKED_VALUES}) AS top{i}") for i, field in enumerate(fields))
+    sketches = (f"approx_top_k_accumulate({field}, {TRACKED_VALUES}) AS top{i}" for i, field in enumerate(fields))
     grouped = raw.withColumn("group", F.spark_partition_id() % groups).groupBy("group")
     tops = ", ".join(
         f"'{field}', approx_top_k_estimate(approx_top_k_combine(top{i}, {TRACKED_VALUES}), {leaders})"
         for i, field in enumerate(fields)
     )
-    summary = grouped.agg(F.count("*").alias("rows"), *sketches).selectExpr("sum(rows) AS total", f"map({tops}) AS tops")
+    partial = grouped.agg(F.count("*").alias("rows"), *map(F.expr, sketches))
+    summary = partial.selectExpr("sum(rows) AS total", f"map({tops}) AS tops")
     values = summary.selectExpr("total", "explode(tops) AS (field, top)").selectExpr("total", "field", "inline(top)")
     dominant = values.where(f"item IS NOT NULL AND count >= {min_share} * total")
     return dominant.selectExpr("field", "item AS value", "count AS row_estimate")

@@ -66,7 +66,8 @@ def hidden_folders(spark: SparkSession, root: str) -> list[str]:
         level = root.rstrip("/") + "/*" * depth
         if not files.globStatus(_locate(spark, f"{level}/*")[1]):
             return found
-        paths = (status.getPath() for status in files.globStatus(_locate(spark, f"{level}/_*")[1]) if status.isDirectory())
+        hidden = files.globStatus(_locate(spark, f"{level}/_*")[1])
+        paths = (status.getPath() for status in hidden if status.isDirectory())
         found += [path.toString() for path in paths if "=" not in path.getName()]
 
 

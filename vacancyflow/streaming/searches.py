@@ -68,7 +68,9 @@ class SearchProgress(StreamJob):
         once_each = materialize(pages.groupBy(*PAGE_KEY, *self._VERDICT).agg(F.bool_or("held").alias("held")))
         resumed = join_lookup(once_each, self._progress.read(batch, touched), ["search_id"], "left")
         return resumed.where("state IS NULL OR state = 'waiting'").selectExpr(
-            *once_each.columns, "coalesce(released_pages, 0) AS first_page", "coalesce(released_items, 0) AS items_before"
+            *once_each.columns,
+            "coalesce(released_pages, 0) AS first_page",
+            "coalesce(released_items, 0) AS items_before",
         )
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
