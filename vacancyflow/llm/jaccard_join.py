@@ -26,7 +26,7 @@ from vacancyflow.llm.divide_skip import InvertedIndex
 from vacancyflow.llm.words import Words, lower_ascii
 from vacancyflow.operators.graphs import connected_components
 from vacancyflow.operators.ranks import top_per_group
-from vacancyflow.operators.skew import Lookup
+from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.storage import store_pass
 
 SHINGLE_WORDS = 5
@@ -212,7 +212,7 @@ class JaccardJoin:
         )
         shapes = shapes.where("nodes > 1 AND indexed_parts > 0 AND probing_parts > 0")
         own_parts = {f"{role}_part": F.pmod(F.xxhash64("node"), f"{role}_parts") for role in ("indexed", "probing")}
-        placed = roles.where("indexed OR probing").join(shapes, ["cell", "side"]).withColumns(own_parts)
+        placed = join_lookup(roles.where("indexed OR probing"), shapes, ["cell", "side"]).withColumns(own_parts)
         row = "transform(sequence(0L, probing_parts - 1), part -> indexed_part * probing_parts + part)"
         column = "transform(sequence(0L, indexed_parts - 1), part -> part * probing_parts + probing_part)"
         tiles = placed.join(sets.select("node", "n_shingles", "shingles"), "node").selectExpr(
@@ -246,7 +246,7 @@ class JaccardJoin:
 
         # Where a cell indexes more than its hubs, every pair is still open unless both ends are anchored.
         others = members.where("hub IS NULL")
-        others = others.join(others.where("indexed").select("cell").distinct(), "cell", "left_semi")
+        others = join_lookup(others, others.where("indexed").select("cell").distinct(), ["cell"])
         crowded = Lookup.of(others.select("node").distinct())
         if crowded.row_count:
             anchored = found.where("anchored").select("cell", "node", "anchored")
@@ -259,9 +259,6 @@ class JaccardJoin:
             found = found.unionByName(self._connect(roles, crowded.matching(self._searched)))
         return found.selectExpr("node AS a", "root AS b")
 
-    def _with_sets(self, sets: DataFrame) -> DataFrame:
-        return self._profiles.select("doc_id", "n_shingles", *_SET).join(sets, _SET)
-
     def groups(self) -> DataFrame:
         """Per input row, `doc_id`, `n_shingles`, `set_id` and `component_id`.
 
@@ -269,8 +266,10 @@ class JaccardJoin:
         """
         linked = self._sets.join(connected_components(self._links()), "node", "left")
         sets = store_pass(linked.withColumn("component", F.coalesce("component", "node")), "shingle-sets")
-        named = sets.join(sets.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-        return self._with_sets(named).selectExpr("doc_id", "n_shingles", "first_id AS set_id", "component_id")
+        named = join_lookup(sets, sets.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
+        rows = self._profiles.select("doc_id", "n_shingles", *_SET)
+        grouped = join_lookup(rows, named.select(*_SET, "first_id", "component_id"), _SET)
+        return grouped.selectExpr("doc_id", "n_shingles", "first_id AS set_id", "component_id")
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets, as their `set_id`s `first` and `second`, with its `similarity`.
@@ -285,7 +284,8 @@ class JaccardJoin:
             ends = np.sort(tile.nodes[found[:, :2].astype(np.int64)], axis=1)
             return pa.table({"a": ends[:, 0], "b": ends[:, 1], "similarity": found[:, 2]})
 
-        roles = self._members().selectExpr("cell", "0 AS side", "node", "0 AS hub", "indexed", "true AS probing")
+        members = store_pass(self._members(), "shingle-cells")
+        roles = members.selectExpr("cell", "0 AS side", "node", "0 AS hub", "indexed", "true AS probing")
         tiles = self._tiles(roles, self._searched)
         links = tiles.applyInArrow(list_links, "a long, b long, similarity double").distinct()
         for end in "ab":
