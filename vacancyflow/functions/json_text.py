@@ -15,7 +15,7 @@ ANY_OBJECT = "struct<_: string>"
 _UNGUESSABLE = f"k{secrets.token_hex(16)}"
 
 # Signs of a number that a double may not hold, and the next number with a fraction or exponent outside strings.
-_LONG_NUMBER = r"[0-9.]{17}|[0-9][eE][+-]?[0-9]{3}"
+_LONG_NUMBER = r"[0-9](?:[0-9.]{16}|[eE][+-]?[0-9]{3})"
 _NEXT_REAL = rf'\G((?:[^"0-9-]++|{JSON_STRING}|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
 
 _STANDARD_JSON = {

@@ -42,7 +42,8 @@ class Warehouse:
         new = members.join(dimension.read(matching=members), "member", "left_anti")
         first_free = dimension.read().selectExpr("coalesce(max(member_key), 0) + 1").first()[0]
         key = f"monotonically_increasing_id() + {first_free} AS member_key"
-        numbered = new.selectExpr("member", key, f"{load} AS added_by")
+        # The numbers depend on the order of rows, so they are stored before a retried shuffle could mix two orders.
+        numbered = store_pass(new.selectExpr("member", key, f"{load} AS added_by"), "members")
         dimension.write(numbered, dimension.next_batch())
         return Lookup.of(dimension.read(matching=members).drop("added_by"))
 
