@@ -38,6 +38,21 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's number, in order of first appearance, and where each number first appears.
+
+    Sorting takes a fraction of the memory of a hash table.
+    """
+    order = values.argsort()
+    starts, lengths = runs_from(changes(values[order]))
+    firsts = np.minimum.reduceat(order, starts)
+    is_first = np.zeros(len(values), bool)
+    is_first[firsts] = True
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = (is_first.cumsum(dtype=np.int32) - 1)[firsts].repeat(lengths)
+    return numbers, is_first.nonzero()[0]
+
+
 def true_spans(flags: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of true flags that cross none of the `borders`."""
     before, after = np.concatenate([[False], flags]), np.concatenate([flags, [False]])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancyflow.llm.arrays import changes, offsets_of, pack, runs_from, unpack
+from vacancyflow.llm.arrays import changes, numbered, offsets_of, pack, runs_from, unpack
 
 BLOCK_BYTES = 3 * 1024 * 1024
 GREATEST_ID = np.iinfo(np.int64).max
@@ -97,10 +97,9 @@ class _Entries:
     """A block's distinct fingerprints with their folded values, in order of bucket."""
 
     def __init__(self, marks: Marks, folds: Sequence[Fold], bucket_count: int):
-        encoded = pa.array(marks.keys).dictionary_encode()
-        codes, keys = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-        buckets = np.empty(len(keys), np.min_scalar_type(bucket_count))
-        buckets[codes] = marks.routes % np.uint64(bucket_count)
+        codes, firsts = numbered(marks.keys)
+        keys = marks.keys[firsts]
+        buckets = (marks.routes[firsts] % np.uint64(bucket_count)).astype(np.min_scalar_type(bucket_count))
         order = np.argsort(buckets, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))

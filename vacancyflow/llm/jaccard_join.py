@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from vacancyflow.llm.arrays import changes, offsets_of, pack, ranges, unpack
+from vacancyflow.llm.arrays import changes, numbered, offsets_of, pack, ranges, unpack
 from vacancyflow.llm.blocks import BLOCK_BYTES, LEAST, SUM, Block, Corpus, Marks
 from vacancyflow.llm.divide_skip import InvertedIndex
 from vacancyflow.llm.words import Words, lower_ascii
@@ -67,8 +67,7 @@ class _Profiler:
         lengths = np.minimum(words.counts, self.width).repeat(counts)
         keys, checks = words.sequence_hashes(ranges(words.offsets[:-1], counts), lengths)
         rows = np.arange(len(counts)).repeat(counts)
-        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-        firsts = np.unique((rows << 32) + codes, return_index=True)[1]
+        firsts = numbered((rows << 32) + numbered(keys)[0])[1]
         keys, checks, rows = keys[firsts], checks[firsts], rows[firsts]
         marks = Marks(keys, checks, [np.ones(len(keys), np.int64), block.addresses(rows)])
         return marks, _Shingles(keys, checks, np.bincount(rows, minlength=len(counts)))
