@@ -29,7 +29,10 @@ def test_word_vectors_do_not_depend_on_the_partitioning(spark):
 
 
 def test_held_out_junk_is_told_from_prose_and_odd_rows_get_scores(spark):
-    texts = {n: prose(n, 150) if n % 4 else prose(n, 150).replace(" ", " | ") for n in range(100, 500)}
+    def junk(n):
+        return prose(n, 150).replace(" ", " | ") if n % 8 else " ".join(f"{word} " * 5 for word in prose(n, 30).split())
+
+    texts = {n: prose(n, 150) if n % 4 else junk(n) for n in range(100, 500)}
     docs = documents(spark, [*texts.items(), *odd_documents()])
     known = [(n, int(n % 4 > 0)) for n in range(100, 400)]
     labels = frame(spark, [*known, *known[:9], (None, 1), (2, None), (4, 7), (9999, 1)], LABELS)

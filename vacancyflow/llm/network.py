@@ -41,8 +41,10 @@ class Network:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, hidden: int = 32, seed: int = 0) -> "Network":
-        """Train on four fifths of the rows and calibrate on the rest.
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, spreads: np.ndarray | float = 1, hidden: int = 32, seed: int = 0
+    ) -> "Network":
+        """Train on four fifths of the rows and calibrate on the rest. Features are scaled to these `spreads`.
 
         Without both labels there is nothing to tell apart, and every input gets the smoothed share of ones.
         """
@@ -53,7 +55,7 @@ class Network:
         network = cls(np.zeros(width), np.ones(width), weights, np.zeros(hidden), np.zeros(hidden), prior)
         if positives in (0, len(labels)):
             return network
-        network = replace(network, centre=features.mean(axis=0), scale=features.std(axis=0) + 1e-6)
+        network = replace(network, centre=features.mean(axis=0), scale=(features.std(axis=0) + 1e-6) / spreads)
         calibration, training = np.split(random.permutation(len(labels)), [len(labels) // _CALIBRATION_SHARE])
         network._descend(network._standardised(features[training]), labels[training], random)
         if not len(calibration):

@@ -22,7 +22,8 @@ DIMENSIONS = 64
 NON_ZEROS = 4
 TRAINING_ROWS = 20_000
 
-_FEATURES = 2 * DIMENSIONS + 3
+# Each half of the pooled vector weighs as much as one of the five other features, or its noise would drown them.
+_SPREADS = np.array([DIMENSIONS**-0.5] * 2 * DIMENSIONS + [1] * 5)
 _STRIPES = 256
 _STRIPE_ROWS = "stripe int, sums binary"
 _BATCH_BYTES = 1024 * 1024
@@ -86,17 +87,23 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def pooled_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text, the mean of its words' vectors, the lengths of that mean's two halves, and its log word count."""
+    """Per text, the mean of its words' vectors, the lengths of that mean's two halves, and its log word count.
+
+    A mean cannot see order, so the mean product of neighbouring words' vectors is pooled too, for each half.
+    """
     data, offsets = unpack(texts)
-    sums, counts = np.zeros((len(texts), 2 * DIMENSIONS)), np.zeros(len(texts))
+    sums, products = np.zeros((len(texts), 2, DIMENSIONS)), np.zeros((len(texts), 2))
+    counts, halves = np.zeros((len(texts), 1)), vectors.reshape(SLOTS, 2, DIMENSIONS)
     for first, last in batches_within(offsets, _BATCH_BYTES):
         slots, bounds = _slots(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
-        counts[first:last] = np.diff(bounds)
+        counts[first:last, 0] = np.diff(bounds)
         for row, start, end in zip(range(first, last), bounds[:-1].tolist(), bounds[1:].tolist()):
             for part in range(start, end, _WORDS_AT_ONCE):
-                sums[row] += vectors.take(slots[part : min(end, part + _WORDS_AT_ONCE)], axis=0).sum(axis=0)
-    means = sums / np.maximum(counts, 1)[:, None]
-    return np.column_stack([means, np.linalg.norm(means.reshape(-1, 2, DIMENSIONS), axis=2), np.log1p(counts)])
+                found = halves.take(slots[part : min(end, part + _WORDS_AT_ONCE + 1)], axis=0)
+                sums[row] += found[:_WORDS_AT_ONCE].sum(axis=0)
+                products[row] += np.einsum("whd,whd->h", found[:-1], found[1:])
+    means, coherence = sums / np.maximum(counts, 1)[:, None], products / np.maximum(counts - 1, 1)
+    return np.hstack([means.reshape(-1, 2 * DIMENSIONS), np.linalg.norm(means, axis=2), coherence, np.log1p(counts)])
 
 
 @dataclass(frozen=True)
@@ -135,8 +142,8 @@ class QualityClassifier:
         texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
         described = texts.join(F.broadcast(sample), "id").mapInArrow(describe, "id long, label int, features binary")
         rows = described.groupBy("id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("id")
-        features = unpack(rows["features"])[0].view(np.float64).reshape(-1, _FEATURES)
-        return cls(vectors, Network.fit(features, rows["label"].to_numpy()))
+        features = unpack(rows["features"])[0].view(np.float64).reshape(-1, len(_SPREADS))
+        return cls(vectors, Network.fit(features, rows["label"].to_numpy(), _SPREADS))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`docs` with the column `score`: the probability, from 0 to 1, that a text has label 1.
