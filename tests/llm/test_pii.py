@@ -48,6 +48,21 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert [[(span[0], span[3]) for span in spans] for spans in spans_of(spark, cases)] == list(cases.values())
 
 
+def test_a_neighbouring_number_hides_neither_a_card_nor_a_phone_number(spark):
+    cases = {
+        "4111 1111 1111 1111 12/29": "[ADJOINED_CARD] 12/29",
+        "4111111111111111 5555555555554444": "[ADJOINED_CARD] [ADJOINED_CARD]",
+        "10.0.0.1 378282246310005 ends": "[IP] [ADJOINED_CARD] ends",
+        "+1 (555) 010-9999 192.168.10.10": "[ADJOINED_PHONE] [IP]",
+        "+4930123456789. 2024 was it": "[ADJOINED_PHONE]. 2024 was it",
+        "4111111111111112 4111111111111113": "4111111111111112 4111111111111113",
+        "invoice 4111111111111111 12": "invoice 4111111111111111 12",
+        "2019 2020 2021 2022 2023 2024": "2019 2020 2021 2022 2023 2024",
+    }
+    masked = mask_personal_data(documents(spark, enumerate(cases))).orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == list(cases.values())
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
     cases = {
         "😀 jo@ex.org and 10.0.0.1.": "😀 [EMAIL] and [IP].",

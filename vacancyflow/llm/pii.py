@@ -93,8 +93,13 @@ class Recognizer:
     trigger: str | None = None
 
 
+_CARD_CUES = ("card", "visa", "karte", "carte", "tarjeta")
 _PHONE_CUES = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
 
+# The usual ways to write one number, which tell where it ends when another follows.
+_ONE_CARD = r"(?:[0-9]{15,16}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})"
+_ONE_PHONE = r"\+(?:[0-9]{10,15}|[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{4})"
+
 # The priors of these four keep a confirmed span above the default threshold in any context. Possessive
 # quantifiers and look-behinds leave the matches as they are, but keep long runs linear and off the stack.
 BASE_RECOGNIZERS = (
@@ -106,13 +111,30 @@ BASE_RECOGNIZERS = (
         trigger="@",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.85, ("ip", "address", "host", "client"), _is_ip),
-    Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.85, ("card", "visa", "karte", "carte", "tarjeta"), _is_card),
+    Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.85, _CARD_CUES, _is_card),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.85, _PHONE_CUES, _is_phone, trigger="+"),
 )
 
-# An IBAN counts unless its context speaks against it; the last two need a cue.
+# The patterns above read numbers that stand side by side as one, which fails its check. The next two find the
+# card or the phone number among them. These and an IBAN count unless their context speaks against them; the
+# last two need a cue.
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    Recognizer(
+        "adjoined_card",
+        rf"(?<![0-9])(?:(?<=[0-9][ -]){_ONE_CARD}(?![0-9])|{_ONE_CARD}(?=[ -][0-9]))",
+        0.7,
+        _CARD_CUES,
+        _is_card,
+    ),
+    Recognizer(
+        "adjoined_phone",
+        rf"{_ONE_PHONE}(?=[\x20().-](?:[\x20().-]*+[0-9]){{4}})",
+        0.7,
+        _PHONE_CUES,
+        _is_phone,
+        trigger="+",
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
