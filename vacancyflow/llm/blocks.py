@@ -7,7 +7,8 @@ answers each in the order in which it asked, so no position has to travel.
 
 A fingerprint that fills a third of the corpus costs one entry per block. Blocks depend only on their rows'
 content, so a task that is run again after the loss of an executor sends the same bytes. Copies of a text are
-spread by their ids; a document is never split, so a task's memory grows with the longest one.
+spread by their ids, and repeats of a whole row by stored numbers. A document is never split, so a task's
+memory grows with the longest one.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.llm.arrays import changes, numbered, offsets_of, pack, runs_from, unpack
+from vacancyflow.storage import store_pass
 
 BLOCK_BYTES = 3 * 1024 * 1024
 GREATEST_ID = np.iinfo(np.int64).max
@@ -121,11 +123,18 @@ class Corpus:
         """Measure the texts and deal them into blocks. A null text is empty; other columns are left out."""
         spark = docs.sparkSession
         rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-        byte_count = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+        identity = F.xxhash64("doc_id", "text")
+        weight = F.octet_length("text").cast("long") + _ROW_BYTES
+        equal_rows = rows.groupBy(identity).agg(F.sum(weight).alias("bytes"), F.max(weight).alias("one"))
+        byte_count, surplus = equal_rows.selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(bytes - one), 0)").first()
+        if surplus > block_bytes:
+            # Only their place tells equal rows apart, and that is safe to use only once it is stored.
+            rows = store_pass(rows.withColumn("place", F.monotonically_increasing_id()), "numbered-rows")
+            identity = F.xxhash64("place")
         blocks = max(math.ceil(byte_count / block_bytes), spark.sparkContext.defaultParallelism)
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // _BLOCKS_PER_TASK)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-        return cls(rows.withColumn("block", block).repartition(partitions, "block"), byte_count, partitions)
+        dealt = rows.select("doc_id", "text", F.pmod(identity, F.lit(blocks)).cast("int").alias("block"))
+        return cls(dealt.repartition(partitions, "block"), byte_count, partitions)
 
     def receive(self, messages: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to every block, together with the `messages` that name it in their `block` column."""

@@ -302,5 +302,7 @@ def drop_near_duplicates(
     """
     groups = JaccardJoin(docs, threshold, width, key, text).groups()
     survivors = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.select(F.col(key).alias("doc_id"), F.struct("*").alias("row")).join(survivors, "doc_id", "left_semi")
-    return kept.groupBy("doc_id").agg(F.min_by("row", F.struct(F.col("row")[text])).alias("row")).select("row.*")
+    # Rows are merged by id before they are shuffled, so that an id that many of them share crowds no task.
+    rows = docs.select(F.col(key).alias("doc_id"), F.struct("*").alias("row"))
+    by_id = rows.groupBy("doc_id").agg(F.min_by("row", F.struct(F.col("row")[text])).alias("row"))
+    return by_id.join(survivors, "doc_id", "left_semi").select("row.*")

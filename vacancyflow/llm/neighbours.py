@@ -28,11 +28,11 @@ _ARRAYS = ("layer_sizes", "neighbours", "vectors", "ids", "id_offsets")
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """(`id`, `vector`, `dimension`) of the rows with an id and a non-zero vector of finite numbers."""
+    """(`id`, `vector`, `dimension`) of the distinct rows with an id and a non-zero vector of finite numbers."""
     typed = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = typed.where(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
-    return usable.withColumn("dimension", F.size("vector"))
+    return usable.distinct().withColumn("dimension", F.size("vector"))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -40,7 +40,7 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _part(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count))
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(count))
 
 
 def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
@@ -99,7 +99,7 @@ class VectorIndex:
         degree: int = DEGREE,
         beam: int = BUILD_BEAM,
     ) -> "VectorIndex":
-        """Index every row, in shards that are dealt by id, so that a crowd of similar vectors is spread over all.
+        """Index every row. Shards are dealt by id and vector, so that a crowd that shares either is spread over all.
 
         Rows with a null id take no part, nor do vectors that are null, empty or zero or that hold a null or
         non-finite number. Other columns are ignored, and no rows give an index that finds nothing.
