@@ -60,6 +60,14 @@ def test_the_folders_that_a_read_opens_stay_few(spark, tmp_path):
         assert sorted(tuples(table.read(before))) == [(n,) for n in range(before or 14)]
 
 
+def test_a_hundred_batches_are_read_from_no_more_folders_than_sixteen(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "n bigint")
+    for batch in range(100):
+        table.write(spark.range(batch, batch + 1, 1, 1).toDF("n"), batch)
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 16
+    assert sorted(tuples(table.read())) == [(n,) for n in range(100)]
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     target, numbers = FolderTarget(str(tmp_path)), spark.range(0, 8, 1, 4)
     target.replace("mart", numbers)
