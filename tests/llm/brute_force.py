@@ -49,6 +49,17 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
+def adjoined_cards(text: str | None) -> list[tuple[str, int, int]]:
+    """The cards that are written in one piece within a run of several numbers."""
+    runs = re.finditer("[0-9]+(?:[ -][0-9]+)+", text or "")
+    numbers = ((run.start(), number) for run in runs for number in re.finditer("[0-9]+", run[0]))
+    return [
+        ("adjoined_card", origin + number.start(), origin + number.end())
+        for origin, number in numbers
+        if len(number[0]) in (15, 16) and personal_spans(number[0])
+    ]
+
+
 def quality_signals(text: str | None) -> tuple[int, int, int, int, int]:
     tokens = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]

@@ -32,11 +32,14 @@ def by_id(result, *columns: str) -> dict:
 
 
 def test_personal_data(spark, data_dir, texts):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     def expected(text):
-        spans = brute_force.personal_spans(text)
-        counts = Counter(kind for kind, _, _ in spans)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        return *(counts[kind] for kind in brute_force.PERSONAL_DATA), brute_force.sha256(listed), listed
+        base = brute_force.personal_spans(text)
+        counts = Counter(kind for kind, _, _ in base)
+        spans = sorted(base + brute_force.adjoined_cards(text), key=lambda span: span[1])
+        return *(counts[kind] for kind in brute_force.PERSONAL_DATA), brute_force.sha256(listed(base)), listed(spans)
 
     result = queries.personal_data(spark, data_dir)
     found = by_id(result, "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
