@@ -1,11 +1,15 @@
 """URL rules. All hosts and labels here are made up."""
 
-from itertools import product
+import random
+from itertools import combinations, product
+
+import pytest
 
 from tests.builders import frame, tuples
 from vacancyflow.llm.url_filter import HostRule, MinedRule, filter_urls, mine_rules
 
 LABELLED = "url string, blocked boolean"
+MANY_WORDS = [first + second for first, second in product("abcdefgh", repeat=2)]
 HOST_RULES = [
     HostRule("allow", "com"),
     HostRule("block", "example.com", "/en/"),
@@ -48,8 +52,45 @@ def test_mining_finds_the_combination_and_holds_on_unseen_urls(spark):
     assert set(tuples(filter_urls(unseen, [], rules), "blocked", "verdict")) == {(True, "block"), (False, "allow")}
 
 
-def test_long_urls_do_not_explode_and_no_labels_give_no_rules(spark):
-    path = "/".join(first + second for first, second in product("abcdefgh", repeat=2))
-    rules = mine_rules(frame(spark, [(f"http://a.org/{path}/{n}", True) for n in range(5)], LABELLED))
-    assert [len(rule.tokens) for rule in rules] == [1] * 8
+def test_mining_equals_a_search_of_all_combinations(spark):
+    draw, names = random.Random(0), "abcdefghijk"
+    held = [{name for name in names if draw.random() < 0.7} for _ in range(150)]
+    labels = [{"a", "b", "c"} <= found or {"j", "k"} <= found or draw.random() < 0.1 for found in held]
+    expected = {}
+    for size in range(1, len(names) + 1):
+        for tokens in map(frozenset, combinations(names, size)):
+            matched = [label for found, label in zip(held, labels) if tokens <= found]
+            if sum(matched) >= 15 and sum(matched) / len(matched) >= 0.9 and not any(map(tokens.issuperset, expected)):
+                expected[tokens] = (sum(matched) / len(matched), sum(matched) / len(held))
+
+    urls = [f"http://site.org/{'/'.join(sorted(found))}/{n}" for n, found in enumerate(held)]
+    rules = mine_rules(frame(spark, zip(urls, labels), LABELLED), min_support=0.1)
+    assert frozenset("abc") in expected and frozenset("jk") in expected
+    assert {frozenset(token.removeprefix("path:") for token in rule.tokens): rule[1:] for rule in rules} == expected
+
+
+def test_a_combination_is_found_behind_many_more_telling_tokens(spark):
+    blocked = [(f"http://free.org/{'/'.join(MANY_WORDS)}/pills/{n}", True) for n in range(5)]
+    allowed = [(f"http://{start}/{n}", False) for start in ("free.org/maps", "news.org/pills") for n in range(5)]
+    rules = mine_rules(frame(spark, blocked + allowed, LABELLED))
+    assert {rule.tokens for rule in rules} == {("host:free", "path:pills"), *((f"path:{w}",) for w in MANY_WORDS)}
+
+
+def test_tokens_that_only_occur_together_do_not_multiply_the_rules(spark):
+    first, second = "/".join(MANY_WORDS[:32]), "/".join(MANY_WORDS[32:])
+    paths = {f"{first}/{second}": True, first: False, second: False}
+    examples = [(f"http://a.org/{path}/{n}", label) for path, label in paths.items() for n in range(5)]
+    rules = mine_rules(frame(spark, examples, LABELLED), max_combinations=2)
+    assert rules == [MinedRule(tuple(f"path:{word}" for word in MANY_WORDS), 1, 1 / 3)]
+
+
+def test_a_runaway_search_is_refused_and_not_cut_short(spark):
+    paths = ["/".join(MANY_WORDS[:length]) for length in range(1, 50)]
+    examples = [(f"http://a.org/{path}/{int(label)}", label) for path in paths for label in (False, True)]
+    with pytest.raises(ValueError, match="raise min_support"):
+        mine_rules(frame(spark, examples, LABELLED), max_combinations=1000)
+
+
+def test_no_labels_give_no_rules(spark):
     assert mine_rules(frame(spark, [], LABELLED)) == []
+    assert mine_rules(frame(spark, [(f"http://a.org/{n}", False) for n in range(5)], LABELLED)) == []

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vacancyflow.llm.columns import or_empty
@@ -20,7 +20,7 @@ MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.9
 MIN_EXAMPLES = 3
 TRAINING_ROWS = 200_000
-TOKENS_PER_EXAMPLE = 8
+MAX_COMBINATIONS = 250_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*+)([^?#]*+)(?:\?([^#]*+))?"
@@ -75,14 +75,52 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[HostRule]) -> Colum
 
 
 def _most_general(rules: Sequence[MinedRule]) -> list[MinedRule]:
-    """The rules that no shorter rule covers, the most confident first."""
+    """The rules that no shorter rule covers."""
     known = {rule.tokens for rule in rules}
 
     def is_covered(tokens: tuple[str, ...]) -> bool:
         return any(part in known for size in range(1, len(tokens)) for part in combinations(tokens, size))
 
-    general = [rule for rule in rules if not is_covered(rule.tokens)]
-    return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    return [rule for rule in rules if not is_covered(rule.tokens)]
+
+
+def _collected(frequent: DataFrame, most: int) -> list[Row]:
+    """All rows, or an error. FP-growth lists its combinations lazily, so the limit also ends a runaway search."""
+    rows = frequent.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} token combinations are frequent; raise min_support")
+    return rows
+
+
+def _counts() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("hits"), F.count("*").alias("seen")
+
+
+def _frequent_items(tokens: DataFrame, least: int) -> DataFrame:
+    """(`tokens`, `hits`, `seen`) of the frequent tokens. Those that the very same examples hold are one item."""
+    counted = tokens.groupBy("token").agg(*_counts(), F.bit_xor(F.xxhash64("url")).alias("holders"))
+    alike = counted.where(F.col("hits") >= least).groupBy("hits", "seen", "holders")
+    return alike.agg(F.sort_array(F.collect_list("token")).alias("tokens")).select("tokens", "hits", "seen")
+
+
+def _frequent_combinations(baskets: DataFrame, least: int, most: int) -> list[tuple[str, ...]]:
+    """Every set of two or more `items` that at least `least` baskets hold."""
+    baskets = store_pass(baskets.where(F.size("items") > 1), "url-baskets")
+    if (basket_count := baskets.count()) < least:
+        return []
+    itemsets = FPGrowth(minSupport=(least - 0.5) / basket_count).fit(baskets).freqItemsets
+    return [tuple(sorted(row["items"])) for row in _collected(itemsets.where(F.size("items") > 1), most)]
+
+
+def _measured(examples: DataFrame, candidates: Sequence[tuple[str, ...]]) -> DataFrame:
+    """(`rule`, `hits`, `seen`): how many blocked examples, and how many in all, each candidate matches."""
+    index = RuleIndex(candidates)
+
+    @F.arrow_udf("array<int>")
+    def matches(token_lists: pa.Array) -> pa.Array:
+        return pa.array(map(index.matches, token_lists.to_pylist()), pa.list_(pa.int32()))
+
+    return examples.select("blocked", F.explode(matches("tokens")).alias("rule")).groupBy("rule").agg(*_counts())
 
 
 def mine_rules(
@@ -92,44 +130,41 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     training_rows: int = TRAINING_ROWS,
-    tokens_per_example: int = TOKENS_PER_EXAMPLE,
+    max_combinations: int = MAX_COMBINATIONS,
 ) -> list[MinedRule]:
-    """Token combinations that mark a URL as blocked, learned from at most `training_rows` distinct URLs.
+    """All shortest token combinations that mark a URL as blocked, in at most `training_rows` distinct URLs.
+
+    A rule needs `min_confidence`, `min_support` and `MIN_EXAMPLES` blocked examples; the most confident comes
+    first. Every token of an example takes part, however long it is. As n tokens have 2^n combinations, those
+    that cannot be in a shortest one stay out of FP-growth: a token that is a rule by itself, and a token of
+    every example. Tokens that only ever occur together are one item, and a combination needs all of them.
+    If more than `max_combinations` are still frequent, that is an error, and no rule is left out silently.
 
-    A rule needs `min_support` and `MIN_EXAMPLES` blocked examples. An example takes part with the
-    `tokens_per_example` frequent tokens that lean most towards a block, since n tokens have 2^n combinations.
-    That leaves at most 2^`tokens_per_example` / `min_support` rules. Confidence is then measured again on
-    whole URLs. Null URLs and labels are ignored, and a URL with both labels counts as blocked.
+    Null URLs and labels are ignored, and a URL with both labels counts as blocked. Other columns are ignored,
+    and no rows give no rules.
     """
     known = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("boolean").alias("blocked")).dropna()
     sample = known.groupBy("url").agg(F.max("blocked").alias("blocked")).orderBy(F.xxhash64("url"), "url")
     examples = store_pass(sample.limit(training_rows).withColumn("tokens", url_tokens(F.col("url"))), "url-examples")
-    total, blocked_total = examples.agg(F.count("*"), F.count_if("blocked")).first()
+    total = examples.count()
     least = max(MIN_EXAMPLES, math.ceil(min_support * total))
-    if blocked_total < least:
-        return []
+    confident = F.col("hits") / F.col("seen") >= min_confidence
 
     tokens = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    leanings = tokens.groupBy("token").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("seen"))
-    ranked = tokens.where("blocked").join(leanings.where(F.col("hits") >= least), "token")
-    best_first = F.sort_array(F.collect_list(F.struct((-F.col("hits") / F.col("seen")).alias("leaning"), "token")))
-    baskets = ranked.groupBy("url").agg(F.slice(best_first["token"], 1, tokens_per_example).alias("items"))
-    baskets = store_pass(baskets, "url-baskets")
-    if (basket_count := baskets.count()) < least:
-        return []
-    itemsets = FPGrowth(minSupport=(least - 0.5) / basket_count).fit(baskets).freqItemsets
-    candidates = [tuple(sorted(row["items"])) for row in itemsets.collect()]
-
-    index = RuleIndex(candidates)
-
-    @F.arrow_udf("array<int>")
-    def matches(token_lists: pa.Array) -> pa.Array:
-        return pa.array(map(index.matches, token_lists.to_pylist()), pa.list_(pa.int32()))
-
-    matched = examples.select("blocked", F.explode(matches("tokens")).alias("rule"))
-    counted = matched.groupBy("rule").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("seen"))
-    confident = counted.where(F.col("hits") >= min_confidence * F.col("seen")).collect()
-    return _most_general([MinedRule(candidates[rule], hits / seen, hits / total) for rule, hits, seen in confident])
+    items = store_pass(_frequent_items(tokens, least), "url-items")
+    alone = _collected(items.where(confident).withColumn("tokens", F.explode("tokens")), max_combinations)
+    rules = [MinedRule((token,), hits / seen, hits / total) for token, hits, seen in alone]
+
+    # An item goes by its first token.
+    undecided = items.where(~confident & (F.col("seen") < total)).select(F.col("tokens")[0].alias("token"), "tokens")
+    held = tokens.where("blocked").join(undecided, "token", "left_semi")
+    baskets = held.groupBy("url").agg(F.collect_list("token").alias("items"))
+    if candidates := _frequent_combinations(baskets, least, max_combinations):
+        counted = _measured(examples, candidates).where(confident).collect()
+        spelled_out = dict(_collected(undecided, max_combinations))
+        for rule in _most_general([MinedRule(candidates[n], hits / seen, hits / total) for n, hits, seen in counted]):
+            rules.append(rule._replace(tokens=tuple(sorted(t for item in rule.tokens for t in spelled_out[item]))))
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 class RuleIndex:
