@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,6 +53,16 @@ def test_groups_and_pairs_equal_brute_force_however_cells_are_cut(spark, tile_se
     assert sorted(tuples(join.pairs())) == sorted((*pair, value) for pair, value in between_sets.items())
 
 
+def test_link_counts_equal_brute_force_also_on_odd_rows(spark):
+    rows = [*odd_documents(), *enumerate(crowded_texts(), 100)]
+    sets = {place: brute_force.shingles(text) for place, (_, text) in enumerate(rows)}
+    links = Counter(place for pair in brute_force.similar_pairs(sets) for place in pair)
+    counted = JaccardJoin(documents(spark, rows), tile_sets=16).link_counts()
+    expected = [(key, links[place]) for place, (key, _) in enumerate(rows)]
+    assert tuples(counted, "doc_id", "n_links") == sorted(expected, key=repr)
+    assert JaccardJoin(documents(spark, [])).link_counts().isEmpty()
+
+
 def test_odd_rows_each_get_a_group(spark):
     found = tuples(JaccardJoin(documents(spark, odd_documents())).groups(), "doc_id", "component_id")
     alone = [(key, key) for key in (1, 2, 3, 4, 6, 8, -9, 2**62, 11, 12)]

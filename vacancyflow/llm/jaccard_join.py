@@ -270,11 +270,8 @@ class JaccardJoin:
         grouped = join_lookup(rows, named.select(*_SET, "first_id", "component_id"), _SET)
         return grouped.selectExpr("doc_id", "n_shingles", "first_id AS set_id", "component_id")
 
-    def pairs(self) -> DataFrame:
-        """Every link between two different sets, as their `set_id`s `first` and `second`, with its `similarity`.
-
-        A group of near copies has quadratically many links; `groups` does without most of them.
-        """
+    def _all_links(self) -> DataFrame:
+        """(`a`, `b`, `similarity`) for every pair of similar nodes, once."""
         threshold = self._threshold
 
         def list_links(rows: pa.Table) -> pa.Table:
@@ -286,11 +283,32 @@ class JaccardJoin:
         members = store_pass(self._members(), "shingle-cells")
         roles = members.selectExpr("cell", "0 AS side", "node", "0 AS hub", "indexed", "true AS probing")
         tiles = self._tiles(roles, self._searched)
-        links = tiles.applyInArrow(list_links, "a long, b long, similarity double").distinct()
+        return tiles.applyInArrow(list_links, "a long, b long, similarity double").distinct()
+
+    def pairs(self) -> DataFrame:
+        """Every link between two different sets, as their `set_id`s `first` and `second`, with its `similarity`.
+
+        A group of near copies has quadratically many links; `groups` does without most of them.
+        """
+        links = self._all_links()
         for end in "ab":
             links = links.join(self._sets.selectExpr(f"node AS {end}", f"first_id AS id_{end}"), end)
         return links.selectExpr("least(id_a, id_b) AS first", "greatest(id_a, id_b) AS second", "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Per input row, `doc_id`, `set_id` and `n_links`: the number of other rows that it links with directly.
+
+        Rows with equal sets are counted and never paired. Different sets are paired as in `pairs`, at its cost.
+        """
+        copies = F.min("address").alias("node"), F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
+        sets = store_pass(self._profiles.groupBy(*_SET).agg(*copies), "shingle-sets")
+        both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
+        links = store_pass(self._all_links().selectExpr(both_ways), "shingle-links")
+        partners = join_lookup(links, sets.selectExpr("node AS other", "copies"), ["other"])
+        linked = sets.join(partners.groupBy("node").agg(F.sum("copies").alias("partners")), "node", "left")
+        counts = linked.selectExpr(*_SET, "set_id", "copies - 1 + coalesce(partners, 0) AS n_links")
+        return join_lookup(self._profiles.select("doc_id", *_SET), counts, _SET).select("doc_id", "set_id", "n_links")
+
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text"
