@@ -53,6 +53,22 @@ def test_groups_and_pairs_equal_brute_force_however_cells_are_cut(spark, tile_se
     assert sorted(tuples(join.pairs())) == sorted((*pair, value) for pair, value in between_sets.items())
 
 
+def test_pages_of_one_template_that_cannot_link_do_not_meet_the_whole_cell(spark, monkeypatch):
+    # The template has 200 shingles, so two pages link if their own endings have at most 50 words together.
+    endings = [10] * 20 + [40] + [41, 45] * 40
+    rows = [(key, f"{prose(0, 204)} {key} {prose(key, own - 1)}") for key, own in enumerate(endings, 1)]
+    met, connect = [], JaccardJoin._connect
+
+    def counting(self, roles, sets):
+        met.append(roles.select("node").distinct().count())
+        return connect(self, roles, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_connect", counting)
+    groups = JaccardJoin(documents(spark, rows), tile_sets=4).groups()
+    assert dict(tuples(groups, "doc_id", "component_id")) == {key: 1 if key <= 21 else key for key, _ in rows}
+    assert met == [len(rows), 21 - 4]
+
+
 def test_link_counts_equal_brute_force_also_on_odd_rows(spark):
     rows = [*odd_documents(), *enumerate(crowded_texts(), 100)]
     sets = {place: brute_force.shingles(text) for place, (_, text) in enumerate(rows)}

@@ -7,7 +7,8 @@
 3. Cells are cut into tiles of bounded size. A tile builds inverted lists and searches them with DivideSkip.
 
 For groups, a large cell is first searched against a few hubs. Nodes that this connects need not meet each
-other, so a group of near copies costs linear time; only the remaining nodes meet the whole cell.
+other, so a group of near copies costs linear time. So do pages that share a template without being similar,
+since they share too little to match even the cell's smallest set. Only the remaining nodes meet the whole cell.
 """
 
 from collections.abc import Iterator
@@ -34,7 +35,7 @@ THRESHOLD = 0.8
 TILE_SETS = 128
 
 _PROFILES = (
-    "address long, doc_id long, n_shingles long, set_high long, set_low long, unshared double, "
+    "address long, doc_id long, n_shingles long, set_high long, set_low long, unshared double, largest_partner long, "
     "shingles binary, cells array<struct<cell: long, indexed: boolean>>"
 )
 _SET = ["set_high", "set_low"]
@@ -105,6 +106,8 @@ class _Profiler:
         searched[np.unique(names, axis=1, return_index=True)[1]] = True
         searched &= shared >= _share_of(sizes, self.threshold)
         kept = is_shared & searched[rows]
+        # An overlap is at most `shared`, and must be at least this part of both sizes together.
+        part = self.threshold / (1 + self.threshold)
         return pa.table(
             {
                 "address": addresses,
@@ -113,6 +116,7 @@ class _Profiler:
                 "set_high": names[0],
                 "set_low": names[1],
                 "unshared": 1 - shared / np.maximum(sizes, 1),
+                "largest_partner": shared * part.denominator // part.numerator - sizes,
                 "shingles": pack(shingles.keys[kept], offsets_of(shared * searched)),
                 "cells": self._cells(rows[kept], shingles.keys[kept], totals[kept], sizes),
             }
@@ -194,9 +198,9 @@ class JaccardJoin:
         self._searched = self._profiles.where(F.size("cells") > 0).withColumnRenamed("address", "node")
 
     def _members(self) -> DataFrame:
-        """(`cell`, `node`, `indexed`, `unshared`) for every distinct set in each of its cells."""
+        """(`cell`, `indexed`, `node`) and the measures of the set, for every distinct set in each of its cells."""
         nodes = self._searched.join(self._sets, "node", "left_semi")
-        return nodes.select("node", "unshared", F.inline("cells"))
+        return nodes.select("node", "n_shingles", "unshared", "largest_partner", F.inline("cells"))
 
     def _tiles(self, roles: DataFrame, sets: DataFrame) -> GroupedData:
         """Group (`cell`, `side`, `node`, `hub`, `indexed`, `probing`) so that indexed and probing nodes all meet."""
@@ -245,7 +249,8 @@ class JaccardJoin:
 
         # Where a cell indexes more than its hubs, every pair is still open unless both ends are anchored.
         others = members.where("hub IS NULL")
-        others = join_lookup(others, others.where("indexed").select("cell").distinct(), ["cell"])
+        smallest = others.where("indexed").groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
+        others = join_lookup(others, smallest, ["cell"]).where("indexed OR largest_partner >= smallest")
         crowded = Lookup.of(others.select("node").distinct())
         if crowded.row_count:
             anchored = found.where("anchored").select("cell", "node", "anchored")
