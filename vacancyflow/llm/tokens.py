@@ -10,12 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vacancyflow.llm.arrays import pack, ranges, small_batches, unpack
+from vacancyflow.llm.arrays import offsets_of, pack, ranges, small_batches, unpack
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -25,8 +26,9 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # How a byte-level tokenizer splits text before it merges.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BATCH_BYTES = 2 * 1024 * 1024
-_REMEMBERED_WORDS = 600_000
+# A space and a visible character, and then only well-formed characters of one or two bytes.
+_JOINABLE_WORD = r"^ [!-~](?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF])*$"
+_BATCH_BYTES = 8 * 1024 * 1024
 _LONGEST_PLAIN_WORD = 200
 
 
@@ -56,7 +58,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
 class Encoder:
     """Gives the ids that the `tokenizers` library gives, without added special tokens, but faster.
 
-    A byte-level BPE never merges across the space before a word, so each distinct word is encoded once.
+    A byte-level BPE never merges across the space before a word, so a batch's distinct words are encoded once.
     Words in common scripts go through tiktoken with the same vocabulary, which is several times quicker.
     Any other kind of tokenizer is given the whole texts.
     """
@@ -64,10 +66,9 @@ class Encoder:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         self._definition, self._ranks = definition, _merge_ranks(parsed)
+        self._added = [token["content"] for token in parsed["added_tokens"]]
         # The two libraries may know different versions of Unicode, which agree on characters of up to two bytes.
-        added = [re.escape(token["content"].encode()) for token in parsed["added_tokens"]]
-        self._unusual = re.compile(b"|".join([rb"[\xE0-\xFF]", *added]))
-        self._known: dict[bytes, bytes] = {}
+        self._unusual = re.compile(b"|".join([rb"[\xE0-\xFF]", *(re.escape(token.encode()) for token in self._added)]))
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -77,12 +78,35 @@ class Encoder:
     def _quick(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
+    @cached_property
+    def _token_lengths(self) -> np.ndarray:
+        return np.bincount(list(self._ranks.values()), list(map(len, self._ranks))).astype(np.int64)
+
     def _ids(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if self._ranks is None or len(word) > _LONGEST_PLAIN_WORD or self._unusual.search(word):
             return array("I", self._general.encode(text, add_special_tokens=False).ids).tobytes()
-        ids = self._known[word] = array("I", self._quick.encode_ordinary(text)).tobytes()
-        return ids
+        return array("I", self._quick.encode_ordinary(text)).tobytes()
+
+    def _joinable(self, words: pa.Array) -> np.ndarray:
+        """Which words tiktoken may be given end to end, since no token reaches from one into the next."""
+        fitting = pc.and_(
+            pc.match_substring_regex(words, _JOINABLE_WORD), pc.less_equal(pc.binary_length(words), _LONGEST_PLAIN_WORD)
+        )
+        for token in self._added:
+            fitting = pc.and_not(fitting, pc.match_substring(words, token))
+        return fitting.to_numpy(zero_copy_only=False) & (self._ranks is not None)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Most are encoded in one call, and told apart by the lengths of their tokens."""
+        joinable = self._joinable(words)
+        parts = [pa.array(map(self._ids, words.filter(~joinable).to_pylist()), pa.large_binary())]
+        if joinable.any():
+            data, offsets = unpack(words.filter(joinable))
+            ids = self._quick.encode_to_numpy(data.tobytes().decode())
+            bounds = np.searchsorted(offsets_of(self._token_lengths[ids]), offsets)
+            parts.append(pack(ids, bounds).cast(pa.large_binary()))
+        return pa.concat_arrays(parts).take(joinable.argsort(kind="stable").argsort())
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 texts at `offsets` in `data`, end to end, and each text's offset among them."""
@@ -93,11 +117,7 @@ class Encoder:
         opens[offsets] = True
         cuts = opens.nonzero()[0]
         words = pack(data, cuts).dictionary_encode()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known.get
-        encoded = pa.array([known(word) or self._ids(word) for word in words.dictionary.to_pylist()], pa.large_binary())
-        ids, id_offsets = unpack(encoded.take(words.indices))
+        ids, id_offsets = unpack(self._encode_words(words.dictionary).take(words.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
 
