@@ -402,6 +402,30 @@ def test_the_smallest_of_thousands_of_professions_is_found(spark):
     assert tuples(professions.core_titles(counts), "vacancy_name", "core_title") == [(row[0], row[2]) for row in found]
 
 
+@pytest.mark.parametrize("block_cores", [150, 1000])
+def test_cores_that_share_most_terms_follow_the_leader_that_comparing_all_pairs_finds(spark, monkeypatch, block_cores):
+    monkeypatch.setattr(professions, "_BLOCK_CORES", block_cores, raising=False)
+    monkeypatch.setattr(professions, "_TERMS_AT_ONCE", 16, raising=False)
+    draw = np.random.default_rng(5)
+    jobs = draw.random((400, 40)) ** 3 * (draw.random((400, 40)) < 0.8)
+    units = jobs.repeat(2, axis=0) * draw.lognormal(0, 0.4, (800, 40))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    cores = [(size, f"job {number}") for number, size in enumerate(draw.integers(5, 200, 800).tolist())]
+    expected = []
+    for (size, title), cosines in zip(cores, (units @ units.T).round(9).tolist()):
+        close = [
+            (cosine, other[1])
+            for other, cosine in zip(cores, cosines)
+            if other > (size, title) and cosine >= 0.85 * math.sqrt(size / (size + 1) * other[0] / (other[0] + 1))
+        ]
+        expected += [(title, *max(close))] if close else []
+    rows = [(*cores[core], f"term{term}", float(units[core, term])) for core, term in zip(*units.nonzero())]
+    vectors = frame(spark, rows, "core_size long, core_title string, term string, unit double")
+    found = tuples(professions._closest_leaders(vectors))
+    assert len(found) == len(expected) > 300
+    assert_same_rows(found, expected)
+
+
 def test_a_core_may_be_long_and_a_rare_tail_is_cut(spark):
     long = "инженер по охране труда и технике безопасности на производстве"
     counts = [("инженер", 50), (long, 40), (f"Старший {long} в цех", 1), ("инженер в цех", 4)]

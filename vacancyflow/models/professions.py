@@ -6,6 +6,11 @@ similar requirements and roles then form a profession, named after its commonest
 take part, and stay in Spark tables throughout.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +41,8 @@ GRADE_WORDS = (
 ESTABLISHED_SHARE = 0.1
 # The cosine similarity at which two cores are one profession.
 SAME_PROFESSION = 0.85
-# Each core draws terms in proportion to their weight, and is filed under every run of one to three draws.
-_DRAWS, _LONGEST_RUN = 16, 3
+# The cores and the entries of a block, and the terms multiplied at once. They size the tasks, not the result.
+_BLOCK_CORES, _BLOCK_ENTRIES, _TERMS_AT_ONCE = 1000, 500_000, 1024
 
 
 def _contained_titles(known: Lookup) -> DataFrame:
@@ -87,34 +92,56 @@ def _unit_vectors(profiles: DataFrame, sizes: DataFrame) -> DataFrame:
     return store_pass(units.drop("value", "length"), "profiles")
 
 
-def _candidates(vectors: DataFrame) -> DataFrame:
-    """(`core_title`, `leader`, `leader_size`): each core with the largest core of every bucket that it falls into.
-
-    Buckets are weighted MinHash signatures. A member meets only the leader, so a crowded bucket costs no more
-    per core than a small one.
-    """
-    uniform = "(shiftrightunsigned(xxhash64({}, term), 11) + 1) / pow(2, 53)"
-    draws = ", ".join(f"min_by(xxhash64(term), -ln({uniform.format(seed)}) / unit)" for seed in range(_DRAWS))
-    signed = vectors.groupBy("core_title", "core_size").agg(F.expr(f"array({draws}) AS draws"))
-    runs = [(start, length) for length in range(1, _LONGEST_RUN + 1) for start in range(1, _DRAWS - length + 2)]
-    buckets = ", ".join(f"xxhash64({start}, slice(draws, {start}, {length}))" for start, length in runs)
-    members = materialize(signed.selectExpr("core_title", "core_size", f"explode(array({buckets})) AS bucket"))
-    leaders = members.groupBy("bucket").agg(F.expr("max(struct(core_size, core_title)) AS largest"))
-    pairs = join_lookup(members, leaders, ["bucket"]).where("largest.core_title != core_title")
-    return pairs.selectExpr("core_title", "largest.core_title AS leader", "largest.core_size AS leader_size").distinct()
+def _tiles(vectors: DataFrame) -> DataFrame:
+    """Each core's `terms` and `units`, once per tile (`low`, `high`) of its block. Any two cores share a tile."""
+    cores, entries = vectors.selectExpr("count(DISTINCT core_title)", "count(*)").first()
+    blocks = max(1, math.ceil(cores / _BLOCK_CORES), math.ceil(entries / _BLOCK_ENTRIES))
+    packed = vectors.groupBy("core_title", "core_size").agg(F.expr("collect_list(struct(term, unit)) AS entries"))
+    placed = packed.selectExpr(
+        "core_title",
+        "core_size",
+        "entries.term AS terms",
+        "entries.unit AS units",
+        f"pmod(xxhash64(core_title), {blocks}) AS own",
+        f"explode(sequence(0, {blocks - 1})) AS other",
+    )
+    tiles = placed.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    partitions = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks)
+    return tiles.drop("own", "other").repartition(partitions, "low", "high")
 
 
 def _closest_leaders(vectors: DataFrame) -> DataFrame:
-    """(`core_title`, `leader`, `similarity`) for the cores that are one profession with a larger core."""
-    theirs = vectors.selectExpr("core_title AS leader", "term", "unit AS leader_unit")
-    products = vectors.join(_candidates(vectors), "core_title").join(theirs, ["leader", "term"])
-    cosines = products.groupBy("core_title", "core_size", "leader", "leader_size").agg(
-        F.expr("round(sum(unit * leader_unit), 9) AS similarity")
-    )
-    # The profile of a small core is noisy, and looks less like its profession than it is.
-    needed = f"{SAME_PROFESSION} * sqrt(core_size / (core_size + 1) * leader_size / (leader_size + 1))"
-    closest = cosines.where(f"similarity >= {needed}").groupBy("core_title")
-    return closest.agg(F.expr("max(struct(similarity, leader)) AS best")).select("core_title", "best.*")
+    """(`core_title`, `leader`, `similarity`) for the cores that are one profession with a larger core.
+
+    Every core is compared with every larger one, as a matrix product per pair of blocks. The work is quadratic
+    in the number of cores, but a task stays small however many of them share their terms.
+    """
+
+    def closest(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("core_title", "descending")])
+        titles, sizes, terms = tile["core_title"], tile["core_size"].to_numpy(), tile["terms"].combine_chunks()
+        rows, units = pc.list_parent_indices(terms).to_numpy(), pc.list_flatten(tile["units"]).to_numpy()
+        codes = terms.flatten().dictionary_encode().indices.to_numpy()
+        is_shared = np.bincount(codes) > 1
+        columns = np.where(is_shared, is_shared.cumsum() - 1, -1)[codes]
+        cosines = np.zeros((len(tile), len(tile)))
+        for first in range(0, is_shared.sum(), _TERMS_AT_ONCE):
+            chosen = (columns >= first) & (columns < first + _TERMS_AT_ONCE)
+            matrix = np.zeros((len(tile), columns[chosen].max() - first + 1))
+            matrix[rows[chosen], columns[chosen] - first] = units[chosen]
+            cosines += matrix @ matrix.T
+        cosines.round(9, out=cosines)
+
+        # The profile of a small core is noisy, and looks less like its profession than it is.
+        clarity = np.sqrt(sizes / (sizes + 1))
+        rank = np.argsort(np.argsort(-sizes, kind="stable"))
+        cosines[(cosines < np.outer(SAME_PROFESSION * clarity, clarity)) | (rank[:, None] <= rank)] = 0
+        leaders, best = titles.take(cosines.argmax(axis=1)), cosines.max(axis=1)
+        return pa.table({"core_title": titles, "leader": leaders, "similarity": best}).filter(best > 0)
+
+    schema = "core_title string, leader string, similarity double"
+    found = _tiles(vectors).groupBy("low", "high").applyInArrow(closest, schema).groupBy("core_title")
+    return found.agg(F.expr("max(struct(similarity, leader)) AS best")).select("core_title", "best.*")
 
 
 def _professions(profiles: DataFrame, sizes: DataFrame) -> DataFrame:
