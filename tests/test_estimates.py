@@ -328,7 +328,9 @@ def test_forecast_beats_last_week_and_ignores_the_test_days(spark, tmp_path):
     assert [(row[:2], row[3]) for row in flooded] == [(row[:2], row[3]) for row in rows]
 
 
-def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
+@pytest.mark.parametrize("most_words", [0, 6])
+def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark, monkeypatch, most_words):
+    monkeypatch.setattr(similar, "_TILE_SIDE", 16, raising=False)
     draw = random.Random(11)
     vacancies = [
         {
@@ -342,12 +344,17 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
         }
         for number in range(160)
     ]
+    for each in vacancies:
+        each["words"] = sorted(draw.sample(range(12), draw.randint(0, most_words))) or None
     candidates = defaultdict(list)
     for a, b in combinations(vacancies, 2):
         shared = {name for name in a if a[name] == b[name] and a[name] is not None}
         tiers = [tier for tier, fields in enumerate(similar.MATCHES) if shared >= set(fields)]
+        ours, theirs = set(a["words"] or ()), set(b["words"] or ())
+        overlap = len(ours & theirs) / max(len(ours | theirs), 1)
+        tiers += [len(similar.MATCHES)] if overlap else []
         if tiers and a["employer"] != b["employer"]:
-            distance = abs(a["pay_step"] - b["pay_step"])
+            distance = 1 - overlap + abs(a["pay_step"] - b["pay_step"]) * math.log(similar.PAY_STEP)
             for own, other in ((a, b), (b, a)):
                 candidates[own["id"]].append((tiers[0], distance, other["id"], other["employer"]))
     expected = []
@@ -356,7 +363,7 @@ def test_similar_vacancies_are_those_that_comparing_all_pairs_finds(spark):
         in_order = [other for *_, other, employer in sorted(others) if best[employer] == other]
         expected += [(own, position, other) for position, other in enumerate(in_order[:3], 1)]
     schema = "id string, employer string, title string, needs int, specialty string, place string, pay_step int"
-    described = frame(spark, vacancies, schema)
+    described = frame(spark, vacancies, f"{schema}, words array<long>")
     assert_same_rows(tuples(similar.nearest_vacancies(described, 3), "id", "position", "similar_id"), expected)
 
 
@@ -378,6 +385,15 @@ def test_any_word_of_the_requirements_moves_a_suggestion(spark, rates):
     assert [other for _, other in tuples(best, "id", "similar_id")] == list("321054")
 
 
+def test_requirements_that_differ_only_in_their_rarest_word_beat_unrelated_ones(spark, rates):
+    needs = ["Excel Word", "SQL Python Git Airflow", "SQL Python Git Kafka", "Airflow", "Kafka", "Git SQL Python Go"]
+    records = [vacancy(id=str(n), employer={"id": str(n)}, snippet={"requirement": x}) for n, x in enumerate(needs)]
+    records.append(vacancy(id="6", name="Повар", employer={"id": "6"}, snippet={"requirement": "Excel Go Word"}))
+    found = tuples(similar.suggest(raw_frame(spark, records), rates, count=2), "id", "position", "similar_id", "shared")
+    assert [row[2:] for row in found if row[0] == "1"] == [("3", "title,specialty,place"), ("2", "title,place")]
+    assert [row[2:] for row in found if row[0] == "6"] == [("0", "specialty"), ("5", "words")]
+
+
 def test_a_rare_employer_moves_a_prediction(spark, rates, tmp_path):
     common = [vacancy(id=f"{n}-{copy}", employer={"id": str(n)}) for n in range(1100) for copy in "abcd"]
     rare = [vacancy(id=f"r{n}", employer={"id": "rare"}, salary=pay(0, 250_000) if n < 3 else None) for n in (1, 2, 3)]

@@ -1,13 +1,19 @@
-"""The most comparable vacancies of other employers, found exactly without comparing all pairs.
+"""The most comparable vacancies of other employers, found exactly.
 
-Two vacancies are the more comparable the earlier the first of `MATCHES` that they share, and then the
-closer their pay. Pay is measured in steps of ten percent, and only a few employers per step can ever be
-suggested. However large a group of matching vacancies is, it thus reduces to a short list.
+Two vacancies are the more comparable the earlier the first of `MATCHES` that they share, and then the smaller
+their gap: the Jaccard distance of the words of their requirements plus the log ratio of their pay, which is
+measured in steps of ten percent. Those that share no match come last, if they have a word in common.
+
+A vacancy is compared with all that share a match with it, up to the first match that fills its list. The work is
+quadratic in the distinct profiles of such a group, and is cut into tiles of bounded size.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.money import is_positive_finite
@@ -33,27 +39,32 @@ MATCHES = (
 )
 PAY_STEP = 1.1
 
-_PROFILE = ["title", "needs", "specialty", "place", "pay_step"]
+_PROFILE = ["title", "needs", "specialty", "words", "place", "pay_step"]
+# The tier after all matches, which only takes a word in common.
+_LAST_TIER = len(MATCHES)
+# The rows on each side of a tile. This sizes the tasks and does not change the result.
+_TILE_SIDE = 1000
 
 
 def _requirements(raw: DataFrame) -> DataFrame:
     """Per `id`, what its whole requirement texts ask for.
 
-    `needs` is a hash of the set of all their words. `specialty` is the rarest of those words that another
-    employer uses too, which tells most about the job.
+    `words` holds a hash of each of their words, and `needs` is a hash of that set. `specialty` is the rarest of
+    those words that another employer uses too, which tells most about the job.
     """
     texts = identified(raw).selectExpr("id", "coalesce(employer.id, employer.name, id) AS asker", "snippet.requirement")
     mentions = texts.distinct().select("id", "asker", F.explode(words("requirement")).alias("word"))
     mentions = materialize(mentions.groupBy("id", "word").agg(F.min("asker").alias("asker")))
     usage = mentions.groupBy("word").agg(F.expr("IF(min(asker) < max(asker), count(*), NULL) AS uses"))
     return join_lookup(mentions, usage, ["word"]).groupBy("id").agg(
+        F.expr("sort_array(collect_list(xxhash64(word))) AS words"),
         F.expr("bit_xor(xxhash64(word)) AS needs"),
         F.expr("min(IF(uses IS NULL, NULL, struct(uses, word))).word AS specialty"),
     )
 
 
 def describe_vacancies(raw: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per `id`: its `employer`, `title`, `needs`, `specialty`, `place` and `pay_step`.
+    """Per `id`: its `employer`, `title`, `needs`, `specialty`, `words`, `place` and `pay_step`.
 
     A vacancy without a salary gets the typical pay of its title and experience level.
     """
@@ -85,6 +96,7 @@ def describe_vacancies(raw: DataFrame, rates: DataFrame) -> DataFrame:
             "title",
             "needs",
             "specialty",
+            "words",
             "place",
             F.floor(log_pay / math.log(PAY_STEP)).cast("int").alias("pay_step"),
         )
@@ -109,20 +121,56 @@ def _group_key(fields: tuple[str, ...]) -> str:
     return f"IF({known}, to_json(struct({', '.join(fields)})), NULL)"
 
 
-def _shortlists(members: DataFrame, count: int) -> DataFrame:
-    """Per group (`shared`) and `pay_step`, the `count` employers nearest in pay, each with its best vacancy."""
-    groups = (
-        _first_employers(members, ["tier", "shared", "pay_step"], count)
-        .groupBy("tier", "shared")
-        .agg(F.expr("collect_list(struct(pay_step AS step, id, employer)) AS offers"))
-    )
-    ranked = "transform(offers, it -> struct(tier, abs(it.step - pay_step) AS distance, it.id, it.employer)) AS ranked"
-    return (
-        groups.where("size(offers) > 1")
-        .selectExpr("*", "explode(array_distinct(offers.step)) AS pay_step")
-        .selectExpr("shared", "pay_step", ranked)
-        .selectExpr("shared", "pay_step", f"{_best_per_employer('ranked', count)} AS shortlist")
+def _tiles(members: DataFrame, count: int) -> GroupedData:
+    """Each group's offers and the profiles that are `searching` it, cut so that any two of them share a tile."""
+    employers = members.groupBy("shared").agg(F.expr("count(DISTINCT employer) AS employers"))
+    members = materialize(join_lookup(members, employers.where("employers > 1"), ["shared"]))
+    # No list reaches past the first group that has enough employers to fill it.
+    filled = members.groupBy("profile").agg(F.expr(f"min(IF(employers >= {count}, tier, {_LAST_TIER})) AS last_tier"))
+    searches = members.join(filled, "profile").where("tier <= last_tier")
+    searches = searches.selectExpr("shared", "tier", "words", "pay_step", "profile", "true AS searching").distinct()
+    offers = members.selectExpr("shared", "tier", "words", "pay_step", "id", "employer", "false AS searching")
+    sides = materialize(searches).unionByName(offers, allowMissingColumns=True)
+    shapes = sides.groupBy("shared").agg(
+        F.expr(f"ceil(count_if(searching) / {_TILE_SIDE}) AS height"),
+        F.expr(f"ceil(count_if(NOT searching) / {_TILE_SIDE}) AS width"),
     )
+    row = "transform(sequence(0L, width - 1), part -> pmod(xxhash64(profile), height) * width + part)"
+    column = "transform(sequence(0L, height - 1), part -> part * width + pmod(xxhash64(id), width))"
+    placed = join_lookup(sides, shapes.where("height > 0"), ["shared"])
+    return placed.withColumn("tile", F.expr(f"explode(IF(searching, {row}, {column}))")).groupBy("shared", "tile")
+
+
+def _shortlists(members: DataFrame, count: int) -> DataFrame:
+    """Per `profile` and tile, the best vacancies of `count` employers, with their `gap`."""
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("searching", "descending"), ("id", "ascending")])
+        split, tier = int(tile["searching"].to_numpy().sum()), tile["tier"][0].as_py()
+        texts, steps = tile["words"].combine_chunks(), tile["pay_step"].to_numpy()
+        rows, hashes = pc.list_parent_indices(texts).to_numpy(), texts.flatten().to_numpy()
+        vocabulary = np.intersect1d(hashes[rows < split], hashes[rows >= split])
+        holds, on_both_sides = np.zeros((len(tile), len(vocabulary)), np.float32), np.isin(hashes, vocabulary)
+        holds[rows[on_both_sides], np.searchsorted(vocabulary, hashes[on_both_sides])] = 1
+        common, sizes = holds[:split] @ holds[split:].T, np.bincount(rows, minlength=len(tile))
+        unshared = 1 - common / np.maximum(sizes[:split, None] + sizes[split:] - common, 1)
+        distance = np.abs(steps[:split, None] - steps[split:])
+        gap = unshared + distance * math.log(PAY_STEP)
+
+        open_gaps = np.where((common > 0) | (tier < _LAST_TIER), gap, np.inf)
+        employers = tile["employer"][split:].combine_chunks().dictionary_encode().indices.to_numpy()
+        picked = np.zeros(gap.shape, bool)
+        for _ in range(count if gap.size else 0):
+            best = np.arange(split), open_gaps.argmin(axis=1)
+            picked[best] |= open_gaps[best] < np.inf
+            open_gaps[employers[best[1], None] == employers] = np.inf
+        own, other = picked.nonzero()
+        found = tile.select(["tier", "id", "employer"]).take(split + other)
+        scores = {"profile": tile["profile"].take(own), "gap": gap[picked], "distance": distance[picked]}
+        return pa.table(scores | dict(zip(found.column_names, found.columns)))
+
+    schema = "profile string, gap double, distance int, tier int, id string, employer string"
+    return _tiles(members, count).applyInArrow(shortlist, schema)
 
 
 def nearest_vacancies(vacancies: DataFrame, count: int = 5) -> DataFrame:
@@ -131,19 +179,20 @@ def nearest_vacancies(vacancies: DataFrame, count: int = 5) -> DataFrame:
     Ties go to the least id. Vacancies with the same profile share one list, which is one longer than asked
     for because it may hold a vacancy's own employer.
     """
-    offers = materialize(_first_employers(vacancies, _PROFILE, count + 1))
-    groups = f"posexplode(array({', '.join(map(_group_key, MATCHES))})) AS (tier, shared)"
-    members = offers.selectExpr("*", groups).where("shared IS NOT NULL")
-    profiles = offers.select(_PROFILE).distinct().selectExpr("*", groups).where("shared IS NOT NULL")
+    vacancies = vacancies.withColumn("profile", F.md5(F.to_json(F.struct(*_PROFILE))))
+    offers = materialize(_first_employers(vacancies, ["profile", *_PROFILE], count + 1))
+    keys = [*map(_group_key, MATCHES), "IF(size(words) > 0, 'words', NULL)"]
+    groups = f"posexplode(array({', '.join(keys)})) AS (tier, shared)"
+    members = offers.selectExpr("profile", "words", "pay_step", "id", "employer", groups).where("shared IS NOT NULL")
     lists = (
-        join_lookup(profiles, _shortlists(members, count + 1), ["shared", "pay_step"])
-        .groupBy(_PROFILE)
-        .agg(F.expr("flatten(collect_list(shortlist)) AS pool"))
-        .selectExpr(*_PROFILE, f"{_best_per_employer('pool', count + 1)} AS best")
+        _shortlists(members, count + 1)
+        .groupBy("profile")
+        .agg(F.expr("collect_list(struct(tier, gap, id, employer, distance)) AS pool"))
+        .selectExpr("profile", f"{_best_per_employer('pool', count + 1)} AS best")
     )
     others = f"posexplode(slice(filter(best, it -> it.employer != employer), 1, {count})) AS (rank, other)"
-    suggestions = join_lookup(vacancies, lists, _PROFILE).selectExpr("id", others)
-    match_names = F.lit([",".join(fields) for fields in MATCHES])
+    suggestions = join_lookup(vacancies, lists, ["profile"]).selectExpr("id", others)
+    match_names = F.lit([*(",".join(fields) for fields in MATCHES), "words"])
     return suggestions.select(
         "id",
         (F.col("rank") + 1).alias("position"),
