@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies; rows without an id go."""
+    """Keep the document with the least id of each group of exact and near copies; null ids come last."""
     return drop_near_duplicates(docs)
 
 

@@ -92,3 +92,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == [-9, 1, 2, 3, 4, 5, 6, 8, 11, 12, 2**62]
     assert set(kept.collect()) <= set(docs.collect())
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    story = prose(1, 120)
+    unique = [(1, story), (2, f"z {prose(2, 80)}"), (3, prose(3, 80)), (3, prose(4, 80))]
+    unique += [(None, prose(5, 80)), (None, prose(6, 80))]
+    copies = [(2, f"a {story}"), (None, story), (None, prose(5, 80)), (3, prose(4, 80))]
+    kept = drop_near_duplicates(documents(spark, copies + unique))
+    assert tuples(kept, "doc_id", "text") == sorted(unique, key=repr)

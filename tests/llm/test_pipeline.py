@@ -3,6 +3,7 @@
 import corpus_pipeline
 from tests.builders import tuples
 from tests.llm.samples import documents, edited, odd_documents, prose
+from vacancyflow.llm.tokens import tokenize
 from vacancyflow.storage import store_pass
 
 
@@ -26,3 +27,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, [], clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_texts_with_null_or_equal_ids_are_each_packed_once(spark, tmp_path):
+    docs = documents(spark, [(key, prose(n, 80 + n)) for n, key in enumerate([None, None, 1, 1, 2])], clashing=False)
+    packed = corpus_pipeline.pack(spark, corpus_pipeline.deduplicate(spark, docs, str(tmp_path)), str(tmp_path))
+    assert tuples(packed, "doc_id", "ids") == tuples(tokenize(docs), "doc_id", "ids")

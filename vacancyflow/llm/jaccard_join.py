@@ -320,12 +320,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of a `JaccardJoin`, the row with the least id, with all its columns unchanged.
 
-    Ids name the survivors, so a row without an id goes, and of the rows that share a surviving id only the one
-    with the least text stays. Wordless texts are groups of their own and stay.
+    A row is known by a 64-bit hash of its id and text, so unrelated texts all stay even if their ids are null or
+    equal. Within a group null ids come last, and the hash decides between equal ids. Wordless texts are groups of
+    their own and stay. Rows that are equal in id and text count as one.
     """
-    groups = JaccardJoin(docs, threshold, width, key, text).groups()
-    survivors = groups.where("doc_id = component_id").select("doc_id")
-    # Rows are merged by id before they are shuffled, so that an id that many of them share crowds no task.
-    rows = docs.select(F.col(key).alias("doc_id"), F.struct("*").alias("row"))
-    by_id = rows.groupBy("doc_id").agg(F.min_by("row", F.struct(F.col("row")[text])).alias("row"))
-    return by_id.join(survivors, "doc_id", "left_semi").select("row.*")
+    identity = F.xxhash64(key, text).alias("identity")
+    groups = JaccardJoin(docs.select(identity, F.col(text).alias("text")), threshold, width, "identity").groups()
+    groups = groups.selectExpr("doc_id AS identity", "component_id").distinct()
+    ids = docs.select(identity, F.col(key).cast("long").alias("id")).distinct()
+    first = F.expr("min(struct(id IS NULL AS unnamed, id, identity)).identity AS identity")
+    survivors = ids.join(groups, "identity").groupBy("component_id").agg(first)
+    # Equal rows are merged before they are shuffled, so that a row that is often repeated crowds no task.
+    rows = docs.select(identity, F.struct("*").alias("row")).groupBy("identity").agg(F.first("row").alias("row"))
+    return rows.join(survivors, "identity", "left_semi").select("row.*")
