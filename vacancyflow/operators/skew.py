@@ -35,7 +35,11 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute the table once and measure it."""
-        table = materialize(table)
+        return cls.stored(materialize(table))
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that already lies in storage."""
         texts = [field.name for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
         widths = [f"coalesce(octet_length(CAST(`{name}` AS string)), 0)" for name in texts]
         row_bytes = " + ".join([str(8 * len(table.columns)), *widths])
@@ -45,6 +49,10 @@ class Lookup:
         """The same stored rows under other column names."""
         return Lookup(self.table.toDF(*columns), self.row_count, self.byte_count)
 
+    def narrowed(self, *columns: str) -> "Lookup":
+        """Some columns of the same stored rows, still counted at the size of all."""
+        return Lookup(self.table.select(*columns), self.row_count, self.byte_count)
+
     def _budget(self) -> int:
         return int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
