@@ -134,3 +134,32 @@ def nearest(vectors: dict[int, list[float]], query: int, count: int = 10) -> lis
     keys = [key for key in vectors if key != query]
     distances = np.linalg.norm(np.array([vectors[key] for key in keys]) - np.array(vectors[query]), axis=1)
     return sorted(zip(distances.tolist(), keys))[:count]
+
+
+def conversations(turns: list[tuple]) -> dict[int, tuple]:
+    """Each conversation's (role, text) pairs, from rows of (conv_id, turn, role, text)."""
+    found = defaultdict(list)
+    for key, turn, role, text in turns:
+        if key is not None:
+            found[key].append((turn is not None, turn or 0, role or "", text or ""))
+    return {key: tuple(row[2:] for row in sorted(rows)) for key, rows in found.items()}
+
+
+def trie_nodes(paths: dict[int, tuple]) -> list[tuple]:
+    members, children = defaultdict(list), defaultdict(set)
+    for key, path in sorted(paths.items()):
+        for depth in range(len(path) + 1):
+            members[path[:depth]].append(key)
+            children[path[:depth]].update(path[depth : depth + 1])
+    leaves, savings = Counter(), Counter()
+    for node, keys in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            savings[node[:depth]] += (len(keys) - 1) * len(words(node[-1][1])) if node else 0
+
+    def described(node: tuple, keys: list[int]) -> tuple:
+        ends = sha256(",".join(str(key) for key in keys if len(paths[key]) == len(node)))
+        parent = members[node[:-1]][0] if node else None
+        return keys[0], len(node), parent, len(keys), len(children[node]), leaves[node], savings[node], ends
+
+    return sorted((described(node, keys) for node, keys in members.items()), key=repr)

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from vacancyflow.llm.columns import words
 from vacancyflow.llm.jaccard_join import JaccardJoin
+from vacancyflow.llm.language_id import LanguageModel
 from vacancyflow.llm.mixing import balanced_mixture, keyword_topic, word_count
 from vacancyflow.llm.neighbours import VectorIndex
 from vacancyflow.llm.packing import pack_pieces
 from vacancyflow.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from vacancyflow.llm.prefix_trie import PrefixTrie, ending_digests
 from vacancyflow.llm.quality_classifier import QualityClassifier
 from vacancyflow.llm.quality_rules import BASE_RULES, assess_quality
 from vacancyflow.llm.substring_dedup import remove_repeated_windows
 from vacancyflow.llm.suffix_dedup import remove_repeated_bytes
 from vacancyflow.llm.tokens import tokenize
+from vacancyflow.llm.whitening import Whitening
 from vacancyflow.sources.tables import table_path
 from vacancyflow.storage import store_pass
 
@@ -112,3 +115,36 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group that a Jaccard similarity of at least 0.8 on 5-word shingles links it into."""
     return JaccardJoin(_documents(spark, data_dir)).groups().select("doc_id", "n_shingles", "component_id", "set_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and principal component, its whitened coordinate, with figures that vouch for the fit."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    whitening = Whitening.fit(embeddings)
+    whitened = whitening.transform(embeddings).withColumn("deviation", whitening.moments.deviation(F.col("point")))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error()).alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language. A quarter of the ids is held out, so that the predictions can be judged."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def prefix_report(conversations: DataFrame) -> DataFrame:
+    """Per node of the trie of these paths, its counts and savings, and a digest of the ids that end there."""
+    trie = PrefixTrie(conversations)
+    nodes = trie.nodes().drop("tokens").join(ending_digests(trie.endings()), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
