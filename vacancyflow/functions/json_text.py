@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+from vacancyflow.functions.canonical_json import JSON_STRING, NEXT_REAL, canonical_json, plain_escapes, plain_numbers
 
 # As an element type this accepts objects only, and skips over their content without keeping it.
 ANY_OBJECT = "struct<_: string>"
@@ -14,9 +14,8 @@ ANY_OBJECT = "struct<_: string>"
 # A name that no input can hold, since it is drawn anew in every process.
 _UNGUESSABLE = f"k{secrets.token_hex(16)}"
 
-# Signs of a number that a double may not hold, and the next number with a fraction or exponent outside strings.
-_LONG_NUMBER = r"[0-9](?:[0-9.]{16}|[eE][+-]?[0-9]{3})"
-_NEXT_REAL = rf'\G((?:[^"0-9-]++|{JSON_STRING}|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
+# Signs of a number that a double may not hold, or that would be printed with an exponent.
+_UNUSUAL_NUMBER = r"[0-9](?:[0-9.]{15}|[0-9]{7}\.|\.000|[eE][+-]?[0-9])"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -46,39 +45,42 @@ def count_objects(objects: Column) -> Column:
     return F.aggregate(objects, F.lit(0), lambda count, element: F.when(element.isNotNull(), count + 1))
 
 
-def _rewritten(record: Column | str) -> Column:
-    """Compact JSON with sorted keys. An object that repeats a key has no such form and stays as it is."""
-    return F.coalesce(F.to_json(F.try_parse_json(record)), record)
+def record_count(text: Column | str) -> Column:
+    """The number of elements if all of the text is one JSON array of objects, and otherwise null."""
+    return count_objects(parse_strictly(text, f"array<{ANY_OBJECT}>"))
 
 
 def split_array(text: Column, field: str | None = None) -> Column:
     """The elements of a well-formed JSON array, or of the array in an object's `field`, each as one line of JSON.
 
-    Spark writes the elements anew, with numbers as doubles and emoji as escapes. So long numbers travel as marked
-    strings, and an element with such escapes is rewritten.
+    Spark writes the elements anew, with numbers as doubles and emoji as escapes. So unusual numbers travel as
+    marked strings, and such escapes are undone.
     """
-    marked = F.regexp_replace(text, _NEXT_REAL, f'$1"{_UNGUESSABLE}$2"')
-    guarded = F.when(text.rlike(_LONG_NUMBER), marked).otherwise(text)
+    marked = F.regexp_replace(text, NEXT_REAL, f'$1"{_UNGUESSABLE}$2"')
+    guarded = F.when(text.rlike(_UNUSUAL_NUMBER), marked).otherwise(text)
     elements = F.from_json(guarded, f"{field} array<string>")[field] if field else F.from_json(guarded, "array<string>")
 
     def restored(record: Column) -> Column:
-        plain = F.when(record.contains(r"\uD") & record.rlike(r"\\uD[89AB]"), _rewritten(record)).otherwise(record)
-        unmarked = F.regexp_replace(plain, f'"{_UNGUESSABLE}([^"]*)"', "$1")
-        return F.when(record.contains(_UNGUESSABLE), unmarked).otherwise(plain)
+        unmarked = F.regexp_replace(plain_escapes(record), f'"{_UNGUESSABLE}([^"]*)"', "$1")
+        return F.when(record.contains(r"\uD") | record.contains(_UNGUESSABLE), unmarked).otherwise(record)
 
     return F.transform(elements, restored)
 
 
-def json_fingerprint(record: Column | str, integers_as_text: bool = False) -> Column:
-    """A SHA-256 digest shared by the records that differ only in key order, layout or omitted null fields.
+def canonical_fingerprint(canonical: Column, integers_as_text: bool = False) -> Column:
+    """The SHA-256 digest of canonical JSON.
 
     With `integers_as_text`, 41 also equals "41", as it does in a column whose type is inferred from both.
     """
-    # Every string is consumed whole, so text inside one is never taken for a null member or an integer.
-    plain = _rewritten(record)
     if integers_as_text:
-        plain = F.regexp_replace(plain, f'"(0|-?[1-9][0-9]*+)"(?!:)|({JSON_STRING})', "$1$2")
-    return F.unhex(F.sha2(F.regexp_replace(plain, f",?(?:{JSON_STRING}:null|({JSON_STRING}))", "$1"), 256))
+        # Every other string is consumed whole, so text inside one is never taken for an integer.
+        canonical = F.regexp_replace(canonical, f'"(0|-?[1-9][0-9]*+)"(?!:)|({JSON_STRING})', "$1$2")
+    return F.unhex(F.sha2(canonical, 256))
+
+
+def json_fingerprint(record: Column | str, integers_as_text: bool = False) -> Column:
+    """A digest shared by records that differ only in key order, layout, null fields or the spelling of a value."""
+    return canonical_fingerprint(canonical_json(record), integers_as_text)
 
 
 def parse_record(record: Column | str, schema: StructType) -> Column:
@@ -87,5 +89,5 @@ def parse_record(record: Column | str, schema: StructType) -> Column:
 
 
 def render_record(record: Column) -> Column:
-    """A struct as JSON, with its null fields written out and non-ASCII text unescaped."""
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    """A struct as JSON, with its null fields written out, non-ASCII text unescaped and numbers as plain decimals."""
+    return plain_numbers(F.to_json(record, {"ignoreNullFields": "false"}))

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow import schemas
+from vacancyflow.functions.canonical_json import canonical_json
+from vacancyflow.functions.evaluation import computed_once
 from vacancyflow.functions.hashing import row_fingerprint
-from vacancyflow.functions.json_text import json_fingerprint, parse_record
+from vacancyflow.functions.json_text import canonical_fingerprint, parse_record
 from vacancyflow.functions.money import is_positive_finite, salary_midpoint, to_base_currency
 from vacancyflow.functions.text import experience_years, vacancy_id
 from vacancyflow.functions.times import calendar_parts, published_ts
@@ -65,11 +67,13 @@ def with_fingerprint(raw: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame, integers_as_text: bool = False) -> DataFrame:
     """Replace the JSON text in `record` by the fields that the cleaning reads and a `fingerprint`.
 
-    The fingerprint stands for all other fields, known or not, when duplicates are removed.
+    The fingerprint stands for all other fields, known or not, when duplicates are removed. Both come from the
+    canonical text, so records that are equal by value give equal rows however they were spelled.
     """
+    canonical = records.withColumn("record", computed_once(canonical_json("record")))
     fields = F.inline(F.array(parse_record("record", schemas.REQUIRED_FIELDS)))
-    fingerprint = json_fingerprint("record", integers_as_text)
-    return records.select("*", fields).withColumn("fingerprint", fingerprint).drop("record")
+    fingerprint = canonical_fingerprint(F.col("record"), integers_as_text)
+    return canonical.select("*", fields).withColumn("fingerprint", fingerprint).drop("record")
 
 
 def flatten_vacancy(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancyflow.functions.json_text import JSON_STRING
+from vacancyflow.functions.canonical_json import JSON_STRING
 from vacancyflow.functions.paths import folder_of
 from vacancyflow.functions.times import local_date
 from vacancyflow.operators.dump_files import dump_records, judge_files
