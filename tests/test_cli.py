@@ -7,6 +7,8 @@ from vacancyflow.cli import main
 from vacancyflow.jobs.incremental import CurrentVacancies
 from vacancyflow.jobs.ingestion import landing_table
 from vacancyflow.plans.catalog import QUERIES
+from vacancyflow.sinks.files import write_table
+from vacancyflow.sources.files import read_cleaned
 from vacancyflow.streaming.records import DumpIngestion
 
 
@@ -66,6 +68,35 @@ def test_empty_files_and_folders_with_an_underscore_are_not_lost(spark, run, tmp
         assert tuples(spark.read.json(str(tmp_path / report)), "path") == [(f"file:{blank}",)]
 
 
+def test_an_archive_stands_in_for_the_collectors_folders(spark, run, tmp_path, collector):
+    with pytest.raises(SystemExit, match="holds no archive"):
+        run("restore --input {tmp}/archive --output {tmp}/history")
+    run("archive --input {tmp}/collectors --output {tmp}/archive")
+    run("verify --input {tmp}/archive --report {tmp}/faults")
+    run(f"restore --input {{tmp}}/archive --output {{tmp}}/history --last {MONDAY}")
+    assert tuples(spark.read.json(str(tmp_path / "history")), "id") == [("1",), ("1",), ("2",), ("2",)]
+    run("backfill --input {tmp}/archive --rates {tmp}/rates.xml --output {tmp}/cleaned --report {tmp}/report")
+    cleaned = read_cleaned(spark, str(tmp_path / "cleaned"), filed_by="dump_date")
+    assert tuples(cleaned, "vacancy_id", "average_salary") == [(1, 193_000), (2, 150_000)]
+
+
+def test_merged_logs_are_extracted_like_a_single_one(spark, run, tmp_path):
+    run("merge-logs --logs north={data}/search_pages.parquet south={data}/search_pages.parquet --output {tmp}/log")
+    run("extract --input {tmp}/log --output {tmp}/both --report {tmp}/failed")
+    run("extract --input {data}/search_pages.parquet --output {tmp}/one --report {tmp}/failed")
+    one, both = (tuples(spark.read.text(str(tmp_path / name))) for name in ("one", "both"))
+    assert both == sorted(one * 2, key=repr)
+
+
+def test_a_replaced_table_is_listed_and_rolled_back(spark, run, tmp_path, capsys):
+    for size in (2, 5):
+        write_table(spark.range(size), str(tmp_path / "mart"))
+    run("versions --table {tmp}/mart")
+    _, version = capsys.readouterr().out.split()
+    run(f"versions --table {{tmp}}/mart --roll-back {version}")
+    assert spark.read.parquet(str(tmp_path / "mart")).count() == 2
+
+
 def test_landing_ends_quietly_when_no_dump_has_arrived(spark, run, tmp_path):
     (tmp_path / "collectors").mkdir()
     run("land --input {tmp}/collectors --output {tmp}/landing")

@@ -39,4 +39,5 @@ def test_one_very_long_search_is_ranked_without_gaps(spark, little_broadcast_roo
 def test_logs_with_different_columns_are_combined(spark):
     first = log_of(spark, [page(1, 0, 0, [vacancy()])])
     second = log_of(spark, [page(2, 0, 0, [vacancy()], tag="java")]).drop("fetched_at")
-    assert tuples(SearchLog(union_searches(first, second)).records(), "tag") == [("java",), ("sql",)]
+    together = union_searches({"first": first, "second": second})
+    assert tuples(SearchLog(together).records(), "tag") == [("java",), ("sql",)]

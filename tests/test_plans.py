@@ -104,10 +104,10 @@ def test_dominant_values_are_merged_in_two_levels(spark, awkward_dir, plan_of):
 
 
 def test_a_solver_step_does_not_shuffle_the_cells_by_title(spark, awkward_dir, plan_of, monkeypatch):
-    def explain_and_stop(state, _):
+    def explain_and_stop(_, state):
         raise InterruptedError(plan_of(state))
 
-    monkeypatch.setattr(effects, "store_pass", explain_and_stop)
+    monkeypatch.setattr(effects.Passes, "store", explain_and_stop)
     with pytest.raises(InterruptedError, match="Window") as step:
         effects.title_and_region_effects(inputs.cleaned(spark, awkward_dir))
     assert not [line for line in shuffled_columns(str(step.value)) if "title" in line]

@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import raw_frame, tuples, vacancy
@@ -42,6 +43,55 @@ def test_a_database_table_with_the_wrong_number_of_rows_is_an_error(cleaned, mon
         publishing.publish(cleaned, JdbcTarget(IN_MEMORY_DATABASE, attempts=1), [marts.WEEKDAY])
 
 
+@pytest.fixture
+def database(request) -> JdbcTarget:
+    return JdbcTarget(f"jdbc:derby:memory:{request.node.originalname};create=true")
+
+
+def tables_in(spark, database: JdbcTarget) -> dict[str, list[tuple]]:
+    names = spark.read.jdbc(database.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names").collect()
+    return {name: tuples(spark.read.jdbc(database.url, name)) for (name,) in names}
+
+
+def test_a_failed_insert_leaves_the_old_database_table(spark, database):
+    database.replace("mart", spark.range(2))
+    with database.connect(spark) as connection:
+        connection.transact('ALTER TABLE mart ADD CONSTRAINT small CHECK ("id" < 50)')
+    with pytest.raises(Py4JJavaError, match="SMALL"):
+        database.replace("mart", spark.range(40, 60))
+    assert tables_in(spark, database) == {"MART": [(0,), (1,)]}
+
+
+def test_a_failed_task_leaves_the_old_database_table(spark, database):
+    narrow = replace(database, properties={"createTableColumnTypes": "name VARCHAR(1)"})
+    narrow.replace("mart", spark.sql("SELECT 'a' AS name"))
+    with pytest.raises(Exception, match="truncation"):
+        narrow.replace("mart", spark.range(0, 12, 1, 4).selectExpr("string(id) AS name"))
+    assert tables_in(spark, database) == {"MART": [("a",)]}
+
+
+def test_rows_that_were_staged_twice_are_staged_again(spark, database, monkeypatch):
+    counts = [3, 6]
+    monkeypatch.setattr(JdbcTarget, "_count", lambda *_: counts.pop())
+    database.replace("mart", spark.range(3))
+    assert not counts and tables_in(spark, database) == {"MART": [(0,), (1,), (2,)]}
+
+
+def test_a_database_table_keeps_its_views_and_is_recreated_only_for_other_columns(spark, database):
+    database.replace("app.mart", spark.sql("SELECT 1 AS a, 2 AS `from`"))
+    with database.connect(spark) as connection:
+        connection.transact('CREATE VIEW report AS SELECT "from" FROM mart')
+    database.replace("app.mart", spark.sql("SELECT 4 AS `from`, 3 AS a"))
+    assert tuples(spark.read.jdbc(database.url, "report")) == [(4,)]
+    with pytest.raises(Py4JJavaError, match="REPORT"):
+        database.replace("app.mart", spark.range(1))
+    assert tables_in(spark, database) == {"MART": [(3, 4)]}
+    with database.connect(spark) as connection:
+        connection.transact("DROP VIEW report")
+    database.replace("app.mart", spark.range(1))
+    assert tables_in(spark, database) == {"MART": [(0,)]}
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for this test.
     assert "hunter" not in repr(JdbcTarget(IN_MEMORY_DATABASE, {"password": "hunter2"}))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
 from vacancyflow.jobs import cleaning, daily, ingestion, publishing
+from vacancyflow.jobs.archive import DumpArchive
+from vacancyflow.jobs.crawl_logs import MergedLog
 from vacancyflow.jobs.incremental import ActiveEmployers, CurrentVacancies, IncrementalSalaryMart
 from vacancyflow.jobs.warehouse import Warehouse
 from vacancyflow.models import roles, salary
@@ -22,15 +24,16 @@ from vacancyflow.operators.marts import MARTS, SALARY, preview
 from vacancyflow.operators.rates import DEFAULT_RATE_DATE, MissingRatesError, rates_on
 from vacancyflow.plans.catalog import QUERIES
 from vacancyflow.session import build_session
-from vacancyflow.sinks.files import write_report, write_table
+from vacancyflow.sinks.files import write_merged, write_report, write_table
 from vacancyflow.sinks.marts import MartTarget, mart_target
-from vacancyflow.sources.files import dump_glob, read_collector_files, read_rate_file, read_raw, stream_collector_files
+from vacancyflow.sources.files import dump_glob, read_collector_files, read_rate_file, read_raw
 from vacancyflow.sources.tables import layout_of_files, stream_parquet
 from vacancyflow.storage import OverlapError, require_apart
 from vacancyflow.streaming.closures import ClosedVacancies
 from vacancyflow.streaming.publications import EmployerSessions, HourlyPublications, SlidingDemand
-from vacancyflow.streaming.records import ContinuousCleaning, DumpIngestion, SalaryMartStream
+from vacancyflow.streaming.records import ContinuousCleaning, FolderIngestion, SalaryMartStream
 from vacancyflow.streaming.searches import SearchFailures, SearchProgress
+from vacancyflow.versions import UnknownVersionError, VersionedFolder
 
 _PRICED_STREAMS = {"cleaned": ContinuousCleaning, "salary-mart": SalaryMartStream}
 _RECORD_STREAMS = {
@@ -49,11 +52,21 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2023-10-02") from None
 
 
+def _named_log(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not name or not path:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a name and a path like north=logs/north.parquet")
+    return name, path
+
+
 _DAY = {"type": _day, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--input": {"help": "the file or folder to read"},
     "--output": {"help": "the folder to write"},
     "--data": {"help": "a folder that holds the input tables as NAME.parquet"},
+    "--logs": {"type": _named_log, "nargs": "+", "metavar": "NAME=PATH", "help": "each crawler's log, as Parquet"},
+    "--table": {"help": "a folder that a job replaces, such as a mart or a day of the merged history"},
+    "--roll-back": {"metavar": "VERSION", "help": "bring this earlier content back"},
     "--report": {"help": "the folder for the report of problems"},
     "--model": {"help": "the folder of the saved model"},
     "--rates": {"help": "a Parquet table of rate sheets, or one sheet as an .xml file"},
@@ -66,7 +79,7 @@ _OPTIONS = {
     "--input-format": {
         "choices": ["json", "json-lines", "parquet", "orc"],
         "default": "json",
-        "help": "json takes any layout and reports damage; json-lines splits large files and stops at damage",
+        "help": "json takes any layout and reports damage; json-lines infers a schema and stops at damage",
     },
     "--cleaned-format": {"choices": ["csv", "parquet", "orc"], "default": "csv"},
     "--target": {"help": "a folder or a jdbc: URL for the marts"},
@@ -89,15 +102,24 @@ def _target(args: Namespace) -> MartTarget:
 
 
 def _files(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The dump files in a Parquet table, in the output of `land`, or in real folders."""
+    """The dump files in a Parquet table, in the output of `land` or `archive`, or in real folders."""
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     landing = ingestion.landing_table(spark, path)
     if landing.batches():
         return landing.read()
+    archived = DumpArchive(spark, path)
+    if archived.files.batches():
+        return archived.restore_files(first, last)
     return read_collector_files(spark, path, dump_glob(first, last))
 
 
+def _pages(spark: SparkSession, path: str) -> DataFrame:
+    """The search log in a Parquet table or in the output of `merge-logs`."""
+    merged = MergedLog(spark, path)
+    return merged.pages() if merged.runs() else spark.read.parquet(path)
+
+
 def _dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     raw = read_raw(spark, args.input, "parquet")
     return raw.where(on_days("dump_date", args.days)) if args.days else raw
@@ -105,13 +127,20 @@ def _dumps(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_daily(spark: SparkSession, args: Namespace) -> None:
     """Take days from the search log through dump, landing and cleaning to the published salary mart."""
-    pages, folders = spark.read.parquet(args.input), daily.DailyFolders.under(args.output)
+    pages, folders = _pages(spark, args.input), daily.DailyFolders.under(args.output)
     daily.run_days(pages, _rates(spark, args), folders, _target(args), args.days)
 
 
+def merge_logs(spark: SparkSession, args: Namespace) -> None:
+    """Add the new pages of several crawlers' logs to one stored log, keeping their searches apart."""
+    if len(dict(args.logs)) < len(args.logs):
+        raise SystemExit("every log needs a name of its own")
+    MergedLog(spark, args.output).merge({name: spark.read.parquet(path) for name, path in args.logs})
+
+
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Write one JSON dump per crawl day from the search log."""
-    ingestion.extract_dumps(spark.read.parquet(args.input), args.output, args.report, args.days)
+    ingestion.extract_dumps(_pages(spark, args.input), args.output, args.report, args.days)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -124,11 +153,39 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     ingestion.merge_dumps(_files(spark, args.input), args.output, args.report)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a Parquet table of raw records as a JSON history with one folder per day."""
+    ingestion.export_dumps(read_raw(spark, args.input, "parquet"), args.output)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the collectors' new dumps to an archive that stores each distinct record once."""
+    DumpArchive(spark, args.output).add(_files(spark, args.input))
+
+
+def _existing_archive(spark: SparkSession, path: str) -> DumpArchive:
+    archived = DumpArchive(spark, path)
+    if not archived.files.batches():
+        raise SystemExit(f"{path} holds no archive")
+    return archived
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Write an archive's dumps, or a range of them, as a JSON history with one folder per day."""
+    write_merged(_existing_archive(spark, args.input).restore(args.first, args.last), args.output, "dump_date")
+
+
+def verify(spark: SparkSession, args: Namespace) -> None:
+    """Check every archived record against its digest, and fail if a dump can no longer be restored."""
+    write_report(_existing_archive(spark, args.input).faults(), args.report, "dumps that cannot be restored")
+    if not spark.read.text(args.report).isEmpty():
+        raise SystemExit(f"the archive is damaged; see {args.report}")
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the records of each newly arrived dump file exactly once."""
-    unscanned = read_collector_files(spark, args.input, dump_glob()).where("modified_at IS NULL")
-    write_report(unscanned.select("path"), f"{args.output}/blank", "dumps of no bytes")
-    DumpIngestion(spark, args.output).run(stream_collector_files(spark, args.input), args.every)
+    job = FolderIngestion(spark, args.output, args.input)
+    job.run(job.arrivals(), args.every)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -195,6 +252,17 @@ def score(spark: SparkSession, args: Namespace) -> None:
         write_table(roles.score(model, roles.role_examples(dumps)), args.output)
 
 
+def versions(spark: SparkSession, args: Namespace) -> None:
+    """List a table's earlier contents and the copies that have expired, after rolling it back if asked to."""
+    folder = VersionedFolder(spark, args.table)
+    if args.roll_back:
+        folder.roll_back(args.roll_back)
+    for version in folder.versions():
+        print("version", version)
+    for path in folder.expired():
+        print("expired", path)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder, and store its result as Parquet or show its first rows."""
     result = QUERIES[args.name](spark, args.data)
@@ -219,9 +287,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, required=option in required.split(), **_OPTIONS[option])
 
     add("daily", run_daily, "--input --rates --output --target", "--days --rate-date --jdbc-properties")
+    add("merge-logs", merge_logs, "--logs --output")
     add("extract", extract, "--input --output --report", "--days")
     add("land", land, "--input --output")
     add("merge", merge, "--input --output --report")
+    add("export", export, "--input --output")
+    add("archive", archive, "--input --output")
+    add("restore", restore, "--input --output", "--first --last")
+    add("verify", verify, "--input --report")
     add("ingest", ingest, "--input --output", "--every")
     formats = "--input-format --cleaned-format"
     add("clean", clean, "--input --rates --output --run-date", f"--rate-date {formats}")
@@ -233,13 +306,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("stream", stream, "--input --output", "--every --rates --rate-date", streams)
     add("train", train, "--input --model", "--days --rates --rate-date", ["salary", "role"])
     add("score", score, "--input --model --output", "--days --rates --rate-date", ["salary", "role"])
+    add("versions", versions, "--table", "--roll-back")
     add("query", query, "--data", "--output", list(QUERIES))
     return parser
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     given = vars(args)
-    for source in filter(None, map(given.get, ("input", "data", "rates"))):
+    sources = [*map(given.get, ("input", "data", "rates")), *dict(given.get("logs", ())).values()]
+    for source in filter(None, sources):
         for target in filter(None, map(given.get, ("output", "report"))):
             require_apart(spark, source, target)
     args.run(spark, args)
@@ -256,5 +331,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("vacancyflow").setLevel(logging.INFO)
     try:
         _run(SparkSession.getActiveSession() or build_session(f"vacancyflow {args.command}"), args)
-    except (MissingRatesError, OverlapError, schemas.SchemaError) as refusal:
+    except (MissingRatesError, OverlapError, UnknownVersionError, schemas.SchemaError) as refusal:
         raise SystemExit(f"vacancyflow {args.command}: {refusal}") from None

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancyflow.functions.times import on_days
 from vacancyflow.jobs.ingestion import sound_records
 from vacancyflow.operators.cleaning import clean_vacancies, parse_records
-from vacancyflow.operators.dump_files import dated_dumps, salvage, salvaged_records
-from vacancyflow.operators.skew import spread
+from vacancyflow.operators.dump_files import dated_dumps
 from vacancyflow.reports.quality import distinct_records, rejected_records
 from vacancyflow.sinks.files import write_cleaned, write_cleaned_days, write_report, write_table
-from vacancyflow.sources.files import day_folder, read_collector_files, read_dumps, stored_dates
-from vacancyflow.storage import store_pass
+from vacancyflow.sources.files import day_folder, read_dumps, stored_dates
+from vacancyflow.sources.json_files import JsonFiles
 
 
 def cleaned_folder(root: str, run_date: date) -> str:
@@ -38,16 +37,12 @@ def clean_json_files(
 ) -> str:
     """Clean the files under `path` that match `names` as one batch, like `clean_batch`, whatever their fields.
 
-    Records count once across all files, and are compared in every field. What is readable in a damaged file is
-    kept. Damaged and blank files are listed by path under `root`, in `_problems` and then the run's date.
+    Records count once across all files, and are compared by value in every field. What is readable in a damaged
+    file is kept; see `JsonFiles`. Damaged and blank files are listed by path in `_problems` under `root`, by run.
     """
-    salvaged = store_pass(salvage(spread(read_collector_files(spark, path, names))), "salvaged")
-    problems = salvaged.where("damaged_lines > 0 OR size(arrays) = 0").selectExpr(
-        "path", "IF(damaged_lines > 0, 'damaged', 'blank') AS problem", "damaged_lines"
-    )
-    write_report(problems, f"{root}/_problems/{run_date}", "damaged and blank files")
-    records = parse_records(salvaged_records(salvaged), integers_as_text=True)
-    return clean_batch(records, rates, root, run_date, file_format)
+    files = JsonFiles(spark, path, names)
+    write_report(files.problems(), f"{root}/_problems/{run_date}", "damaged and blank files")
+    return clean_batch(parse_records(files.records(), integers_as_text=True), rates, root, run_date, file_format)
 
 
 def clean_dump_files(
@@ -69,7 +64,7 @@ def clean_dump_files(
     if resume:
         dumps = dumps.where(~on_days("dump_date", stored))
     days = [row.dump_date for row in dumps.select("dump_date").distinct().collect()] if stored else []
-    records = parse_records(sound_records(dumps, report_path).drop("path"))
+    records = parse_records(sound_records(dumps, report_path).select("dump_date", "record"))
     write_cleaned_days(clean_vacancies(records, rates, per=["dump_date"]), root, "dump_date", days)
 
 

@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancyflow.functions.json_text import render_record
 from vacancyflow.functions.times import on_days
+from vacancyflow.operators.cleaning import record_fields
 from vacancyflow.operators.dump_files import dated_dumps, records_and_corrupt_dumps
 from vacancyflow.operators.paging import SearchLog
 from vacancyflow.operators.rates import first_rate_per_currency, rate_entries, rate_problems
 from vacancyflow.operators.skew import Lookup, join_lookup, spread
 from vacancyflow.sinks.batches import AppendTable
-from vacancyflow.sinks.files import write_dumps, write_merged, write_report
+from vacancyflow.sinks.files import Change, write_dumps, write_merged, write_report
 from vacancyflow.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -71,9 +73,20 @@ def sound_records(files: DataFrame, report_path: str) -> DataFrame:
     return records
 
 
-def merge_dumps(files: DataFrame, history_root: str, report_path: str) -> None:
-    """Replace the merged history with every record of every sound dump, duplicates and all fields kept."""
-    write_merged(sound_records(files, report_path), history_root, "dump_date")
+def merge_dumps(files: DataFrame, history_root: str, report_path: str) -> dict[date, Change]:
+    """Replace the merged history with every record of every sound dump, duplicates and all fields kept.
+
+    Returns the days that changed; see `write_merged`.
+    """
+    changes = write_merged(sound_records(files, report_path), history_root, "dump_date")
+    log.info("%d days of the merged history changed", len(changes))
+    return changes
+
+
+def export_dumps(raw: DataFrame, history_root: str) -> dict[date, Change]:
+    """Write a table of raw records as a JSON history like that of `merge_dumps`, with every field that it has."""
+    record = render_record(F.struct(*(f"`{name}`" for name in record_fields(raw))))
+    return write_merged(spread(raw).select("dump_date", record.alias("record")), history_root, "dump_date")
 
 
 def load_rates(documents: DataFrame, report_path: str) -> DataFrame:

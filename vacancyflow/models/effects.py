@@ -14,7 +14,7 @@ from vacancyflow.operators.sightings import identified
 from vacancyflow.operators.skew import Lookup
 from vacancyflow.reports.skills import skill_masks
 from vacancyflow.session import defaults
-from vacancyflow.storage import materialize, store_pass
+from vacancyflow.storage import Passes, materialize
 
 # The equations are diagonally dominant by 1, so no effect is further off than their greatest residual.
 EFFECT_TOLERANCE = 2e-4
@@ -73,11 +73,11 @@ def _region_effects(cells: DataFrame) -> Lookup:
         F.expr("sum(n) AS row_count"), F.expr("1 + sum(n - n * n / title_weight) AS d"), F.expr("sum(rest) AS r")
     )
     regions = Lookup.of(start.selectExpr("*", "0D AS x", "0D AS p", "0D AS s"))
-    tolerance, alpha, last_gamma = None, 1.0, math.inf
+    passes, tolerance, alpha, last_gamma = Passes("effects"), None, 1.0, math.inf
     for _ in range(MAX_STEPS):
         parts = regions.attach_to(cells, ["region"]).selectExpr("region", f"{_left_by_titles('n * r / d')} AS part")
         applied = regions.table.join(parts.groupBy("region").agg(F.sum("part").alias("part")), "region")
-        state = store_pass(applied.selectExpr("*", "r / d + part AS w"), "effects")
+        state = passes.store(applied.selectExpr("*", "r / d + part AS w"))
         sums = state.selectExpr("coalesce(max(abs(r)), 0)", "sum(r * r / d)", "sum(w * r / d)")
         residual, gamma, delta = sums.first()
         tolerance = tolerance or max(EFFECT_TOLERANCE, _NOISE_FLOOR * residual)

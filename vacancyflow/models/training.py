@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyflow.storage import replace_folder
+from vacancyflow.versions import readable_folder, replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,4 +42,4 @@ def save_model(model: PipelineModel, folder: str) -> None:
 
 def load_model(folder: str) -> PipelineModel:
     """The model that `save_model` left in `folder`."""
-    return PipelineModel.load(f"{folder}/model")
+    return PipelineModel.load(readable_folder(SparkSession.active(), f"{folder}/model"))

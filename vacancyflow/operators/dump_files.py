@@ -1,10 +1,10 @@
 """Files from the collectors' folders (`path`, `modified_at`, `content`): which are dumps, and their records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.evaluation import computed_once
-from vacancyflow.functions.json_text import ANY_OBJECT, count_objects, parse_strictly, split_array
+from vacancyflow.functions.json_text import record_count, split_array
 from vacancyflow.functions.paths import snapshot_date
 from vacancyflow.operators.skew import Lookup
 
@@ -14,16 +14,12 @@ def dated_dumps(files: DataFrame) -> DataFrame:
     return files.withColumn("dump_date", snapshot_date("path")).where("dump_date IS NOT NULL")
 
 
-def _record_count(text: Column | str) -> Column:
-    return count_objects(parse_strictly(text, f"array<{ANY_OBJECT}>"))
-
-
 def judge_files(files: DataFrame) -> DataFrame:
     """Add `dump_date`, `record_count` and a `verdict`: ignored, corrupt, empty or ok.
 
     A dump is corrupt unless all of it is one JSON array of objects, on one line or many.
     """
-    count = F.when(F.col("dump_date").isNotNull(), _record_count("content").cast("bigint"))
+    count = F.when(F.col("dump_date").isNotNull(), record_count("content").cast("bigint"))
     verdict = """CASE WHEN dump_date IS NULL THEN 'ignored'
                       WHEN record_count IS NULL THEN 'corrupt'
                       WHEN record_count = 0 THEN 'empty'
@@ -33,11 +29,11 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 
 def _records(dumps: DataFrame) -> DataFrame:
-    return dumps.select("path", "dump_date", F.explode(split_array(F.col("content"))).alias("record"))
+    return dumps.select("path", "dump_date", F.posexplode(split_array(F.col("content"))).alias("position", "record"))
 
 
 def dump_records(files: DataFrame) -> DataFrame:
-    """(`path`, `dump_date`, `record`): every element of every sound dump, whole, as one line of JSON."""
+    """(`path`, `dump_date`, `position`, `record`): every element of every sound dump, whole, as one line of JSON."""
     return _records(judge_files(files).where("verdict = 'ok'"))
 
 
@@ -45,27 +41,3 @@ def records_and_corrupt_dumps(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `dump_records`, and (`path`, `dump_date`) of the dumps that cannot be loaded. Each dump is judged once."""
     corrupt = Lookup.of(judge_files(files).where("verdict = 'corrupt'").select("path", "dump_date"))
     return _records(corrupt.excluding(dated_dumps(files))), corrupt.table
-
-
-def salvage(files: DataFrame) -> DataFrame:
-    """Per JSON file of any name, its `path`, the `arrays` of records that can be read, and its `damaged_lines`.
-
-    A file that is one array of objects counts whole, however it is laid out. In any other, each line counts
-    that is an object or such an array, and other non-blank lines are damage.
-    """
-
-    def as_array(line: Column) -> Column:
-        is_object = parse_strictly(line, ANY_OBJECT).isNotNull()
-        return F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).when(_record_count(line).isNotNull(), line)
-
-    lines = F.filter(F.split("content", r"\r\n?|\n"), lambda line: line.rlike(r"[^ \t]"))
-    parts = F.when(_record_count("content").isNotNull(), F.array("content")).otherwise(F.transform(lines, as_array))
-    return files.select("path", computed_once(parts).alias("parts")).selectExpr(
-        "path", "array_compact(parts) AS arrays", "size(filter(parts, part -> part IS NULL)) AS damaged_lines"
-    )
-
-
-def salvaged_records(salvaged: DataFrame) -> DataFrame:
-    """One `record` per element of the arrays that `salvage` found."""
-    arrays = salvaged.select(F.explode("arrays").alias("elements"))
-    return arrays.select(F.explode(split_array(F.col("elements"))).alias("record"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyflow.operators.skew import Lookup, join_lookup
-from vacancyflow.storage import materialize, store_pass
+from vacancyflow.storage import Passes, materialize
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     least hash, which shrinks any graph, long chains included, by a constant factor in expectation.
     """
     links = materialize(_undirected(links))
-    steps = []
+    steps, passes = [], Passes("links")
     for seed in count():
         ends = links.selectExpr("explode(array(a, b)) AS node", "a", "b")
         lower_end = F.expr(f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)")
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         steps.append(moves.table)
         moved = moves.renamed("b", "to_b").attach_to(moves.renamed("a", "to_a").attach_to(links, ["a"]), ["b"])
-        links = store_pass(_undirected(moved.selectExpr("to_a AS a", "to_b AS b")), "links")
+        links = passes.store(_undirected(moved.selectExpr("to_a AS a", "to_b AS b")))
 
     components = steps.pop().toDF("node", "component")
     for step in reversed(steps):

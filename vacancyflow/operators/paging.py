@@ -5,11 +5,13 @@ first page whose `pages` value is at most its own number.
 """
 
 import math
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancyflow import schemas
 from vacancyflow.functions.evaluation import computed_once
 from vacancyflow.functions.json_text import ANY_OBJECT, count_objects, parse_strictly, split_array
 from vacancyflow.operators.skew import Lookup, spread
@@ -18,13 +20,28 @@ from vacancyflow.storage import materialize
 HTTP_OK = 200
 # Log rows that agree in these columns are copies of one response.
 PAGE_KEY = ["search_id", "page"]
+# Across crawlers, a search is a log and a number in it.
+SEARCH_ORIGIN = ["log", "local_id"]
 
 _BYTES_PER_SLICE = 128 * 1024 * 1024
 
 
-def union_searches(*logs: DataFrame) -> DataFrame:
-    """Several crawlers' logs as one. Their search ids must not collide."""
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), logs)
+def union_searches(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Several crawlers' logs as one, with each row's `log` and its search's `local_id` there.
+
+    `search_id` becomes the pair of the two, so searches whose numbers collide are still walked apart. Columns are
+    matched by name. A log may lack `fetched_at`, and other columns than those of a page log are left out.
+    """
+    if not logs:
+        raise ValueError("there must be at least one log")
+
+    def qualified(name: str, rows: DataFrame) -> DataFrame:
+        if missing := sorted({*schemas.SEARCH_PAGES.names} - {*rows.columns, "fetched_at"}):
+            raise schemas.SchemaError(f"the log {name} lacks these columns: {', '.join(missing)}")
+        return rows.to(schemas.SEARCH_PAGES).withColumns({"log": F.lit(name), "local_id": F.col("search_id")})
+
+    together = reduce(lambda first, second: first.union(second), map(qualified, logs, logs.values()))
+    return together.withColumn("search_id", F.struct(*SEARCH_ORIGIN))
 
 
 def judge_pages(log: DataFrame) -> DataFrame:

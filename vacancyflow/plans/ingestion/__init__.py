@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from vacancyflow import schemas
 from vacancyflow.functions.json_text import parse_record
 from vacancyflow.jobs import daily, ingestion
+from vacancyflow.jobs.archive import DumpArchive
 from vacancyflow.operators.cleaning import flatten_vacancy
 from vacancyflow.operators.skew import spread
 from vacancyflow.plans import inputs
 from vacancyflow.reports import collectors, searches
 from vacancyflow.sinks.marts import FolderTarget
-from vacancyflow.sources.files import read_dumps
+from vacancyflow.sources.files import day_folder, read_dumps
 from vacancyflow.sources.tables import read_table
 from vacancyflow.storage import fresh_folder
+from vacancyflow.versions import VersionedFolder
 
-# The early landing run sees only the files that had arrived by this time.
+# An early run sees only the files that had arrived by this time.
 _EARLY_RUN = datetime(2023, 11, 15, tzinfo=UTC)
 
 
@@ -72,6 +74,35 @@ def merge_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _main_fields(read_dumps(spark, f"{root}/history", "dump_date"), "dump_date")
 
 
+def refresh_merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the dumps in an early and a late run, and show per day what the late one rewrote and set aside."""
+    root, files = fresh_folder(spark, "refresh"), inputs.dump_files(spark, data_dir)
+    history, report = f"{root}/history", f"{root}/corrupt_dumps"
+    ingestion.merge_dumps(files.where(F.col("modified_at") < _EARLY_RUN), history, report)
+    changes = [
+        (day, change, len(VersionedFolder(spark, day_folder(history, "dump_date", day)).versions()))
+        for day, change in ingestion.merge_dumps(files, history, report).items()
+    ]
+    days = read_dumps(spark, history, "dump_date").groupBy("dump_date").agg(F.count("*").alias("record_count"))
+    changed = spark.createDataFrame(changes, "dump_date date, change string, old_copies int")
+    return days.join(changed, "dump_date", "left").fillna({"change": "kept", "old_copies": 0})
+
+
+def archive_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the dumps in an early and a late run, each distinct record once, and restore them all."""
+    archive, files = DumpArchive(spark, fresh_folder(spark, "archive")), inputs.dump_files(spark, data_dir)
+    archive.add(files.where(F.col("modified_at") < _EARLY_RUN))
+    archive.add(files)
+    return archive.restore()
+
+
+def export_raw_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of raw records out as one JSON dump per day, and list the records in the dumps."""
+    root = fresh_folder(spark, "export")
+    ingestion.export_dumps(inputs.whole_records(spark, data_dir), root)
+    return _main_fields(read_dumps(spark, root, "dump_date"), "dump_date")
+
+
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every crawl day from search responses to a published mart, and return each day's mart."""
     root = fresh_folder(spark, "daily")

@@ -1,23 +1,40 @@
 """Dumps, cleaned rows and plain tables as files. Old content stays until the new is complete."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
+from typing import Literal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from vacancyflow import schemas
+from vacancyflow.functions.hashing import content_hash
 from vacancyflow.functions.times import on_days
 from vacancyflow.session import defaults
-from vacancyflow.sources.files import CSV_DIALECT, day_folder, landed_versions, read_landed, stored_dates
-from vacancyflow.storage import materialize, replace_folder
+from vacancyflow.sources.files import (
+    CSV_DIALECT,
+    day_folder,
+    landed_versions,
+    read_cleaned,
+    read_dumps,
+    read_landed,
+    stored_dates,
+)
+from vacancyflow.storage import any_match, exists, literally, materialize, rename
+from vacancyflow.versions import VersionedFolder, interrupted_folders
 
 log = logging.getLogger(__name__)
 
+Change = Literal["added", "replaced", "removed"]
+
 _FORMAT_OPTIONS = {
     # A CSV file with line breaks in its values cannot be split, so its length bounds a reader's task.
     "csv": {**CSV_DIALECT, "quoteAll": True, "maxRecordsPerFile": 1_000_000},
+    "json": {"ignoreNullFields": False},
 }
 # Opening a file takes longer than writing a small day, so even a few kilobytes are worth a task.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -27,6 +44,31 @@ def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return rows.write.format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {}))
 
 
+def _same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two tables have the same columns and, in any order, the same rows, as far as a 64-bit hash can tell."""
+    if first.dtypes != second.dtypes:
+        return False
+    digest = content_hash(first.schema.fields).cast("decimal(38, 0)")
+    signed = first.select(F.lit(1).alias("rows"), digest.alias("digest")).union(second.select(F.lit(-1), -digest))
+    return not any(signed.agg(F.sum("rows"), F.sum("digest")).first())
+
+
+def _replace(rows: DataFrame, path: str, file_format: str, read: Callable[[str], DataFrame]) -> None:
+    """Replace a table. If it already holds these rows it stays, so reruns leave no copies behind."""
+
+    def is_same(new: str, old: str) -> bool:
+        parts = [f"{literally(folder)}/[^_.]*" for folder in (new, old)]
+        if not any_match(rows.sparkSession, f"{parts[1]}.{file_format}"):
+            return False
+        try:
+            return _same_rows(*map(read, parts))
+        except (PySparkException, Py4JJavaError):
+            log.warning("%s cannot be compared with its successor, and is replaced", old)
+            return False
+
+    VersionedFolder(rows.sparkSession, path).replace(_writer(rows, file_format).save, is_same)
+
+
 def _write_folders(rows: DataFrame, root: str, file_format: str, *columns: str) -> None:
     """Write a folder per value of `columns`. Spark stages them and renames them into place, leaving all others."""
     with defaults(rows.sparkSession, _SMALL_TASKS):
@@ -47,18 +89,40 @@ def write_dumps(records: DataFrame, root: str, column: str) -> None:
     _write_folders(records.select(column, "record"), root, "text", column)
 
 
-def write_merged(records: DataFrame, root: str, column: str) -> None:
-    """Replace the whole history under `root`, in the layout of `write_dumps`."""
-    by_day = _by_day(records.select(column, "record"), column)
-    replace_folder(records.sparkSession, root, lambda folder: write_dumps(by_day, folder, column))
-
-
 def _digests(dumps: DataFrame, column: str) -> set[tuple]:
     """Per day, numbers that change with its records but not with their order."""
     total = F.sum(F.xxhash64("record").cast("decimal(38, 0)"))
     return {tuple(day) for day in dumps.groupBy(column).agg(F.count("*"), total).collect()}
 
 
+def write_merged(records: DataFrame, root: str, column: str) -> dict[date, Change]:
+    """Make `records` the whole history under `root`, in the layout of `write_dumps`, and return what changed.
+
+    Only the days that differ are written, and only they leave an old copy. They are swapped in one by one once all
+    are complete, so after a stop each day is whole, old or new, and the next run finishes the rest.
+    """
+    spark, records = records.sparkSession, records.select(column, "record")
+    history = VersionedFolder(spark, root)
+    for folder in (history, *interrupted_folders(spark, root)):
+        folder.recover()
+    if not exists(spark, root):
+        history.replace(lambda folder: write_dumps(_by_day(records, column), folder, column))
+        return dict.fromkeys(sorted(stored_dates(spark, root, column)), "added")
+
+    offered, stored = _digests(records, column), stored_dates(spark, root, column)
+    differing = sorted(day for day, *_ in offered - _digests(read_dumps(spark, root, column), column))
+    if differing:
+        with history.staging() as staged:
+            write_dumps(_by_day(records.where(on_days(column, differing)), column), staged, column)
+            for day in differing:
+                move_here = partial(rename, spark, day_folder(staged, column, day))
+                VersionedFolder(spark, day_folder(root, column, day)).replace(move_here)
+    removed = sorted(stored - {day for day, *_ in offered})
+    for day in removed:
+        VersionedFolder(spark, day_folder(root, column, day)).retire()
+    return {day: "replaced" if day in stored else "added" for day in differing} | dict.fromkeys(removed, "removed")
+
+
 def land_raw(dumps: DataFrame, root: str, column: str) -> None:
     """Copy each day that is new or has changed as a further version, without a shuffle. No version is touched again."""
     spark = dumps.sparkSession
@@ -74,7 +138,8 @@ def land_raw(dumps: DataFrame, root: str, column: str) -> None:
 
 def write_cleaned(cleaned: DataFrame, path: str, file_format: str = "csv") -> None:
     """Replace the folder with the 13 cleaned columns, in order."""
-    replace_folder(cleaned.sparkSession, path, _writer(cleaned.select(schemas.CLEANED.names), file_format).save)
+    read = partial(read_cleaned, cleaned.sparkSession, file_format=file_format)
+    _replace(cleaned.select(schemas.CLEANED.names), path, file_format, read)
 
 
 def write_cleaned_days(cleaned: DataFrame, root: str, column: str, days: Collection[date]) -> None:
@@ -95,13 +160,13 @@ def append_by_day(rows: DataFrame, root: str, column: str, batch: int) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return what it then holds."""
-    replace_folder(rows.sparkSession, path, rows.write.parquet)
+    _replace(rows, path, "parquet", rows.sparkSession.read.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_report(problems: DataFrame, path: str, subject: str) -> None:
     """Replace a JSON Lines report of problems, and log a warning that points to it if there are any."""
-    replace_folder(problems.sparkSession, path, problems.write.option("ignoreNullFields", False).json)
+    _replace(problems, path, "json", problems.sparkSession.read.text)
     example = problems.sparkSession.read.text(path).first()
     if example:
         log.warning("%s are listed in %s, for example %s", subject, path, example.value)

@@ -1,12 +1,14 @@
 """The places that a mart can be published to: a folder of tables or a JDBC database."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vacancyflow.storage import materialize, replace_folder
+from vacancyflow.sinks.files import write_table
+from vacancyflow.sinks.jdbc import JdbcTarget
+from vacancyflow.versions import readable_folder
 
 
 class MartTarget(Protocol):
@@ -26,42 +28,10 @@ class FolderTarget:
     root: str
 
     def replace(self, table: str, mart: DataFrame) -> None:
-        replace_folder(mart.sparkSession, f"{self.root}/{table}", mart.write.parquet)
+        write_table(mart, f"{self.root}/{table}")
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{self.root}/{table}")
-
-
-@dataclass(frozen=True)
-class JdbcTarget:
-    """One table per mart in a database. `properties` holds the credentials and Spark's JDBC options."""
-
-    url: str
-    properties: dict[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    attempts: int = 2
-
-    def replace(self, table: str, mart: DataFrame) -> None:
-        """The old table is dropped only once the mart is computed, and the new one is counted.
-
-        A task that is lost just after its commit runs again and inserts its rows twice.
-        """
-        mart = materialize(mart)
-        expected = mart.count()
-        options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        for _ in range(self.attempts):
-            mart.write.jdbc(self.url, table, mode="overwrite", properties=options)
-            stored = self._count(mart.sparkSession, table)
-            if stored == expected:
-                return
-        raise RuntimeError(f"{table} holds {stored} rows instead of {expected}")
-
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties={"fetchsize": "10000", **self.properties}).to(schema)
-
-    def _count(self, spark: SparkSession, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted"
-        return spark.read.jdbc(self.url, counted, properties=self.properties).first()[0]
+        return spark.read.schema(schema).parquet(readable_folder(spark, f"{self.root}/{table}"))
 
 
 def mart_target(location: str, properties: dict[str, str] | None = None) -> MartTarget:

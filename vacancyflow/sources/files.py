@@ -3,17 +3,17 @@
 import re
 from collections.abc import Collection
 from datetime import date, timedelta
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
+from vacancyflow.sources.listing import listed_paths, scan_tree, tree_depth, whole_tree
 from vacancyflow.sources.tables import ANY_FILE_AGE, empty_table
-from vacancyflow.storage import glob, hidden_folders
+from vacancyflow.storage import glob
+from vacancyflow.versions import interrupted_folders, readable_folder
 
 # Shared by writer and reader, so that padding, quotes, backslashes and line breaks survive.
 CSV_DIALECT = {
@@ -25,6 +25,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How deep a new folder with a leading underscore may lie and still wake a running stream.
+WATCHED_DEPTH = 4
+
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -58,37 +61,26 @@ def dump_glob(first: date | None = None, last: date | None = None) -> str:
     return "{" + ",".join(map(str, days)) + "}_vacancies.json"
 
 
-def _literally(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
-
-
 def read_collector_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
     """The files under `root`, at any depth, in the layout of the `dump_files` table.
 
-    Only files whose name matches the glob `names` are opened, each by one task and up to 2 GB. Spark lists files
-    of no bytes but does not scan them, so they are added, with a null `modified_at`.
+    Only files whose name matches the glob `names` are opened, each by one task and up to 2 GB, and a filter on
+    `modified_at` opens no others. Files of no bytes have a null `modified_at`.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    scanned = reader.load([root, *map(_literally, hidden_folders(spark, root))])
-    paths = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in scanned.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    blank = listed.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
+    scanned = scan_tree(spark, spark.read.format("binaryFile"), root, names)
+    blank = listed_paths(scanned).join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
     return _as_dump_files(scanned).unionByName(blank, allowMissingColumns=True)
 
 
 def stream_collector_files(spark: SparkSession, root: str) -> DataFrame:
     """The dumps under `root` as they arrive. A collector must move a finished file into place.
 
-    Folders whose name begins with an underscore are followed if they exist at the start. Files of no bytes are
-    passed over; `read_collector_files` finds them.
+    Spark expands the pattern anew on every trigger, so it follows the folders that appear while the stream runs.
+    A file of no bytes starts a batch but is no row of it; `streaming.records.FolderIngestion` looks after those.
     """
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=dump_glob(), **ANY_FILE_AGE)
-    if hidden := hidden_folders(spark, root):
-        (top,) = glob(spark, root)
-        below = [_literally(path.removeprefix(f"{top}/")) for path in hidden]
-        root = f"{top}/{{{','.join(['[^_.]*', *below])}}}"
-    return _as_dump_files(reader.load(root))
+    return _as_dump_files(reader.load(whole_tree(root, max(WATCHED_DEPTH, tree_depth(spark, root)))))
 
 
 def read_rate_file(spark: SparkSession, path: str, rate_date: date) -> DataFrame:
@@ -108,11 +100,17 @@ def stored_dates(spark: SparkSession, root: str, column: str) -> set[date]:
 
 
 def read_dumps(spark: SparkSession, root: str, column: str, days: Collection[date] | None = None) -> DataFrame:
-    """Stored dumps as (`column`, `record`), each record whole as JSON text; `days` picks folders."""
+    """Stored dumps as (`column`, `record`), each record whole as JSON text; `days` picks folders.
+
+    A day that is halfway through being replaced is read as it was before.
+    """
     schema = f"record string, {column} date"
-    if not stored_dates(spark, root, column):
-        return empty_table(spark, schema).select(column, "record")
-    dumps = spark.read.schema(schema).text(root, lineSep="\n").select(column, "record")
+    reader = spark.read.schema(schema).option("lineSep", "\n")
+    stored = reader.text(root) if stored_dates(spark, root, column) else empty_table(spark, schema)
+    dumps = stored.select(column, "record")
+    for folder in interrupted_folders(spark, root):
+        day = F.lit(date.fromisoformat(folder.name.removeprefix(f"{column}=")))
+        dumps = dumps.union(spark.read.text(folder.readable(), lineSep="\n").select(day, "value"))
     return dumps if days is None else dumps.where(on_days(column, days))
 
 
@@ -144,7 +142,7 @@ def read_cleaned(spark: SparkSession, path: str, file_format: str = "csv", filed
     does a damaged line.
     """
     schema = schemas.CLEANED if filed_by is None else schemas.dated(schemas.CLEANED, filed_by)
-    reader = spark.read.format(file_format).schema(schema)
+    reader, path = spark.read.format(file_format).schema(schema), readable_folder(spark, path)
     if file_format != "csv":
         return reader.load(path).select(schema.names)
     rows = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").load(path)

@@ -1,9 +1,7 @@
 """Shared working storage, and listings on any file system that Hadoop can reach."""
 
-import itertools
+import re
 import uuid
-from collections.abc import Callable
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,68 +46,90 @@ def store_pass(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _locate(spark: SparkSession, path: str):
+class Passes:
+    """Stores one intermediate table after another like `store_pass`, and gives up each when the next is stored.
+
+    As a context it also gives up the last at the end. Only the folders that it made itself are removed.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._held: tuple[SparkSession, str] | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which may derive from the table before. That one must not be read afterwards."""
+        spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, self._purpose)
+        rows.write.parquet(folder)
+        self._release()
+        self._held = spark, folder
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def _release(self) -> None:
+        if self._held:
+            files, location = locate(*self._held)
+            files.delete(location, True)
+            self._held = None
+
+    def __enter__(self) -> "Passes":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release()
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its object for the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def literally(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    files, location = locate(spark, path)
+    return files.exists(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob."""
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
-def hidden_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders at any depth under `root` that Spark's readers pass over for their leading underscore."""
-    files, found = _locate(spark, root)[0], []
-    for depth in itertools.count():
-        level = root.rstrip("/") + "/*" * depth
-        if not files.globStatus(_locate(spark, f"{level}/*")[1]):
-            return found
-        hidden = files.globStatus(_locate(spark, f"{level}/_*")[1])
-        paths = (status.getPath() for status in hidden if status.isDirectory())
-        found += [path.toString() for path in paths if "=" not in path.getName()]
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a Hadoop glob matches anything. The paths stay in the JVM."""
+    files, location = locate(spark, pattern)
+    return bool(files.globStatus(location))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.create(location).close()
 
 
-def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Have `write` fill a new folder, and put that in the place of `path` only once it is complete.
-
-    The previous content is not deleted. It moves to the folder `.replaced` beside `path`.
-    """
-    files, target = _locate(spark, path)
-    target = files.makeQualified(target)
-    parent, version = target.getParent().toString(), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    staged = _locate(spark, f"{parent}/.staged-{version}")[1]
-    previous = _locate(spark, f"{parent}/.replaced/{target.getName()}-{version}")[1]
-    try:
-        write(staged.toString())
-        files.mkdirs(staged)
-        existed = files.exists(target)
-        if existed and not (files.mkdirs(previous.getParent()) and files.rename(target, previous)):
-            raise OSError(f"could not set {path} aside")
-        if not files.rename(staged, target):
-            if existed:
-                files.rename(previous, target)
-            raise OSError(f"could not move the new {path} into place")
-    finally:
-        files.delete(staged, True)
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that is free."""
+    files, destination = locate(spark, target)
+    # Hadoop would move the source into a target that exists.
+    is_free = not files.exists(destination) and files.mkdirs(destination.getParent())
+    if not (is_free and files.rename(locate(spark, source)[1], destination)):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isFile(location)
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that holds the source or lies inside it, since writing would damage the input."""
-    located = (_locate(spark, path) for path in (source, target))
+    located = (locate(spark, path) for path in (source, target))
     first, second = (files.makeQualified(location).toString().rstrip("/") + "/" for files, location in located)
     if first.startswith(second) or second.startswith(first):
         raise OverlapError(f"the target {target} must lie outside the source {source}")

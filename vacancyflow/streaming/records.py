@@ -1,6 +1,6 @@
 """Landing, cleaning and pricing records as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -10,9 +10,11 @@ from vacancyflow.jobs.ingestion import sound_records
 from vacancyflow.operators.cleaning import clean_with_fingerprints
 from vacancyflow.operators.dump_files import dated_dumps
 from vacancyflow.operators.marts import MART_KEYS, salary_and_demand
-from vacancyflow.sinks.batches import KeyedTable
-from vacancyflow.sinks.files import append_by_day
-from vacancyflow.sources.files import read_appended
+from vacancyflow.operators.skew import Lookup
+from vacancyflow.sinks.batches import AppendTable, KeyedTable
+from vacancyflow.sinks.files import append_by_day, write_report
+from vacancyflow.sources.files import dump_glob, read_appended, read_collector_files, stream_collector_files
+from vacancyflow.storage import materialize
 from vacancyflow.streaming.runner import StreamJob, each_batch, upserts_into
 
 
@@ -25,7 +27,7 @@ class DumpIngestion(StreamJob):
         return {"landed": each_batch(dated_dumps(stream), self._land)}
 
     def _land(self, dumps: DataFrame, batch: int) -> None:
-        records = sound_records(dumps, f"{self.root}/corrupt/batch={batch}")
+        records = sound_records(dumps, f"{self.root}/corrupt/batch={batch}").drop("position")
         append_by_day(records, f"{self.root}/landed", "dump_date", batch)
 
     def read(self) -> DataFrame:
@@ -40,6 +42,51 @@ class DumpIngestion(StreamJob):
         )
 
 
+class FolderIngestion(DumpIngestion):
+    """`DumpIngestion` for the collectors' real folders, which loses no file that Spark's stream passes over.
+
+    The stream offers a path once, and not at all if the file then has no bytes. So every batch also lists the
+    folders and holds them against a ledger of the paths that were taken. Files of no bytes are listed in `blank`
+    under the root, and land with the first batch after they have been filled.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, source: str):
+        super().__init__(spark, root)
+        self._source = source
+        self._ledger = AppendTable(spark, f"{root}/taken", "path string")
+
+    def arrivals(self) -> DataFrame:
+        """The stream to start or run this job on."""
+        return stream_collector_files(self.spark, self._source)
+
+    def _taken(self, batch: int) -> DataFrame:
+        """The paths of earlier batches. If those were landed without a ledger, it is opened with their paths."""
+        if batch and not self._ledger.batches():
+            landed = read_appended(self.spark, f"{self.root}/landed", StructType.fromDDL("path string, batch int"))
+            self._ledger.write(landed.where(F.col("batch") < batch).select("path").distinct(), batch - 1)
+        return self._ledger.read(before=batch)
+
+    def _land(self, dumps: DataFrame, batch: int) -> None:
+        present = dated_dumps(read_collector_files(self.spark, self._source, dump_glob()))
+        untaken = materialize(present.select("path", "modified_at").join(self._taken(batch), "path", "left_anti"))
+        write_report(untaken.where("modified_at IS NULL").select("path"), f"{self.root}/blank", "dumps of no bytes")
+
+        due = untaken.where("modified_at IS NOT NULL")
+        new = Lookup.stored(due.select("path")).matching(dumps)
+        overlooked = Lookup.of(due.join(dumps.select("path"), "path", "left_anti"))
+        if overlooked.row_count:
+            # Files of other times are then not even opened.
+            times = overlooked.table.selectExpr("unix_micros(min(modified_at))", "unix_micros(max(modified_at))")
+            of_those_times = present.where(F.col("modified_at").between(*(_instant(it) for it in times.first())))
+            new = new.unionByName(overlooked.matching(of_those_times))
+        super()._land(new, batch)
+        self._ledger.write(due.select("path"), batch)
+
+
+def _instant(microseconds: int) -> Column:
+    return F.timestamp_micros(F.lit(microseconds))
+
+
 class ContinuousCleaning(StreamJob):
     """Appends each record to the cleaned table once per dump that holds it."""
 

@@ -10,7 +10,8 @@ from vacancyflow.schemas import SchemaError
 from vacancyflow.session import defaults
 from vacancyflow.sinks.batches import KeyedTable
 from vacancyflow.sources.tables import empty_table
-from vacancyflow.storage import glob, replace_folder
+from vacancyflow.storage import glob
+from vacancyflow.versions import replace_folder
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as changes.
 _STATE_DEFAULTS = {
