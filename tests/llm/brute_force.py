@@ -163,3 +163,18 @@ def trie_nodes(paths: dict[int, tuple]) -> list[tuple]:
         return keys[0], len(node), parent, len(keys), len(children[node]), leaves[node], savings[node], ends
 
     return sorted((described(node, keys) for node, keys in members.items()), key=repr)
+
+
+def shared_bytes(texts: list[str | None], length: int) -> list[int]:
+    """Per text, how many bytes lie in a string that another text holds too."""
+    encoded = [(text or "").encode() for text in texts]
+    strings = [[hash(data[i : i + length]) for i in range(len(data) - length + 1)] for data in encoded]
+    holders = Counter(string for of_text in strings for string in set(of_text))
+    counts = []
+    for data, of_text in zip(encoded, strings):
+        shared = np.zeros(len(data), bool)
+        for i, string in enumerate(of_text):
+            if holders[string] > 1:
+                shared[i : i + length] = True
+        counts.append(int(shared.sum()))
+    return counts

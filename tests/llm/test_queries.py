@@ -119,7 +119,9 @@ def test_repeated_bytes(spark, data_dir, texts):
         key: (size, size - len(kept), spans, brute_force.sha256(kept))
         for key, size, (kept, spans) in zip(texts, sizes, brute_force.kept_bytes(list(texts.values()), 400))
     }
-    assert by_id(queries.repeated_bytes(spark, data_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    found = by_id(queries.repeated_bytes(spark, data_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_shared")
+    assert {key: row[:4] for key, row in found.items()} == expected
+    assert [found[key][4] for key in texts] == brute_force.shared_bytes(list(texts.values()), 200)
 
 
 def test_near_duplicate_groups(spark, data_dir, texts):

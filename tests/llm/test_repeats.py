@@ -67,6 +67,19 @@ def test_bytes_go_as_brute_force_says_however_anchors_are_split(spark, length, p
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize(("length", "passage", "part_segments"), [(400, 200, 32), (400, 200, 2), (60, 17, 4)])
+def test_shorter_passages_of_other_documents_are_reported_and_stay(spark, length, passage, part_segments):
+    refrain = prose(22, 45)
+    rows = odd_documents() + crowded_documents() + [(90, f"{refrain}\n" * 9), (91, f"{prose(23, 80)} " * 2)]
+    docs, texts = documents(spark, rows), [text for _, text in rows]
+    result = remove_repeated_bytes(docs, length, "doc_id", "text", 20_000, part_segments, passage).collect()
+    found = [(row.doc_id, (bytes(row.kept), len(row.removed)), row.n_shared) for row in result]
+    keys = [key for key, _ in rows]
+    expected = zip(keys, brute_force.kept_bytes(texts, length), brute_force.shared_bytes(texts, passage))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert all(row.n_shared == sum(span.end - span.start for span in row.shared) for row in result)
+
+
 def test_a_repeat_needs_the_full_length_within_one_text(spark):
     long, short = prose(30, 99).replace("é", "e")[:400], prose(31, 99).replace("é", "e")[:399]
     texts = [f"1{long}2", f"3{long}4", f"5{short}6", f"7{short}8", long[:200], long[200:], "z" * 400, "y" * 401]

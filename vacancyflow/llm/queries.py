@@ -14,7 +14,7 @@ from vacancyflow.llm.prefix_trie import PrefixTrie, ending_digests
 from vacancyflow.llm.quality_classifier import QualityClassifier
 from vacancyflow.llm.quality_rules import BASE_RULES, assess_quality
 from vacancyflow.llm.substring_dedup import remove_repeated_windows
-from vacancyflow.llm.suffix_dedup import remove_repeated_bytes
+from vacancyflow.llm.suffix_dedup import MIN_PASSAGE_BYTES, remove_repeated_bytes
 from vacancyflow.llm.tokens import tokenize
 from vacancyflow.llm.whitening import Whitening
 from vacancyflow.sources.tables import table_path
@@ -102,13 +102,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes go because they lie in a 400-byte string that occurs again."""
-    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+    """Per document, how many bytes go because they lie in a 400-byte string that occurs again.
+
+    `n_shared` also counts shorter passages, from 200 bytes, if another document holds them.
+    """
+    return remove_repeated_bytes(_documents(spark, data_dir), passage_length=MIN_PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_shared",
     )
 
 

@@ -9,9 +9,13 @@ Here a window is a string of the least length that counts as a repeat, and a pro
 3. A suffix array over the segments of one anchor puts equal windows side by side, and their bytes are compared.
 4. An anchor with many segments is dealt into parts. Each part's suffix array leaves one digest per distinct
    window, and an aggregation of those finds the windows that are alone in all parts.
+
+Strings of two lengths can be looked for at once. The shorter is then the window, segments carry enough text for the
+longer, and the same suffix arrays serve both.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +41,8 @@ from vacancyflow.llm.blocks import BLOCK_BYTES, SUM, Block, Corpus, Marks, span_
 from vacancyflow.llm.suffix_array import suffix_arrays
 
 MIN_REPEAT_BYTES = 400
+# Fifty words of three letters with their spaces, so that any longer passage of prose is found.
+MIN_PASSAGE_BYTES = 200
 PART_SEGMENTS = 32
 
 _SEGMENT_WINDOWS = 2048
@@ -44,9 +50,22 @@ _TEXT_BYTES_PER_SHARD = 12 * 1024 * 1024
 _SORTED_BYTES_AT_ONCE = 1024 * 1024
 _CACHE_FRIENDLY = 32 * 1024
 
-_SEGMENTS = "part long, split boolean, address long, segment binary"
-_FINDINGS = "digest binary, copies long, address long, windows long"
-_RESULT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
+_SEGMENTS = "part long, split boolean, address long, origin long, windows long, segment binary"
+_FINDINGS = "rule long, digest binary, copies long, witness long, address long, windows long"
+_SPANS = "array<struct<start: long, end: long>>"
+_RESULT = f"doc_id long, n_bytes long, n_removed long, removed {_SPANS}, kept binary"
+
+# In place of a witness, for a string that has several.
+_SEVERAL = -1
+_EXTREMES = ("min", "max")
+
+
+class _Rule(NamedTuple):
+    """A string of `length` bytes repeats if it has two witnesses: two places or, with `across`, two documents."""
+
+    name: str
+    length: int
+    across: bool
 
 
 class _Anchors(NamedTuple):
@@ -66,10 +85,12 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Windows:
-    """The part of the search that runs inside tasks, for windows of `length` bytes."""
+    """The part of the search that runs inside tasks, for windows as long as the shortest of the `rules`."""
 
-    def __init__(self, length: int, part_segments: int):
-        self.length, self.part_segments = length, part_segments
+    def __init__(self, rules: Sequence[_Rule], part_segments: int):
+        self.rules, self.part_segments = rules, part_segments
+        self.length = length = min(rule.length for rule in rules)
+        self.reach = max(rule.length for rule in rules)
         self.probe = (length + 1) // 2
         self.gram = 8 << max(0, int(math.log2(length / 48)))
         self.grams_per_probe = self.probe - self.gram + 1
@@ -95,7 +116,7 @@ class _Windows:
         starts, lengths = runs_from(opens)
         inside = starts < probe_ends[owners(block.offsets, starts)]
         runs = _Anchors(anchors[starts[inside]], starts[inside], lengths[inside])
-        return Marks(runs.keys, runs.keys, [-(-runs.lengths // self.grams_per_probe)]), runs
+        return Marks(runs.keys, scrambled(runs.keys), [-(-runs.lengths // self.grams_per_probe)]), runs
 
     def segments(self, block: Block, runs: _Anchors, totals: np.ndarray) -> pa.Table:
         """The windows whose probes all occur elsewhere, as segments, each addressed to a part of its anchor."""
@@ -109,76 +130,39 @@ class _Windows:
         unbroken = probes[self.probes_per_window - 1 :] - probes[: len(least)] == self.probes_per_window - 1
         windows, least = probes[: len(least)][unbroken], least[unbroken]
 
-        opens = changes(least) | changes(windows - np.arange(len(windows)))
+        stretch_opens = changes(windows - np.arange(len(windows)))
+        stretch_starts, stretch_lengths = runs_from(stretch_opens)
+        opens = changes(least) | stretch_opens
         run_starts, run_lengths = runs_from(opens)
         opens[ranges(np.zeros_like(run_starts), run_lengths) % _SEGMENT_WINDOWS == 0] = True
         firsts, counts = runs_from(opens)
         anchor, starts = least[firsts], windows[firsts]
         addresses = block.addresses(starts)
         salt = scrambled(addresses.view(np.uint64)) % parts[anchor].astype(np.uint64)
-        ends = starts + counts + self.length - 1
+        # A longer string can repeat only as far as its windows do.
+        stretch_ends = windows[stretch_starts + stretch_lengths - 1] + self.length
+        ends = np.minimum(starts + counts + self.reach - 1, stretch_ends[owners(stretch_starts, firsts)])
         return pa.table(
             {
                 "part": (scrambled(keys[anchor]) + salt).view(np.int64),
                 "split": parts[anchor] > 1,
                 "address": addresses,
+                "origin": block.addresses(owners(block.offsets, starts)),
+                "windows": counts,
                 "segment": pa.array([block.data[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
             }
         )
 
-    def _equal_classes(
-        self, data: np.ndarray, segment_offsets: np.ndarray, part_offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """All windows in suffix order within their part, and which of them differ from the one before."""
-        suffixes = suffix_arrays(data, part_offsets)
-        windows = suffixes[covered(len(data), segment_offsets[:-1], segment_offsets[1:] - self.length + 1)[suffixes]]
-        content = sliding(data, f"S{self.length}")
-        differs = np.ones(len(windows), bool)
-        for first in range(0, len(windows), _CACHE_FRIENDLY):
-            neighbours = content[windows[first : first + _CACHE_FRIENDLY + 1]]
-            differs[first + 1 : first + _CACHE_FRIENDLY + 1] = neighbours[1:] != neighbours[:-1]
-        return windows, differs | changes(owners(part_offsets, windows))
-
-    def _search(self, distinct: pa.Table) -> list[pa.Table]:
-        """Findings for whole parts, given as their distinct segments with the addresses of all copies."""
-        data, offsets = unpack(distinct["segment"])
-        split = distinct["split_any"].to_numpy()
-        address_lists = distinct["address_list"].combine_chunks()
-        addresses, copies = address_lists.flatten().to_numpy(), address_lists.value_lengths().to_numpy()
-        first_copy = offsets_of(copies)
-        part_offsets = np.append(offsets[:-1][changes(distinct["part"].to_numpy())], len(data))
-
-        windows, differs = self._equal_classes(data, offsets, part_offsets)
-        segment = owners(offsets, windows)
-        firsts, sizes = runs_from(differs)
-        occurrences = np.add.reduceat(copies[segment].astype(np.int64), firsts)
-        # In a split anchor every window is presumed to repeat, until its digest turns out to be alone.
-        repeated = np.zeros(len(data), bool)
-        repeated[windows] = (occurrences > 1).repeat(sizes) | split[segment]
-        starts, ends = true_spans(repeated, offsets)
-        owner = owners(offsets, starts)
-        runs = addresses[ranges(first_copy[owner], copies[owner])] + (starts - offsets[owner]).repeat(copies[owner])
-        repeats = _repeated_runs(runs, (ends - starts).repeat(copies[owner]))
-
-        open_classes = split[segment[firsts]]
-        samples, owner = windows[firsts[open_classes]], segment[firsts[open_classes]]
-        content = data.data
-        digests = [xxhash.xxh3_128_digest(content[start : start + self.length]) for start in samples.tolist()]
-        sample_addresses = addresses[first_copy[owner]] + samples - offsets[owner]
-        return [repeats, _findings(pa.array(digests, pa.binary()), occurrences[open_classes], sample_addresses, 0)]
-
     def find_repeats(self, segments: pa.Table) -> pa.Table:
-        """Runs of repeated windows in one shard, and the digests of the windows of split anchors."""
-        grouped = segments.group_by(["part", "segment"], use_threads=False)
-        distinct = grouped.aggregate([("address", "list"), ("address", "count"), ("split", "any")]).sort_by("part")
+        """Runs of repeated strings in one shard, and the digests of the strings of split anchors."""
+        grouped = segments.group_by(["part", "windows", "segment"], use_threads=False)
+        extremes = [(name, extreme) for name in ("address", "origin") for extreme in ("min", "max")]
+        distinct = grouped.aggregate([("address", "list"), ("split", "any"), *extremes]).sort_by("part")
         firsts, sizes = runs_from(changes(distinct["part"].to_numpy()))
-        copies = distinct["address_count"].to_numpy()
-        # A part in which every segment has an exact copy needs no sorting.
-        undecided = np.logical_or.reduceat((copies == 1) | distinct["split_any"].to_numpy(), firsts)
-        copied = distinct.filter(~undecided.repeat(sizes))
-        windows = np.diff(unpack(copied["segment"])[1]) - self.length + 1
-        addresses = copied["address_list"].combine_chunks().flatten().to_numpy()
-        found = [_repeated_runs(addresses, windows.repeat(copied["address_count"].to_numpy()))]
+        # A part in which every segment has an exact copy in another document needs no sorting.
+        is_single = distinct["origin_min"].to_numpy() == distinct["origin_max"].to_numpy()
+        undecided = np.logical_or.reduceat(is_single | distinct["split_any"].to_numpy(), firsts)
+        found = list(_Segments(distinct.filter(~undecided.repeat(sizes))).all_repeated(self.rules))
 
         # Parts of similar size take a similar number of steps, so they are sorted side by side.
         offsets = unpack(distinct["segment"])[1]
@@ -186,38 +170,104 @@ class _Windows:
         weights = offsets[firsts + sizes] - offsets[firsts]
         order = np.argsort(weights)
         for first, last in batches_within(offsets_of(weights[order]), _SORTED_BYTES_AT_ONCE):
-            found += self._search(distinct.take(ranges(firsts[order[first:last]], sizes[order[first:last]])))
+            parts = distinct.take(ranges(firsts[order[first:last]], sizes[order[first:last]]))
+            found += _Segments(parts).search(self.rules)
         return pa.concat_tables(found)
 
     def cut(self, block: Block, findings: pa.Table) -> pa.Table:
-        """Cut out what the repeated windows cover. A finding without windows clears the one at its address."""
-        starts, windows = findings["address"].to_numpy() & 0xFFFFFFFF, findings["windows"].to_numpy()
-        repeated = covered(len(block.data), starts, starts + windows)
-        repeated[starts[windows == 0]] = False
-        starts, ends = true_spans(repeated, block.offsets)
-        removed = covered(len(block.data), starts, ends + self.length - 1)
-        starts, ends = true_spans(removed, block.offsets)
-        return pa.table(
-            {
-                "doc_id": block.ids,
-                "n_bytes": np.diff(block.offsets),
-                "n_removed": np.diff(offsets_of(ends - starts)[np.searchsorted(starts, block.offsets)]),
-                "removed": span_lists(starts, ends, block.offsets),
-                "kept": block.without(removed),
-            }
-        )
-
-
-def _findings(
-    digests: pa.Array, copies: np.ndarray | int, addresses: np.ndarray, windows: np.ndarray | int
-) -> pa.Table:
-    columns = {"copies": copies, "address": addresses, "windows": windows}
-    numbers = {name: np.broadcast_to(values, len(digests)).astype(np.int64) for name, values in columns.items()}
-    return pa.table({"digest": digests, **numbers})
-
+        """The spans that each rule's repeated strings cover, and the texts without those of the first rule."""
+        columns = {"doc_id": block.ids, "n_bytes": np.diff(block.offsets)}
+        for number, rule in enumerate(self.rules):
+            flagged = _covered_bytes(block, findings.filter(findings["rule"].to_numpy() == number), rule.length)
+            starts, ends = true_spans(flagged, block.offsets)
+            columns[f"n_{rule.name}"] = np.diff(offsets_of(ends - starts)[np.searchsorted(starts, block.offsets)])
+            columns[rule.name] = span_lists(starts, ends, block.offsets)
+            if number == 0:
+                columns["kept"] = block.without(flagged)
+        return pa.table(columns)
+
+
+class _Segments:
+    """The distinct segments of whole parts, end to end, each with the addresses of all its copies."""
+
+    def __init__(self, distinct: pa.Table):
+        self._table = distinct
+        self._data, self._offsets = unpack(distinct["segment"])
+        address_lists = distinct["address_list"].combine_chunks()
+        self._addresses, self._copies = address_lists.flatten().to_numpy(), address_lists.value_lengths().to_numpy()
+
+    def _string_counts(self, rule: _Rule) -> np.ndarray:
+        """How many of each segment's windows begin a string of the rule's length."""
+        return np.clip(np.diff(self._offsets) - rule.length + 1, 0, self._table["windows"].to_numpy())
+
+    def _runs(self, rule: int, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Runs of repeated strings, as findings for every copy of their segments."""
+        segment = owners(self._offsets, starts)
+        copies = self._copies[segment]
+        copy_starts = self._addresses[ranges(offsets_of(self._copies)[segment], copies)]
+        addresses = copy_starts + (starts - self._offsets[segment]).repeat(copies)
+        return _findings(rule, pa.nulls(len(addresses), pa.binary()), 1, 0, addresses, counts.repeat(copies))
+
+    def all_repeated(self, rules: Sequence[_Rule]) -> Iterator[pa.Table]:
+        """Findings for segments that are known to repeat."""
+        for number, counts in enumerate(map(self._string_counts, rules)):
+            yield self._runs(number, self._offsets[:-1][counts > 0], counts[counts > 0])
+
+    def _differs(self, strings: np.ndarray, length: int) -> np.ndarray:
+        content = sliding(self._data, f"S{length}")
+        differs = np.ones(len(strings), bool)
+        for first in range(0, len(strings), _CACHE_FRIENDLY):
+            neighbours = content[strings[first : first + _CACHE_FRIENDLY + 1]]
+            differs[first + 1 : first + _CACHE_FRIENDLY + 1] = neighbours[1:] != neighbours[:-1]
+        return differs
 
-def _repeated_runs(addresses: np.ndarray, windows: np.ndarray) -> pa.Table:
-    return _findings(pa.nulls(len(addresses), pa.binary()), 1, addresses, windows)
+    def search(self, rules: Sequence[_Rule]) -> Iterator[pa.Table]:
+        """Findings from each part's suffix array, in which equal strings of any length stand side by side."""
+        data, offsets, split = self._data, self._offsets, self._table["split_any"].to_numpy()
+        part_offsets = np.append(offsets[:-1][changes(self._table["part"].to_numpy())], len(data))
+        suffixes = suffix_arrays(data, part_offsets)
+        for number, rule in enumerate(rules):
+            strings = suffixes[covered(len(data), offsets[:-1], offsets[:-1] + self._string_counts(rule))[suffixes]]
+            firsts, sizes = runs_from(self._differs(strings, rule.length) | changes(owners(part_offsets, strings)))
+            segment = owners(offsets, strings)
+            places = [self._table[f"address_{it}"].to_numpy()[segment] + strings - offsets[segment] for it in _EXTREMES]
+            origins = [self._table[f"origin_{it}"].to_numpy()[segment] for it in _EXTREMES]
+            least, greatest = origins if rule.across else places
+            witnesses = np.minimum.reduceat(least, firsts)
+            witnesses[witnesses != np.maximum.reduceat(greatest, firsts)] = _SEVERAL
+            # In a split anchor every string is presumed to repeat, until its digest turns out to have one witness.
+            repeated = np.zeros(len(data), bool)
+            repeated[strings] = (witnesses == _SEVERAL).repeat(sizes) | split[segment]
+            starts, ends = true_spans(repeated, offsets)
+            yield self._runs(number, starts, ends - starts)
+
+            is_open, content = split[segment[firsts]], data.data
+            samples = strings[firsts[is_open]].tolist()
+            digests = pa.array([xxhash.xxh3_128_digest(content[at : at + rule.length]) for at in samples], pa.binary())
+            copies = np.add.reduceat(self._copies[segment].astype(np.int64), firsts)
+            addresses = places[0][firsts] * (witnesses != _SEVERAL)
+            yield _findings(number, digests, copies[is_open], witnesses[is_open], addresses[is_open], 0)
+
+
+def _findings(rule: int, digests: pa.Array, *numbers: np.ndarray | int) -> pa.Table:
+    rules, *columns = (np.broadcast_to(values, len(digests)).astype(np.int64) for values in (rule, *numbers))
+    return pa.table([rules, digests, *columns], ["rule", "digest", "copies", "witness", "address", "windows"])
+
+
+def _covered_bytes(block: Block, findings: pa.Table, length: int) -> np.ndarray:
+    """Whether each byte lies in a repeated string. A finding without windows clears the string at its address."""
+    starts, windows = findings["address"].to_numpy() & 0xFFFFFFFF, findings["windows"].to_numpy()
+    repeated = covered(len(block.data), starts, starts + windows)
+    repeated[starts[windows == 0]] = False
+    # A string that only one document holds is cleared wherever that document repeats it.
+    recurring, content = starts[(windows == 0) & (findings["copies"].to_numpy() > 1)], block.data.data
+    digests = {xxhash.xxh3_128_digest(content[at : at + length]) for at in recurring.tolist()}
+    rows = np.unique(owners(block.offsets, recurring))
+    places = ranges(block.offsets[rows], np.diff(block.offsets)[rows])
+    for at in places[repeated[places]].tolist():
+        repeated[at] = xxhash.xxh3_128_digest(content[at : at + length]) not in digests
+    starts, ends = true_spans(repeated, block.offsets)
+    return covered(len(block.data), starts, ends + length - 1)
 
 
 def remove_repeated_bytes(
@@ -227,6 +277,7 @@ def remove_repeated_bytes(
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
     part_segments: int = PART_SEGMENTS,
+    passage_length: int | None = None,
 ) -> DataFrame:
     """Remove each byte of every string of `min_length` bytes that also starts anywhere else in the corpus.
 
@@ -235,23 +286,36 @@ def remove_repeated_bytes(
     occurrences go, also overlapping ones within one text. Strings are judged on the input and never cross
     from one text into another.
 
-    A null text is empty, and a shorter text loses nothing. Ids are only passed on, so they may be null or
-    repeat; a repeated row is a second occurrence of its text. Other columns are ignored, and no rows give no
-    rows. `block_bytes` and `part_segments` size the tasks and do not change the result.
+    A quotation is often too short to be removed. With `passage_length`, `n_shared` and the spans `shared` also
+    report the bytes in strings of that length that another row holds too. They change nothing in `kept`.
+
+    A null text is empty, and a shorter text loses nothing. A very long one is searched whole, by one task. Ids are
+    only passed on, so they may be null or repeat; a repeated row is a second occurrence of its text. Other columns
+    are ignored, and no rows give no rows. `block_bytes` and `part_segments` size the tasks and do not change the
+    result.
     """
-    if min_length < 16:
-        raise ValueError("min_length must be at least 16 bytes")
-    search = _Windows(min_length, part_segments)
+    rules, schema = [_Rule("removed", min_length, across=False)], _RESULT
+    if passage_length is not None:
+        rules.append(_Rule("shared", passage_length, across=True))
+        schema += f", n_shared long, shared {_SPANS}"
+    if any(rule.length < 16 for rule in rules):
+        raise ValueError("a repeat must be at least 16 bytes long")
+    search = _Windows(rules, part_segments)
     corpus = Corpus.of(docs, key, text, block_bytes)
-    segments = corpus.tally(search.mark, [SUM], search.segments, _SEGMENTS, max(1, search.grams_per_probe // 2))
+    # Short keys suffice: an anchor that shares its count with another only sends a few more segments.
+    bytes_per_anchor = max(1, search.grams_per_probe // 2)
+    segments = corpus.tally(search.mark, [SUM], search.segments, _SEGMENTS, bytes_per_anchor, np.uint32)
 
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, corpus.byte_count // _TEXT_BYTES_PER_SHARD)
     sharded = segments.withColumn("shard", F.pmod("part", F.lit(shards)))
     by_shard = sharded.repartition(max(corpus.partitions, shards), "shard").groupBy("shard")
     findings = by_shard.applyInArrow(lambda shard: search.find_repeats(shard), _FINDINGS)
     # A run has no digest and stays a group of its own.
-    merged = findings.groupBy("digest", F.when(F.isnull("digest"), F.col("address"))).agg(
-        F.sum("copies").alias("copies"), F.min("address").alias("address"), F.min("windows").alias("windows")
+    merged = findings.groupBy("rule", "digest", F.when(F.isnull("digest"), F.col("address"))).agg(
+        F.sum("copies").alias("copies"),
+        F.min("address").alias("address"),
+        F.min("windows").alias("windows"),
+        F.expr(f"min(witness) = max(witness) AND min(witness) != {_SEVERAL} AS stands"),
     )
-    final = merged.where("copies = 1").selectExpr("int(shiftright(address, 32)) AS block", "address", "windows")
-    return corpus.receive(final, search.cut, _RESULT)
+    final = merged.where("stands").select("rule", "copies", "address", "windows")
+    return corpus.receive(final.withColumn("block", F.shiftright("address", 32).cast("int")), search.cut, schema)
