@@ -1,10 +1,13 @@
 """Each stream ends with the rows of its SQL definition, however its input arrives and whenever it stops."""
 
+import re
+from datetime import timedelta
+
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tests import awkward
-from tests.builders import MONDAY, side_by_side, tuples, vacancy, write_parquet
+from tests.builders import MONDAY, frame, side_by_side, tuples, vacancy, write_parquet
 from tests.comparison import assert_same_table, run_sql
 from vacancyflow.plans import inputs
 from vacancyflow.plans.catalog import sql_definitions
@@ -14,6 +17,7 @@ from vacancyflow.streaming.closures import ClosedVacancies
 from vacancyflow.streaming.publications import EmployerSessions, HourlyPublications, SlidingDemand
 from vacancyflow.streaming.records import ContinuousCleaning, DumpIngestion, SalaryMartStream
 from vacancyflow.streaming.searches import SearchFailures, SearchProgress
+from vacancyflow.streaming.spells import Spells
 
 SQL = sql_definitions()
 JOBS = {
@@ -100,6 +104,28 @@ def test_stale_rows_are_set_aside_whole(spark, finished, awkward_dir):
     assert_same_table(stale.select("id", "dump_date").toArrow(), expected)
 
 
+def test_a_spell_stays_one_row_and_a_batch_asks_only_for_recent_ones(spark, tmp_path, capsys):
+    def days(*offsets):
+        return frame(spark, [("a", MONDAY + timedelta(offset)) for offset in offsets], "id string, day date")
+
+    def stored():
+        return [((first - MONDAY).days, (last - MONDAY).days) for _, first, last in sorted(tuples(spells.read()))]
+
+    spells = Spells(spark, str(tmp_path), ("id",), gap=7)
+    spells.extend(days(*range(40), 53, 100), 0)
+    assert stored() == [(0, 39), (53, 53), (100, 100)]
+    spells.extend(days(46, 20, 108), 1)
+    assert stored() == [(0, 53), (100, 100), (108, 108)]
+
+    recent = spells.near(days(109), 2)
+    recent.explain("formatted")
+    pushed = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert pushed and all(f"GreaterThanOrEqual(last_day,{MONDAY + timedelta(102)})" in line for line in pushed)
+    assert recent.count() == 1
+    with pytest.raises(SchemaError, match="start a new folder"):
+        spells.extend(days(109), 5)
+
+
 def test_a_job_that_has_seen_nothing_has_an_empty_result(spark, tmp_path):
     for kind in (DumpIngestion, SlidingDemand):
         assert tuples(kind(spark, str(tmp_path)).read()) == []

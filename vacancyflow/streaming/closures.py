@@ -1,65 +1,43 @@
 """Vacancies that have left the dumps."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vacancyflow.operators.sightings import identified
-from vacancyflow.sinks.batches import AppendTable, KeyedTable
-from vacancyflow.streaming.dates import extend_dates
+from vacancyflow.sinks.batches import AppendTable
 from vacancyflow.streaming.runner import StreamJob, each_batch
+from vacancyflow.streaming.spells import Spells
 
 ABSENT_DAYS = 7
 
 
-def _closures(dates: str, horizon: date | None) -> Column:
-    """The closures in a sorted array of sightings, when the latest dump is that of `horizon`."""
-    fields = f"day AS last_seen, day + {ABSENT_DAYS} AS closed_on, get({dates}, place + 1) AS reopened_on"
-    sightings = F.expr(f"transform({dates}, (day, place) -> struct({fields}))")
-    reached = F.lit(horizon).cast("date")
-    return F.filter(
-        sightings, lambda it: (it.closed_on <= reached) & (it.reopened_on.isNull() | (it.reopened_on > it.closed_on))
-    )
-
-
 class ClosedVacancies(StreamJob):
     """Declares a vacancy closed once seven calendar days of dumps have passed without it.
 
-    A batch revisits the ids that it holds, whose closures a late dump may disprove, and the ids whose seven
-    days it completes.
+    Each stretch of sightings without such a pause is stored as one row. Its end is a closure as soon as the latest
+    dump is seven days past it, and a late dump withdraws a closure by joining two stretches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._horizons = AppendTable(spark, f"{root}/horizons", "day date")
-        self._sightings = AppendTable(
-            spark, f"{root}/sightings", "id string, day date", lookup_by=("id",), sort_by=("day",)
-        )
-        schema = "id string, last_seen date, closed_on date, reopened_on date"
-        self._closed = KeyedTable(spark, f"{root}/closures", schema, ("id", "last_seen"))
+        self._spells = Spells(spark, f"{root}/spells", ("id",), ABSENT_DAYS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"closures": each_batch(stream.selectExpr("id", "dump_date AS day"), self._apply)}
 
-    def _horizon(self, before: int) -> date | None:
-        return self._horizons.read(before).agg(F.max("day")).first()[0]
-
     def _apply(self, rows: DataFrame, batch: int) -> None:
+        self._spells.extend(identified(rows), batch)
         self._horizons.write(rows.agg(F.max("day").alias("day")), batch)
-        old_horizon, horizon = self._horizon(batch) if batch else None, self._horizon(batch + 1)
-        arrived = identified(rows)
-        if old_horizon is not None and horizon > old_horizon:
-            due = f"day > DATE'{old_horizon}' - {ABSENT_DAYS} AND day <= DATE'{horizon}' - {ABSENT_DAYS}"
-            arrived = arrived.union(self._sightings.read(batch).where(due))
-
-        vacancies = extend_dates(self._sightings, arrived, ["id"], batch)
-        both = vacancies.withColumns({"old": _closures("old_dates", old_horizon), "new": _closures("dates", horizon)})
-        declared = both.selectExpr("id", "inline(array_except(new, old))", "false AS removed")
-        disproved = "inline(filter(old, it -> NOT array_contains(new.last_seen, it.last_seen)))"
-        self._closed.upsert(declared.union(both.selectExpr("id", disproved, "true AS removed")), batch)
 
     def read(self) -> DataFrame:
         """One row per closure, with the day on which the vacancy came back, if it did."""
-        return self._closed.read()
+        horizon = self._horizons.read().agg(F.max("day")).scalar()
+        ends = self._spells.read().selectExpr(
+            "id",
+            "last_day AS last_seen",
+            f"last_day + {ABSENT_DAYS} AS closed_on",
+            "lead(first_day) OVER (PARTITION BY id ORDER BY first_day) AS reopened_on",
+        )
+        return ends.where(F.col("closed_on") <= horizon)

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vacancyflow.functions.text import filled
 from vacancyflow.operators.sightings import daily_cover, publications
-from vacancyflow.sinks.batches import AppendTable, KeyedTable
+from vacancyflow.sinks.batches import KeyedTable
 from vacancyflow.storage import materialize
-from vacancyflow.streaming.dates import extend_dates
 from vacancyflow.streaming.runner import StreamJob, each_batch, upserts_into
+from vacancyflow.streaming.spells import Spells
 
 # The crawl asks for the vacancies that were published within this many days.
 SEARCH_PERIOD_DAYS = 30
@@ -48,14 +48,13 @@ class HourlyPublications(StreamJob):
 class SlidingDemand(StreamJob):
     """Counts each region's distinct vacancies in the 30-day publication period that ends on every day.
 
-    A sliding window would hold each id 30 times. Here an id is stored once per day of publication, and a
-    batch adds the periods that its ids now fall into and did not before.
+    A sliding window would hold each id 30 times. Here an id is stored once per stretch of publications that leaves
+    no period out, and a batch adds the periods that its ids now fall into and did not before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        published = "region_name string, id string, day date"
-        self._published = AppendTable(spark, f"{root}/published", published, lookup_by=("region_name", "id"))
+        self._spells = Spells(spark, f"{root}/spells", ("region_name", "id"), SEARCH_PERIOD_DAYS)
         schema, keys = "region_name string, last_day date, vacancy_count bigint", ("region_name", "last_day")
         self._counts = KeyedTable(spark, f"{root}/counts", schema, keys, lookup_by=keys)
 
@@ -63,17 +62,11 @@ class SlidingDemand(StreamJob):
         rows = publications(stream.where(filled("area.name")), "area.name AS region_name")
         return {"counts": each_batch(rows.selectExpr("region_name", "id", "publish_day AS day"), self._apply)}
 
-    @staticmethod
-    def _periods(dates: str, weight: int) -> str:
-        """The stretches of period ends that a sorted array of dates covers; they never overlap."""
-        last_day = f"least(day + {SEARCH_PERIOD_DAYS - 1}, get({dates}, place + 1) - 1)"
-        period = f"struct(day AS first_day, {last_day} AS last_day, {weight} AS weight)"
-        return f"transform({dates}, (day, place) -> {period})"
-
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        vacancies = extend_dates(self._published, rows, ["region_name", "id"], batch).where("dates != old_dates")
-        revised = f"inline(concat({self._periods('dates', 1)}, {self._periods('old_dates', -1)}))"
-        cover = daily_cover(vacancies.selectExpr("region_name", revised), ["region_name"])
+        period_ends = self._spells.extend(rows, batch).selectExpr(
+            "region_name", "first_day", f"last_day + {SEARCH_PERIOD_DAYS - 1} AS last_day", "IF(removed, -1, 1) weight"
+        )
+        cover = daily_cover(period_ends, ["region_name"])
         gains = materialize(cover.selectExpr("region_name", "day AS last_day", "level AS gain"))
         keys = list(self._counts.keys)
         totals = gains.join(self._counts.read(batch, gains.select(keys)), keys, "left")
