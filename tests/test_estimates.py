@@ -442,6 +442,18 @@ def test_cores_that_share_most_terms_follow_the_leader_that_comparing_all_pairs_
     assert_same_rows(found, expected)
 
 
+def test_ten_times_the_cores_cost_about_ten_times_the_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(professions, "_BLOCK_CORES", 50)
+
+    def compared_pairs(cores: int) -> int:
+        terms = "stack(3, concat('tool', id DIV 4), 0.7D, concat('skill', id DIV 2), 0.65D, 'опыт', sqrt(0.0875))"
+        vectors = spark.range(cores).selectExpr("string(id) core_title", "9 core_size", f"{terms} AS (term, unit)")
+        sizes = professions._tiles(vectors).groupBy("bucket", "low", "high").count()
+        return sizes.selectExpr("sum(count * (count - 1) DIV 2)").first()[0]
+
+    assert compared_pairs(10_000) < 12 * compared_pairs(1000)
+
+
 def test_a_core_may_be_long_and_a_rare_tail_is_cut(spark):
     long = "инженер по охране труда и технике безопасности на производстве"
     counts = [("инженер", 50), (long, 40), (f"Старший {long} в цех", 1), ("инженер в цех", 4)]

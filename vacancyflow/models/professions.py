@@ -6,12 +6,10 @@ similar requirements and roles then form a profession, named after its commonest
 take part, and stay in Spark tables throughout.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.text import normalized_title, words
@@ -92,29 +90,46 @@ def _unit_vectors(profiles: DataFrame, sizes: DataFrame) -> DataFrame:
     return store_pass(units.drop("value", "length"), "profiles")
 
 
+def _key_terms(vectors: DataFrame) -> DataFrame:
+    """(`core_title`, `term`): each core's heavy and rare terms. Two cores of one profession share one of these.
+
+    A core's key terms hold enough of its vector to stay within some angle of it. If two cores share none, their cosine
+    is at most the sine of both angles together. Each takes half the angle of the least cosine that it could need.
+    """
+    holders = vectors.groupBy("term").agg(F.count("*").alias("holders"))
+    mass = F.pow("unit", 2)
+    by_worth = Window.partitionBy("core_title").orderBy(F.desc(mass / F.col("holders")), "term")
+    least_cosine = SAME_PROFESSION * F.sqrt(F.col("core_size") / (F.col("core_size") + 1) / 2)
+    is_key = F.sum(mass).over(by_worth) - mass < F.pow(F.cos(F.asin(least_cosine) / 2), 2) + 1e-6
+    marked = join_lookup(vectors, holders, ["term"]).withColumn("is_key", is_key)
+    return marked.where("is_key AND holders > 1").select("core_title", "term")
+
+
 def _tiles(vectors: DataFrame) -> DataFrame:
-    """Each core's `terms` and `units`, once per tile (`low`, `high`) of its block. Any two cores share a tile."""
-    cores, entries = vectors.selectExpr("count(DISTINCT core_title)", "count(*)").first()
-    blocks = max(1, math.ceil(cores / _BLOCK_CORES), math.ceil(entries / _BLOCK_ENTRIES))
+    """Each core's `terms` and `units`, in tiles (`bucket`, `low`, `high`) so that cores with a common key term meet.
+
+    Key terms are hashed into buckets of about half a block. Only a bucket that a common term overfills is cut into
+    several blocks, each two of which form a tile.
+    """
+    keys = materialize(_key_terms(vectors))
+    bucket = F.pmod(F.xxhash64("term"), F.lit(1 + 2 * keys.count() // _BLOCK_CORES))
+    buckets = keys.groupBy("core_title").agg(F.collect_set(bucket).alias("buckets"))
     packed = vectors.groupBy("core_title", "core_size").agg(F.expr("collect_list(struct(term, unit)) AS entries"))
-    placed = packed.selectExpr(
-        "core_title",
-        "core_size",
-        "entries.term AS terms",
-        "entries.unit AS units",
-        f"pmod(xxhash64(core_title), {blocks}) AS own",
-        f"explode(sequence(0, {blocks - 1})) AS other",
+    members = materialize(packed.join(buckets, "core_title")).selectExpr(
+        "core_title", "core_size", "entries.term AS terms", "entries.unit AS units", "explode(buckets) AS bucket"
+    )
+    blocks = f"ceil(greatest(count(*) / {_BLOCK_CORES}, sum(size(terms)) / {_BLOCK_ENTRIES})) AS blocks"
+    placed = join_lookup(members, members.groupBy("bucket").agg(F.expr(blocks)), ["bucket"]).selectExpr(
+        "*", "pmod(xxhash64(core_title), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
     )
     tiles = placed.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    partitions = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks)
-    return tiles.drop("own", "other").repartition(partitions, "low", "high")
+    return tiles.drop("blocks", "own", "other")
 
 
 def _closest_leaders(vectors: DataFrame) -> DataFrame:
     """(`core_title`, `leader`, `similarity`) for the cores that are one profession with a larger core.
 
-    Every core is compared with every larger one, as a matrix product per pair of blocks. The work is quadratic
-    in the number of cores, but a task stays small however many of them share their terms.
+    The cores of a tile are compared by one matrix product. No pair that could qualify is missed; see `_key_terms`.
     """
 
     def closest(tile: pa.Table) -> pa.Table:
@@ -140,7 +155,7 @@ def _closest_leaders(vectors: DataFrame) -> DataFrame:
         return pa.table({"core_title": titles, "leader": leaders, "similarity": best}).filter(best > 0)
 
     schema = "core_title string, leader string, similarity double"
-    found = _tiles(vectors).groupBy("low", "high").applyInArrow(closest, schema).groupBy("core_title")
+    found = _tiles(vectors).groupBy("bucket", "low", "high").applyInArrow(closest, schema).groupBy("core_title")
     return found.agg(F.expr("max(struct(similarity, leader)) AS best")).select("core_title", "best.*")
 
 

@@ -61,7 +61,7 @@ def _log_median(train: DataFrame) -> float | None:
 def _fit(train: DataFrame, log_median: float, feature_count: int) -> PipelineModel:
     """Iteratively reweighted least squares, starting from the distances to the median."""
     encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count, binary=True)
-    labelled = encoder.transform(train).select("features", F.ln("actual_salary").alias("label"))
+    labelled = materialize(encoder.transform(train).select("features", F.ln("actual_salary").alias("label")))
     regression = LinearRegression(solver="l-bfgs", standardization=False, maxIter=_SOLVER_STEPS, weightCol="weight")
     # The median knows nothing of a vacancy, so honest rows lie further from it than from a fit.
     predicted, scale = labelled.withColumn("prediction", F.lit(log_median)), 2 * ROBUST_SCALE
