@@ -30,6 +30,7 @@ from vacancyflow.llm.arrays import (
     covered,
     offsets_of,
     owners,
+    pack,
     ranges,
     runs_from,
     scrambled,
@@ -50,7 +51,11 @@ _TEXT_BYTES_PER_SHARD = 12 * 1024 * 1024
 _SORTED_BYTES_AT_ONCE = 1024 * 1024
 _CACHE_FRIENDLY = 32 * 1024
 
-_SEGMENTS = "part long, split boolean, address long, origin long, windows long, segment binary"
+# A block's segments travel to each shard in one parcel: a head per segment, and all their text compressed together.
+_PARCELS = "shard int, heads binary, text binary"
+_HEAD = np.dtype(
+    [("part", "i8"), ("split", "?"), ("address", "i8"), ("origin", "i8"), ("windows", "i2"), ("bytes", "i4")]
+)
 _FINDINGS = "rule long, digest binary, copies long, witness long, address long, windows long"
 _SPANS = "array<struct<start: long, end: long>>"
 _RESULT = f"doc_id long, n_bytes long, n_removed long, removed {_SPANS}, kept binary"
@@ -84,11 +89,33 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _parcels(data: np.ndarray, heads: np.ndarray, shard_count: int) -> pa.Table:
+    heads = heads[np.lexsort((heads["part"], heads["part"] % shard_count))]
+    firsts, sizes = runs_from(changes(heads["part"] % shard_count))
+    starts = heads["address"] & 0xFFFFFFFF
+    texts = [data.data[start:end] for start, end in zip(starts.tolist(), (starts + heads["bytes"]).tolist())]
+    packed = [pa.compress(b"".join(texts[a:b]), "zstd", asbytes=True) for a, b in zip(firsts, firsts + sizes)]
+    shards = (heads["part"][firsts] % shard_count).astype(np.int32)
+    head_lists = pack(heads.view(np.uint8), offsets_of(sizes) * _HEAD.itemsize)
+    return pa.table({"shard": shards, "heads": head_lists, "text": pa.array(packed, pa.binary())})
+
+
+def _opened(parcels: pa.Table) -> pa.Table:
+    """One row per `segment`, with the fields of its head."""
+    data, bounds = unpack(parcels["heads"])
+    heads = data.view(_HEAD)
+    offsets = offsets_of(heads["bytes"])
+    sizes = np.diff(offsets[bounds // _HEAD.itemsize]).tolist()
+    text = b"".join(pa.decompress(packed.as_buffer(), size, "zstd") for packed, size in zip(parcels["text"], sizes))
+    fields = {name: heads[name].copy() for name in _HEAD.names}
+    return pa.table({**fields, "segment": pack(np.frombuffer(text, np.uint8), offsets)})
+
+
 class _Windows:
     """The part of the search that runs inside tasks, for windows as long as the shortest of the `rules`."""
 
-    def __init__(self, rules: Sequence[_Rule], part_segments: int):
-        self.rules, self.part_segments = rules, part_segments
+    def __init__(self, rules: Sequence[_Rule], part_segments: int, shards: int):
+        self.rules, self.part_segments, self.shards = rules, part_segments, shards
         self.length = length = min(rule.length for rule in rules)
         self.reach = max(rule.length for rule in rules)
         self.probe = (length + 1) // 2
@@ -142,20 +169,13 @@ class _Windows:
         # A longer string can repeat only as far as its windows do.
         stretch_ends = windows[stretch_starts + stretch_lengths - 1] + self.length
         ends = np.minimum(starts + counts + self.reach - 1, stretch_ends[owners(stretch_starts, firsts)])
-        return pa.table(
-            {
-                "part": (scrambled(keys[anchor]) + salt).view(np.int64),
-                "split": parts[anchor] > 1,
-                "address": addresses,
-                "origin": block.addresses(owners(block.offsets, starts)),
-                "windows": counts,
-                "segment": pa.array([block.data[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            }
-        )
-
-    def find_repeats(self, segments: pa.Table) -> pa.Table:
+        part, origins = (scrambled(keys[anchor]) + salt).view(np.int64), block.addresses(owners(block.offsets, starts))
+        heads = np.rec.fromarrays([part, parts[anchor] > 1, addresses, origins, counts, ends - starts], _HEAD)
+        return _parcels(block.data, np.asarray(heads), self.shards)
+
+    def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Runs of repeated strings in one shard, and the digests of the strings of split anchors."""
-        grouped = segments.group_by(["part", "windows", "segment"], use_threads=False)
+        grouped = _opened(parcels).group_by(["part", "windows", "segment"], use_threads=False)
         extremes = [(name, extreme) for name in ("address", "origin") for extreme in ("min", "max")]
         distinct = grouped.aggregate([("address", "list"), ("split", "any"), *extremes]).sort_by("part")
         firsts, sizes = runs_from(changes(distinct["part"].to_numpy()))
@@ -300,15 +320,13 @@ def remove_repeated_bytes(
         schema += f", n_shared long, shared {_SPANS}"
     if any(rule.length < 16 for rule in rules):
         raise ValueError("a repeat must be at least 16 bytes long")
-    search = _Windows(rules, part_segments)
     corpus = Corpus.of(docs, key, text, block_bytes)
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, corpus.byte_count // _TEXT_BYTES_PER_SHARD)
+    search = _Windows(rules, part_segments, shards)
     # Short keys suffice: an anchor that shares its count with another only sends a few more segments.
     bytes_per_anchor = max(1, search.grams_per_probe // 2)
-    segments = corpus.tally(search.mark, [SUM], search.segments, _SEGMENTS, bytes_per_anchor, np.uint32)
-
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, corpus.byte_count // _TEXT_BYTES_PER_SHARD)
-    sharded = segments.withColumn("shard", F.pmod("part", F.lit(shards)))
-    by_shard = sharded.repartition(max(corpus.partitions, shards), "shard").groupBy("shard")
+    parcels = corpus.tally(search.mark, [SUM], search.segments, _PARCELS, bytes_per_anchor, np.uint32)
+    by_shard = parcels.repartitionById(shards, "shard").groupBy("shard")
     findings = by_shard.applyInArrow(lambda shard: search.find_repeats(shard), _FINDINGS)
     # A run has no digest and stays a group of its own.
     merged = findings.groupBy("rule", "digest", F.when(F.isnull("digest"), F.col("address"))).agg(
