@@ -60,6 +60,11 @@ def adjoined_cards(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def quoted_tokens(text: str | None) -> list[tuple[str, int, int]]:
+    """The secrets that are assigned to the word token."""
+    return [("secret", *match.span(1)) for match in re.finditer(r'(?i)token\W+"(\w{20,})', text or "")]
+
+
 def quality_signals(text: str | None) -> tuple[int, int, int, int, int]:
     tokens = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]

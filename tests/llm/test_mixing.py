@@ -1,54 +1,115 @@
+"""Mixing against a plain iterative proportional fitting. All sources and subjects here are made up."""
+
+import random
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import documents, odd_documents
-from vacancyflow.llm.mixing import OTHER, Census, balanced_mixture, keyword_topic, rake
+from tests.builders import frame, tuples
+from tests.llm import brute_force
+from tests.llm.samples import documents, odd_documents, prose
+from vacancyflow.llm.mixing import OTHER, Census, CorpusProfile, balanced_mixture, word_count
+
+AXES = ["source", "lang", "topic"]
 
 
-def test_raking_meets_the_marginals_and_keeps_the_odds_ratio():
-    tokens, levels = np.array([400.0, 100, 200, 300]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-    rates, miss = rake(tokens, levels, [np.array([1.0, 3]), np.array([1.0, 1])], 0.2)
-    a, b, c, d = tokens * rates
+def kept_tokens(spark, cells: list[tuple], targets: dict, share: float) -> tuple[list[float], dict]:
+    rows = frame(spark, cells, "a string, b string, tokens long")
+    mixture = Census(rows, {axis: F.col(axis) for axis in targets}, F.col("tokens")).calibrate(targets, share)
+    decided = mixture.decide(rows, identity=["a"]).orderBy("a", "b").collect()
+    return [row.tokens * row.probability for row in decided], mixture.misses
+
+
+def test_raking_meets_the_marginals_and_keeps_the_odds_ratio(spark):
+    cells = [("0", "0", 400), ("0", "1", 100), ("1", "0", 200), ("1", "1", 300)]
+    (a, b, c, d), misses = kept_tokens(spark, cells, {"a": {"0": 1, "1": 3}, "b": {"0": 1, "1": 1}}, 0.2)
     assert (a + b, a + c, a + b + c + d, a * d / (b * c)) == pytest.approx((50, 100, 200, 6), rel=1e-5)
-    assert miss < 1e-6
+    assert max(misses.values()) < 1e-6
+
 
+def test_a_scarce_level_is_kept_whole_and_contradictions_are_reported(spark, caplog):
+    cells = [("x", "x", 10), ("y", "y", 490), ("z", "z", 500)]
+    assert kept_tokens(spark, cells, {"a": dict.fromkeys("xyz", 1)}, 0.5)[0] == pytest.approx([10, 245, 245])
+    assert "missed" not in caplog.text
+    kept, misses = kept_tokens(spark, cells, {"a": {"y": 1, "z": 3}, "b": {"y": 3, "z": 1}}, 0.2)
+    assert kept == pytest.approx([0, 50, 150]) and misses == pytest.approx({"a": 0, "b": 0.5})
+    assert "the b target is missed: 50.00%" in caplog.text
 
-def test_a_scarce_level_is_kept_whole_and_contradictions_are_measured():
-    tokens, one_each = np.array([10.0, 490, 500]), np.arange(3)
-    assert rake(tokens, [one_each], [np.ones(3)], 0.5)[0] * tokens == pytest.approx([10, 245, 245])
-    assert rake(tokens, [one_each] * 2, [np.array([0, 1.0, 3]), np.array([0, 3.0, 1])], 0.2)[1] > 0.1
+
+def plain_goals(available: pd.Series, budget: float) -> pd.Series:
+    low, high = 0, budget
+    for _ in range(200):
+        goals = np.minimum(available, available**0.5 * (middle := (low + high) / 2))
+        low, high = (middle, high) if goals.sum() < budget else (low, middle)
+    return goals
+
+
+def plain_rates(cells: pd.DataFrame, share: float) -> np.ndarray:
+    tokens, products = cells.tokens.to_numpy(), np.full(len(cells), share)
+    levels = [pd.factorize(cells[axis], use_na_sentinel=False)[0] for axis in AXES]
+    goals = [plain_goals(pd.Series(np.bincount(level, tokens)), share * tokens.sum()).to_numpy() for level in levels]
+    for _ in range(700):
+        for level, goal in zip(levels, goals):
+            products *= (goal / np.bincount(level, tokens * np.minimum(products, 1)))[level]
+    return np.minimum(products, 1)
+
+
+@pytest.mark.parametrize("sources", [500, 1000, 100_000])
+def test_a_long_tail_of_sources_is_raked_like_a_plain_table(spark, sources):
+    rows = spark.range(9 * sources).selectExpr(
+        "id",
+        f"IF(id < {3 * sources}, 'hot', string(id DIV 6)) AS source",
+        "CASE id % 3 WHEN 0 THEN 'en' WHEN 1 THEN 'de' END AS lang",
+        "string(id % 2) AS topic",
+        "(2 + id % 3) * (3 + id % 2) * (5 + pmod(hash(id), 9)) AS tokens",
+    )
+    mixture = Census(rows, {axis: F.col(axis) for axis in AXES}, F.col("tokens")).calibrate()
+    decided = mixture.decide(rows, identity=["id"]).groupBy(*AXES, "probability")
+    cells = decided.agg(F.sum("tokens").alias("tokens")).toArrow().to_pandas()
+    assert np.abs(cells.probability - plain_rates(cells, 0.5)).max() < 1e-4 and max(mixture.misses.values()) < 1e-6
+    kept = cells.tokens * cells.probability
+    assert kept[cells.source == "hot"].sum() / kept.sum() == pytest.approx(1 / (1 + (2 * sources) ** 0.5), rel=0.02)
 
 
 def test_samples_meet_explicit_targets_whatever_the_partitioning(spark):
     docs = spark.range(30_000).selectExpr(
         "id AS doc_id",
-        "'' AS text",
+        "repeat('word ', int(5 + id % 11)) AS text",
         "IF(id % 3 = 0, 'hot', concat('site', id % 1000)) AS source",
         "CASE WHEN id % 7 < 4 THEN 'en' WHEN id % 7 < 6 THEN 'de' END AS lang",
         "5 + id % 11 AS size",
     )
-    census = Census(docs, {"source": F.col("source"), "lang": F.col("lang")}, F.col("size"))
+    census = Census(docs, {"source": F.col("source"), "lang": F.col("lang")}, word_count(F.col("text")))
     mixture = census.calibrate({"source": {"hot": 1, OTHER: 9}, "lang": {"en": 1, "de": 1}}, share=0.3)
     rows = mixture.sample(docs).toPandas()
     shares = [rows["size"][chosen].sum() / rows["size"].sum() for chosen in (rows.source == "hot", rows.lang == "de")]
     assert shares == pytest.approx([0.1, 0.5], abs=0.02) and rows.lang.notna().all()
     assert rows["size"].sum() == pytest.approx(0.3 * 30_000 * 10, rel=0.03)
     assert set(mixture.decide(docs.repartition(5)).where("selected").toPandas().doc_id) == set(rows.doc_id)
-    assert census.tempered_targets(least_share=0.01)["source"].keys() == {"hot", OTHER}
+    with pytest.raises(ValueError, match="no axis named language"):
+        census.calibrate({"language": {"en": 1}})
 
 
-def test_topics_go_by_the_most_keywords(spark):
-    cases = {None: "general", "A LICENSE": "legal", "license, price": "legal", "license, price, shipping": "commerce"}
-    topics = documents(spark, enumerate(cases)).orderBy("doc_id").select(keyword_topic(F.col("text")))
-    assert [row[0] for row in topics.collect()] == list(cases.values())
+def test_learned_topics_follow_the_subject_and_not_the_language(spark):
+    draw, vocabularies = random.Random(0), [prose(seed, 60).split() for seed in range(6)]
+    rows = [
+        (key, " ".join(draw.choices(vocabularies[key % 3], k=150) + draw.choices(vocabularies[3 + key // 60], k=60)))
+        for key in range(180)
+    ]
+    learned = CorpusProfile(documents(spark, rows)).rows.toPandas()
+    by_subject, by_language = (pd.crosstab(kind, learned.topic) for kind in (learned.doc_id // 60, learned.doc_id % 3))
+    assert by_subject.max().sum() >= 0.95 * len(rows) and by_language.max().sum() <= 0.6 * len(rows)
 
 
-def test_odd_rows_get_a_probability_and_keep_their_columns(spark):
+def test_odd_rows_are_counted_and_sampled_and_keep_their_columns(spark, little_broadcast_room):
     docs = documents(spark, odd_documents())
     mixture = balanced_mixture(docs)
     decided = mixture.decide(docs).collect()
     assert len(decided) == docs.count() and all(0 <= row.probability <= 1 and row.p == "kept" for row in decided)
+    sizes = [len(brute_force.words(row.text)) for row in decided]
+    assert np.dot(sizes, [row.probability for row in decided]) == pytest.approx(sum(sizes) / 2)
     assert mixture.sample(docs).dtypes == docs.dtypes
     for few in (documents(spark, []), documents(spark, [(1, None)])):
         assert balanced_mixture(few).decide(few).count() == few.count()

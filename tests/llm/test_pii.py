@@ -1,4 +1,4 @@
-"""Personal data. Every address, card and account number here is made up or a published test number."""
+"""Personal data. Every address, key, card and account number here is made up or a published test number."""
 
 import random
 
@@ -63,6 +63,22 @@ def test_a_neighbouring_number_hides_neither_a_card_nor_a_phone_number(spark):
     assert [row.text for row in masked.collect()] == list(cases.values())
 
 
+def test_account_numbers_end_at_their_length_and_secrets_need_a_cue(spark):
+    key = "0a1b2c3d4e5f60718293a4b5"
+    cases = {
+        "BE68 5390 0754 7034 BIC GKCC": "[IBAN] BIC GKCC",
+        "ES91 2100 0418 4502 0005 1332 EUR": "[IBAN] EUR",
+        "BE68 5390 0754 7034 AT61 1904 3002 3457 3201": "[IBAN] [IBAN]",
+        "3782 822463 10005 12 25": "[ADJOINED_CARD] 12 25",
+        f'API_TOKEN = "{key}"': 'API_TOKEN = "[SECRET]"',
+        f"Authorization: Bearer {key}==": "Authorization: Bearer [SECRET]",
+        f"commit {key}": f"commit {key}",
+        "the key to internationalisation-in-2024": "the key to internationalisation-in-2024",
+    }
+    masked = mask_personal_data(documents(spark, enumerate(cases))).orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == list(cases.values())
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
     cases = {
         "😀 jo@ex.org and 10.0.0.1.": "😀 [EMAIL] and [IP].",

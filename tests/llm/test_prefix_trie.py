@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 
 from tests.builders import frame, tuples
 from tests.llm import brute_force
+from vacancyflow.llm import prefix_trie
 from vacancyflow.llm.parentheses import Parentheses
-from vacancyflow.llm.prefix_trie import PrefixTrie, conversation_paths, ending_digests
+from vacancyflow.llm.prefix_trie import PrefixTrie, ending_digests, numbered_steps
 from vacancyflow.llm.queries import prefix_report
+from vacancyflow.llm.sharded_trie import ShardedTrie
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -59,16 +61,16 @@ def described(trie: PrefixTrie) -> list[tuple]:
     return tuples(nodes.fillna(brute_force.sha256("")))
 
 
-@pytest.mark.parametrize("shard_turns", [1, 17, 10_000])
-def test_the_cut_into_shards_changes_nothing(spark, shard_turns):
+@pytest.mark.parametrize(("shard_turns", "band_turns"), [(1, 100), (17, 2), (10_000, 1)])
+def test_the_cut_into_shards_and_bands_changes_nothing(spark, shard_turns, band_turns):
     turns = chatter(shard_turns, 400)
-    trie = PrefixTrie(conversation_paths(frame(spark, turns, TURNS)), shard_turns)
+    trie = PrefixTrie(numbered_steps(frame(spark, turns, TURNS)), shard_turns, band_turns)
     assert described(trie) == brute_force.trie_nodes(brute_force.conversations(turns))
 
 
 def test_spines_merge_when_they_are_too_many_to_broadcast(spark, little_broadcast_room):
     turns = chatter(3, 120) + chatter(3, 120)[:150]
-    trie = PrefixTrie(conversation_paths(frame(spark, turns, TURNS)), shard_turns=25)
+    trie = PrefixTrie(numbered_steps(frame(spark, turns, TURNS)), shard_turns=25, band_turns=3)
     assert described(trie) == brute_force.trie_nodes(brute_force.conversations(turns))
 
 
@@ -92,26 +94,41 @@ def test_odd_turns_have_their_stated_order_and_count(spark):
     ]
     clashing = ("path", "count", "step", "shard", "depth", "prefix", "a.b")
     rows = frame(spark, turns, TURNS).selectExpr("*", *(f"1 AS `{name}`" for name in clashing))
-    assert tuples(prefix_report(conversation_paths(rows))) == brute_force.trie_nodes(brute_force.conversations(turns))
+    assert tuples(prefix_report(numbered_steps(rows))) == brute_force.trie_nodes(brute_force.conversations(turns))
 
 
-def test_an_empty_path_ends_at_the_root_and_no_conversations_have_none(spark):
-    paths = conversation_paths(frame(spark, [(key, 0, "user", "hi") for key in (3, 10, 2)], TURNS))
-    emptied = paths.selectExpr("conv_id", "slice(path, 1, 0) AS path")
+def test_a_conversation_without_turns_ends_at_the_root_and_no_conversations_have_none(spark):
+    emptied = frame(spark, [(key, 0, None) for key in (3, 10, 2)], "conv_id long, depth long, step binary")
     assert tuples(prefix_report(emptied)) == [(2, 0, None, 3, 0, 1, 0, brute_force.sha256("2,3,10"))]
-    assert prefix_report(conversation_paths(frame(spark, [], TURNS))).count() == 0
+    assert prefix_report(numbered_steps(frame(spark, [], TURNS))).count() == 0
 
 
 def test_copies_of_one_conversation_are_spread_over_shards(spark):
     turns = [(key, turn, "user", "same words") for key in range(3000) for turn in range(2)]
-    trie = PrefixTrie(conversation_paths(frame(spark, turns, TURNS)), shard_turns=300)
+    trie = PrefixTrie(numbered_steps(frame(spark, turns, TURNS)), shard_turns=300)
     parts = [row.members for row in trie.endings().orderBy("part").collect()]
     assert max(map(len, parts)) <= 100 and sum(parts, []) == list(range(3000))
     assert described(trie) == brute_force.trie_nodes(brute_force.conversations(turns))
 
 
+def test_a_conversation_with_half_of_the_rows_is_never_held_whole(spark, monkeypatch):
+    longest_paths = []
+
+    def measured_trie(paths, shard_steps):
+        longest_paths.append(paths.selectExpr("max(length(path))").first()[0])
+        return ShardedTrie(paths, shard_steps)
+
+    monkeypatch.setattr(prefix_trie, "ShardedTrie", measured_trie)
+    # Both conversations repeat one row without a turn number 30,000 times, and the first has it once more.
+    rows = spark.range(60_001).selectExpr("id % 2 AS conv_id", "bigint(NULL) AS turn", "'user' role", "'and on' text")
+    found = sorted(tuples(PrefixTrie(numbered_steps(rows), shard_turns=5000).nodes().drop("tokens")))
+    shared = [(0, depth, 0, 2, 1, 1, 2 * (30_001 - depth)) for depth in range(1, 30_001)]
+    assert found == [(0, 0, None, 2, 1, 1, 60_000), *shared, (0, 30_001, 0, 1, 0, 1, 0)]
+    assert max(longest_paths) == 20 * (prefix_trie.BAND_TURNS + 1)
+
+
 def test_sample_conversations(spark, sample_data):
     path = str(sample_data / "sf0.1" / "conversations.parquet")
     turns = [tuple(row.values()) for row in pq.read_table(path).to_pylist()]
     expected = brute_force.trie_nodes(brute_force.conversations(turns))
-    assert tuples(prefix_report(conversation_paths(spark.read.parquet(path)))) == expected
+    assert tuples(prefix_report(numbered_steps(spark.read.parquet(path)))) == expected

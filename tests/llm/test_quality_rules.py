@@ -1,7 +1,7 @@
 import random
 import re
 
-from tests.builders import tuples
+from tests.builders import frame, tuples
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, prose
 from vacancyflow.llm.quality_rules import Rule, assess_quality, keep_good_documents
@@ -39,6 +39,15 @@ def test_each_rule_names_what_it_rejects(spark):
     assert broken(spark, cases) == list(cases.values())
 
 
+def test_stop_words_are_expected_only_of_their_own_languages(spark):
+    latin = prose(1, 60).replace(" ", "x ")
+    cyrillic = latin.translate(str.maketrans("abcdefghilmnoprstuéx", "абцдефгхилмнопрстуёя"))
+    rows = [(cyrillic, "en"), (cyrillic, None), (latin, "pl"), (latin, "en-GB"), (latin, None)]
+    docs = frame(spark, rows, "text string, lang string")
+    assert tuples(keep_good_documents(docs)) == sorted(rows[:3], key=repr)
+    assert keep_good_documents(docs, stop_words=["абцдефгхилмнопрстуёя"]).isEmpty()
+
+
 def test_the_table_can_be_replaced(spark):
     assert broken(spark, ["a b", "a b c", None], rules=[Rule("long", "n_words", most=2)]) == [[], ["long"], []]
     assert broken(spark, [None], rules=[]) == [[]]

@@ -38,7 +38,8 @@ def test_personal_data(spark, data_dir, texts):
     def expected(text):
         base = brute_force.personal_spans(text)
         counts = Counter(kind for kind, _, _ in base)
-        spans = sorted(base + brute_force.adjoined_cards(text), key=lambda span: span[1])
+        added = brute_force.adjoined_cards(text) + brute_force.quoted_tokens(text)
+        spans = sorted(base + added, key=lambda span: span[1])
         return *(counts[kind] for kind in brute_force.PERSONAL_DATA), brute_force.sha256(listed(base)), listed(spans)
 
     result = queries.personal_data(spark, data_dir)
@@ -91,7 +92,8 @@ def test_source_mixture(spark, sample_data):
     rows["expected"] = rows.n_tokens * rows.probability
     assert rows.expected.sum() == pytest.approx(rows.n_tokens.sum() / 2, rel=1e-4)
     assert rows.n_tokens[rows.selected].sum() == pytest.approx(rows.expected.sum(), rel=0.05)
-    for axis in ("source", "lang"):
+    assert rows.topic.nunique() == 8 and rows.target_miss.max() < 1e-6
+    for axis in ("source", "lang", "topic"):
         totals = rows.groupby(axis)[["n_tokens", "expected"]].sum()
         wanted = totals.n_tokens**0.5 / (totals.n_tokens**0.5).sum()
         assert list(totals.expected / totals.expected.sum()) == pytest.approx(list(wanted), abs=1e-4)

@@ -1,36 +1,38 @@
 """Sampling a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Tokens are counted per cell, that is per combination of levels. Iterative proportional fitting (Deming and
-Stephan, 1940) rakes the cells to the target marginals, and each document is kept with its cell's rate.
+Tokens are counted per cell, that is per combination of levels. `raking` fits the cells to the target marginals,
+and each document is kept with its cell's rate.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancyflow.llm.columns import WORD, let, or_empty
+from vacancyflow.llm.columns import WORD, or_empty
+from vacancyflow.llm.raking import rake
+from vacancyflow.llm.topics import TOPICS, TopicModel, word_profile
+from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.storage import store_pass
 
+log = logging.getLogger(__name__)
+
 # In a target, the weight of all levels that it does not name, null among them.
 OTHER = "*"
-MAX_CELLS = 500_000
+# A target is reported as missed if more than this share of the tokens lies on the wrong levels.
+NOTABLE_MISS = 1e-4
+
+
+class Tempered(NamedTuple):
+    """A target that flattens an axis: every level, null too, weighs its tokens to the power `exponent`."""
 
-TOPIC_KEYWORDS = {
-    "legal": ("license", "copyright", "liability", "plaintiff"),
-    "software": ("password", "token", "function(", "compiler"),
-    "health": ("patient", "symptom", "clinical", "diagnos"),
-    "commerce": ("price", "shipping", "discount", "checkout"),
-}
+    exponent: float = 0.5
 
-Targets = Mapping[str, Mapping[str, float]]
 
-_ROUNDS = 2000
-_TOLERANCE = 1e-7
-_GREATEST_WEIGHT = 1e9
+Target = Mapping[str, float] | Tempered
 
 
 def word_count(text: Column) -> Column:
@@ -38,82 +40,25 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
-    """The topic of which the text holds most keywords, the first among equals, or "general" if it holds none."""
-
-    def best(lowered: Column) -> Column:
-        options = [F.struct(F.lit(0).alias("hits"), F.lit(1).alias("order"), F.lit("general").alias("topic"))]
-        for order, (topic, words) in enumerate(keywords.items()):
-            hits = sum(lowered.contains(word).cast("int") for word in words)
-            options.append(F.struct(hits.alias("hits"), F.lit(-order).alias("order"), F.lit(topic).alias("topic")))
-        return F.array_max(F.array(*options))["topic"]
-
-    return let(F.lower(or_empty(text)), best)
-
-
-def _pooled(level: Column, named: Sequence[str]) -> Column:
-    return F.when(level.isin(list(named)), level).otherwise(OTHER)
-
-
-def _attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Token goals in proportion to `weights`; what a level lacks is shared out among the others."""
-    goals = np.zeros(len(weights))
-    is_open = weights > 0
-    while is_open.any():
-        goals[is_open] = (budget - goals[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
-        exhausted = goals > available
-        if not exhausted.any():
-            break
-        goals[exhausted], is_open = available[exhausted], is_open & ~exhausted
-    return goals
-
-
-def rake(
-    tokens: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.ndarray], share: float
-) -> tuple[np.ndarray, float]:
-    """Each cell's rate, and the largest miss of a marginal as a share of the budget.
-
-    `levels[a]` gives each cell's level on axis `a`, and `weights[a]` each level's target. A rate is a product
-    of one factor per axis, held to at most 1 inside the iteration so that the other cells make up for it.
-    """
-    wanted = np.all([weight[level] > 0 for level, weight in zip(levels, weights)], axis=0)
-    budget = min(share * tokens.sum(), tokens[wanted].sum())
-    products = share * wanted
-    if budget <= 0:
-        return products, 0.0
-    goals = [_attainable(w, np.bincount(level, tokens * wanted, len(w)), budget) for level, w in zip(levels, weights)]
-
-    def reached(level: np.ndarray, goal: np.ndarray) -> np.ndarray:
-        return np.bincount(level, tokens * np.minimum(products, 1), len(goal))
-
-    for _ in range(_ROUNDS):
-        for level, goal in zip(levels, goals):
-            current = reached(level, goal)
-            factors = np.divide(goal, current, out=np.ones(len(goal)), where=current > 0)
-            products = np.minimum(products * factors[level], _GREATEST_WEIGHT)
-        miss = max(np.abs(reached(level, goal) - goal).max() for level, goal in zip(levels, goals)) / budget
-        if miss < _TOLERANCE:
-            break
-    return np.minimum(products, 1), float(miss)
+def _pooled(level: Column, target: Target) -> Column:
+    return level if isinstance(target, Tempered) else F.when(level.isin(list(target)), level).otherwise(OTHER)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated sampling rates by cell. `miss` is near 0 unless the targets contradict each other."""
+    """Calibrated sampling rates by cell. The `misses` by axis are near 0 unless the targets contradict each other."""
 
     axes: Mapping[str, Column]
-    named: Mapping[str, Sequence[str]]
-    rates: Mapping[tuple[str, ...], float]
-    miss: float
+    targets: Mapping[str, Target]
+    rates: Lookup
+    misses: Mapping[str, float]
 
     def _with_rates(self, docs: DataFrame) -> tuple[DataFrame, Column]:
-        cell = F.array(*(_pooled(level.cast("string"), self.named[axis]) for axis, level in self.axes.items()))
-        cells, rates = pa.array(list(self.rates), pa.list_(pa.string())), np.array(list(self.rates.values()), float)
-        # The name is longer than any of the documents' columns, so it clashes with none.
-        name = "_" * (1 + max(map(len, docs.columns)))
-        table = docs.sparkSession.createDataFrame(pa.table({"cell": cells, "rate": rates}))
-        joined = docs.join(F.broadcast(table.select(F.struct("*").alias(name))), cell == F.col(name)["cell"], "left")
-        return joined, F.coalesce(F.col(name)["rate"], F.lit(0.0))
+        # The names are longer than any of the documents' columns, so they clash with none.
+        cell, rate = (name + "_" * max(map(len, docs.columns)) for name in ("cell", "rate"))
+        levels = (_pooled(level.cast("string"), self.targets[axis]) for axis, level in self.axes.items())
+        joined = self.rates.renamed(cell, rate).attach_to(docs.withColumn(cell, F.array(*levels)), [cell], "left")
+        return joined.drop(cell), F.coalesce(rate, F.lit(0.0))
 
     @staticmethod
     def _draw(identity: Sequence[str], seed: int) -> Column:
@@ -150,56 +95,65 @@ class Census:
         cells = counted.groupBy(*self._columns.values()).agg(F.sum("tokens").alias("tokens"))
         self._cells = store_pass(cells, "census")
 
-    def tempered_targets(self, exponent: float = 0.5, least_share: float = 0.001) -> dict[str, dict[str, float]]:
-        """Targets that flatten every axis: a level weighs its share of the tokens to the power `exponent`.
+    def _weights(self, column: str, target: Target) -> DataFrame:
+        if isinstance(target, Tempered):
+            return self._cells.groupBy(column).agg(F.pow(F.greatest(F.sum("tokens"), F.lit(1)), target.exponent))
+        named = [(level, float(weight)) for level, weight in target.items()]
+        return self._cells.sparkSession.createDataFrame(named, "level string, weight double")
 
-        Levels below `least_share` share one weight as `OTHER`, so a target names at most 1 / `least_share` levels.
-        """
-        total = self._cells.agg(F.sum("tokens")).first()[0] or 1
-        pairs = F.create_map(*(part for axis, name in self._columns.items() for part in (F.lit(axis), F.col(name))))
-        levels = self._cells.select(F.explode(pairs).alias("axis", "level"), "tokens")
-        shares = levels.groupBy("axis", "level").agg((F.sum("tokens") / total).alias("share"))
-        pooled = F.when(F.isnotnull("level") & (F.col("share") >= least_share), F.col("level")).otherwise(OTHER)
-        targets: dict[str, dict[str, float]] = {axis: {} for axis in self._axes}
-        for axis, level, share in shares.groupBy("axis", pooled).agg(F.sum("share")).collect():
-            targets[axis][level] = max(share, 1 / total) ** exponent
-        return targets
-
-    def calibrate(self, targets: Targets, share: float = 0.5) -> Mixture:
+    def calibrate(self, targets: Mapping[str, Target] | None = None, share: float = 0.5) -> Mixture:
         """Rates that keep `share` of the tokens and split them by the relative weights of `targets` on every axis.
 
-        No document is repeated: a level with too few tokens is kept whole, and the others fill in. A level that
-        a target neither names nor covers with `OTHER` is left out. The raked table has a cell per combination of
-        named levels, whatever the size of the corpus; targets that make more than `MAX_CELLS` are refused.
+        An axis without a target is `Tempered`. No document is repeated: a level with too few tokens is kept whole,
+        and the others fill in. A level that a target neither names nor covers with `OTHER` is left out. Targets
+        that cannot be met together are logged, and measured in the mixture's `misses`.
         """
         if not 0 < share <= 1:
             raise ValueError("share must be above 0 and at most 1")
-        named = {axis: sorted({*targets[axis], OTHER}) for axis in self._axes}
-        pooled = [_pooled(F.col(column), named[axis]) for axis, column in self._columns.items()]
-        cells = sorted(self._cells.groupBy(*pooled).agg(F.sum("tokens")).limit(MAX_CELLS + 1).collect())
-        if len(cells) > MAX_CELLS:
-            raise ValueError(f"the targets make more than {MAX_CELLS} cells; pool small levels as OTHER")
-        levels, weights = [], []
-        for i, (axis, names) in enumerate(named.items()):
-            number = {name: n for n, name in enumerate(names)}
-            levels.append(np.array([number[cell[i]] for cell in cells], np.int64))
-            weights.append(np.array([targets[axis].get(name, 0.0) for name in names], np.float64))
-        rates, miss = rake(np.array([cell[-1] for cell in cells], np.float64), levels, weights, share)
-        return Mixture(self._axes, named, {tuple(cell[:-1]): float(rate) for cell, rate in zip(cells, rates)}, miss)
+        targets = {**dict.fromkeys(self._axes, Tempered()), **(targets or {})}
+        if unknown := targets.keys() - self._axes.keys():
+            raise ValueError(f"there is no axis named {', '.join(sorted(unknown))}")
+        pooled = (_pooled(F.col(column), targets[axis]).alias(column) for axis, column in self._columns.items())
+        cells = self._cells.groupBy(*pooled).agg(F.sum("tokens").alias("tokens"))
+        for axis, column in self._columns.items():
+            by_level = self._weights(column, targets[axis]).toDF(column, f"{column}_weight")
+            cells = join_lookup(cells, by_level, [column], "left").fillna(0)
+        cell, weights = (F.array(*(column + end for column in self._columns.values())) for end in ("", "_weight"))
+        raked = rake(cells.select(cell.alias("cell"), weights.alias("weights"), "tokens"), len(self._axes), share)
+        misses = dict(zip(self._axes, raked.misses))
+        for axis, miss in misses.items():
+            if miss > NOTABLE_MISS:
+                log.warning("the %s target is missed: %.2f%% of the tokens lie on other levels", axis, 100 * miss)
+        return Mixture(self._axes, targets, Lookup.of(raked.rates), misses)
+
+
+class CorpusProfile:
+    """Every document's `doc_id`, `source`, `lang`, learned `topic` and words, `n_tokens`, from one pass over the texts.
+
+    A null source or language is a level of its own. A null or empty text has no tokens, a very long one is counted
+    whole, and a repeated row counts again. Other columns are ignored, and no rows give no rows.
+    """
+
+    def __init__(self, docs: DataFrame, topics: int = TOPICS):
+        described = docs.select("doc_id", "source", "lang", word_profile(F.col("text")).alias("words"))
+        profiles = store_pass(described.select("doc_id", "source", "lang", "words.*"), "word-profiles")
+        self.model = TopicModel.fit(profiles, topics)
+        topic = self.model.topic(F.col("sketch"), F.col("lang")).alias("topic")
+        self.rows = profiles.select("doc_id", "source", "lang", topic, F.col("n_words").alias("n_tokens"))
+
+    def census(self) -> Census:
+        """The tokens of `rows` by source, language and topic."""
+        return Census(self.rows, {axis: F.col(axis) for axis in ("source", "lang", "topic")}, F.col("n_tokens"))
 
 
 def balanced_mixture(
-    docs: DataFrame,
-    share: float = 0.5,
-    exponent: float = 0.5,
-    topic: Column | None = None,
-    tokens: Column | None = None,
+    docs: DataFrame, share: float = 0.5, targets: Mapping[str, Target] | None = None, topics: int = TOPICS
 ) -> Mixture:
-    """The mixture that keeps `share` of the tokens and flattens `source`, `lang` and topic.
+    """The mixture that keeps `share` of the words of `docs` and flattens `source`, `lang` and the learned `topic`.
 
-    Unless they are given, topics and tokens are the `keyword_topic` and the `word_count` of `text`.
+    `targets` sets weights for any of these axes instead. Odd rows are treated as in `CorpusProfile`.
     """
-    topic = keyword_topic(F.col("text")) if topic is None else topic
-    tokens = word_count(F.col("text")) if tokens is None else tokens
-    census = Census(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}, tokens)
-    return census.calibrate(census.tempered_targets(exponent), share)
+    profile = CorpusProfile(docs, topics)
+    mixture = profile.census().calibrate(targets, share)
+    topic = profile.model.topic(word_profile(F.col("text"))["sketch"], F.col("lang"))
+    return replace(mixture, axes={**mixture.axes, "topic": topic})

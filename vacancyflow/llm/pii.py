@@ -76,6 +76,11 @@ def _is_social_security_number(found: Column) -> Column:
     return ~found.rlike("^(000|666|9)|-00-|0000$")
 
 
+def _looks_random(found: Column) -> Column:
+    """Letters and digits alternate in a generated key, unlike in a name or a path."""
+    return F.regexp_count(found, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")) >= 2
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -97,9 +102,36 @@ _CARD_CUES = ("card", "visa", "karte", "carte", "tarjeta")
 _PHONE_CUES = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
 
 # The usual ways to write one number, which tell where it ends when another follows.
-_ONE_CARD = r"(?:[0-9]{15,16}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})"
+_ONE_CARD = r"(?:[0-9]{15,16}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})"
 _ONE_PHONE = r"\+(?:[0-9]{10,15}|[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{4})"
 
+# The countries whose IBANs have each length (ISO 13616), which tells where one ends when a word follows.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_NATIONAL_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+
 # The priors of these four keep a confirmed span above the default threshold in any context. Possessive
 # quantifiers and look-behinds leave the matches as they are, but keep long runs linear and off the stack.
 BASE_RECOGNIZERS = (
@@ -117,7 +149,7 @@ BASE_RECOGNIZERS = (
 
 # The patterns above read numbers that stand side by side as one, which fails its check. The next two find the
 # card or the phone number among them. These and an IBAN count unless their context speaks against them; the
-# last two need a cue.
+# last three need a cue.
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
@@ -137,7 +169,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{_NATIONAL_IBAN}|{_OTHER_IBAN})\b",
         0.7,
         ("iban", "account", "bank", "konto", "compte", "cuenta"),
         _is_iban,
@@ -155,6 +187,13 @@ RECOGNIZERS = (
         0.3,
         _PHONE_CUES,
     ),
+    Recognizer(
+        "secret",
+        r"(?<![\w+/-])[\w+/-]{20,}+={0,2}",
+        0.3,
+        ("token", "secret", "key", "apikey", "bearer", "password", "passwd", "passwort", "contraseña"),
+        _looks_random,
+    ),
 )
 
 

@@ -1,48 +1,43 @@
 """The trie of all conversations' turns, which shows what training on each shared prefix once would save.
 
-1. A conversation is reduced to its path, 20 bytes a turn. Texts are shuffled only to order turns of equal number.
-2. Paths are sorted across the cluster and cut into shards of bounded size. The cut may fall anywhere, even among
-   the copies of one conversation, so no opening is a hot key.
-3. A shard is encoded as balanced parentheses. `find_close` delimits every subtree, and ranks and cumulative
-   arrays then give its leaves, members and savings in constant time.
-4. Only the nodes on a shard's first and last path, its spines, can also lie in other shards. Those are merged.
+A turn is reduced to a step of 20 bytes; texts are shuffled only to order turns of equal number. No conversation is
+ever held whole. Its steps are cut into bands of fixed depth, and each band becomes a path of a `ShardedTrie` behind
+a stem, one more step that stands for all turns before it. The node of a stem is thus a second copy of the node at
+which the band before it ends, and what lies below it is credited to that earlier band.
 """
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count, groupby
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancyflow.llm.arrays import batches_within, offsets_of, ranges, unpack
 from vacancyflow.llm.columns import WORD, or_empty
-from vacancyflow.llm.parentheses import Parentheses
+from vacancyflow.llm.sharded_trie import ShardedTrie
 from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.storage import store_pass
 
 SHARD_TURNS = 250_000
+BAND_TURNS = 1024
 
-# A step is 128 bits of the SHA-256 of a turn's role and text, and then the number of its words.
-_STEP = np.dtype([("high", ">u8"), ("low", ">u8"), ("tokens", ">u4")])
-_SHARD_NODES = (
-    "shard long, conv_id long, depth long, parent_conv_id long, tokens long, n_convs long, n_children long, "
-    "n_leaves long, saved_tokens long, members array<long>, prefix binary, parent_prefix binary"
-)
-_TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-_NODE = ("conv_id", "depth", "parent_conv_id", *_TOTALS, "tokens")
+_BAND = ["conv_id", "band"]
+_STEM_LEVEL = 1
 
 
-def conversation_paths(
+def _step(hex_digest: Column, tokens: Column) -> Column:
+    return F.unhex(F.concat(hex_digest, F.lpad(F.hex(tokens), 8, "0")))
+
+
+def numbered_steps(
     turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """(`conv_id`, `path`): one step per turn, equal for the turns of equal role and whole text, however long.
+    """(`conv_id`, `depth`, `step`) per turn. Depths count from 1, and equal steps mean equal role and whole text.
 
     Turns go by their number, null first, and then by role and text; a repeated row is a further turn. A null role
-    or text is empty. Rows without a conversation and other columns are ignored, and no rows give no rows.
+    or text is empty, and a very long one is hashed whole. Rows without a conversation and other columns are ignored,
+    and no rows give no rows.
     """
     rows = turns.select(
         F.col(key).cast("long").alias("conv_id"),
@@ -50,161 +45,110 @@ def conversation_paths(
         or_empty(role).alias("role"),
         or_empty(text).alias("text"),
     ).where(F.isnotnull("conv_id"))
-    shared_numbers = Lookup.of(rows.groupBy("conv_id", "turn").count().where("count > 1"))
-    marked = shared_numbers.attach_to(rows, ["conv_id", "turn"], "left")
-    tie_break = F.when(F.isnotnull("count"), F.struct("role", "text"))
+    marked = join_lookup(rows, rows.groupBy("conv_id", "turn").count().where("count > 1"), ["conv_id", "turn"], "left")
     digest = F.substring(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256), 1, 32)
-    step = F.unhex(F.concat(digest, F.lpad(F.hex(F.regexp_count("text", F.lit(WORD))), 8, "0")))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", tie_break, step.alias("step"))))
-    return marked.groupBy("conv_id").agg(in_order["step"].alias("path"))
-
-
-def _common_lengths(steps: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many leading steps each path shares with the one before it."""
-    lengths = np.diff(offsets)
-    common = np.minimum(lengths, np.append(0, lengths[:-1]))
-    paths, places = np.arange(len(lengths)).repeat(common), ranges(offsets[:-1], common)
-    differs = steps[places] != steps[places - lengths[paths - 1]]
-    np.minimum.at(common, paths[differs], (places - offsets[paths])[differs])
-    return common
-
-
-def _prefix_digests(steps: np.ndarray) -> list[bytes]:
-    """A name for the root and every further node on a path that is the same in all shards."""
-    state = hashlib.blake2b(digest_size=16)
-    digests = [state.digest()]
-    for step in steps:
-        state.update(step.tobytes())
-        digests.append(state.digest())
-    return digests
-
-
-def _shard_nodes(rows: pa.Table, shard: int) -> pa.RecordBatch:
-    """The nodes of the trie of one shard's conversations, which come sorted by path and id, in preorder."""
-    data, offsets = unpack(rows["path"])
-    steps, offsets, ids = data.view(_STEP), offsets // _STEP.itemsize, rows["conv_id"].to_numpy()
-    lengths, common = np.diff(offsets), _common_lengths(steps, offsets)
-
-    # Inside the root, a path opens the nodes that the one before it lacks and closes those that the next lacks.
-    opened, closed = lengths - common, lengths - np.append(common[1:], 0)
-    inside = np.tile([True, False], len(ids)).repeat(np.column_stack([opened, closed]).ravel())
-    tree = Parentheses(np.concatenate([[True], inside, [False]]))
-    nodes, closes, depths = np.arange(len(tree.opens)), tree.find_close(tree.opens), tree.excess(tree.opens) - 1
-    beyond = tree.rank(closes)
-
-    # A path ends at the node that was opened last, so the members of a subtree are a range of the rows.
-    first_member = offsets_of(np.bincount(opened.cumsum(), minlength=len(nodes)))
-    n_convs = first_member[beyond] - first_member[nodes]
-    # Listed backwards, the ranges have no gaps between them that would be searched as well.
-    bounds = np.column_stack([first_member[nodes], first_member[beyond]])[::-1].ravel()
-    least_ids = np.minimum.reduceat(np.append(ids, 0), bounds)[-2::-2]
-    tokens = np.append(0, steps["tokens"][ranges(offsets[:-1] + common, opened)]).astype(np.int64)
-    savings = offsets_of((n_convs - 1) * tokens)
-
-    closing_at = np.empty(2 * len(nodes), np.int64)
-    closing_at[closes] = nodes
-    parents = closing_at[tree.parent_close(tree.opens[1:])]
-    parent_rows = pa.array(np.append(0, parents), mask=nodes == 0)
-
-    on_first, on_last = nodes <= lengths[0], beyond == len(nodes)
-    names = pa.array(_prefix_digests(steps[: lengths[0]]) + _prefix_digests(steps[offsets[-2] :]), pa.binary())
-    prefixes = names.take(pa.array(np.where(on_first, depths, lengths[0] + 1 + depths), mask=~(on_first | on_last)))
-    return pa.record_batch(
-        {
-            "shard": np.full(len(nodes), shard),
-            "conv_id": least_ids,
-            "depth": depths,
-            "parent_conv_id": pa.array(least_ids).take(parent_rows),
-            "tokens": tokens,
-            "n_convs": n_convs,
-            "n_children": np.bincount(parents, minlength=len(nodes)),
-            "n_leaves": tree.leaf_rank(closes) - tree.leaf_rank(tree.opens),
-            "saved_tokens": savings[beyond] - savings[nodes],
-            "members": pa.ListArray.from_arrays(first_member.astype(np.int32), ids),
-            "prefix": prefixes,
-            "parent_prefix": prefixes.take(parent_rows),
-        }
+    steps = marked.select(
+        "conv_id",
+        "turn",
+        F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tie"),
+        F.monotonically_increasing_id().alias("row"),
+        _step(digest, F.regexp_count("text", F.lit(WORD))).alias("step"),
     )
-
-
-def _shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterator[pa.Table]:
-    """The same rows in runs of at most `shard_turns`, or of one conversation. Each weighs a turn more than it has."""
-    held, weights = [], np.empty(0, np.int64)
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        weights = np.append(weights, np.diff(unpack(batch["path"])[1]) // _STEP.itemsize + 1)
-        *full, (rest, _) = batches_within(offsets_of(weights), shard_turns)
-        yield from (rows.slice(first, last - first) for first, last in full)
-        held, weights = rows.slice(rest).to_batches(), weights[rest:]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _merged(spines: DataFrame) -> DataFrame:
-    """One row per `prefix`, with the totals of all the shards that hold a part of the node.
-
-    In a shard, the nodes that an earlier one has begun form a chain from the root, and so do those that a later one
-    continues. What was counted twice or not at all is therefore put right along these chains.
+    # Sorted ranges spread even one conversation over many tasks. Row numbers are used only once they are stored.
+    order = ["conv_id", "turn", "tie", "row"]
+    in_ranges = store_pass(steps, "steps").repartitionByRange(*order).sortWithinPartitions(*order)
+    places = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+    placed = store_pass(in_ranges.select("conv_id", "step", *places), "steps")
+    runs = placed.groupBy("conv_id", "part").agg(F.max("place").alias("last"), F.count("*").alias("turns"))
+    shift = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("last")
+    shifted = placed.join(runs.select("conv_id", "part", shift.alias("shift")), ["conv_id", "part"])
+    return shifted.select("conv_id", (F.col("place") + F.col("shift")).alias("depth"), "step")
+
+
+def _bands(steps: DataFrame, band_turns: int) -> DataFrame:
+    """(`conv_id`, `band`, `path`). A full band is always followed by another, if need be an empty one."""
+    in_band = steps.selectExpr("conv_id", f"(greatest(depth, 1) - 1) DIV {band_turns} AS band", "depth", "step")
+    fills = steps.where(F.col("depth") % band_turns == 0).selectExpr("conv_id", f"depth DIV {band_turns} AS band")
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "step")))
+    path = F.unhex(F.array_join(F.transform(in_order, lambda turn: F.hex(turn["step"])), ""))
+    return in_band.unionByName(fills, allowMissingColumns=True).groupBy(_BAND).agg(path.alias("path"))
+
+
+def _behind_stems(bands: DataFrame, long_ones: Lookup) -> DataFrame:
+    """Each path behind its stem: 128 bits from the numbers and paths of all earlier bands, and no tokens."""
+    earlier = Window.partitionBy("conv_id").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    halves = {f"half{seed}": F.xxhash64(F.lit(seed), "band", "path") for seed in (1, 2)}
+    hashes = long_ones.attach_to(bands, ["conv_id"]).withColumns(halves).drop("path")
+    stem = F.concat(*(F.lpad(F.hex(F.bit_xor(half).over(earlier)), 16, "0") for half in halves))
+    stemmed = join_lookup(bands, hashes.select(*_BAND, stem.alias("stem")), _BAND, "left")
+    path = F.concat(_step(F.coalesce("stem", F.lit("0" * 32)), F.lit(0)), "path")
+    return stemmed.select(*_BAND, path.alias("path"))
+
+
+def _credits(later_paths: DataFrame, shard_turns: int) -> DataFrame:
+    """Per band of a long conversation, the `n_leaves` and `saved_tokens` that it brings up from the later ones.
+
+    All members of a stem pass through all nodes above it, so only its least member brings its totals up. One leaf
+    is taken off, for the end of the band before it.
     """
-    extents = spines.groupBy("prefix").agg(F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard"))
-    begun, continued = F.col("shard") > F.col("first_shard"), F.col("shard") < F.col("last_shard")
-    from_below = Window.partitionBy("shard").orderBy(F.desc("depth"))
-    corrections = {
-        # A node's tokens are paid for in its first shard only.
-        "saved_tokens": F.when(begun, F.sum(F.when(begun, F.col("tokens"))).over(from_below)),
-        # A child is counted in its first shard, and a leaf in its last, if it is still one there.
-        "n_children": F.when(begun & (F.count_if(begun).over(from_below) > 1), -1),
-        "n_leaves": F.when(continued & F.bool_or(continued & (F.col("n_children") == 0)).over(from_below), -1),
-    }
-    parts = join_lookup(spines, extents, ["prefix"]).withColumns(
-        {name: F.col(name) + F.zeroifnull(correction) for name, correction in corrections.items()}
+    alone = ShardedTrie(later_paths.selectExpr("*", "0L AS n_leaves", "0L AS saved_tokens"), shard_turns)
+    stems = later_paths.select(_BAND).join(alone.nodes().where(F.col("level") == _STEM_LEVEL), _BAND, "left")
+    from_below = Window.partitionBy("conv_id").orderBy(F.desc("band"))
+    return stems.select(
+        "conv_id",
+        (F.col("band") - 1).alias("band"),
+        F.sum(F.col("n_leaves") - 1).over(from_below).alias("n_leaves"),
+        F.sum("saved_tokens").over(from_below).alias("saved_tokens"),
     )
-    nodes = parts.groupBy("prefix", "parent_prefix", "depth", "tokens")
-    return nodes.agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in _TOTALS))
 
 
 class PrefixTrie:
-    """The trie of conversations given as `conversation_paths`, built once and stored in the shared folder.
+    """The trie of conversations given as `numbered_steps`, built once and stored in the shared folder.
 
     A node is a distinct sequence of first turns, and its members are the conversations that start with it. It goes
-    by the least of their ids and its depth, which lead back to its text. An empty path is a member of the root
-    alone, and without conversations there is no root. `shard_turns` sizes the work in a task and does not change the
-    result. A conversation is never split, so a task also needs about 300 bytes per turn of the longest one.
+    by the least of their ids and its depth, which lead back to its text. A row of depth 0 without a step names a
+    conversation that may have no turns, and is then a member of the root alone. Without conversations there is no
+    root. `shard_turns` and `band_turns` bound what a task holds at a time, and do not change the result.
     """
 
-    def __init__(self, conversations: DataFrame, shard_turns: int = SHARD_TURNS):
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_shard_nodes, _shards(batches, shard_turns), count(TaskContext.get().partitionId() << 32))
-
-        path = F.unhex(F.array_join(F.transform("path", lambda step: F.hex(step)), "")).alias("path")
-        in_ranges = conversations.select("conv_id", path).repartitionByRange("path", "conv_id")
-        self._parts = store_pass(
-            in_ranges.sortWithinPartitions("path", "conv_id").mapInArrow(encode, _SHARD_NODES), "trie-shards"
-        )
-        self._spines = Lookup.of(_merged(self._parts.where(F.isnotnull("prefix")).drop("members")))
-
-    def _with_spine_ids(self, rows: DataFrame, prefix: str, conv_id: str) -> DataFrame:
-        """Where the column `prefix` names a node of a spine, put its least member of all shards into `conv_id`."""
-        ids = self._spines.narrowed("prefix", "conv_id").renamed(prefix, "least_id")
-        return ids.attach_to(rows, [prefix], "left").withColumn(conv_id, F.coalesce("least_id", conv_id))
+    def __init__(self, steps: DataFrame, shard_turns: int = SHARD_TURNS, band_turns: int = BAND_TURNS):
+        bands = store_pass(_bands(steps, band_turns), "trie-bands")
+        long_ones = Lookup.stored(bands.where("band = 1").select("conv_id"))
+        paths = _behind_stems(bands, long_ones)
+        if long_ones.row_count:
+            paths = join_lookup(paths, _credits(paths.where("band > 0"), shard_turns), _BAND, "left").fillna(0)
+        else:
+            paths = paths.selectExpr("*", "0L AS n_leaves", "0L AS saved_tokens")
+        self._trie = ShardedTrie(paths, shard_turns)
+        self._depth = (F.col("band") * band_turns + F.col("level") - _STEM_LEVEL).alias("depth")
+        self._ends_band = F.col("level") == band_turns + _STEM_LEVEL
 
     def nodes(self) -> DataFrame:
-        """Per node its `conv_id`, `depth`, `parent_conv_id`, the `tokens` of its last turn, and four counts.
+        """Per node its `conv_id`, `depth`, `parent_conv_id`, four counts, and the `tokens` of its last turn.
 
         `n_convs` are its members and `n_children` its children. `n_leaves` and `saved_tokens` cover its subtree,
         itself included: the childless nodes, and the tokens that all members but one need not repeat.
         """
-        inner = self._parts.where(F.isnull("prefix")).drop("members")
-        nodes = inner.unionByName(self._spines.table, allowMissingColumns=True)
-        return self._with_spine_ids(nodes, "parent_prefix", "parent_conv_id").select(*_NODE)
+        nodes = self._trie.nodes().select("*", self._depth)
+        is_copy = (F.col("level") == _STEM_LEVEL) & (F.col("band") > 0)
+        copies = nodes.where(is_copy).select("conv_id", "depth", F.col("n_children").alias("later_children"))
+        return join_lookup(nodes.where(~is_copy), copies, ["conv_id", "depth"], "left").select(
+            "conv_id",
+            "depth",
+            F.when(F.col("depth") > 0, F.col("parent_conv_id")).alias("parent_conv_id"),
+            "n_convs",
+            F.coalesce("later_children", "n_children").alias("n_children"),
+            "n_leaves",
+            "saved_tokens",
+            "tokens",
+        )
 
     def endings(self) -> DataFrame:
         """(`conv_id`, `depth`, `part`, `members`): the conversations that end at each node, which are equal.
 
         `part` is null where a row lists them all. Otherwise they are spread over parts. Ids ascend throughout.
         """
-        ends = self._with_spine_ids(self._parts.where(F.size("members") > 0), "prefix", "conv_id")
-        return ends.select("conv_id", "depth", F.when(F.isnotnull("prefix"), F.col("shard")).alias("part"), "members")
+        return self._trie.endings().where(~self._ends_band).select("conv_id", self._depth, "part", "members")
 
 
 def ending_digests(endings: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ STOP_WORDS = (
     "de la le et les en un du une que est pour qui dans par pas au sur avec "
     "el y los del se las por con no una su para es al lo"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", "n_words", least=3, most=10),
     Rule("symbols", "n_symbols", "n_words", most=0.1),
-    Rule("few_stop_words", "n_stop_words", "n_words", least=0.02),
+    Rule("few_stop_words", "n_stop_words", "n_covered_words", least=0.02),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9),
     Rule("trailing_off_lines", "n_ellipsis_lines", "n_lines", most=0.3),
@@ -88,8 +89,19 @@ def _repeated_words(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def text_signals(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """A struct of the counts that rules refer to. Lines are split at \\n and count only if they hold a word."""
+def _is_in_other_script(text: Column, stop_words: Sequence[str]) -> Column:
+    """Whether most of the letters are neither ASCII nor found in a stop word."""
+    own = "A-Za-z" + "".join(sorted(filter(str.isalpha, set("".join(stop_words)))))
+    others = F.regexp_count(F.lower(text), F.lit(rf"[^\x00-\x7F{own}\P{{L}}]"))
+    # Those letters take at least two bytes each, so most texts need no counting.
+    return (F.octet_length(text) > 1.25 * F.length(text)) & (2 * others > F.regexp_count(text, F.lit(r"\p{L}")))
+
+
+def text_signals(text: Column, stop_words: Sequence[str] = STOP_WORDS, is_foreign: Column | bool = False) -> Column:
+    """A struct of the counts that rules refer to. Lines are split at \\n and count only if they hold a word.
+
+    `n_covered_words` are those that the stop words can speak for: none if the text `is_foreign` or in another script.
+    """
 
     def counts(tokens: Column, lines: Column) -> Column:
         named = {
@@ -97,6 +109,7 @@ def text_signals(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column
             "word_chars": F.length(F.array_join(tokens, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
             "n_stop_words": F.size(F.filter(tokens, lambda word: F.lower(word).isin(*stop_words))),
+            "n_covered_words": F.when(_is_in_other_script(text, stop_words) | is_foreign, 0).otherwise(F.size(tokens)),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -109,14 +122,27 @@ def text_signals(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column
     return let(words(text), lambda tokens: let(worded_lines, lambda lines: counts(tokens, lines)))
 
 
-def assessment(text: Column, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+def assessment(
+    text: Column,
+    rules: Sequence[Rule] = RULES,
+    stop_words: Sequence[str] = STOP_WORDS,
+    is_foreign: Column | bool = False,
+) -> Column:
     """A struct of the `signals` of a text and the names of the rules that it has `broken`."""
 
     def judged(signals: Column) -> Column:
         names = F.array(*(F.when(rule.broken(signals), rule.name) for rule in rules)).cast("array<string>")
         return F.struct(signals.alias("signals"), F.array_compact(names).alias("broken"))
 
-    return let(text_signals(or_empty(text), stop_words), judged)
+    return let(text_signals(or_empty(text), stop_words, is_foreign), judged)
+
+
+def _assessed(docs: DataFrame, rules: Sequence[Rule], stop_words: Sequence[str], text: str) -> Column:
+    is_foreign = F.lit(False)
+    if "lang" in docs.columns and stop_words is STOP_WORDS:
+        language = F.regexp_extract(F.lower(or_empty(F.col("lang").cast("string"))), "^[a-z]*", 0)
+        is_foreign = ~language.isin("", "und", *STOP_WORD_LANGUAGES)
+    return assessment(F.col(text), rules, stop_words, is_foreign)
 
 
 def assess_quality(
@@ -125,14 +151,16 @@ def assess_quality(
     """`docs` with the column `quality`, which holds the `assessment` of each whole text.
 
     Rows are judged alone, so repeated rows get equal results and no rows give no rows. A null text is empty
-    and therefore too short. Other columns pass through, except that one named `quality` is replaced. Pass
-    `stop_words` for a corpus in other languages than the four above.
+    and therefore too short. Other columns pass through, except that one named `quality` is replaced.
+
+    The default stop words are not expected of a text in another script, or whose `lang` is not among
+    `STOP_WORD_LANGUAGES`. Pass `stop_words` to hold other languages to that rule.
     """
-    return docs.withColumn("quality", computed_once(assessment(F.col(text), rules, stop_words)))
+    return docs.withColumn("quality", computed_once(_assessed(docs, rules, stop_words, text)))
 
 
 def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS, text: str = "text"
 ) -> DataFrame:
     """The rows that break no rule, with all their columns unchanged; see `assess_quality`."""
-    return docs.where(F.size(assessment(F.col(text), rules, stop_words)["broken"]) == 0)
+    return docs.where(F.size(_assessed(docs, rules, stop_words, text)["broken"]) == 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacancyflow.llm.columns import words
 from vacancyflow.llm.jaccard_join import JaccardJoin
 from vacancyflow.llm.language_id import LanguageModel
-from vacancyflow.llm.mixing import balanced_mixture, keyword_topic, word_count
+from vacancyflow.llm.mixing import CorpusProfile
 from vacancyflow.llm.neighbours import VectorIndex
 from vacancyflow.llm.packing import pack_pieces
 from vacancyflow.llm.pii import BASE_RECOGNIZERS, find_personal_data
@@ -18,7 +18,6 @@ from vacancyflow.llm.suffix_dedup import MIN_PASSAGE_BYTES, remove_repeated_byte
 from vacancyflow.llm.tokens import tokenize
 from vacancyflow.llm.whitening import Whitening
 from vacancyflow.sources.tables import table_path
-from vacancyflow.storage import store_pass
 
 QUERY_EVERY = 100
 
@@ -47,6 +46,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("pii")).alias("spans"),
+        F.size("pii").cast("long").alias("n_spans"),
     )
 
 
@@ -76,11 +76,14 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its chance of entering a balanced half of the corpus, and whether it does."""
-    described = keyword_topic(F.col("text")).alias("topic"), word_count(F.col("text")).alias("n_tokens")
-    profiles = store_pass(_documents(spark, data_dir).select("doc_id", "source", "lang", *described), "profiles")
-    mixture = balanced_mixture(profiles, topic=F.col("topic"), tokens=F.col("n_tokens"))
-    return mixture.decide(profiles, identity=["doc_id"])
+    """Per document, its chance of entering a balanced half of the corpus, and whether it does.
+
+    `target_miss` is the greatest share of the tokens by which an axis misses its target.
+    """
+    profile = CorpusProfile(_documents(spark, data_dir))
+    mixture = profile.census().calibrate()
+    decided = mixture.decide(profile.rows, identity=["doc_id"])
+    return decided.withColumn("target_miss", F.lit(max(mixture.misses.values())))
 
 
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +150,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prefix_report(conversations: DataFrame) -> DataFrame:
-    """Per node of the trie of these paths, its counts and savings, and a digest of the ids that end there."""
-    trie = PrefixTrie(conversations)
+def prefix_report(steps: DataFrame) -> DataFrame:
+    """Per node of the trie of these `numbered_steps`, its counts and savings, and a digest of the ids ending there."""
+    trie = PrefixTrie(steps)
     nodes = trie.nodes().drop("tokens").join(ending_digests(trie.endings()), ["conv_id", "depth"], "left")
     return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))

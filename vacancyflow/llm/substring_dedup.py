@@ -46,7 +46,7 @@ def remove_repeated_windows(
 
     A null text is empty, and a text shorter than the window loses nothing. Rows with equal ids, repeated
     rows among them, take nothing from each other, and a null id counts as the greatest. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. A very long text is searched whole, by one task.
 
     Windows are told apart by a 64-bit hash within the bucket that a second hash picks. In 10^13 windows
     about one is expected to be mistaken for another.
