@@ -80,8 +80,25 @@ def test_tokens_that_only_occur_together_do_not_multiply_the_rules(spark):
     first, second = "/".join(MANY_WORDS[:32]), "/".join(MANY_WORDS[32:])
     paths = {f"{first}/{second}": True, first: False, second: False}
     examples = [(f"http://a.org/{path}/{n}", label) for path, label in paths.items() for n in range(5)]
-    rules = mine_rules(frame(spark, examples, LABELLED), max_combinations=2)
-    assert rules == [MinedRule(tuple(f"path:{word}" for word in MANY_WORDS), 1, 1 / 3)]
+    # Both halves and the label make seven combinations. The host alone and with the label are two more.
+    rules = mine_rules(frame(spark, examples, LABELLED), max_combinations=9)
+    halves = ("|".join(f"path:{word}" for word in words) for words in (MANY_WORDS[:32], MANY_WORDS[32:]))
+    assert rules == [MinedRule(tuple(halves), 1, 1 / 3)]
+
+
+def test_any_of_the_tokens_that_occurred_together_satisfies_a_rule(spark):
+    starts = {"free.org/cheap-pills": True, "free.org/maps": False, "news.org/cheap-pills": False}
+    examples = [(f"http://{start}/{n}", label) for start, label in starts.items() for n in range(5)]
+    cases = {"free.org/pills/1": "block", "free.org/cheap": "block", "news.org/cheap/pills": "allow"}
+    urls = pages(spark, [f"http://{start}" for start in [*cases] * 2])
+    judged = filter_urls(urls, [], mine_rules(frame(spark, examples, LABELLED))).orderBy("page_id")
+    assert [row.verdict for row in judged.collect()] == [*cases.values()] * 2
+
+
+def test_a_block_wins_among_host_rules_of_equal_length(spark):
+    rules = [HostRule("allow", "a.org", "/"), HostRule("block", "org", "/x/")]
+    for ordered in (rules, rules[::-1]):
+        assert tuples(filter_urls(pages(spark, ["http://a.org/x/"]), ordered, []), "verdict") == [("block",)]
 
 
 def test_a_runaway_search_is_refused_and_not_cut_short(spark):

@@ -1,17 +1,19 @@
 """URL filtering: written host rules first, then association rules that FP-growth mines from labelled URLs."""
 
 import math
-from collections import Counter
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 from typing import Literal, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancyflow.llm.arrays import batches_within, offsets_of, ranges
 from vacancyflow.llm.columns import or_empty
+from vacancyflow.operators.skew import join_lookup
 from vacancyflow.storage import store_pass
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,6 +24,11 @@ MIN_EXAMPLES = 3
 TRAINING_ROWS = 200_000
 MAX_COMBINATIONS = 250_000
 
+# In a rule, this stands between tokens of which any one will do.
+OR = "|"
+
+_LABEL = "=blocked"
+_POSTINGS_AT_ONCE = 1_000_000
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*+)([^?#]*+)(?:\?([^#]*+))?"
 
@@ -35,7 +42,10 @@ class HostRule(NamedTuple):
 
 
 class MinedRule(NamedTuple):
-    """Block a URL that has all these tokens. `support` is the share of the examples that had them and were blocked."""
+    """Block a URL that has all these tokens, or one of each set that is joined by `OR`.
+
+    `support` is the share of the examples that had them and were blocked.
+    """
 
     tokens: tuple[str, ...]
     confidence: float
@@ -74,53 +84,70 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[HostRule]) -> Colum
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _most_general(rules: Sequence[MinedRule]) -> list[MinedRule]:
-    """The rules that no shorter rule covers."""
-    known = {rule.tokens for rule in rules}
-
-    def is_covered(tokens: tuple[str, ...]) -> bool:
-        return any(part in known for size in range(1, len(tokens)) for part in combinations(tokens, size))
-
-    return [rule for rule in rules if not is_covered(rule.tokens)]
+class RuleIndex:
+    """An inverted index from each token to the parts of rules that it satisfies."""
 
+    def __init__(self, rules: Sequence[Sequence[str]]):
+        self._sizes = np.array([len(rule) for rule in rules], np.int64)
+        self._rule_of_part = np.arange(len(rules)).repeat(self._sizes)
+        parts = enumerate(part for rule in rules for part in rule)
+        postings = sorted((token, number) for number, part in parts for token in part.split(OR))
+        tokens, lengths = pa.array([token for token, _ in postings], pa.string()).value_counts().flatten()
+        # The last list is empty, and serves for all tokens that no rule needs.
+        self._tokens, self._offsets = tokens, offsets_of(np.append(lengths.to_numpy(), 0))
+        self._postings = np.array([number for _, number in postings], np.int64)
+
+    def matches(self, token_lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows, and the rules of which they satisfy every part, a bounded number of postings at a time."""
+        known = pc.index_in(token_lists.flatten().cast(pa.string()), self._tokens).fill_null(len(self._tokens))
+        starts, lengths = self._offsets[known.to_numpy()], np.diff(self._offsets)[known.to_numpy()]
+        bounds = offsets_of(token_lists.value_lengths().to_numpy())
+        rows = np.arange(len(token_lists)).repeat(np.diff(bounds))
+        for first, last in batches_within(offsets_of(lengths)[bounds], _POSTINGS_AT_ONCE):
+            held = slice(bounds[first], bounds[last])
+            parts = self._postings[ranges(starts[held], lengths[held])]
+            met = np.unique((rows[held].repeat(lengths[held]) << 32) + parts)
+            pairs, counts = np.unique((met >> 32 << 32) + self._rule_of_part[met & 0xFFFFFFFF], return_counts=True)
+            whole = pairs[counts == self._sizes[pairs & 0xFFFFFFFF]]
+            yield whole >> 32, whole & 0xFFFFFFFF
+
+    def first_matches(self, token_lists: pa.Array) -> pa.Array:
+        """For each list of tokens, the number of the first rule that it satisfies, or null."""
+        firsts = np.full(len(token_lists), len(self._sizes))
+        for rows, rules in self.matches(token_lists):
+            np.minimum.at(firsts, rows, rules)
+        return pa.array(firsts, mask=firsts == len(self._sizes))
 
-def _collected(frequent: DataFrame, most: int) -> list[Row]:
-    """All rows, or an error. FP-growth lists its combinations lazily, so the limit also ends a runaway search."""
-    rows = frequent.limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"more than {most} token combinations are frequent; raise min_support")
-    return rows
 
+def _most_general(rules: Sequence[MinedRule]) -> list[MinedRule]:
+    """The rules that no shorter rule covers."""
+    kept: list[MinedRule] = []
+    for size in sorted({len(rule.tokens) for rule in rules}):
+        longer = [rule for rule in rules if len(rule.tokens) == size]
+        instances = pa.array([[part.partition(OR)[0] for part in rule.tokens] for rule in longer])
+        covers = RuleIndex([rule.tokens for rule in kept]).first_matches(instances)
+        kept += [rule for rule, cover in zip(longer, covers.to_pylist()) if cover is None]
+    return kept
 
-def _counts() -> tuple[Column, Column]:
-    return F.count_if("blocked").alias("hits"), F.count("*").alias("seen")
 
+def _baskets(examples: DataFrame, total: int, least: int, min_confidence: float) -> DataFrame:
+    """The `items` of each example with its label, arranged so that no needless combination is frequent.
 
-def _frequent_items(tokens: DataFrame, least: int) -> DataFrame:
-    """(`tokens`, `hits`, `seen`) of the frequent tokens. Those that the very same examples hold are one item."""
-    counted = tokens.groupBy("token").agg(*_counts(), F.bit_xor(F.xxhash64("url")).alias("holders"))
+    Tokens that the very same examples hold are one item. An item that too few blocked examples hold is in no rule.
+    One that every example holds, or that is telling enough alone, is in no longer one and gets a basket to itself.
+    """
+    tokens = examples.select("url", "blocked", F.explode("tokens").alias("token"))
+    counted = tokens.groupBy("token").agg(
+        F.count_if("blocked").alias("hits"), F.count("*").alias("seen"), F.bit_xor(F.xxhash64("url")).alias("holders")
+    )
     alike = counted.where(F.col("hits") >= least).groupBy("hits", "seen", "holders")
-    return alike.agg(F.sort_array(F.collect_list("token")).alias("tokens")).select("tokens", "hits", "seen")
-
-
-def _frequent_combinations(baskets: DataFrame, least: int, most: int) -> list[tuple[str, ...]]:
-    """Every set of two or more `items` that at least `least` baskets hold."""
-    baskets = store_pass(baskets.where(F.size("items") > 1), "url-baskets")
-    if (basket_count := baskets.count()) < least:
-        return []
-    itemsets = FPGrowth(minSupport=(least - 0.5) / basket_count).fit(baskets).freqItemsets
-    return [tuple(sorted(row["items"])) for row in _collected(itemsets.where(F.size("items") > 1), most)]
-
-
-def _measured(examples: DataFrame, candidates: Sequence[tuple[str, ...]]) -> DataFrame:
-    """(`rule`, `hits`, `seen`): how many blocked examples, and how many in all, each candidate matches."""
-    index = RuleIndex(candidates)
-
-    @F.arrow_udf("array<int>")
-    def matches(token_lists: pa.Array) -> pa.Array:
-        return pa.array(map(index.matches, token_lists.to_pylist()), pa.list_(pa.int32()))
-
-    return examples.select("blocked", F.explode(matches("tokens")).alias("rule")).groupBy("rule").agg(*_counts())
+    is_alone = (F.col("seen") == total) | (F.col("hits") / F.col("seen") >= min_confidence)
+    items = alike.agg(F.sort_array(F.collect_list("token")).alias("tokens")).select(
+        F.col("tokens")[0].alias("token"), F.array_join("tokens", OR).alias("item"), is_alone.alias("is_alone")
+    )
+    baskets = join_lookup(tokens, items, ["token"]).groupBy("url", "blocked", F.when(F.col("is_alone"), F.col("token")))
+    labelled = F.array_append(F.collect_list("item"), F.when(F.col("blocked"), _LABEL))
+    return baskets.agg(F.array_compact(labelled).alias("items")).select("items")
 
 
 def mine_rules(
@@ -135,10 +162,9 @@ def mine_rules(
     """All shortest token combinations that mark a URL as blocked, in at most `training_rows` distinct URLs.
 
     A rule needs `min_confidence`, `min_support` and `MIN_EXAMPLES` blocked examples; the most confident comes
-    first. Every token of an example takes part, however long it is. As n tokens have 2^n combinations, those
-    that cannot be in a shortest one stay out of FP-growth: a token that is a rule by itself, and a token of
-    every example. Tokens that only ever occur together are one item, and a combination needs all of them.
-    If more than `max_combinations` are still frequent, that is an error, and no rule is left out silently.
+    first. Every token of an example takes part, however long it is. The label is an item as well, and the rules are
+    those that FP-growth finds to lead to it. If more than `max_combinations` are frequent, that is an error, and no
+    rule is left out silently.
 
     Null URLs and labels are ignored, and a URL with both labels counts as blocked. Other columns are ignored,
     and no rows give no rules.
@@ -148,39 +174,20 @@ def mine_rules(
     examples = store_pass(sample.limit(training_rows).withColumn("tokens", url_tokens(F.col("url"))), "url-examples")
     total = examples.count()
     least = max(MIN_EXAMPLES, math.ceil(min_support * total))
-    confident = F.col("hits") / F.col("seen") >= min_confidence
-
-    tokens = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    items = store_pass(_frequent_items(tokens, least), "url-items")
-    alone = _collected(items.where(confident).withColumn("tokens", F.explode("tokens")), max_combinations)
-    rules = [MinedRule((token,), hits / seen, hits / total) for token, hits, seen in alone]
-
-    # An item goes by its first token.
-    undecided = items.where(~confident & (F.col("seen") < total)).select(F.col("tokens")[0].alias("token"), "tokens")
-    held = tokens.where("blocked").join(undecided, "token", "left_semi")
-    baskets = held.groupBy("url").agg(F.collect_list("token").alias("items"))
-    if candidates := _frequent_combinations(baskets, least, max_combinations):
-        counted = _measured(examples, candidates).where(confident).collect()
-        spelled_out = dict(_collected(undecided, max_combinations))
-        for rule in _most_general([MinedRule(candidates[n], hits / seen, hits / total) for n, hits, seen in counted]):
-            rules.append(rule._replace(tokens=tuple(sorted(t for item in rule.tokens for t in spelled_out[item]))))
-    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
-
-
-class RuleIndex:
-    """An inverted index from each token to the rules that need it."""
-
-    def __init__(self, rules: Sequence[Sequence[str]]):
-        self._sizes = [len(tokens) for tokens in rules]
-        self._postings: dict[str, list[int]] = {}
-        for number, tokens in enumerate(rules):
-            for token in tokens:
-                self._postings.setdefault(token, []).append(number)
+    baskets = store_pass(_baskets(examples, total, least, min_confidence), "url-baskets")
+    if (basket_count := baskets.count()) < least:
+        return []
+    model = FPGrowth(minSupport=(least - 0.5) / basket_count, minConfidence=min_confidence).fit(baskets)
+    # FP-growth lists its combinations lazily, so the limit also ends a runaway search.
+    if len(model.freqItemsets.select("freq").take(max_combinations + 1)) > max_combinations:
+        raise ValueError(f"more than {max_combinations} token combinations are frequent; raise min_support")
 
-    def matches(self, tokens: Sequence[str]) -> list[int]:
-        """The numbers of the rules that have all their tokens among these distinct ones, in order."""
-        hits = Counter(number for token in tokens for number in self._postings.get(token, ()))
-        return sorted(number for number, count in hits.items() if count == self._sizes[number])
+    rules = []
+    for found in model.associationRules.where(F.col("consequent")[0] == _LABEL).collect():
+        items, support = sorted(found.antecedent), round(found.support * basket_count) / total
+        choices = [items] if len(items) > 1 else zip(items[0].split(OR))
+        rules += [MinedRule(tuple(tokens), found.confidence, support) for tokens in choices]
+    return sorted(_most_general(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def filter_urls(
@@ -193,11 +200,12 @@ def filter_urls(
     that is null or has no `://` has an empty host and path and is allowed. Other columns pass through, except
     that those with the five names above are replaced.
     """
-    index, names = RuleIndex([rule.tokens for rule in mined_rules]), [" ".join(rule.tokens) for rule in mined_rules]
+    index = RuleIndex([rule.tokens for rule in mined_rules])
+    names = pa.array([" ".join(rule.tokens) for rule in mined_rules], pa.string())
 
     @F.arrow_udf("string")
     def first_match(token_lists: pa.Array) -> pa.Array:
-        return pa.array([names[m[0]] if m else None for m in map(index.matches, token_lists.to_pylist())], pa.string())
+        return names.take(index.first_matches(token_lists))
 
     host, path = url_host(F.col(url)), url_path(F.col(url))
     judged = pages.withColumns({"host": host, "path": path, "mined_rule": first_match(url_tokens(F.col(url)))})
