@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 
@@ -37,6 +38,17 @@ def test_merged_shards_reach_the_recall_with_a_crowd_of_copies(spark, tmp_path):
     assert len(found) == len(exact) and len(found & exact) >= 0.97 * len(exact)
 
 
+def test_a_shard_is_shuffled_once_however_many_blocks_of_queries_meet_it(spark, capsys):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(2400, 16)).tolist()))
+    table = embeddings(spark, vectors.items())
+    found = VectorIndex.build(table, shard_vectors=200).search(table.where("vec_id % 50 = 0"), block_queries=3)
+    found.explain("formatted")
+    steps = re.findall(r"^\(\d+\) (Exchange|Generate)\n(Input .*)", capsys.readouterr().out, re.MULTILINE)
+    assert [step for step, columns in steps if re.search("index#|neighbours#", columns)] == ["Exchange"]
+    exact = {(query, key) for query in range(0, 2400, 50) for _, key in brute_force.nearest(vectors, query)}
+    assert len(exact.intersection(tuples(found, "query_id", "vec_id"))) >= 0.97 * len(exact)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0]), (None, [1.0, 0.0])]

@@ -1,7 +1,9 @@
 """Approximate nearest neighbours: one small-world graph per shard, with the shards' answers merged in Spark."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,24 +65,39 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     return pa.table({**keys, "degree": pa.array([degree], pa.int32()), **lists})
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(queries):
-        stored = {name: shard[name][0].values.to_numpy() for name in _ARRAYS}
-        points, bounds = _matrix(queries), stored["id_offsets"]
-        vectors = stored["vectors"].reshape(-1, points.shape[1])
-        graph = Graph(vectors, stored["layer_sizes"], stored["neighbours"], shard["degree"][0].as_py())
-        for query, point, nodes in zip(queries["id"].to_numpy(), points, graph.search(points, max(beam, count + 1))):
+class _Shard:
+    """One stored shard, ready to answer any number of queries."""
+
+    def __init__(self, row: pa.StructScalar):
+        stored = {name: row[name].values.to_numpy() for name in _ARRAYS}
+        vectors = stored["vectors"].reshape(-1, row["dimension"].as_py())
+        self._graph = Graph(vectors, stored["layer_sizes"], stored["neighbours"], row["degree"].as_py())
+        self._ids, self._bounds = stored["ids"], stored["id_offsets"]
+
+    def answer(self, queries: pa.Table, count: int, beam: int) -> pa.RecordBatch:
+        points, bounds, found = _matrix(queries), self._bounds, []
+        reached = self._graph.search(points, max(beam, count + 1))
+        for query, point, nodes in zip(queries["id"].to_numpy(), points, reached):
             nodes = nodes[nodes >= 0]
             # Ties go to the smaller id, so only a node's first few ids can be among the nearest.
             taken = np.minimum(bounds[nodes + 1] - bounds[nodes], count + 1)
-            ids = stored["ids"][ranges(bounds[nodes], taken)]
-            scores = np.sqrt(np.square(vectors[nodes] - point).sum(axis=1)).repeat(taken)
+            ids = self._ids[ranges(bounds[nodes], taken)]
+            scores = np.sqrt(np.square(self._graph.vectors[nodes] - point).sum(axis=1)).repeat(taken)
             order = np.lexsort((ids, scores))
             order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
             best = order[ids[order] != query][:count]
             found.append((np.full(len(best), query), ids[best], scores[best]))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+        return pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+
+def _search(batches: Iterator[pa.RecordBatch], count: int, beam: int) -> Iterator[pa.RecordBatch]:
+    """Each shard comes once, followed by the blocks of queries that are to meet it."""
+    loaded, shard = None, None
+    for dimension, number, index, queries in (row for batch in batches for row in zip(*batch.columns)):
+        if index.is_valid:
+            loaded, shard = (dimension, number), _Shard(index)
+        elif loaded == (dimension, number):
+            yield shard.answer(pa.Table.from_struct_array(queries.values), count, beam)
 
 
 @dataclass(frozen=True)
@@ -122,22 +139,18 @@ class VectorIndex:
 
         The score is the Euclidean distance in double precision, and ties go to the smaller id. Queries are held
         to the rules of `build`, meet only vectors of their own length, and never find their own id. Rows that
-        share an id count as one, at their least distance. Queries meet the shards in blocks of `block_queries`.
+        share an id count as one, at their least distance. Every shard is shuffled and loaded once, and the queries
+        stream past it in packed blocks of `block_queries`.
         """
         blocks = max(1, math.ceil(queries.count() / block_queries))
         shard_count = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
-
-        def each_of(number: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long")))
-
-        keys, tasks = ("dimension", "shard", "block"), 2 * shard_count * blocks
-        asked = _usable(queries, key, vector).select("*", _part(blocks).alias("block"))
-        asked = asked.withColumn("shard", each_of(shard_count))
-        offered = self.shards.withColumn("block", each_of(blocks))
-        tiles = offered.repartition(tasks, *keys).groupBy(*keys).cogroup(asked.repartition(tasks, *keys).groupBy(*keys))
-        found = tiles.applyInArrow(
-            lambda shard, block: _search_shard(shard, block, count, beam), "query_id long, vec_id long, score double"
-        )
+        asked = _usable(queries, key, vector).groupBy("dimension", _part(blocks))
+        packed = asked.agg(F.collect_list(F.struct("id", "vector")).alias("queries")).select("dimension", "queries")
+        addressed = packed.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shard_count - 1))))
+        keys = ("dimension", "shard")
+        rows = self.shards.select(*keys, F.struct("*").alias("index")).unionByName(addressed, allowMissingColumns=True)
+        in_turn = rows.repartition(2 * shard_count, *keys).sortWithinPartitions(*keys, F.isnull("index"))
+        found = in_turn.mapInArrow(partial(_search, count=count, beam=beam), "query_id long, vec_id long, score double")
         distinct = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         nearest = top_per_group(distinct, ["query_id"], ["score", "vec_id"], count)
         return nearest.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
