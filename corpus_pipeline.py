@@ -7,6 +7,7 @@ Null, empty and very long texts, repeated rows and empty tables have the results
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from vacancyflow.llm.tokens import tokenize
 from vacancyflow.session import build_session
 from vacancyflow.storage import store_pass
 
+# The setting for the mixture's weights, as JSON like {"lang": {"en": 2, "*": 1}}.
+TARGETS_SETTING = "spark.vacancyflow.mixtureTargets"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that break no quality rule; null and empty texts go."""
@@ -33,17 +37,26 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its personal data masked and `n_chars` counted anew."""
+    """Keep every document, with its personal data masked and `n_chars` counted anew.
+
+    A null text stays null and an empty one empty. A very long one is masked to its end, and repeated rows stay.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the words so that no source, language or topic dominates; null levels are pooled."""
-    return balanced_mixture(docs).sample(docs)
+    """Sample half of the words so that no source, language or topic dominates, or to the weights in the setting.
+
+    A null source or language is a level of its own, wordless texts weigh nothing, and repeated rows share their fate.
+    """
+    return balanced_mixture(docs, targets=json.loads(spark.conf.get(TARGETS_SETTING, "{}"))).sample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end token alone, a very long one is cut into pieces, and a repeated row is packed again.
+    """
     return pack_pieces(tokenize(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
