@@ -1,5 +1,7 @@
 """The corpus pipeline. The e-mail address is made up."""
 
+import pytest
+
 import corpus_pipeline
 from tests.builders import tuples
 from tests.llm.samples import documents, edited, odd_documents, prose
@@ -24,6 +26,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert set() < mixed < masked and packed == mixed
 
 
+def test_the_mixing_stage_takes_target_weights(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.TARGETS_SETTING, '{"lang": {"en": 3, "de": 2}}')
+    docs = documents(session, [(key, prose(key, 10)) for key in range(6000)])
+    kept = dict(tuples(corpus_pipeline.mix(session, docs, str(tmp_path)).groupBy("lang").count()))
+    assert kept == pytest.approx({"en": 1800, "de": 1200}, rel=0.06)
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, [], clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
