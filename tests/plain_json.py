@@ -33,7 +33,7 @@ def canonical(text: str) -> str:
     return written(load(text))
 
 
-def _objects(text: str, or_single: bool) -> list[dict] | None:
+def objects(text: str, or_single: bool = False) -> list[dict] | None:
     try:
         value = load(text)
     except ValueError:
@@ -44,7 +44,7 @@ def _objects(text: str, or_single: bool) -> list[dict] | None:
 
 def read_file(content: str) -> tuple[list[str], int]:
     """A raw file's records in canonical form, and its number of damaged lines."""
-    whole = _objects(content, False)
-    lines = [_objects(line, True) for line in re.split("\r\n?|\n", content) if line.strip(" \t")]
+    whole = objects(content)
+    lines = [objects(line, or_single=True) for line in re.split("\r\n?|\n", content) if line.strip(" \t")]
     parts = lines if whole is None else [whole]
     return [written(record) for part in parts for record in part or []], parts.count(None)

@@ -59,11 +59,11 @@ def test_a_stopped_run_is_invisible_and_can_be_repeated(spark, tmp_path, monkeyp
 
 def test_a_range_of_dumps_is_restored_as_files_around_a_very_common_record(spark, tmp_path, little_broadcast_room):
     records = [vacancy(id=str(number if number % 3 else 0)) for number in range(60)]
-    archive = DumpArchive(spark, str(tmp_path))
-    files = files_of(spark, {NORTH: records[:30], LATER: records[20:]})
+    dumps = {NORTH: records[:30], LATER: records[20:]}
+    archive, files = DumpArchive(spark, str(tmp_path)), files_of(spark, dumps)
     archive.add(files)
     restored = archive.restore_files()
-    assert {row.path: json.loads(row.content) for row in restored.collect()} == {NORTH: records[:30], LATER: records[20:]}
+    assert {row.path: json.loads(row.content) for row in restored.collect()} == dumps
     assert tuples(restored, "path", "modified_at") == tuples(files, "path", "modified_at")
     assert [json.loads(row.content) for row in archive.restore_files(first=TUESDAY).collect()] == [records[20:]]
 

@@ -15,7 +15,8 @@ def logs_of(spark, **logs):
 
 
 def test_colliding_numbers_stay_two_searches(spark):
-    logs = logs_of(spark, north=[page(1, 0, 1, [vacancy()]), page(1, 1, 1)], south=[page(1, 0, 1, status=500), page(1, 1, 1)])
+    last = page(1, 1, 1)
+    logs = logs_of(spark, north=[page(1, 0, 1, [vacancy()]), last], south=[page(1, 0, 1, status=500), last])
     searches = SearchLog(union_searches(logs)).searches()
     assert tuples(searches, "search_id.*", "outcome") == [("north", 1, "complete"), ("south", 1, "bad_status")]
 

@@ -15,6 +15,7 @@ from vacancyflow.jobs.cleaning import clean_json_files
 from vacancyflow.operators.cleaning import clean_vacancies, parse_records
 from vacancyflow.operators.skew import BROADCAST_BYTES_SETTING
 from vacancyflow.sources.files import read_cleaned, read_collector_files
+from vacancyflow.sources.json_arrays import JsonArrays
 from vacancyflow.sources.json_files import JsonFiles
 
 RECORDS = [{"id": n, "text": 'a "[{" \\', "roles": [{"n": n}, {}], "none": []} for n in range(12)]
@@ -97,8 +98,20 @@ def test_one_large_file_is_read_by_several_tasks_without_a_shuffle(small_splits,
     assert not re.search(r"\bExchange|Python", capsys.readouterr().out)
 
 
-def test_an_empty_folder_has_no_records_and_no_problems(spark, tmp_path):
-    files = JsonFiles(spark, str(tmp_path))
+def test_an_array_on_one_line_is_split_too(small_splits, tmp_path):
+    long = [{"id": n, "text": '}, {"Ж\\' * (n % 4), "more": [{"a": "]"}]} for n in range(200)]
+    contents = layouts() | {"long.json": as_json(long), "brace.json": "{", "open end.json": "[{}]{"}
+    files = JsonArrays(small_splits, store(tmp_path, contents | {"marked.json": "\ufeff[]"}))
+    arrays = {name: plain_json.objects(content) for name, content in contents.items()}
+    found = sorted(plain_json.canonical(row.record) for row in files.records().collect())
+    assert found == sorted(plain_json.written(record) for records in arrays.values() for record in records or [])
+    problems = {name: "damaged" if contents[name].strip() else "blank" for name in arrays if arrays[name] is None}
+    assert {row.path.removeprefix(f"file:{tmp_path}/"): row.problem for row in files.problems().collect()} == problems
+
+
+@pytest.mark.parametrize("reader", [JsonFiles, JsonArrays])
+def test_an_empty_folder_has_no_records_and_no_problems(spark, tmp_path, reader):
+    files = reader(spark, str(tmp_path))
     assert files.records().isEmpty() and files.problems().isEmpty()
 
 
@@ -120,7 +133,8 @@ def test_no_listed_path_reaches_python(spark, tmp_path, monkeypatch):
 
 def test_the_sample_dumps_are_cleaned_as_a_plain_parser_reads_them(spark, rates, sample_data, tmp_path):
     rows = pq.read_table(sample_data / "sf0.01" / "dump_files.parquet").to_pylist()
-    found = (record for row in rows if row["path"].endswith(".json") for record in plain_json.read_file(row["content"])[0])
+    contents = [row["content"] for row in rows if row["path"].endswith(".json")]
+    found = (record for content in contents for record in plain_json.read_file(content)[0])
     distinct = {json.dumps(json.loads(record, parse_int=str)): json.loads(record) for record in found}
     numbered = [(json.dumps(record | {"number": n}),) for n, record in enumerate(distinct.values())]
     expected = tuples(clean_vacancies(parse_records(frame(spark, numbered, "record string")), rates))

@@ -114,7 +114,7 @@ def test_copies_beyond_the_retention_expire_but_are_not_deleted(spark, tmp_path)
 
 
 def history(spark, days: dict):
-    return frame(spark, [(day, record) for day, records in days.items() for record in records], "day date, record string")
+    return frame(spark, [(day, record) for day in days for record in days[day]], "day date, record string")
 
 
 def test_ten_merges_of_a_growing_history_keep_only_the_days_that_changed(spark, tmp_path):

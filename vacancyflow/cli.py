@@ -27,6 +27,8 @@ from vacancyflow.session import build_session
 from vacancyflow.sinks.files import write_merged, write_report, write_table
 from vacancyflow.sinks.marts import MartTarget, mart_target
 from vacancyflow.sources.files import dump_glob, read_collector_files, read_rate_file, read_raw
+from vacancyflow.sources.json_arrays import JsonArrays
+from vacancyflow.sources.json_files import JsonFiles
 from vacancyflow.sources.tables import layout_of_files, stream_parquet
 from vacancyflow.storage import OverlapError, require_apart
 from vacancyflow.streaming.closures import ClosedVacancies
@@ -35,6 +37,7 @@ from vacancyflow.streaming.records import ContinuousCleaning, FolderIngestion, S
 from vacancyflow.streaming.searches import SearchFailures, SearchProgress
 from vacancyflow.versions import UnknownVersionError, VersionedFolder
 
+_JSON_READERS = {"json": JsonFiles, "json-arrays": JsonArrays}
 _PRICED_STREAMS = {"cleaned": ContinuousCleaning, "salary-mart": SalaryMartStream}
 _RECORD_STREAMS = {
     "hourly": HourlyPublications,
@@ -77,9 +80,10 @@ _OPTIONS = {
     "--last": {**_DAY, "help": "the last day to process"},
     "--resume": {"action": "store_true", "help": "skip the days that are already there"},
     "--input-format": {
-        "choices": ["json", "json-lines", "parquet", "orc"],
+        "choices": ["json", "json-arrays", "json-lines", "parquet", "orc"],
         "default": "json",
-        "help": "json takes any layout and reports damage; json-lines infers a schema and stops at damage",
+        "help": "json takes any layout and reports damage; json-arrays also splits an array on one very long line; "
+        "json-lines infers a schema and stops at damage",
     },
     "--cleaned-format": {"choices": ["csv", "parquet", "orc"], "default": "csv"},
     "--target": {"help": "a folder or a jdbc: URL for the marts"},
@@ -191,8 +195,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean raw records into the run's 13-column table."""
     destination = _rates(spark, args), args.output, args.run_date, args.cleaned_format
-    if args.input_format == "json":
-        cleaning.clean_json_files(spark, args.input, *destination)
+    if args.input_format in _JSON_READERS:
+        cleaning.clean_json_files(spark, args.input, *destination, reader=_JSON_READERS[args.input_format])
     else:
         cleaning.clean_batch(read_raw(spark, args.input, args.input_format.removesuffix("-lines")), *destination)
 

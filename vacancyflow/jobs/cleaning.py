@@ -11,6 +11,7 @@ from vacancyflow.operators.dump_files import dated_dumps
 from vacancyflow.reports.quality import distinct_records, rejected_records
 from vacancyflow.sinks.files import write_cleaned, write_cleaned_days, write_report, write_table
 from vacancyflow.sources.files import day_folder, read_dumps, stored_dates
+from vacancyflow.sources.json_arrays import JsonArrays
 from vacancyflow.sources.json_files import JsonFiles
 
 
@@ -34,13 +35,14 @@ def clean_json_files(
     run_date: date,
     file_format: str = "csv",
     names: str = "*.json",
+    reader: type[JsonFiles | JsonArrays] = JsonFiles,
 ) -> str:
     """Clean the files under `path` that match `names` as one batch, like `clean_batch`, whatever their fields.
 
     Records count once across all files, and are compared by value in every field. What is readable in a damaged
-    file is kept; see `JsonFiles`. Damaged and blank files are listed by path in `_problems` under `root`, by run.
+    file is kept; see the `reader`. Damaged and blank files are listed by path in `_problems` under `root`, by run.
     """
-    files = JsonFiles(spark, path, names)
+    files = reader(spark, path, names)
     write_report(files.problems(), f"{root}/_problems/{run_date}", "damaged and blank files")
     return clean_batch(parse_records(files.records(), integers_as_text=True), rates, root, run_date, file_format)
 

@@ -12,7 +12,7 @@ from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
 from vacancyflow.sources.listing import listed_paths, scan_tree, tree_depth, whole_tree
 from vacancyflow.sources.tables import ANY_FILE_AGE, empty_table
-from vacancyflow.storage import glob
+from vacancyflow.storage import any_match, glob
 from vacancyflow.versions import interrupted_folders, readable_folder
 
 # Shared by writer and reader, so that padding, quotes, backslashes and line breaks survive.
@@ -78,6 +78,8 @@ def stream_collector_files(spark: SparkSession, root: str) -> DataFrame:
     Spark expands the pattern anew on every trigger, so it follows the folders that appear while the stream runs.
     A file of no bytes starts a batch but is no row of it; `streaming.records.FolderIngestion` looks after those.
     """
+    if not any_match(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=dump_glob(), **ANY_FILE_AGE)
     return _as_dump_files(reader.load(whole_tree(root, max(WATCHED_DEPTH, tree_depth(spark, root)))))

@@ -11,14 +11,13 @@ that closes an array may be a pretty-printed one. Its lines are put together aga
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyflow.functions.canonical_json import JSON_STRING
 from vacancyflow.functions.json_text import ANY_OBJECT, parse_strictly, record_count, split_array
-from vacancyflow.operators.ranks import running_totals
 from vacancyflow.operators.skew import Lookup
-from vacancyflow.sources.listing import listed_paths, plain_path, scan_tree
+from vacancyflow.sources.json_arrays import cut_before_elements, file_problems, judged_pieces
+from vacancyflow.sources.listing import scan_tree
 from vacancyflow.storage import materialize, store_pass
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 
 def _opens_object(line: Column) -> Column:
@@ -30,46 +29,11 @@ def _is_sound(line: Column) -> Column:
     return F.when(_opens_object(line), is_object).otherwise(record_count(line).isNotNull())
 
 
-def _cut_before_elements(lines: DataFrame) -> DataFrame:
-    """Add each line's `piece` and the file's `last_piece`. An object directly in the outer array begins a new one.
-
-    JSON strings hold no line breaks, so every line's brackets can be counted on their own and then added up.
-    """
-    # Where elements meet as "}, {", the line is broken before the opening brace.
-    halves = F.split(F.regexp_replace("line", r"^([ \t\]},]++)(?=\{)", "$1\n"), "\n")
-    broken = lines.select("uri", "split", "number", F.posexplode(halves).alias("half", "line"))
-    bare = F.regexp_replace("line", JSON_STRING, "")
-    counted = broken.withColumns(
-        {
-            "number": F.col("number") * 2 + F.col("half"),
-            "opened": F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]")),
-        }
-    )
-    nested = running_totals(store_pass(counted, "json-lines"), ["uri"], "number", F.col("split"), ["opened"])
-    cuts = nested.withColumn("cut", ((F.col("opened_before") == 1) & _opens_object(F.col("line"))).cast("int"))
-    numbered = running_totals(cuts, ["uri"], "number", F.col("split"), ["cut"])
-    return numbered.selectExpr("uri", "split", "number", "line", "cut_before + cut AS piece", "cut_total AS last_piece")
-
-
-def _judged_pieces(lines: DataFrame) -> DataFrame:
-    """Per piece of a file its `records`, or null. The file is one array of objects if none of them is null.
-
-    A piece is completed to an array of its own. An empty object stands in for the rest of the file.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("split", "number", "line")))["line"]
-    pieces = lines.groupBy("uri", "piece", "last_piece").agg(F.array_join(in_order, "\n").alias("text"))
-    is_first, is_last = F.col("piece") == 0, F.col("piece") == F.col("last_piece")
-    array = F.concat(F.when(is_first, "").otherwise("["), "text", F.when(is_last, "").otherwise("\n{}]"))
-    counted = pieces.select("uri", array.alias("array"), (record_count(array) - (~is_last).cast("int")).alias("size"))
-    records = F.when(F.isnotnull("size"), F.slice(split_array(F.col("array")), 1, F.col("size")))
-    return counted.select("uri", records.alias("records"))
-
-
 class JsonFiles:
     """The file at `path`, or the files at any depth under it, whose names match the glob `names`.
 
     A task holds one line at a time, or a pretty-printed file of up to `whole_file_bytes`, or one record of a larger
-    one. That bound does not change the result. A dump on a single line cannot be split, and may have up to 2 GB.
+    one. That bound does not change the result. A line may have up to 2 GB; `JsonArrays` splits longer ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, names: str = "*.json", whole_file_bytes: int = WHOLE_FILE_BYTES):
@@ -81,7 +45,7 @@ class JsonFiles:
             "value AS line",
         )
         self._survey = materialize(self._surveyed())
-        self._pieces = store_pass(_judged_pieces(self._lines_of_possible_arrays()), "json-pieces")
+        self._pieces = store_pass(self._pieces_of_possible_arrays(), "json-pieces")
         verdicts = self._pieces.groupBy("uri").agg(F.bool_and(F.isnotnull("records")).alias("is_array"))
         irregular = self._survey.where("damaged_lines > 0").join(verdicts, "uri", "left")
         self._irregular = Lookup.of(irregular.select("uri", "damaged_lines", "is_array").fillna(False))
@@ -93,16 +57,20 @@ class JsonFiles:
         files = judged.groupBy("uri", "is_large")
         return files.agg(F.count_if("damaged").alias("damaged_lines"), (opens & closes).alias("may_be_array"))
 
-    def _lines_of_possible_arrays(self) -> DataFrame:
+    def _pieces_of_possible_arrays(self) -> DataFrame:
         def lines_where(size: Column) -> tuple[DataFrame, int]:
             files = Lookup.stored(self._survey.where(F.col("may_be_array") & size).select("uri"))
             # A task reads each split from its start to its end, also when it is run again.
-            numbered = self._lines.where(size).drop("is_large").withColumn("number", F.monotonically_increasing_id())
-            return files.attach_to(numbered, ["uri"]), files.row_count
+            columns = "uri", "split", "monotonically_increasing_id() AS number", r"line || '\n' AS text"
+            return files.attach_to(self._lines.where(size).selectExpr(*columns), ["uri"]), files.row_count
 
         (small, _), (large, large_files) = lines_where(~F.col("is_large")), lines_where(F.col("is_large"))
-        whole = small.selectExpr("*", "0L AS piece", "0L AS last_piece")
-        return whole.unionByName(_cut_before_elements(large)) if large_files else whole
+        whole = judged_pieces(small.selectExpr("*", "0 AS piece", "0 AS last_piece"))
+        if not large_files:
+            return whole
+        parts = large.select("uri", "split", "number", F.posexplode(F.split("text", r"(?=\{)")).alias("part", "text"))
+        fragments = parts.select("uri", "split", F.struct("number", "part").alias("number"), "text")
+        return whole.union(judged_pieces(cut_before_elements(fragments)))
 
     def records(self) -> DataFrame:
         """Every `record` as JSON text, with all its fields and as often as the files hold it."""
@@ -114,7 +82,4 @@ class JsonFiles:
 
     def problems(self) -> DataFrame:
         """(`path`, `problem`, `damaged_lines`) of the files that are damaged, or blank like those of no bytes."""
-        path = plain_path("uri").alias("path")
-        damaged = self._irregular.table.where("NOT is_array").select(path, F.lit("damaged"), "damaged_lines")
-        blank = listed_paths(self._scan).join(self._survey.select(path), "path", "left_anti")
-        return blank.selectExpr("path", "'blank' AS problem", "0L AS damaged_lines").union(damaged)
+        return file_problems(self._scan, self._survey, self._irregular.table.where("NOT is_array"))
