@@ -11,8 +11,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancyflow.functions.evaluation import computed_once
-from vacancyflow.llm.columns import let, or_empty, running
+from vacancyflow.functions.evaluation import computed_once, let
+from vacancyflow.llm.columns import or_empty, running
 
 CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.3

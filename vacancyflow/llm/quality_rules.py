@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancyflow.functions.evaluation import computed_once
-from vacancyflow.llm.columns import WORD, let, or_empty, words
+from vacancyflow.functions.evaluation import computed_once, let
+from vacancyflow.llm.columns import WORD, or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
 
