@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from vacancyflow.llm.queries import whitened_embeddings
@@ -65,9 +64,7 @@ def test_fewer_than_two_points_give_no_components(spark, tmp_path, vectors):
 
 def test_a_deviation_beyond_64_bits_is_null(spark):
     rows = frame(spark, enumerate([[-1e9], [0.0], [1e9]]), EMBEDDINGS)
-    whitening = Whitening.fit(rows)
-    measured = whitening.transform(rows).select("vec_id", whitening.moments.deviation(F.col("point")))
-    assert tuples(measured) == [(0, None), (1, 0), (2, None)]
+    assert tuples(Whitening.fit(rows).transform(rows), "vec_id", "deviation") == [(0, None), (1, 0), (2, None)]
 
 
 def test_sample_embeddings(spark, sample_data):

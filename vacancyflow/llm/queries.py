@@ -128,7 +128,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding and principal component, its whitened coordinate, with figures that vouch for the fit."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     whitening = Whitening.fit(embeddings)
-    whitened = whitening.transform(embeddings).withColumn("deviation", whitening.moments.deviation(F.col("point")))
+    whitened = whitening.transform(embeddings)
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),

@@ -11,7 +11,7 @@ none, and the totals depend neither on the partitioning nor on tasks that are ru
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,10 @@ _LOW_PART = 10**18
 
 def on_grid(vector: Column, steps_per_unit: int = STEPS_PER_UNIT, origin: int = GRID_ORIGIN) -> Column:
     """Each entry c as `floor(steps_per_unit * c) + origin`; null unless all are finite and within 2^61 steps of 0."""
-    steps = F.transform(vector, lambda entry: entry.cast("double") * steps_per_unit)
-    fits = F.forall(steps, lambda step: step.isNotNull() & (F.abs(step) < 2.0**61))
-    return F.when(fits, F.transform(steps, lambda step: F.floor(step) + origin))
+    limit, entries = 2.0**61 / steps_per_unit, vector.cast("array<double>")
+    # The search for NaN has no answer where an entry is null, which rules that vector out as well.
+    fits = ~F.array_contains(entries, math.nan) & (F.array_max(entries) < limit) & (F.array_min(entries) > -limit)
+    return F.when(fits, F.transform(entries, lambda entry: F.floor(entry * steps_per_unit) + origin))
 
 
 def _matrix(points: pa.Array, width: int) -> np.ndarray:
@@ -112,12 +113,11 @@ class Moments:
         """The covariance with the divisor `count`, each entry rounded once."""
         return (self.scatter / self.count**2).astype(np.float64)
 
-    def deviation(self, point: Column) -> Column:
-        """The squared distance from the mean times `count` squared, which is an integer; null beyond 64 bits."""
-        sums = F.lit([str(total) for total in self.sums]).cast("array<decimal(38, 0)>")
-        scaled = F.transform(point, lambda entry: entry.cast("decimal(19, 0)") * self.count)
-        gaps = F.zip_with(scaled, sums, lambda entry, total: (entry - total).try_cast("long"))
-        return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    def centred(self, points: np.ndarray) -> np.ndarray:
+        """The points less the mean, times `count`, which keeps them integers."""
+        near = points - (self.sums // self.count).astype(np.int64)
+        near = _exactly(near, lambda most: (self.count * (most + 1)) ** 2 * len(self.sums))
+        return near * self.count - (self.sums % self.count).astype(near.dtype)
 
 
 @dataclass(frozen=True)
@@ -163,27 +163,32 @@ class Whitening:
         """Each axis' share of the total variance."""
         return self.variances / np.trace(self.moments.covariance)
 
-    def _whitened(self, point: Column) -> Column:
-        count, sums = self.moments.count, self.moments.sums
-        centre, fraction = (sums // count).astype(np.int64), (sums % count / count).astype(np.float64)
-        scaled_axes = self.axes / np.sqrt(self.variances)
+    def _measured(self, point: Column) -> Column:
+        moments, scaled_axes = replace(self.moments, scatter=None), self.axes / np.sqrt(self.variances)
 
-        @F.arrow_udf("array<double>")
-        def project(points: pa.Array) -> pa.Array:
-            values = np.einsum("pd,dc->pc", _matrix(points, len(centre)) - centre - fraction, scaled_axes)
+        @F.arrow_udf("struct<whitened: array<double>, deviation: long>")
+        def measure(points: pa.Array) -> pa.Array:
+            centred = moments.centred(_matrix(points, len(scaled_axes)))
+            values = np.einsum("pd,dc->pc", (centred / moments.count).astype(np.float64), scaled_axes)
             offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-            return pa.ListArray.from_arrays(offsets, values.ravel())
+            squares = (centred * centred).sum(axis=1)
+            deviations = pa.array((squares * (squares < 2**63)).astype(np.int64), mask=squares >= 2**63)
+            whitened = pa.ListArray.from_arrays(offsets, values.ravel())
+            return pa.StructArray.from_arrays([whitened, deviations], ["whitened", "deviation"])
 
-        return project(point)
+        return measure(point)
 
     def transform(self, rows: DataFrame, vector: str = "embedding") -> DataFrame:
-        """The `rows` whose vector could take part in the fit, with its grid `point` and its `whitened` coordinates.
+        """The `rows` whose vector could take part in the fit, with its grid `point`, `whitened` and `deviation`.
 
-        Rows are mapped alone, so repeated ones stay repeated. Columns with these two names are replaced.
+        The last is the squared distance from the mean times the squared number of fit points. That is an integer,
+        and null if it does not fit into 64 bits. Rows are mapped alone, so repeated ones stay repeated. Columns
+        with these three names are replaced.
         """
         placed = rows.withColumn("point", computed_once(on_grid(F.col(vector), self.steps_per_unit)))
         usable = placed.where(F.nullif(F.size("point"), F.lit(0)) == len(self.axes))
-        return usable.withColumn("whitened", self._whitened(F.col("point")))
+        measured = self._measured(F.col("point"))
+        return usable.withColumns({name: measured[name] for name in ("whitened", "deviation")})
 
     def identity_error(self) -> float:
         """How far the covariance of the whitened fit points is from the identity, measured in a pass of its own."""
@@ -198,7 +203,7 @@ class Whitening:
                 totals += np.einsum("pa,pb->ab", values, values)
             yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
 
-        whitened = self.points.select(self._whitened(F.col("point")).alias("whitened"))
+        whitened = self.points.select(self._measured(F.col("point"))["whitened"].alias("whitened"))
         entries = whitened.mapInArrow(products, "place long, total double").groupBy("place")
         gap = F.sum("total") / self.moments.count - (F.col("place") % (size + 1) == 0).cast("double")
         return entries.agg(F.abs(gap).alias("gap")).agg(F.max("gap")).first()[0]
