@@ -53,20 +53,37 @@ def test_groups_and_pairs_equal_brute_force_however_cells_are_cut(spark, tile_se
     assert sorted(tuples(join.pairs())) == sorted((*pair, value) for pair, value in between_sets.items())
 
 
-def test_pages_of_one_template_that_cannot_link_do_not_meet_the_whole_cell(spark, monkeypatch):
-    # The template has 200 shingles, so two pages link if their own endings have at most 50 words together.
-    endings = [10] * 20 + [40] + [41, 45] * 40
-    rows = [(key, f"{prose(0, 204)} {key} {prose(key, own - 1)}") for key, own in enumerate(endings, 1)]
-    met, connect = [], JaccardJoin._connect
+@pytest.fixture
+def met(monkeypatch) -> list[int]:
+    """How many sets each search was sent."""
+    counts, connect = [], JaccardJoin._connect
 
     def counting(self, roles, sets):
-        met.append(roles.select("node").distinct().count())
+        counts.append(roles.select("node").distinct().count())
         return connect(self, roles, sets)
 
     monkeypatch.setattr(JaccardJoin, "_connect", counting)
+    return counts
+
+
+def test_pages_of_one_template_that_cannot_link_do_not_meet_the_whole_cell(spark, met):
+    # The template has 200 shingles, so two pages link if their own endings have at most 50 words together.
+    endings = [10] * 20 + [40] + [41, 45] * 40
+    rows = [(key, f"{prose(0, 204)} {key} {prose(key, own - 1)}") for key, own in enumerate(endings, 1)]
     groups = JaccardJoin(documents(spark, rows), tile_sets=4).groups()
     assert dict(tuples(groups, "doc_id", "component_id")) == {key: 1 if key <= 21 else key for key, _ in rows}
-    assert met == [len(rows), 21 - 4]
+    assert met == [len(rows), 0]
+
+
+def test_of_pages_with_variable_slots_only_those_that_link_are_searched_again(spark, met):
+    draw = random.Random(3)
+    pages = [" ".join(f"w{i}v{draw.randrange(3) if i % 5 == 2 else ''}" for i in range(100)) for _ in range(400)]
+    texts = dict(enumerate(pages + [edited(page, 52) for page in pages[:10]]))
+    sets = {key: brute_force.shingles(text) for key, text in texts.items()}
+    groups = JaccardJoin(documents(spark, texts.items()), tile_sets=4).groups()
+    expected = brute_force.components(sets, brute_force.similar_pairs(sets))
+    assert dict(tuples(groups, "doc_id", "component_id")) == expected
+    assert 0 < met[1] <= 30
 
 
 def test_link_counts_equal_brute_force_also_on_odd_rows(spark):

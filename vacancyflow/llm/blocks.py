@@ -192,5 +192,5 @@ class Corpus:
             return conclude(block, context, (entries.values + differences.reshape(-1, len(folds)))[entries.of_mark])
 
         asked = self.rows.groupBy("block").applyInArrow(ask, "bucket int, block int, keys binary, values binary")
-        buckets = asked.repartition(max(self.partitions, bucket_count), "bucket").groupBy("bucket")
+        buckets = asked.repartitionById(bucket_count, "bucket").groupBy("bucket")
         return self.receive(buckets.applyInArrow(answer, "bucket int, block int, differences binary"), finish, schema)

@@ -4,11 +4,13 @@
    rules out most documents. Equal sets become one node.
 2. Each rare shingle names a cell: that of the first document that holds it. A node joins the cells of its
    rare shingles, usually one or two, so every similar pair meets in some cell.
-3. Cells are cut into tiles of bounded size. A tile builds inverted lists and searches them with DivideSkip.
+3. Cells are cut into tiles of bounded size. A tile builds inverted lists and searches them with DivideSkip, which
+   jumps over the sets that their sizes or their parity bits rule out.
 
 For groups, a large cell is first searched against a few hubs. Nodes that this connects need not meet each
 other, so a group of near copies costs linear time. So do pages that share a template without being similar,
-since they share too little to match even the cell's smallest set. Only the remaining nodes meet the whole cell.
+since they share too little to match even the cell's smallest set. The remaining nodes meet the whole cell as
+128 bytes of parity bits each, and only the sets of those that may then still link are shipped.
 """
 
 from collections.abc import Iterator
@@ -26,7 +28,6 @@ from vacancyflow.llm.blocks import BLOCK_BYTES, LEAST, SUM, Block, Corpus, Marks
 from vacancyflow.llm.divide_skip import InvertedIndex
 from vacancyflow.llm.words import Words, lower_ascii
 from vacancyflow.operators.graphs import connected_components
-from vacancyflow.operators.ranks import top_per_group
 from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.storage import store_pass
 
@@ -36,17 +37,29 @@ TILE_SETS = 128
 
 _PROFILES = (
     "address long, doc_id long, n_shingles long, set_high long, set_low long, unshared double, largest_partner long, "
-    "shingles binary, cells array<struct<cell: long, indexed: boolean>>"
+    "n_shared long, parities binary, shingles binary, cells array<struct<cell: long, indexed: boolean>>"
 )
 _SET = ["set_high", "set_low"]
 _BYTES_PER_WORD = 6
 _PROBING_PER_INDEXED = 4
+_PARITY_WORDS = 16
+# A tile without shingles holds this many times as many sets.
+_SCREENED_PER_SEARCHED = 32
+_MEASURES = ["n_shingles", "n_shared", "parities"]
 
 
 def _share_of(sizes: np.ndarray | int, share: Fraction) -> np.ndarray | int:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def _parities(keys: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Per set that has `keys`, bits that each flips by its value. Two sets differ in at least as many keys as bits."""
+    bounds = offsets_of((counts > 0) * _PARITY_WORDS)
+    words, bits = np.zeros(bounds[-1], np.int64), (keys % np.uint64(64 * _PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(words, bounds[:-1].repeat(counts) + (bits >> 6), 1 << (bits & 63))
+    return pack(words, bounds)
+
+
 class _Shingles(NamedTuple):
     """The distinct shingles of a block's documents, one document after the other."""
 
@@ -117,6 +130,8 @@ class _Profiler:
                 "set_low": names[1],
                 "unshared": 1 - shared / np.maximum(sizes, 1),
                 "largest_partner": shared * part.denominator // part.numerator - sizes,
+                "n_shared": shared,
+                "parities": _parities(shingles.keys[kept], shared * searched),
                 "shingles": pack(shingles.keys[kept], offsets_of(shared * searched)),
                 "cells": self._cells(rows[kept], shingles.keys[kept], totals[kept], sizes),
             }
@@ -127,24 +142,41 @@ class _Tile:
     """Sets that are all searched for among the first few of them, the indexed ones."""
 
     def __init__(self, rows: pa.Table, threshold: Fraction):
-        rows = rows.sort_by([("indexed", "descending"), ("hub", "ascending"), ("node", "ascending")])
-        data, offsets = unpack(rows["shingles"])
+        self._rows = rows = rows.sort_by([("indexed", "descending"), ("hub", "ascending"), ("node", "ascending")])
         self.nodes, self.sizes = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
         self.labels = np.arange(len(rows))
-        self._sets = np.split(data.view(np.uint64), offsets[1:-1] // 8)
+        self._shared = rows["n_shared"].to_numpy()
+        self._parities = unpack(rows["parities"])[0].view(np.uint64).reshape(len(rows), -1)
         self._indexed = int(rows["indexed"].to_numpy().sum())
-        self._threshold = threshold
+        self._part = threshold / (1 + threshold)
+
+    def _candidates(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per indexed set, the overlap that a link with this row needs, and whether it comes first and may have it."""
+        needed = _share_of(self.sizes[: self._indexed] + self.sizes[row], self._part)
+        theirs, own = self._shared[: self._indexed], self._shared[row]
+        differing = np.bitwise_count(self._parities[: self._indexed] ^ self._parities[row]).sum(axis=1, dtype=np.int64)
+        possible = (needed <= np.minimum(theirs, own)) & (2 * needed <= theirs + own - differing)
+        possible[row:] = False
+        return needed, possible
+
+    def hopeful_nodes(self) -> np.ndarray:
+        """The nodes that are in a pair which sizes and parities do not rule out. This needs no shingles."""
+        hopeful = np.zeros(len(self.nodes), bool)
+        for row in range(len(self.nodes)):
+            possible = self._candidates(row)[1]
+            hopeful[: self._indexed] |= possible
+            hopeful[row] |= possible.any()
+        return self.nodes[hopeful]
 
     def links(self) -> Iterator[tuple[int, int, float]]:
         """Similar rows with their similarity. Rows that share a label when their turn comes are not compared."""
         if not self._indexed:
             return
-        index, threshold = InvertedIndex(self._sets[: self._indexed]), self._threshold
-        sizes, labels = self.sizes[: self._indexed], self.labels[: self._indexed]
-        for row, (size, query) in enumerate(zip(self.sizes.tolist(), self._sets)):
-            needed = _share_of(sizes + size, threshold / (1 + threshold))
-            possible = needed <= np.minimum(sizes, len(query))
-            possible[row:] = False
+        data, offsets = unpack(self._rows["shingles"])
+        sets = np.split(data.view(np.uint64), offsets[1:-1] // 8)
+        index, labels = InvertedIndex(sets[: self._indexed]), self.labels[: self._indexed]
+        for row, (size, query) in enumerate(zip(self.sizes.tolist(), sets)):
+            needed, possible = self._candidates(row)
 
             def next_wanted(first: int, row: int = row, possible: np.ndarray = possible) -> int | None:
                 wanted = (possible[first:] & (labels[first:] != self.labels[row])).nonzero()[0]
@@ -153,7 +185,7 @@ class _Tile:
             if possible.any():
                 for other, overlap in index.search(query, int(needed[possible].min()), next_wanted):
                     if overlap >= needed[other]:
-                        yield row, other, overlap / (size + int(sizes[other]) - overlap)
+                        yield row, other, overlap / (size + int(self.sizes[other]) - overlap)
 
     def connect(self) -> None:
         """Give linked rows one label, the least row number among them."""
@@ -167,7 +199,8 @@ class JaccardJoin:
 
     A text is lower-cased from A to Z and split at ASCII white space. Its set holds its distinct runs of `width`
     words, or the whole text if it is shorter. Two documents link if the intersection of their sets is at least
-    `threshold` times the union. A null or wordless text has the empty set and links with nothing.
+    `threshold` times the union. A null or wordless text has the empty set and links with nothing. A very long one is
+    taken whole, by one task.
 
     Rows are told apart by their place, so ids may be null or repeat, and repeated rows are exact copies. Other
     columns are ignored, and no rows give no rows. Shingles are compared as 64-bit hashes and whole sets as
@@ -196,13 +229,14 @@ class JaccardJoin:
         firsts = F.min("address").alias("node"), F.min("doc_id").alias("first_id")
         self._sets = self._profiles.groupBy(*_SET).agg(*firsts)
         self._searched = self._profiles.where(F.size("cells") > 0).withColumnRenamed("address", "node")
+        self._shipped = self._searched.select("node", *_MEASURES, "shingles")
 
     def _members(self) -> DataFrame:
         """(`cell`, `indexed`, `node`) and the measures of the set, for every distinct set in each of its cells."""
         nodes = self._searched.join(self._sets, "node", "left_semi")
         return nodes.select("node", "n_shingles", "unshared", "largest_partner", F.inline("cells"))
 
-    def _tiles(self, roles: DataFrame, sets: DataFrame) -> GroupedData:
+    def _tiles(self, roles: DataFrame, sets: DataFrame, tile_sets: int) -> GroupedData:
         """Group (`cell`, `side`, `node`, `hub`, `indexed`, `probing`) so that indexed and probing nodes all meet."""
 
         def parts(role: str, size: int) -> Column:
@@ -210,21 +244,33 @@ class JaccardJoin:
 
         shapes = roles.groupBy("cell", "side").agg(
             F.count("*").alias("nodes"),
-            parts("indexed", self._tile_sets),
-            parts("probing", self._tile_sets * _PROBING_PER_INDEXED),
+            parts("indexed", tile_sets),
+            parts("probing", tile_sets * _PROBING_PER_INDEXED),
         )
         shapes = shapes.where("nodes > 1 AND indexed_parts > 0 AND probing_parts > 0")
         own_parts = {f"{role}_part": F.pmod(F.xxhash64("node"), f"{role}_parts") for role in ("indexed", "probing")}
         placed = join_lookup(roles.where("indexed OR probing"), shapes, ["cell", "side"]).withColumns(own_parts)
         row = "transform(sequence(0L, probing_parts - 1), part -> indexed_part * probing_parts + part)"
         column = "transform(sequence(0L, indexed_parts - 1), part -> part * probing_parts + probing_part)"
-        tiles = placed.join(sets.select("node", "n_shingles", "shingles"), "node").selectExpr(
+        tiles = placed.join(sets, "node").selectExpr(
             "*", f"explode(array_union(IF(indexed, {row}, array()), IF(probing, {column}, array()))) AS tile"
         )
         indexed_here = "indexed AND tile DIV probing_parts = indexed_part AS indexed"
-        columns = ["cell", "side", "tile", "node", "hub", "n_shingles", "shingles", indexed_here]
+        columns = ["cell", "side", "tile", "hub", *sets.columns, indexed_here]
         return tiles.selectExpr(*columns).groupBy("cell", "side", "tile")
 
+    def _screened(self, roles: DataFrame) -> DataFrame:
+        """The `roles` of the nodes that may link in their cell and side."""
+        threshold, sizes = self._threshold, self._searched.select("node", *_MEASURES)
+
+        def screen(rows: pa.Table) -> pa.Table:
+            nodes = _Tile(rows, threshold).hopeful_nodes()
+            return rows.select(["cell", "side"]).slice(0, len(nodes)).append_column("node", pa.array(nodes))
+
+        tiles = self._tiles(roles, sizes, self._tile_sets * _SCREENED_PER_SEARCHED)
+        hopeful = tiles.applyInArrow(screen, "cell long, side int, node long")
+        return store_pass(roles.join(hopeful, hopeful.columns, "left_semi"), "shingle-roles")
+
     def _connect(self, roles: DataFrame, sets: DataFrame) -> DataFrame:
         """(`cell`, `node`, `root`, `anchored`): nodes connected within a tile, and whether to its first row."""
         threshold = self._threshold
@@ -236,31 +282,40 @@ class JaccardJoin:
             return pa.table({"cell": rows["cell"], **found})
 
         schema = "cell long, node long, root long, anchored boolean"
-        return store_pass(self._tiles(roles, sets).applyInArrow(connect, schema), "shingle-links")
+        return store_pass(self._tiles(roles, sets, self._tile_sets).applyInArrow(connect, schema), "shingle-links")
+
+    def _hubs(self, members: DataFrame) -> DataFrame:
+        """(`cell`, `node`, `hub`): one tile's worth of each cell's indexed nodes; `hub` is least for the most typical.
+
+        A crowded cell is dealt into as many lots, each of which names its best node, so no task sees the whole cell.
+        """
+        indexed = members.where("indexed")
+        crowded = indexed.groupBy("cell").count().where(F.col("count") > self._tile_sets)
+        lot = F.when(F.isnull("count"), F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(self._tile_sets)))
+        lots = join_lookup(indexed, crowded, ["cell"], "left").groupBy("cell", lot)
+        return lots.agg(F.min(F.struct(F.col("unshared").alias("hub"), "node")).alias("best")).select("cell", "best.*")
 
     def _links(self) -> DataFrame:
         """Enough links (`a`, `b`) to connect all nodes that any chain of similar pairs connects."""
-        members = self._members()
-        hubs = top_per_group(members.where("indexed"), ["cell"], ["unshared", "node"], self._tile_sets)
-        hubs = hubs.select("cell", "node", F.col("position").alias("hub"))
-        members = store_pass(members.join(hubs, ["cell", "node"], "left"), "shingle-cells")
+        members = store_pass(self._members(), "shingle-cells")
+        members = store_pass(members.join(self._hubs(members), ["cell", "node"], "left"), "shingle-hubs")
         roles = members.selectExpr("cell", "0 AS side", "node", "hub", "hub IS NOT NULL AS indexed", "true AS probing")
-        found = self._connect(roles, self._searched)
+        found = self._connect(roles, self._shipped)
 
         # Where a cell indexes more than its hubs, every pair is still open unless both ends are anchored.
         others = members.where("hub IS NULL")
         smallest = others.where("indexed").groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
         others = join_lookup(others, smallest, ["cell"]).where("indexed OR largest_partner >= smallest")
-        crowded = Lookup.of(others.select("node").distinct())
-        if crowded.row_count:
+        if not others.isEmpty():
             anchored = found.where("anchored").select("cell", "node", "anchored")
             others = others.join(anchored, ["cell", "node"], "left").fillna(False, "anchored")
             sides = (
                 "inline(array(struct(0 AS side, indexed, NOT anchored AS probing), "
                 "struct(1 AS side, indexed AND NOT anchored AS indexed, anchored AS probing)))"
             )
-            roles = others.selectExpr("cell", "node", "hub", sides)
-            found = found.unionByName(self._connect(roles, crowded.matching(self._searched)))
+            roles = self._screened(others.selectExpr("cell", "node", "hub", sides))
+            crowded = Lookup.of(roles.select("node").distinct())
+            found = found.unionByName(self._connect(roles, crowded.matching(self._shipped)))
         return found.selectExpr("node AS a", "root AS b")
 
     def groups(self) -> DataFrame:
@@ -287,7 +342,7 @@ class JaccardJoin:
 
         members = store_pass(self._members(), "shingle-cells")
         roles = members.selectExpr("cell", "0 AS side", "node", "0 AS hub", "indexed", "true AS probing")
-        tiles = self._tiles(roles, self._searched)
+        tiles = self._tiles(roles, self._shipped, self._tile_sets)
         return tiles.applyInArrow(list_links, "a long, b long, similarity double").distinct()
 
     def pairs(self) -> DataFrame:
