@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame, tuples
+from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, prose
 from vacancyflow.llm.network import Network, fit_temperature
-from vacancyflow.llm.quality_classifier import QualityClassifier, word_vectors
+from vacancyflow.llm.quality_classifier import DIMENSIONS, SLOTS, QualityClassifier, pooled_features, word_vectors
+from vacancyflow.llm.words import Words
 
 LABELS = "doc_id long, quality int"
 
@@ -28,6 +31,24 @@ def test_word_vectors_do_not_depend_on_the_partitioning(spark):
     assert np.array_equal(word_vectors(docs.coalesce(1)), word_vectors(docs.repartition(3)))
 
 
+def test_word_vectors_and_their_pooling_equal_plain_sums(spark):
+    def slot(word: str) -> int:
+        data = np.frombuffer(word.encode(), np.uint8)
+        return int(Words.of(data, np.array([0, len(data)])).hashes()[0][0]) % SLOTS
+
+    texts = [prose(1, 40), prose(1, 20), "one", None, "again again\tand\nagain"]
+    vectors = word_vectors(documents(spark, enumerate(texts)))
+    slots = [list(map(slot, brute_force.words(text))) for text in texts]
+    contexts = np.zeros((SLOTS, DIMENSIONS))
+    for first, second in (pair for of_text in slots for pair in brute_force.windows(of_text, 2)):
+        contexts[first] += vectors[second, DIMENSIONS:]
+        contexts[second] += vectors[first, DIMENSIONS:]
+    lengths = np.linalg.norm(contexts, axis=1, keepdims=True)
+    assert np.allclose(vectors[:, :DIMENSIONS] * lengths, contexts, atol=1e-5)
+    means = [vectors[of_text].sum(axis=0) / max(len(of_text), 1) for of_text in slots]
+    assert np.allclose(pooled_features(pa.array(texts), vectors)[:, : 2 * DIMENSIONS], means, atol=1e-6)
+
+
 def test_held_out_junk_is_told_from_prose_and_odd_rows_get_scores(spark):
     def junk(n):
         return prose(n, 150).replace(" ", " | ") if n % 8 else " ".join(f"{word} " * 5 for word in prose(n, 30).split())
