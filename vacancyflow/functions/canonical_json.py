@@ -6,6 +6,7 @@ in RFC 8785, and numbers keep their exact value in the shortest plain decimal fo
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,12 @@ _NEXT_ESCAPE = r'(?i)\G((?:[^\\]++|\\["\\bfnrt])*+)(\\ud[89ab]..\\ud[c-f]..|\\u.
 _NEXT_STRING = rf'\G([^"]*+)({JSON_STRING})'
 _NEXT_INNERMOST = r"()([\[{][^\[\]{}]*+[\]}])"
 
-_NULL_MEMBERS = rf"(?<=\{{)(?:{JSON_STRING}:null,?)++|,{JSON_STRING}:null|({JSON_STRING})"
+# Null members with their commas, or as a group all that lies between them.
+_NULL_MEMBER = f"{JSON_STRING}:null"
+_NULL_MEMBERS = (
+    rf"(?<=\{{)(?:{_NULL_MEMBER},?)++|,{_NULL_MEMBER}"
+    rf'|((?:{JSON_STRING}(?!:null)|[^",]++|,(?!{_NULL_MEMBER}))++)'
+)
 # Signs of what a variant would round, misspell or missort: an exponent, too many digits for a decimal, an escaped
 # control character or surrogate, and a key with a character beyond 16 bits.
 _BEYOND_VARIANTS = (
@@ -127,6 +133,13 @@ def canonical_json(text: Column | str) -> Column:
     Nearly every record gets there by being parsed as a variant and printed. The others, such as those that repeat
     a key or hold a number with an exponent, are rewritten as text, which is slower and has the same result.
     """
-    text = F.col(text) if isinstance(text, str) else text
+    if isinstance(text, str):
+        return _of_column(text)
     printed = F.when(~text.rlike(_BEYOND_VARIANTS), F.to_json(F.try_parse_json(text)))
     return F.coalesce(F.regexp_replace(printed, _NULL_MEMBERS, "$1"), _from_the_inside_out(text))
+
+
+# Building the expression from Python takes longer than planning a query with it.
+@cache
+def _of_column(name: str) -> Column:
+    return canonical_json(F.col(name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancyflow.functions.times import on_days
 from vacancyflow.jobs.ingestion import sound_records
-from vacancyflow.operators.cleaning import clean_vacancies, parse_records
+from vacancyflow.operators.cleaning import clean_records, clean_vacancies
 from vacancyflow.operators.dump_files import dated_dumps
 from vacancyflow.reports.quality import distinct_records, rejected_records
 from vacancyflow.sinks.files import write_cleaned, write_cleaned_days, write_report, write_table
@@ -44,7 +44,9 @@ def clean_json_files(
     """
     files = reader(spark, path, names)
     write_report(files.problems(), f"{root}/_problems/{run_date}", "damaged and blank files")
-    return clean_batch(parse_records(files.records(), integers_as_text=True), rates, root, run_date, file_format)
+    folder = cleaned_folder(root, run_date)
+    write_cleaned(clean_records(files.records(), rates, integers_as_text=True), folder, file_format)
+    return folder
 
 
 def clean_dump_files(
@@ -66,13 +68,13 @@ def clean_dump_files(
     if resume:
         dumps = dumps.where(~on_days("dump_date", stored))
     days = [row.dump_date for row in dumps.select("dump_date").distinct().collect()] if stored else []
-    records = parse_records(sound_records(dumps, report_path).select("dump_date", "record"))
-    write_cleaned_days(clean_vacancies(records, rates, per=["dump_date"]), root, "dump_date", days)
+    cleaned = clean_records(sound_records(dumps, report_path), rates, per=["dump_date"])
+    write_cleaned_days(cleaned, root, "dump_date", days)
 
 
 def clean_history(spark: SparkSession, history_root: str, rates: DataFrame) -> DataFrame:
     """A merged JSON history, cleaned as one batch, so that a record counts once however many days hold it."""
-    return clean_vacancies(parse_records(read_dumps(spark, history_root, "dump_date")), rates)
+    return clean_records(read_dumps(spark, history_root, "dump_date"), rates)
 
 
 def compact_history(raw: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
 from vacancyflow.jobs.ingestion import extract_dumps
 from vacancyflow.jobs.publishing import publish
-from vacancyflow.operators.cleaning import clean_vacancies, parse_records
+from vacancyflow.operators.cleaning import clean_records
 from vacancyflow.operators.marts import SALARY, salary_and_demand
 from vacancyflow.sinks.files import land_raw, write_cleaned_days
 from vacancyflow.sinks.marts import MartTarget
@@ -75,8 +75,8 @@ def run_days(
         land_raw(read_dumps(spark, folders.dumps, DAY, days), folders.landing, DAY)
 
     def clean() -> None:
-        records = parse_records(read_landed(spark, folders.landing, DAY, days))
-        write_cleaned_days(clean_vacancies(records, rates, per=[DAY]), folders.cleaned, DAY, days)
+        records = read_landed(spark, folders.landing, DAY, days)
+        write_cleaned_days(clean_records(records, rates, per=[DAY]), folders.cleaned, DAY, days)
 
     _run_stage("landing", land)
     _run_stage("cleaning", clean)

@@ -1,9 +1,11 @@
 """The mart job: from cleaned rows to published tables."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancyflow.jobs.cleaning import cleaned_folder
@@ -17,8 +19,13 @@ def publish(cleaned: DataFrame, target: MartTarget, marts: Sequence[Mart] = MART
 
     Every mart reads `cleaned` anew, so for several marts it should be a stored table.
     """
-    for name, rows in build_marts(cleaned, marts).items():
-        target.replace(name, rows)
+    with ThreadPoolExecutor(target.tables_at_once) as pool:
+        replacements = [
+            pool.submit(inheritable_thread_target(cleaned.sparkSession)(target.replace), name, rows)
+            for name, rows in build_marts(cleaned, marts).items()
+        ]
+    for replacement in replacements:
+        replacement.result()
 
 
 def publish_run(

@@ -178,6 +178,17 @@ def clean_vacancies(
     return project_cleaned(surviving_records(raw, rates, per, zone, one_sided), per)
 
 
+def clean_records(
+    records: DataFrame, rates: DataFrame, per: Sequence[str] = (), integers_as_text: bool = False
+) -> DataFrame:
+    """`clean_vacancies` for the JSON texts in `record`, compared as in `parse_records`.
+
+    The canonical form costs ten times as much as a parse, so the records that lack a field are dropped first.
+    """
+    parsed = records.select(*per, "record", F.inline(F.array(parse_record("record", schemas.REQUIRED_FIELDS))))
+    return clean_vacancies(parse_records(_candidates(parsed).select(*per, "record"), integers_as_text), rates, per)
+
+
 def clean_with_fingerprints(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Cleaned rows with their `dump_date` and the record's `fingerprint`, duplicates not yet removed.
 

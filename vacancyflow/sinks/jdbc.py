@@ -67,6 +67,7 @@ class JdbcTarget:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     attempts: int = 2
+    tables_at_once: int = 1
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[Connection]:

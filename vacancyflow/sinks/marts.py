@@ -12,7 +12,9 @@ from vacancyflow.versions import readable_folder
 
 
 class MartTarget(Protocol):
-    """A place that holds marts by name."""
+    """A place that holds marts by name, and replaces up to `tables_at_once` of them at a time."""
+
+    tables_at_once: int
 
     def replace(self, table: str, mart: DataFrame) -> None:
         """Make `mart` the table's whole content."""
@@ -26,6 +28,7 @@ class FolderTarget:
     """One Parquet folder per mart under `root`. A failed publication leaves the previous one in place."""
 
     root: str
+    tables_at_once: int = 4
 
     def replace(self, table: str, mart: DataFrame) -> None:
         write_table(mart, f"{self.root}/{table}")
