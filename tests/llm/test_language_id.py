@@ -1,11 +1,9 @@
-"""Language identification against exhaustive searches and held-out labels. The languages here are made up."""
+"""Language identification against exhaustive searches and unseen texts. The languages here are made up."""
 
 import random
-import zlib
 from itertools import combinations
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame
@@ -13,7 +11,6 @@ from tests.llm.samples import documents, odd_documents
 from vacancyflow.llm import language_id
 from vacancyflow.llm.language_id import UNDETERMINED, LanguageModel
 from vacancyflow.llm.language_mixture import Evidence, fit_proportions, select_languages
-from vacancyflow.llm.queries import document_languages
 
 LABELLED = "lang string, text string"
 SYLLABLES = {
@@ -122,11 +119,3 @@ def test_counts_of_many_languages_do_not_depend_on_the_partitioning(spark, monke
     monkeypatch.setattr(language_id, "MAX_MODEL_BYTES", 39 * 4 * 2**10)
     with pytest.raises(ValueError, match="lower slot_bits"):
         LanguageModel.fit(rows, slot_bits=10)
-
-
-def test_held_out_sample_documents(spark, sample_data):
-    truth = {row["doc_id"]: row for row in pq.read_table(sample_data / "sf0.01" / "documents.parquet").to_pylist()}
-    rows = document_languages(spark, str(sample_data / "sf0.01")).collect()
-    assert sorted((row.doc_id, row.held_out) for row in rows) == [(k, zlib.crc32(b"%d" % k) % 4 == 2) for k in truth]
-    assert all(0 <= row.score <= 1 for row in rows)
-    assert np.mean([row.lang_pred == truth[row.doc_id]["lang"] for row in rows if row.held_out]) >= 0.97

@@ -1,6 +1,8 @@
 """The named queries on the sample tables, against brute force or held-out labels."""
 
+import io
 import os
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -8,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
@@ -25,6 +28,26 @@ def texts(data_dir) -> dict[int, str]:
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
 
 
+class WithoutTheLibrary(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("vacancyflow"), f"a task would have to import {module}.{name}"
+        # A broadcast can be looked up only in a worker.
+        return int if name == "_from_id" else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def executors_without_the_library(monkeypatch):
+    """Holds every query to the promise that its task functions travel with the tasks."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(self, task):
+        pickled = dumps(self, task)
+        WithoutTheLibrary(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 def by_id(result, *columns: str) -> dict:
     rows = result.select("doc_id", *columns).collect()
     assert len({row[0] for row in rows}) == len(rows)
@@ -131,3 +154,11 @@ def test_near_duplicate_groups(spark, data_dir, texts):
     groups = brute_force.components(sets, brute_force.similar_pairs(sets))
     expected = {key: (len(sets[key]), groups[key]) for key in sets}
     assert by_id(queries.near_duplicate_groups(spark, data_dir), "n_shingles", "component_id") == expected
+
+
+def test_document_languages(spark, data_dir):
+    truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    found = by_id(queries.document_languages(spark, data_dir), "held_out", "lang_pred", "score")
+    assert {key: row[0] for key, row in found.items()} == {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in truth}
+    assert all(0 <= score <= 1 for *_, score in found.values())
+    assert np.mean([lang == truth[key] for key, (held_out, lang, _) in found.items() if held_out]) >= 0.97

@@ -98,42 +98,13 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class _Scorer:
     """The learned `languages`, the commonest first, and per hashed n-gram its log-likelihood in each of them."""
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
     slot_bits: int
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, text: str = "text", lang: str = "lang", slot_bits: int = SLOT_BITS
-    ) -> "LanguageModel":
-        """Count the n-grams of 1 to 4 bytes in every whole text that has a language and a letter.
-
-        A repeated row counts again, other columns are ignored, and no rows give a model without languages. The
-        model takes 4 bytes per language and slot, whatever the size of the corpus; one of more than
-        `MAX_MODEL_BYTES` is refused before it is collected.
-        """
-        labelled = docs.select(F.col(lang).cast("string").alias("lang"), _if_lettered(F.col(text)).alias("text"))
-        counts = store_pass(_gram_counts(labelled.where(F.isnotnull("lang")), slot_bits), "gram-counts")
-        most = MAX_MODEL_BYTES // (4 << slot_bits)
-        sizes = counts.groupBy("lang").agg(F.sum("count").alias("grams")).orderBy(F.desc("grams"), "lang")
-        totals = dict(sizes.limit(most + 1).collect())
-        if len(totals) > most:
-            raise ValueError(f"more than {most} languages do not fit into a model; lower slot_bits")
-
-        shares = np.zeros((2**slot_bits + 1, len(totals)), np.float32)
-        if not totals:
-            return cls((), shares, slot_bits)
-        place = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
-        share = (F.col("count") / F.lit([float(total) for total in totals.values()])[place]).cast("float")
-        slots, places, values = (column.to_numpy() for column in counts.select("slot", place, share).toArrow())
-        shares[slots, places] = values
-        # An n-gram that no language has shown is equally unlikely in all, and so favours none.
-        borrowed = _BORROWED * (shares.mean(axis=1, keepdims=True) + 2.0**-slot_bits)
-        return cls(tuple(totals), np.log((1 - _BORROWED) * shares + borrowed), slot_bits)
-
     def _word_scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Each word's log-likelihood by language, less its best, as the mean over the lengths of n-grams."""
         scores, bounds = np.empty((len(self.languages), len(starts))), np.append(starts, len(data))
@@ -165,7 +136,7 @@ class LanguageModel:
         return proportions, confidence
 
     def verdicts(self, texts: pa.Array, penalty: float = PENALTY) -> pa.Array:
-        """The column that `identify` adds, for a batch of at least one text."""
+        """The column that `LanguageModel.identify` adds, for a batch of at least one text."""
         limit = _CELLS_AT_ONCE // max(1, len(self.languages))
         parts = [self._infer(data, offsets, penalty) for data, offsets in _spelled(texts, limit)]
         proportions, scores = map(np.concatenate, zip(*parts))
@@ -179,6 +150,39 @@ class LanguageModel:
         listed = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), entries)
         return pa.StructArray.from_arrays([names.take(main), scores, listed], ["lang", "score", "proportions"])
 
+
+class LanguageModel(_Scorer):
+    """Learns languages from labelled texts and finds them in others. Tasks are sent only the scorer."""
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, text: str = "text", lang: str = "lang", slot_bits: int = SLOT_BITS
+    ) -> "LanguageModel":
+        """Count the n-grams of 1 to 4 bytes in every whole text that has a language and a letter.
+
+        A repeated row counts again, other columns are ignored, and no rows give a model without languages. The
+        model takes 4 bytes per language and slot, whatever the size of the corpus; one of more than
+        `MAX_MODEL_BYTES` is refused before it is collected.
+        """
+        labelled = docs.select(F.col(lang).cast("string").alias("lang"), _if_lettered(F.col(text)).alias("text"))
+        counts = store_pass(_gram_counts(labelled.where(F.isnotnull("lang")), slot_bits), "gram-counts")
+        most = MAX_MODEL_BYTES // (4 << slot_bits)
+        sizes = counts.groupBy("lang").agg(F.sum("count").alias("grams")).orderBy(F.desc("grams"), "lang")
+        totals = dict(sizes.limit(most + 1).collect())
+        if len(totals) > most:
+            raise ValueError(f"more than {most} languages do not fit into a model; lower slot_bits")
+
+        shares = np.zeros((2**slot_bits + 1, len(totals)), np.float32)
+        if not totals:
+            return cls((), shares, slot_bits)
+        place = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
+        share = (F.col("count") / F.lit([float(total) for total in totals.values()])[place]).cast("float")
+        slots, places, values = (column.to_numpy() for column in counts.select("slot", place, share).toArrow())
+        shares[slots, places] = values
+        # An n-gram that no language has shown is equally unlikely in all, and so favours none.
+        borrowed = _BORROWED * (shares.mean(axis=1, keepdims=True) + 2.0**-slot_bits)
+        return cls(tuple(totals), np.log((1 - _BORROWED) * shares + borrowed), slot_bits)
+
     def identify(self, docs: DataFrame, text: str = "text", penalty: float = PENALTY) -> DataFrame:
         """`docs` with the column `language`, inferred from each whole text, however long, and from nothing else.
 
@@ -194,6 +198,6 @@ class LanguageModel:
 
         @F.arrow_udf(_VERDICT)
         def verdict(texts: pa.Array) -> pa.Array:
-            return LanguageModel(*model.value).verdicts(texts, penalty)
+            return _Scorer(*model.value).verdicts(texts, penalty)
 
         return docs.withColumn("language", verdict(_if_lettered(F.col(text))))
