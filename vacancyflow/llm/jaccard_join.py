@@ -13,6 +13,7 @@ since they share too little to match even the cell's smallest set. The remaining
 128 bytes of parity bits each, and only the sets of those that may then still link are shipped.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -43,7 +44,7 @@ _SET = ["set_high", "set_low"]
 _BYTES_PER_WORD = 6
 _PROBING_PER_INDEXED = 4
 _PARITY_WORDS = 16
-# A tile without shingles holds this many times as many sets.
+# A tile without shingles may hold this many times as many sets.
 _SCREENED_PER_SEARCHED = 32
 _MEASURES = ["n_shingles", "n_shared", "parities"]
 
@@ -236,16 +237,22 @@ class JaccardJoin:
         nodes = self._searched.join(self._sets, "node", "left_semi")
         return nodes.select("node", "n_shingles", "unshared", "largest_partner", F.inline("cells"))
 
-    def _tiles(self, roles: DataFrame, sets: DataFrame, tile_sets: int) -> GroupedData:
-        """Group (`cell`, `side`, `node`, `hub`, `indexed`, `probing`) so that indexed and probing nodes all meet."""
+    def _tiles(self, roles: DataFrame, sets: DataFrame, growth: int = 1) -> GroupedData:
+        """Group (`cell`, `side`, `node`, `hub`, `indexed`, `probing`) so that indexed and probing nodes all meet.
+
+        Once a cell has a tile for every shuffle partition, its tiles become up to `growth` times as wide.
+        """
+        partitions = int(roles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        enough = 1 + math.isqrt(partitions)
 
         def parts(role: str, size: int) -> Column:
-            return F.ceil(F.count_if(role) / size).alias(f"{role}_parts")
+            small = F.count_if(role) / size
+            return F.ceil(F.greatest(small / growth, F.least(small, F.lit(enough)))).alias(f"{role}_parts")
 
         shapes = roles.groupBy("cell", "side").agg(
             F.count("*").alias("nodes"),
-            parts("indexed", tile_sets),
-            parts("probing", tile_sets * _PROBING_PER_INDEXED),
+            parts("indexed", self._tile_sets),
+            parts("probing", self._tile_sets * _PROBING_PER_INDEXED),
         )
         shapes = shapes.where("nodes > 1 AND indexed_parts > 0 AND probing_parts > 0")
         own_parts = {f"{role}_part": F.pmod(F.xxhash64("node"), f"{role}_parts") for role in ("indexed", "probing")}
@@ -257,7 +264,9 @@ class JaccardJoin:
         )
         indexed_here = "indexed AND tile DIV probing_parts = indexed_part AS indexed"
         columns = ["cell", "side", "tile", "hub", *sets.columns, indexed_here]
-        return tiles.selectExpr(*columns).groupBy("cell", "side", "tile")
+        # A cell's tiles go to consecutive partitions, since hashing each would put some of the full ones together.
+        dealt = tiles.selectExpr(*columns, f"int(pmod(hash(cell, side) + tile, {partitions})) AS task")
+        return dealt.repartitionById(partitions, "task").groupBy("task", "cell", "side", "tile")
 
     def _screened(self, roles: DataFrame) -> DataFrame:
         """The `roles` of the nodes that may link in their cell and side."""
@@ -267,7 +276,7 @@ class JaccardJoin:
             nodes = _Tile(rows, threshold).hopeful_nodes()
             return rows.select(["cell", "side"]).slice(0, len(nodes)).append_column("node", pa.array(nodes))
 
-        tiles = self._tiles(roles, sizes, self._tile_sets * _SCREENED_PER_SEARCHED)
+        tiles = self._tiles(roles, sizes, _SCREENED_PER_SEARCHED)
         hopeful = tiles.applyInArrow(screen, "cell long, side int, node long")
         return store_pass(roles.join(hopeful, hopeful.columns, "left_semi"), "shingle-roles")
 
@@ -282,7 +291,7 @@ class JaccardJoin:
             return pa.table({"cell": rows["cell"], **found})
 
         schema = "cell long, node long, root long, anchored boolean"
-        return store_pass(self._tiles(roles, sets, self._tile_sets).applyInArrow(connect, schema), "shingle-links")
+        return store_pass(self._tiles(roles, sets).applyInArrow(connect, schema), "shingle-links")
 
     def _hubs(self, members: DataFrame) -> DataFrame:
         """(`cell`, `node`, `hub`): one tile's worth of each cell's indexed nodes; `hub` is least for the most typical.
@@ -342,7 +351,7 @@ class JaccardJoin:
 
         members = store_pass(self._members(), "shingle-cells")
         roles = members.selectExpr("cell", "0 AS side", "node", "0 AS hub", "indexed", "true AS probing")
-        tiles = self._tiles(roles, self._shipped, self._tile_sets)
+        tiles = self._tiles(roles, self._shipped)
         return tiles.applyInArrow(list_links, "a long, b long, similarity double").distinct()
 
     def pairs(self) -> DataFrame:
