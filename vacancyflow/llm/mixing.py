@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vacancyflow.llm.columns import WORD, or_empty
 from vacancyflow.llm.raking import rake
-from vacancyflow.llm.topics import TOPICS, TopicModel, word_profile
+from vacancyflow.llm.topics import TOPICS, learn_topics, word_profile
 from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.storage import store_pass
 
@@ -137,7 +137,7 @@ class CorpusProfile:
     def __init__(self, docs: DataFrame, topics: int = TOPICS):
         described = docs.select("doc_id", "source", "lang", word_profile(F.col("text")).alias("words"))
         profiles = store_pass(described.select("doc_id", "source", "lang", "words.*"), "word-profiles")
-        self.model = TopicModel.fit(profiles, topics)
+        self.model = learn_topics(profiles, topics)
         topic = self.model.topic(F.col("sketch"), F.col("lang")).alias("topic")
         self.rows = profiles.select("doc_id", "source", "lang", topic, F.col("n_words").alias("n_tokens"))
 
@@ -155,5 +155,5 @@ def balanced_mixture(
     """
     profile = CorpusProfile(docs, topics)
     mixture = profile.census().calibrate(targets, share)
-    topic = profile.model.topic(word_profile(F.col("text"))["sketch"], F.col("lang"))
+    topic = profile.model.topic(F.col("text"), F.col("lang"))
     return replace(mixture, axes={**mixture.axes, "topic": topic})

@@ -4,7 +4,7 @@ A text's language decides most of its words. Each language's mean sketch is ther
 clustered is how a document differs from others in its language.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +43,18 @@ def _lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * _WIDTH, matrix.ravel())
 
 
+def _profiles(texts: pa.Array) -> pa.StructArray:
+    runs = batches_within(unpack(texts)[1], _BYTES_AT_ONCE)
+    counts, sketches = zip(*(_sketches(*unpack(texts.slice(first, last - first))) for first, last in runs))
+    return pa.StructArray.from_arrays([np.concatenate(counts), _lists(np.vstack(sketches))], ["n_words", "sketch"])
+
+
 def word_profile(text: Column) -> Column:
     """A struct of the whole text's `n_words` and the `sketch` of its vocabulary. A null text is empty."""
 
     @F.arrow_udf("struct<n_words: long, sketch: array<tinyint>>")
     def profile(texts: pa.Array) -> pa.Array:
-        runs = batches_within(unpack(texts)[1], _BYTES_AT_ONCE)
-        counts, sketches = zip(*(_sketches(*unpack(texts.slice(first, last - first))) for first, last in runs))
-        return pa.StructArray.from_arrays([np.concatenate(counts), _lists(np.vstack(sketches))], ["n_words", "sketch"])
+        return _profiles(texts)
 
     return profile(text)
 
@@ -63,43 +67,48 @@ class TopicModel:
     means: np.ndarray
     centres: np.ndarray
 
-    @classmethod
-    def fit(cls, profiles: DataFrame, topics: int = TOPICS, seed: int = 0) -> "TopicModel":
-        """Cluster all rows of a stored table with `sketch` and `lang`.
-
-        Null is a language. If there are no rows, or all of each language are alike, there is one topic.
-        """
-        by_language = profiles.groupBy(or_empty("lang").alias("lang")).agg(
-            Summarizer.mean(array_to_vector(F.col("sketch"))).alias("mean"),
-            (F.min(F.xxhash64("sketch")) < F.max(F.xxhash64("sketch"))).alias("varies"),
-        )
-        languages = sorted(by_language.limit(MAX_LANGUAGES + 1).collect())
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-        origin = np.zeros((1, _WIDTH))
-        means = np.vstack([*(row.mean.toArray() for row in languages), origin])
-        model = cls(tuple(row.lang for row in languages), means, origin)
-        if topics < 2 or not any(row.varies for row in languages):
-            return model
-
-        @F.arrow_udf("array<double>")
-        def centred(sketches: pa.Array, languages: pa.Array) -> pa.Array:
-            return _lists(model._centred(sketches, languages))
-
-        points = profiles.select(array_to_vector(centred("sketch", or_empty("lang"))).alias("features"))
-        clusters = KMeans(k=topics, seed=seed, maxIter=10).fit(points)
-        return cls(model.languages, model.means, np.array(clusters.clusterCenters()))
-
-    def _centred(self, sketches: pa.Array, languages: pa.Array) -> np.ndarray:
+    def centred(self, sketches: pa.Array, languages: pa.Array) -> np.ndarray:
+        """How each sketch differs from the mean of its language."""
         known = pc.index_in(languages, pa.array(self.languages, languages.type)).fill_null(len(self.languages))
         return (sketches.flatten().to_numpy().reshape(-1, _WIDTH) - self.means[known.to_numpy()]) / _STEPS
 
-    def topic(self, sketch: Column, lang: Column) -> Column:
-        """The name of the nearest topic, from "topic0" on; the first among equals."""
+    def topic(self, content: Column, lang: Column) -> Column:
+        """The name of the topic nearest to a sketch or a text, from "topic0" on; the first among equals.
+
+        A text is sketched in the same call, since a chain of two would take two Python workers per task.
+        """
 
         @F.arrow_udf("long")
-        def nearest(sketches: pa.Array, languages: pa.Array) -> pa.Array:
-            points = self._centred(sketches, languages)
+        def nearest(contents: pa.Array, languages: pa.Array) -> pa.Array:
+            sketches = contents if pa.types.is_list(contents.type) else _profiles(contents).field("sketch")
+            points = self.centred(sketches, languages)
             return pa.array(np.argmin([np.square(points - centre).sum(axis=1) for centre in self.centres], axis=0))
 
-        return F.concat(F.lit("topic"), nearest(sketch, or_empty(lang)))
+        return F.concat(F.lit("topic"), nearest(content, or_empty(lang)))
+
+
+def learn_topics(profiles: DataFrame, topics: int = TOPICS, seed: int = 0) -> TopicModel:
+    """Cluster all rows of a stored table with `sketch` and `lang`.
+
+    Null is a language. If there are no rows, or all of each language are alike, there is one topic.
+    """
+    by_language = profiles.groupBy(or_empty("lang").alias("lang")).agg(
+        Summarizer.mean(array_to_vector(F.col("sketch"))).alias("mean"),
+        (F.min(F.xxhash64("sketch")) < F.max(F.xxhash64("sketch"))).alias("varies"),
+    )
+    languages = sorted(by_language.limit(MAX_LANGUAGES + 1).collect())
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    origin = np.zeros((1, _WIDTH))
+    means = np.vstack([*(row.mean.toArray() for row in languages), origin])
+    model = TopicModel(tuple(row.lang for row in languages), means, origin)
+    if topics < 2 or not any(row.varies for row in languages):
+        return model
+
+    @F.arrow_udf("array<double>")
+    def centred(sketches: pa.Array, languages: pa.Array) -> pa.Array:
+        return _lists(model.centred(sketches, languages))
+
+    points = profiles.select(array_to_vector(centred("sketch", or_empty("lang"))).alias("features"))
+    clusters = KMeans(k=topics, seed=seed, maxIter=10).fit(points)
+    return replace(model, centres=np.array(clusters.clusterCenters()))
