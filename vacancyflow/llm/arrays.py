@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -117,3 +118,10 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) ->
     for batch in batches:
         for first, last in batches_within(unpack(batch[column])[1], limit):
             yield batch.slice(first, last - first)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would keep the peak of each of its allocators."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

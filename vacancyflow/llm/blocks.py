@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancyflow.llm.arrays import changes, numbered, offsets_of, pack, runs_from, unpack
+from vacancyflow.llm.arrays import changes, numbered, offsets_of, pack, release_memory, runs_from, unpack
 from vacancyflow.storage import store_pass
 
 BLOCK_BYTES = 3 * 1024 * 1024
@@ -46,6 +46,7 @@ class Block:
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
         """Put the rows of one block in order of id, with null last, and then of text."""
+        release_memory()
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         return cls(rows["block"][0].as_py(), rows["doc_id"].combine_chunks(), *unpack(rows["text"]))
 
@@ -176,6 +177,7 @@ class Corpus:
             )
 
         def answer(asked: pa.Table) -> pa.Table:
+            release_memory()
             key_bytes, bounds = unpack(asked["keys"])
             values = unpack(asked["values"])[0].view(np.int64).reshape(-1, len(folds))
             distinct, groups = np.unique(key_bytes.view(key_type), return_inverse=True)

@@ -1,5 +1,6 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
+import copy
 import json
 import os
 import re
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vacancyflow.llm.arrays import offsets_of, pack, ranges, small_batches, unpack
+from vacancyflow.llm.arrays import offsets_of, pack, ranges, release_memory, small_batches, unpack
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -159,9 +160,13 @@ def tokenize(
     encoder = Encoder(path.read_text(encoding="utf-8"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tokenizers that this copy builds go with it when the task ends.
+        own = copy.copy(encoder)
         for batch in small_batches(batches, "text", _BATCH_BYTES):
-            ids, offsets = encoder.encode(*unpack(batch["text"]))
+            ids, offsets = own.encode(*unpack(batch["text"]))
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(batch["doc_id"], ended, offsets + np.arange(len(offsets)), limit)
+        del own
+        release_memory()
 
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(pieces, PIECES)
