@@ -4,26 +4,28 @@ Two vacancies are the more comparable the earlier the first of `MATCHES` that th
 their gap: the Jaccard distance of the words of their requirements plus the log ratio of their pay, which is
 measured in steps of ten percent. Those that share no match come last, if they have a word in common.
 
-A vacancy is compared with all that share a match with it, up to the first match that fills its list. The work is
-quadratic in the distinct profiles of such a group, and is cut into tiles of bounded size.
+A vacancy searches the groups that share a match with it, up to the first that fills its list. A group is cut along
+pay into tiles of bounded size. The search begins in the vacancy's own tile, and since the difference in pay is a
+lower bound on the gap, it goes on only to the tiles that the last gap on its list still reaches. Within a tile an
+`OfferTree` passes over most offers.
 """
 
 import math
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.money import is_positive_finite
 from vacancyflow.functions.text import words
+from vacancyflow.models.offer_tree import PAY_STEP, STEP_GAP, OfferTree
 from vacancyflow.models.professions import core_titles
 from vacancyflow.models.training import latest_known
 from vacancyflow.operators.cleaning import normalize_salary
 from vacancyflow.operators.ranks import top_per_group
 from vacancyflow.operators.sightings import identified
-from vacancyflow.operators.skew import join_lookup
+from vacancyflow.operators.skew import Lookup, join_lookup
 from vacancyflow.storage import materialize
 
 # What two vacancies may have in common, closest first. The title is its core; see `_requirements` for the rest.
@@ -37,13 +39,12 @@ MATCHES = (
     ("needs",),
     ("specialty",),
 )
-PAY_STEP = 1.1
 
 _PROFILE = ["title", "needs", "specialty", "words", "place", "pay_step"]
 # The tier after all matches, which only takes a word in common.
 _LAST_TIER = len(MATCHES)
-# The rows on each side of a tile. This sizes the tasks and does not change the result.
-_TILE_SIDE = 1000
+# The offers of a tile, and the searches that meet them at a time. This sizes the tasks and does not change the result.
+_TILE_SIDE = 50_000
 
 
 def _requirements(raw: DataFrame) -> DataFrame:
@@ -121,56 +122,90 @@ def _group_key(fields: tuple[str, ...]) -> str:
     return f"IF({known}, to_json(struct({', '.join(fields)})), NULL)"
 
 
-def _tiles(members: DataFrame, count: int) -> GroupedData:
-    """Each group's offers and the profiles that are `searching` it, cut so that any two of them share a tile."""
+def _searched_groups(members: DataFrame, count: int) -> DataFrame:
+    """The members of the groups with several employers. One row `leads` each profile that has to search its group."""
     employers = members.groupBy("shared").agg(F.expr("count(DISTINCT employer) AS employers"))
-    members = materialize(join_lookup(members, employers.where("employers > 1"), ["shared"]))
-    # No list reaches past the first group that has enough employers to fill it.
-    filled = members.groupBy("profile").agg(F.expr(f"min(IF(employers >= {count}, tier, {_LAST_TIER})) AS last_tier"))
-    searches = members.join(filled, "profile").where("tier <= last_tier")
-    searches = searches.selectExpr("shared", "tier", "words", "pay_step", "profile", "true AS searching").distinct()
-    offers = members.selectExpr("shared", "tier", "words", "pay_step", "id", "employer", "false AS searching")
-    sides = materialize(searches).unionByName(offers, allowMissingColumns=True)
-    shapes = sides.groupBy("shared").agg(
-        F.expr(f"ceil(count_if(searching) / {_TILE_SIDE}) AS height"),
-        F.expr(f"ceil(count_if(NOT searching) / {_TILE_SIDE}) AS width"),
-    )
-    row = "transform(sequence(0L, width - 1), part -> pmod(xxhash64(profile), height) * width + part)"
-    column = "transform(sequence(0L, height - 1), part -> part * width + pmod(xxhash64(id), width))"
-    placed = join_lookup(sides, shapes.where("height > 0"), ["shared"])
-    return placed.withColumn("tile", F.expr(f"explode(IF(searching, {row}, {column}))")).groupBy("shared", "tile")
+    members = join_lookup(members, employers.where("employers > 1"), ["shared"])
+    # No list reaches past the first group that has enough employers to fill it. A profile has `count` rows per tier.
+    of_profile = Window.partitionBy("profile")
+    last_tier = F.min(F.when(F.col("employers") >= count, F.col("tier")).otherwise(_LAST_TIER)).over(of_profile)
+    leads = (F.col("tier") <= last_tier) & (F.col("id") == F.min("id").over(of_profile))
+    return materialize(members.withColumn("leads", leads).drop("employers"))
+
+
+def _pay_ladder(members: DataFrame) -> Lookup:
+    """Per `pay_step` of each group that is searched, its `offers`, those `below` it, and the group's `total`."""
+    steps = members.groupBy("shared", "pay_step").agg(F.count("*").alias("offers"), F.max("leads").alias("searched"))
+    group = Window.partitionBy("shared")
+    sums = {
+        "below": F.sum("offers").over(group.orderBy("pay_step")) - F.col("offers"),
+        "total": F.sum("offers").over(group),
+        "searched": F.max("searched").over(group),
+    }
+    return Lookup.of(steps.withColumns(sums).where("searched").drop("searched"))
+
+
+def _search_tiles(searches: DataFrame, offers: DataFrame, offer_count: int, count: int) -> DataFrame:
+    """Per search, the best offers of `count` employers in its `tile`, with their `gap`. Small tiles share a call."""
+
+    def shortlist(rows: pa.Table) -> pa.Table:
+        found = OfferTree(rows).nearest(count)
+        steps = (rows["pay_step"].take(side) for side in (found.search, found.offer))
+        offered = {name: rows[name].take(found.offer) for name in ("tier", "id", "employer")}
+        scores = {"gap": found.gap, "distance": pc.abs(pc.subtract(*steps))}
+        return pa.table({"profile": rows["profile"].take(found.search)} | offered | scores)
+
+    both = "tile", "tier", "words", "pay_step"
+    asking = searches.selectExpr(*both, "profile", "reach", f"tier = {_LAST_TIER} AS needs_word", "true AS searching")
+    sides = asking.unionByName(offers.select(*both, "id", "employer"), allowMissingColumns=True)
+    calls = max(offers.sparkSession.sparkContext.defaultParallelism, offer_count // _TILE_SIDE)
+    dealt = sides.withColumn("call", F.pmod(F.xxhash64("tile"), F.lit(calls)).cast("int"))
+    schema = "profile string, tier int, id string, employer string, gap double, distance int"
+    return dealt.repartitionById(calls, "call").groupBy("call").applyInArrow(shortlist, schema)
+
+
+def _visits(searches: DataFrame, at_home: DataFrame, ladder: DataFrame, count: int) -> DataFrame:
+    """Each search once for every other `part` of its group whose pay is within the `reach` of its list so far."""
+    lists = at_home.groupBy("profile", "tier").agg(F.expr(f"IF(count(*) = {count}, max(gap), NULL) AS reach"))
+    parts = f"below DIV {_TILE_SIDE} AS first, (below + offers - 1) DIV {_TILE_SIDE} AS last"
+    # Steps are logarithms of doubles, so a group has at most some 15,000 of them.
+    rungs = ladder.groupBy("shared").agg(F.expr(f"collect_list(struct(pay_step AS step, {parts})) AS rungs"))
+    bounded = join_lookup(materialize(searches.join(lists, ["profile", "tier"], "left")), rungs, ["shared"])
+    in_reach = F.expr(f"filter(rungs, it -> reach IS NULL OR abs(it.step - pay_step) * {STEP_GAP!r}D <= reach)")
+    others = F.expr("explode(array_remove(sequence(array_min(rungs.first), array_max(rungs.last)), part))")
+    return bounded.withColumn("rungs", in_reach).withColumn("part", others).drop("rungs")
+
+
+def _search_outward(members: DataFrame, at_home: DataFrame, ladder: DataFrame, count: int) -> DataFrame:
+    """Per profile, the best `count` employers outside its own tiles. A part is copied for each tileful of visits."""
+    visits = _visits(members.where("leads"), at_home, ladder, count)
+    copies = Lookup.of(visits.groupBy("shared", "part").agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS copies")))
+
+    def in_copies(rows: DataFrame, copy: str) -> DataFrame:
+        copied = copies.attach_to(rows, ["shared", "part"]).withColumn("copy", F.expr(copy))
+        return copied.withColumn("tile", F.concat_ws(" ", "shared", "part", "copy"))
+
+    searches = in_copies(visits, "pmod(xxhash64(profile, part), copies)")
+    offers = in_copies(members, "explode(sequence(0L, copies - 1))")
+    tiles = copies.table.agg(F.sum("copies")).first()[0] or 0
+    found = _search_tiles(searches, offers, tiles * _TILE_SIDE, count)
+    best = found.groupBy("profile", "employer").agg(F.expr("min(struct(tier, gap, id, distance)) AS best"))
+    return top_per_group(best, ["profile"], ["best"], count).select("profile", "employer", "best.*")
 
 
 def _shortlists(members: DataFrame, count: int) -> DataFrame:
-    """Per `profile` and tile, the best vacancies of `count` employers, with their `gap`."""
-
-    def shortlist(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("searching", "descending"), ("id", "ascending")])
-        split, tier = int(tile["searching"].to_numpy().sum()), tile["tier"][0].as_py()
-        texts, steps = tile["words"].combine_chunks(), tile["pay_step"].to_numpy()
-        rows, hashes = pc.list_parent_indices(texts).to_numpy(), texts.flatten().to_numpy()
-        vocabulary = np.intersect1d(hashes[rows < split], hashes[rows >= split])
-        holds, on_both_sides = np.zeros((len(tile), len(vocabulary)), np.float32), np.isin(hashes, vocabulary)
-        holds[rows[on_both_sides], np.searchsorted(vocabulary, hashes[on_both_sides])] = 1
-        common, sizes = holds[:split] @ holds[split:].T, np.bincount(rows, minlength=len(tile))
-        unshared = 1 - common / np.maximum(sizes[:split, None] + sizes[split:] - common, 1)
-        distance = np.abs(steps[:split, None] - steps[split:])
-        gap = unshared + distance * math.log(PAY_STEP)
-
-        open_gaps = np.where((common > 0) | (tier < _LAST_TIER), gap, np.inf)
-        employers = tile["employer"][split:].combine_chunks().dictionary_encode().indices.to_numpy()
-        picked = np.zeros(gap.shape, bool)
-        for _ in range(count if gap.size else 0):
-            best = np.arange(split), open_gaps.argmin(axis=1)
-            picked[best] |= open_gaps[best] < np.inf
-            open_gaps[employers[best[1], None] == employers] = np.inf
-        own, other = picked.nonzero()
-        found = tile.select(["tier", "id", "employer"]).take(split + other)
-        scores = {"profile": tile["profile"].take(own), "gap": gap[picked], "distance": distance[picked]}
-        return pa.table(scores | dict(zip(found.column_names, found.columns)))
-
-    schema = "profile string, gap double, distance int, tier int, id string, employer string"
-    return _tiles(members, count).applyInArrow(shortlist, schema)
+    """Per `profile`, the best vacancies of `count` employers in its own tile of each tier, and in all other tiles."""
+    members = _searched_groups(members, count)
+    ladder = _pay_ladder(members)
+    offer_count, largest = ladder.table.agg(F.sum("offers"), F.max("total")).fillna(0).first()
+    part = F.expr(f"(below + pmod(xxhash64(profile), offers)) DIV {_TILE_SIDE}")
+    placed = ladder.attach_to(members, ["shared", "pay_step"]).withColumn("part", part)
+    tiled = placed.withColumns({"tile": F.concat_ws(" ", "shared", "part"), "reach": F.lit(math.inf)})
+    at_home = _search_tiles(tiled.where("leads"), tiled, offer_count, count)
+    if largest <= _TILE_SIDE:
+        return at_home
+    at_home, is_cut = materialize(at_home), F.col("total") > _TILE_SIDE
+    return at_home.unionByName(_search_outward(placed.where(is_cut), at_home, ladder.table.where(is_cut), count))
 
 
 def nearest_vacancies(vacancies: DataFrame, count: int = 5) -> DataFrame:
