@@ -26,7 +26,14 @@ from vacancyflow.plans.catalog import QUERIES
 from vacancyflow.session import build_session
 from vacancyflow.sinks.files import write_merged, write_report, write_table
 from vacancyflow.sinks.marts import MartTarget, mart_target
-from vacancyflow.sources.files import dump_glob, read_collector_files, read_rate_file, read_raw
+from vacancyflow.sources.files import (
+    WHOLE_DUMP_BYTES,
+    dump_glob,
+    read_collector_files,
+    read_dump_parts,
+    read_rate_file,
+    read_raw,
+)
 from vacancyflow.sources.json_arrays import JsonArrays
 from vacancyflow.sources.json_files import JsonFiles
 from vacancyflow.sources.tables import layout_of_files, stream_parquet
@@ -79,6 +86,12 @@ _OPTIONS = {
     "--first": {**_DAY, "help": "the first day to process"},
     "--last": {**_DAY, "help": "the last day to process"},
     "--resume": {"action": "store_true", "help": "skip the days that are already there"},
+    "--split-above": {
+        "type": int,
+        "default": WHOLE_DUMP_BYTES,
+        "metavar": "BYTES",
+        "help": "share a dump file of more than this size among many tasks",
+    },
     "--input-format": {
         "choices": ["json", "json-arrays", "json-lines", "parquet", "orc"],
         "default": "json",
@@ -105,8 +118,13 @@ def _target(args: Namespace) -> MartTarget:
     return mart_target(args.target, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else None)
 
 
-def _files(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The dump files in a Parquet table, in the output of `land` or `archive`, or in real folders."""
+def _files(
+    spark: SparkSession, path: str, first: date | None = None, last: date | None = None, split_above: int | None = None
+) -> DataFrame:
+    """The dump files in a Parquet table, in the output of `land` or `archive`, or in real folders.
+
+    With `split_above`, a larger file in a real folder comes as many rows.
+    """
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     landing = ingestion.landing_table(spark, path)
@@ -115,6 +133,8 @@ def _files(spark: SparkSession, path: str, first: date | None = None, last: date
     archived = DumpArchive(spark, path)
     if archived.files.batches():
         return archived.restore_files(first, last)
+    if split_above is not None:
+        return read_dump_parts(spark, path, dump_glob(first, last), split_above)
     return read_collector_files(spark, path, dump_glob(first, last))
 
 
@@ -154,7 +174,7 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Replace the merged JSON history with the records of all the collectors' dumps."""
-    ingestion.merge_dumps(_files(spark, args.input), args.output, args.report)
+    ingestion.merge_dumps(_files(spark, args.input, split_above=args.split_above), args.output, args.report)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -203,7 +223,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Clean a range of the collectors' dumps into one CSV folder per date."""
-    files, rates = _files(spark, args.input, args.first, args.last), _rates(spark, args)
+    files, rates = _files(spark, args.input, args.first, args.last, args.split_above), _rates(spark, args)
     cleaning.clean_dump_files(files, rates, args.output, args.report, args.first, args.last, args.resume)
 
 
@@ -294,7 +314,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge-logs", merge_logs, "--logs --output")
     add("extract", extract, "--input --output --report", "--days")
     add("land", land, "--input --output")
-    add("merge", merge, "--input --output --report")
+    add("merge", merge, "--input --output --report", "--split-above")
     add("export", export, "--input --output")
     add("archive", archive, "--input --output")
     add("restore", restore, "--input --output", "--first --last")
@@ -302,7 +322,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest", ingest, "--input --output", "--every")
     formats = "--input-format --cleaned-format"
     add("clean", clean, "--input --rates --output --run-date", f"--rate-date {formats}")
-    add("backfill", backfill, "--input --rates --output --report", "--first --last --resume --rate-date")
+    days = "--first --last --resume"
+    add("backfill", backfill, "--input --rates --output --report", f"{days} --rate-date --split-above")
     add("publish", publish, "--input --run-date --target", "--marts --cleaned-format --jdbc-properties")
     tables = ["current", "salary-mart", "warehouse", "employers"]
     add("update", update, "--input --output", "--days --rates --rate-date", tables)

@@ -81,6 +81,12 @@ def flatten_vacancy(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.selectExpr(*keep, *(f"{path} AS {name}" for name, path in FLAT_FIELDS.items()))
 
 
+def main_fields(dumps: DataFrame, day: str) -> DataFrame:
+    """Of each stored JSON `record`, its `day`, id, title, employer, region, salary and time of publication."""
+    fields = dumps.select(day, F.inline(F.array(parse_record("record", schemas.REQUIRED_FIELDS))))
+    return flatten_vacancy(fields, [day]).drop("experience_label", "employment")
+
+
 def dedup_raw(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One copy of each record, compared in every field. Crawl dates are dropped unless named in `per`."""
     return raw.drop(*(name for name in CRAWL_DATES if name not in per)).distinct()

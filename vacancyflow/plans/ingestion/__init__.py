@@ -5,11 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyflow import schemas
-from vacancyflow.functions.json_text import parse_record
 from vacancyflow.jobs import daily, ingestion
 from vacancyflow.jobs.archive import DumpArchive
-from vacancyflow.operators.cleaning import flatten_vacancy
+from vacancyflow.operators.cleaning import main_fields
 from vacancyflow.operators.skew import spread
 from vacancyflow.plans import inputs
 from vacancyflow.reports import collectors, searches
@@ -23,11 +21,6 @@ from vacancyflow.versions import VersionedFolder
 _EARLY_RUN = datetime(2023, 11, 15, tzinfo=UTC)
 
 
-def _main_fields(dumps: DataFrame, day: str) -> DataFrame:
-    fields = dumps.select(day, F.inline(F.array(parse_record("record", schemas.REQUIRED_FIELDS))))
-    return flatten_vacancy(fields, [day]).drop("experience_label", "employment")
-
-
 def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged pages that count under the crawler's stopping rules, with their number of items."""
     pages = inputs.search_log(spark, data_dir).accepted_pages()
@@ -48,7 +41,7 @@ def extract_daily_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON dump per crawl day from the search responses, and list the records in the dumps."""
     root = fresh_folder(spark, "extract")
     ingestion.extract_dumps(read_table(spark, data_dir, "search_pages"), f"{root}/dumps", f"{root}/failed_searches")
-    return _main_fields(read_dumps(spark, f"{root}/dumps", "run_date"), "run_date")
+    return main_fields(read_dumps(spark, f"{root}/dumps", "run_date"), "run_date")
 
 
 def land_raw_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +64,7 @@ def merge_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sound dump files into one JSON history, and list the records in it."""
     root = fresh_folder(spark, "merge")
     ingestion.merge_dumps(inputs.dump_files(spark, data_dir), f"{root}/history", f"{root}/corrupt_dumps")
-    return _main_fields(read_dumps(spark, f"{root}/history", "dump_date"), "dump_date")
+    return main_fields(read_dumps(spark, f"{root}/history", "dump_date"), "dump_date")
 
 
 def refresh_merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +93,7 @@ def export_raw_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of raw records out as one JSON dump per day, and list the records in the dumps."""
     root = fresh_folder(spark, "export")
     ingestion.export_dumps(inputs.whole_records(spark, data_dir), root)
-    return _main_fields(read_dumps(spark, root, "dump_date"), "dump_date")
+    return main_fields(read_dumps(spark, root, "dump_date"), "dump_date")
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

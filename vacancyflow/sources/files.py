@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from vacancyflow import schemas
 from vacancyflow.functions.times import on_days
-from vacancyflow.sources.listing import listed_paths, scan_tree, tree_depth, whole_tree
+from vacancyflow.sources.json_arrays import scan_at_braces, split_arrays
+from vacancyflow.sources.listing import listed_paths, plain_path, scan_tree, tree_depth, whole_tree
 from vacancyflow.sources.tables import ANY_FILE_AGE, empty_table
 from vacancyflow.storage import any_match, glob
 from vacancyflow.versions import interrupted_folders, readable_folder
@@ -28,6 +29,9 @@ CSV_DIALECT = {
 # How deep a new folder with a leading underscore may lie and still wake a running stream.
 WATCHED_DEPTH = 4
 
+# The largest dump that `read_dump_parts` gives to one task, which needs several times its size in memory.
+WHOLE_DUMP_BYTES = 64 * 1024 * 1024
+
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -61,6 +65,11 @@ def dump_glob(first: date | None = None, last: date | None = None) -> str:
     return "{" + ",".join(map(str, days)) + "}_vacancies.json"
 
 
+def _with_blank_files(scanned: DataFrame, opened: DataFrame) -> DataFrame:
+    blank = listed_paths(scanned).join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
+    return _as_dump_files(opened).unionByName(blank, allowMissingColumns=True)
+
+
 def read_collector_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
     """The files under `root`, at any depth, in the layout of the `dump_files` table.
 
@@ -68,8 +77,31 @@ def read_collector_files(spark: SparkSession, root: str, names: str = "*") -> Da
     `modified_at` opens no others. Files of no bytes have a null `modified_at`.
     """
     scanned = scan_tree(spark, spark.read.format("binaryFile"), root, names)
-    blank = listed_paths(scanned).join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
-    return _as_dump_files(scanned).unionByName(blank, allowMissingColumns=True)
+    return _with_blank_files(scanned, scanned)
+
+
+def read_dump_parts(
+    spark: SparkSession, root: str, names: str = dump_glob(), whole_dump_bytes: int = WHOLE_DUMP_BYTES
+) -> DataFrame:
+    """(`path`, `content`) like `read_collector_files`, but for dumps of any size: no task holds a large one.
+
+    A dump of more than `whole_dump_bytes` is read by many tasks and comes as many rows, each an array of some of
+    its records. Damage anywhere in it spoils all of it, as in a small one, and it is then one row without content.
+    So the bound changes nothing for a job that pools records, while one that keeps files or their order cannot
+    use this reader.
+    """
+    scanned = scan_tree(spark, spark.read.format("binaryFile"), root, names)
+    small = _with_blank_files(scanned, scanned.where(F.col("length") <= whole_dump_bytes)).select("path", "content")
+    large = scanned.where(F.col("length") > whole_dump_bytes).select("path")
+    if large.isEmpty():
+        return small
+    is_large = F.col("_metadata.file_size") > whole_dump_bytes
+    pieces, verdicts = split_arrays(scan_at_braces(spark, root, names).where(is_large))
+    path, is_sound = plain_path("uri").alias("path"), F.col("is_array") & ~F.col("is_marked")
+    array = F.concat(F.lit("["), F.array_join("records", ","), F.lit("]"))
+    parts = verdicts.attach_to(pieces, ["uri"]).where(is_sound).select(path, array)
+    spoiled = large.join(verdicts.table.where(is_sound).select(path), "path", "left_anti")
+    return small.union(parts).union(spoiled.withColumn("content", F.lit("")))
 
 
 def stream_collector_files(spark: SparkSession, root: str) -> DataFrame:

@@ -56,6 +56,40 @@ def file_problems(scan: DataFrame, filled: DataFrame, damaged: DataFrame) -> Dat
     return described.union(damaged.select(path, F.lit("damaged"), "damaged_lines"))
 
 
+def scan_at_braces(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """The files under `path` that match `names`, cut at every opening brace, where Spark may also split them."""
+    return scan_tree(spark, spark.read.format("text").option("lineSep", "{"), path, names)
+
+
+def split_arrays(scan: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The `judged_pieces` of a `scan_at_braces`, and a verdict per `uri` that is not blank.
+
+    It says whether the file `is_array`, and whether such a file `is_marked` by a byte order mark.
+    """
+    # A task reads each split from its start to its end, also when it is run again.
+    parts = scan.selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_size AS file_bytes",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS number",
+        "value",
+    )
+    parts = store_pass(parts, "json-fragments")
+    first = F.min(F.when(F.col("split") == 0, F.col("number"))).alias("first")
+    is_filled = F.bool_or(F.col("value").rlike(r"[^ \t\r\n]")) | (F.sum(F.length("value")) < F.col("file_bytes"))
+    files = Lookup.of(parts.groupBy("uri", "file_bytes").agg(first, is_filled.alias("filled")).where("filled"))
+    text = F.concat(F.when(F.col("number") == F.col("first"), "").otherwise("{"), "value").alias("text")
+    fragments = files.attach_to(parts.drop("file_bytes"), ["uri"]).select("uri", "split", "number", text)
+    pieces = store_pass(judged_pieces(cut_before_elements(fragments)), "json-pieces")
+
+    # The reader drops a byte order mark, and a separator at the very end, which only the sizes give away.
+    read = pieces.groupBy("uri").agg(F.expr("IF(bool_and(records IS NOT NULL), sum(bytes), NULL) AS bytes"))
+    is_array = F.coalesce((F.col("file_bytes") - F.col("bytes")).isin(0, _BYTE_ORDER_MARK_BYTES), F.lit(False))
+    is_marked = F.col("file_bytes") - F.col("bytes") == _BYTE_ORDER_MARK_BYTES
+    verdicts = files.table.join(read, "uri").select("uri", is_array.alias("is_array"), is_marked.alias("is_marked"))
+    return pieces, Lookup.of(verdicts)
+
+
 class JsonArrays:
     """Like `JsonFiles`, for files that each hold one array, of any size: even a single line is read by many tasks.
 
@@ -63,27 +97,8 @@ class JsonArrays:
     """
 
     def __init__(self, spark: SparkSession, path: str, names: str = "*.json"):
-        self._scan = scan_tree(spark, spark.read.format("text").option("lineSep", "{"), path, names)
-        # A task reads each split from its start to its end, also when it is run again.
-        parts = self._scan.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_size AS file_bytes",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS number",
-            "value",
-        )
-        parts = store_pass(parts, "json-fragments")
-        first = F.min(F.when(F.col("split") == 0, F.col("number"))).alias("first")
-        is_filled = F.bool_or(F.col("value").rlike(r"[^ \t\r\n]")) | (F.sum(F.length("value")) < F.col("file_bytes"))
-        files = Lookup.of(parts.groupBy("uri", "file_bytes").agg(first, is_filled.alias("filled")).where("filled"))
-        text = F.concat(F.when(F.col("number") == F.col("first"), "").otherwise("{"), "value").alias("text")
-        fragments = files.attach_to(parts.drop("file_bytes"), ["uri"]).select("uri", "split", "number", text)
-        self._pieces = store_pass(judged_pieces(cut_before_elements(fragments)), "json-pieces")
-
-        # The reader drops a byte order mark, and a separator at the very end, which only the sizes give away.
-        read = self._pieces.groupBy("uri").agg(F.expr("IF(bool_and(records IS NOT NULL), sum(bytes), NULL) AS bytes"))
-        is_array = F.coalesce((F.col("file_bytes") - F.col("bytes")).isin(0, _BYTE_ORDER_MARK_BYTES), F.lit(False))
-        self._verdicts = Lookup.of(files.table.join(read, "uri").select("uri", is_array.alias("is_array")))
+        self._scan = scan_at_braces(spark, path, names)
+        self._pieces, self._verdicts = split_arrays(self._scan)
 
     def records(self) -> DataFrame:
         """Every `record` as JSON text, with all its fields and as often as the files hold it."""
