@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import frame, tuples
 from vacancyflow.llm.queries import whitened_embeddings
@@ -67,6 +68,29 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
     assert tuples(Whitening.fit(rows).transform(rows), "vec_id", "deviation") == [(0, None), (1, 0), (2, None)]
 
 
+@pytest.mark.parametrize("scale", [1, 1e15])
+def test_a_saved_fit_is_extended_to_exactly_the_fit_of_all_rows(spark, tmp_path, scale):
+    vectors = (correlated(3, 90, 5) * scale).tolist()
+    early = frame(spark, enumerate(vectors[:60]), EMBEDDINGS)
+    late = frame(spark, enumerate([*vectors[40:], *vectors[80:], None, [], [1.0], [math.nan] * 5]), EMBEDDINGS)
+    first = Whitening.fit(early)
+    first.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        first.save(str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert np.array_equal(loaded.axes, first.axes) and np.array_equal(loaded.variances, first.variances)
+
+    grown = loaded.extended(late.selectExpr("*", "1 AS point")).extended(late)
+    assert grown.moments.count == 90 and (grown.moments.scatter == exact_scatter(vectors)).all()
+    assert grown.identity_error() < 1e-9
+
+
+def test_a_fit_without_points_is_saved_and_keeps_its_grid(spark, tmp_path):
+    Whitening.fit(frame(spark, [], EMBEDDINGS), steps_per_unit=2).save(str(tmp_path))
+    grown = Whitening.load(spark, str(tmp_path)).extended(frame(spark, enumerate([[0.0], [3.0]]), EMBEDDINGS))
+    assert grown.variances.tolist() == [9.0]
+
+
 def test_sample_embeddings(spark, sample_data):
     table = pq.read_table(sample_data / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     points = np.array([grid_point(vector) for vector in table["embedding"].to_pylist()])

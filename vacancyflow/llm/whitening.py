@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.evaluation import computed_once
@@ -28,6 +28,9 @@ GRID_ORIGIN = 1_000_000
 _CELLS_AT_ONCE = 64 * 1024
 # A task's total is sent in two parts, so that the sums over all tasks fit into 38 digits.
 _LOW_PART = 10**18
+# Exact totals are saved as decimal text, since they may have more than 38 digits.
+_SAVED_DIMENSIONS = "dimension int, total string, scatter array<string>, axes array<double>"
+_SAVED_FIT = "points long, steps_per_unit long, variances array<double>"
 
 
 def on_grid(vector: Column, steps_per_unit: int = STEPS_PER_UNIT, origin: int = GRID_ORIGIN) -> Column:
@@ -38,6 +41,11 @@ def on_grid(vector: Column, steps_per_unit: int = STEPS_PER_UNIT, origin: int =
     return F.when(fits, F.transform(entries, lambda entry: F.floor(entry * steps_per_unit) + origin))
 
 
+def _distinct_points(rows: DataFrame, vector: str, steps_per_unit: int) -> DataFrame:
+    gridded = rows.select(computed_once(on_grid(F.col(vector), steps_per_unit)).alias("point"))
+    return gridded.where(F.size("point") > 0).distinct()
+
+
 def _matrix(points: pa.Array, width: int) -> np.ndarray:
     return points.flatten().to_numpy().reshape(-1, width)
 
@@ -108,6 +116,14 @@ class Moments:
         scatter[first, second] = scatter[second, first] = polarised
         return cls(count, sums, scatter)
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of points together, exactly as if they had been summed in one go."""
+        if not self.count or not other.count:
+            return self if self.count else other
+        count, sums = self.count + other.count, self.sums + other.sums
+        products = sum((part.scatter + np.outer(part.sums, part.sums)) // part.count for part in (self, other))
+        return Moments(count, sums, count * products - np.outer(sums, sums))
+
     @property
     def covariance(self) -> np.ndarray:
         """The covariance with the divisor `count`, each entry rounded once."""
@@ -145,19 +161,57 @@ class Whitening:
         or a single point give no axes. Axes of equal variance come in any order; each has its greatest entry
         positive. Other columns are ignored. The driver receives one number per pair of dimensions.
         """
-        gridded = rows.select(computed_once(on_grid(F.col(vector), steps_per_unit)).alias("point"))
-        distinct = store_pass(gridded.where(F.size("point") > 0).distinct(), "grid-points")
+        distinct = store_pass(_distinct_points(rows, vector, steps_per_unit), "grid-points")
         by_width = distinct.groupBy(F.size("point").alias("width")).count()
         count, width = by_width.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 0)
         points = distinct.where(F.size("point") == width)
+        return cls._along_axes(Moments.of(points, count, width), points, components, steps_per_unit)
 
-        moments = Moments.of(points, count, width)
+    @classmethod
+    def _along_axes(cls, moments: Moments, points: DataFrame, components: int, steps_per_unit: int) -> "Whitening":
         variances, axes = np.linalg.eigh(moments.covariance)
-        noise = variances.max(initial=0) * width * np.finfo(np.float64).eps
+        noise = variances.max(initial=0) * len(axes) * np.finfo(np.float64).eps
         kept = np.flatnonzero(variances > noise)[::-1][:components]
         signs = [math.copysign(1, max(axis, key=abs)) for axis in axes.T[kept]]
         return cls(moments, axes[:, kept] * signs, variances[kept], points, steps_per_unit)
 
+    def extended(self, rows: DataFrame, vector: str = "embedding", components: int = COMPONENTS) -> "Whitening":
+        """The fit to the earlier points and these `rows` together. Only points not seen before are squared.
+
+        All totals are exact, so the result equals a `fit` to all rows, and adding a batch twice changes nothing.
+        The one difference: vectors keep the length of the earlier ones, even if another has become more common.
+        """
+        if not self.moments.count:
+            return self.fit(rows, vector, components, self.steps_per_unit)
+        offered = _distinct_points(rows, vector, self.steps_per_unit).where(F.size("point") == len(self.axes))
+        new = store_pass(offered.join(self.points, "point", "left_anti"), "grid-points")
+        moments = self.moments + Moments.of(new, new.count(), len(self.axes))
+        return self._along_axes(moments, self.points.union(new), components, self.steps_per_unit)
+
+    def save(self, path: str) -> None:
+        """Write the fit and its points to a new folder. An earlier fit there is refused, not replaced."""
+        spark, moments = self.points.sparkSession, self.moments
+        dimensions = [
+            (place, str(total), list(map(str, scatter)), axes)
+            for place, (total, scatter, axes) in enumerate(zip(moments.sums, moments.scatter, self.axes.tolist()))
+        ]
+        self.points.write.parquet(f"{path}/points")
+        spark.createDataFrame(dimensions, _SAVED_DIMENSIONS).write.parquet(f"{path}/dimensions")
+        # Written last, so that a save that was stopped cannot be loaded.
+        fit = moments.count, self.steps_per_unit, self.variances.tolist()
+        spark.createDataFrame([fit], _SAVED_FIT).write.parquet(f"{path}/fit")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A saved fit, which puts later vectors into the very space of the earlier ones, and can be `extended`."""
+        count, steps_per_unit, variances = spark.read.parquet(f"{path}/fit").first()
+        dimensions = sorted(spark.read.parquet(f"{path}/dimensions").collect())
+        width, sums = len(dimensions), np.array([int(row.total) for row in dimensions], object)
+        scatter = np.array([list(map(int, row.scatter)) for row in dimensions], object).reshape(width, width)
+        axes = np.array([row.axes for row in dimensions]).reshape(width, len(variances))
+        points = spark.read.parquet(f"{path}/points")
+        return cls(Moments(count, sums, scatter), axes, np.array(variances), points, steps_per_unit)
+
     @property
     def explained(self) -> np.ndarray:
         """Each axis' share of the total variance."""
