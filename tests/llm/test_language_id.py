@@ -5,11 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.builders import frame
+from tests.builders import frame, tuples
 from tests.llm.samples import documents, odd_documents
 from vacancyflow.llm import language_id
-from vacancyflow.llm.language_id import UNDETERMINED, LanguageModel
+from vacancyflow.llm.language_id import UNDETERMINED, LanguageModel, count_grams
 from vacancyflow.llm.language_mixture import Evidence, fit_proportions, select_languages
 
 LABELLED = "lang string, text string"
@@ -119,3 +120,24 @@ def test_counts_of_many_languages_do_not_depend_on_the_partitioning(spark, monke
     monkeypatch.setattr(language_id, "MAX_MODEL_BYTES", 39 * 4 * 2**10)
     with pytest.raises(ValueError, match="lower slot_bits"):
         LanguageModel.fit(rows, slot_bits=10)
+
+
+def test_stored_counts_of_two_batches_give_the_model_of_both(spark, tmp_path):
+    early = frame(spark, [("north", speech("north", 90)), ("south", speech("south", 40)), ("east", None)], LABELLED)
+    late = frame(spark, [("south", speech("south", 80, 1)), ("east", speech("east", 30)), (None, "words")], LABELLED)
+    for batch in (early, late, late.limit(0)):
+        count_grams(batch, slot_bits=10).write.mode("append").parquet(str(tmp_path))
+    counts = spark.read.parquet(str(tmp_path))
+    grown, whole = LanguageModel.from_counts(counts, 10), LanguageModel.fit(early.union(late), slot_bits=10)
+    assert grown.languages == whole.languages and np.array_equal(grown.log_likelihoods, whole.log_likelihoods)
+    with pytest.raises(PySparkException, match="slot_bits=12"):
+        LanguageModel.from_counts(counts, 12)
+
+
+def test_accuracy_counts_each_text_for_its_label_and_for_its_prediction(spark, model):
+    north, south = speech("north", 50), speech("south", 50)
+    rows = [("north", north), ("north", north), ("north", south), ("south", south), ("south", None), (None, north)]
+    docs = frame(spark, rows, LABELLED).selectExpr("*", "1 AS label", "2 AS language", "3 AS n")
+    expected = [("north", 3, 2, 2, 1.0, 2 / 3), ("south", 2, 2, 1, 0.5, 0.5), (UNDETERMINED, 0, 1, 0, 0.0, None)]
+    assert tuples(model.accuracy(docs)) == expected
+    assert model.accuracy(docs.limit(0)).isEmpty()

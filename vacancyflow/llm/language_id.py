@@ -91,6 +91,12 @@ def _gram_counts(labelled: DataFrame, slot_bits: int) -> DataFrame:
     return counted.groupBy("lang", "slot").agg(F.sum("count").alias("count"))
 
 
+def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang", slot_bits: int = SLOT_BITS) -> DataFrame:
+    """(`lang`, `slot`, `count`, `slot_bits`): all that `LanguageModel.fit` learns from `docs`, as a table to keep."""
+    labelled = docs.select(F.col(lang).cast("string").alias("lang"), _if_lettered(F.col(text)).alias("text"))
+    return _gram_counts(labelled.where(F.isnotnull("lang")), slot_bits).withColumn("slot_bits", F.lit(slot_bits))
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts, ends = true_spans(data != _SPACE, offsets)
     pieces = -((starts - ends) // _WORD_BYTES)
@@ -164,8 +170,18 @@ class LanguageModel(_Scorer):
         model takes 4 bytes per language and slot, whatever the size of the corpus; one of more than
         `MAX_MODEL_BYTES` is refused before it is collected.
         """
-        labelled = docs.select(F.col(lang).cast("string").alias("lang"), _if_lettered(F.col(text)).alias("text"))
-        counts = store_pass(_gram_counts(labelled.where(F.isnotnull("lang")), slot_bits), "gram-counts")
+        return cls.from_counts(count_grams(docs, text, lang, slot_bits), slot_bits)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, slot_bits: int = SLOT_BITS) -> "LanguageModel":
+        """The model of one or more tables of `count_grams`, exactly as if all their texts had been fitted at once.
+
+        So a new batch or language is learned without reading the earlier texts, and a filter on `lang` gives a
+        model of fewer languages. Counts that were hashed with other `slot_bits` fail the job.
+        """
+        refusal = F.raise_error(f"some n-grams were not counted with slot_bits={slot_bits}")
+        count = F.when(F.col("slot_bits") == slot_bits, F.col("count")).otherwise(refusal)
+        counts = store_pass(counts.groupBy("lang", "slot").agg(F.sum(count).alias("count")), "gram-counts")
         most = MAX_MODEL_BYTES // (4 << slot_bits)
         sizes = counts.groupBy("lang").agg(F.sum("count").alias("grams")).orderBy(F.desc("grams"), "lang")
         totals = dict(sizes.limit(most + 1).collect())
@@ -201,3 +217,18 @@ class LanguageModel(_Scorer):
             return _Scorer(*model.value).verdicts(texts, penalty)
 
         return docs.withColumn("language", verdict(_if_lettered(F.col(text))))
+
+    def accuracy(self, docs: DataFrame, text: str = "text", lang: str = "lang", penalty: float = PENALTY) -> DataFrame:
+        """Per `lang`, the texts `labelled` and `predicted` so, those that are both, and its `precision` and `recall`.
+
+        Give it texts that were held out. Those without a label are ignored, a repeated row counts again, and a text
+        without letters is predicted as `UNDETERMINED`. A share of no texts is null, and no rows give no rows.
+        """
+        labelled = docs.select(F.col(lang).cast("string").alias("label"), F.col(text).alias("text"))
+        judged = self.identify(labelled.where(F.isnotnull("label")), penalty=penalty)
+        confusion = judged.groupBy("label", F.col("language.lang").alias("guess")).agg(F.count("*").alias("n"))
+        both_sides = "stack(2, label, n, 0L, IF(label = guess, n, 0L), guess, 0L, n, 0L)"
+        tallies = confusion.selectExpr(f"{both_sides} AS (lang, labelled, predicted, correct)")
+        totals = tallies.groupBy("lang").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+        shares = {"precision": F.try_divide("correct", "predicted"), "recall": F.try_divide("correct", "labelled")}
+        return totals.withColumns(shares)
