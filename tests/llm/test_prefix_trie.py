@@ -1,6 +1,7 @@
 """The conversation trie against a dictionary of all prefixes. All chat turns here are made up for the tests."""
 
 import random
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -127,6 +128,24 @@ def test_a_conversation_with_half_of_the_rows_is_never_held_whole(spark, monkeyp
     assert max(longest_paths) == 20 * (prefix_trie.BAND_TURNS + 1)
 
 
+def test_forks_are_those_of_all_pairs_and_give_every_conversation_back(spark):
+    turns, said = chatter(5, 150), {9000: []}
+    for key, _, role, text in turns:
+        said.setdefault(key, []).append((role, text))
+    turnless = frame(spark, [(9000, 0, None)], "conv_id long, depth long, step binary")
+    trie = PrefixTrie(numbered_steps(frame(spark, turns, TURNS)).union(turnless), shard_turns=40, band_turns=2)
+    forks, rebuilt = sorted(tuples(trie.forks())), {}
+    assert [fork[0] for fork in forks] == sorted(said)
+    for key, n_turns, shared, origin, own_tokens in forks:
+        common = {other: len(commonprefix([said[key], said[other]])) for other in rebuilt}
+        assert (n_turns, shared) == (len(said[key]), max(common.values(), default=0))
+        assert origin == (max(common, key=common.get) if shared else None)
+        assert own_tokens == sum(len(text.split()) for _, text in said[key][shared:])
+        rebuilt[key] = rebuilt.get(origin, [])[:shared] + said[key][shared:]
+    saved = trie.nodes().where("depth = 0").first().saved_tokens
+    assert rebuilt == said and saved + sum(fork[-1] for fork in forks) == sum(len(turn[3].split()) for turn in turns)
+
+
 def test_sample_conversations(spark, sample_data):
     path = str(sample_data / "sf0.1" / "conversations.parquet")
     turns = [tuple(row.values()) for row in pq.read_table(path).to_pylist()]

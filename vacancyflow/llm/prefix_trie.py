@@ -150,6 +150,29 @@ class PrefixTrie:
         """
         return self._trie.endings().where(~self._ends_band).select("conv_id", self._depth, "part", "members")
 
+    def forks(self) -> DataFrame:
+        """Per `conv_id`, where it leaves all conversations of smaller id, so that each prefix is trained on once.
+
+        Of its `n_turns`, the first `shared_turns` are also those of `forks_from`, the least id that starts so, which
+        is null if none are shared. The others hold its `own_tokens`. A copy or a prefix of an earlier conversation
+        has no turns of its own. Nothing is lost: following `forks_from` gives every conversation back.
+        """
+        ends = self.endings().selectExpr("explode(members) AS conv_id", "depth AS n_turns", "conv_id AS least")
+        # The nodes that go by a conversation's id are its last turns, from the first that no earlier one has.
+        own = self.nodes().where("depth > 0").groupBy("conv_id").agg(
+            (F.min("depth") - 1).alias("shared_turns"),
+            F.min_by("parent_conv_id", "depth").alias("parent"),
+            F.sum("tokens").alias("own_tokens"),
+        )
+        shared = F.coalesce("shared_turns", "n_turns")
+        return ends.join(own, "conv_id", "left").select(
+            "conv_id",
+            "n_turns",
+            shared.alias("shared_turns"),
+            F.when(shared > 0, F.coalesce("parent", "least")).alias("forks_from"),
+            F.coalesce("own_tokens", F.lit(0)).alias("own_tokens"),
+        )
+
 
 def ending_digests(endings: DataFrame) -> DataFrame:
     """Per node of `PrefixTrie.endings`, `ends_sha256`: the digest of its ids, joined by commas.
