@@ -45,6 +45,8 @@ _PROFILE = ["title", "needs", "specialty", "words", "place", "pay_step"]
 _LAST_TIER = len(MATCHES)
 # The offers of a tile, and the searches that meet them at a time. This sizes the tasks and does not change the result.
 _TILE_SIDE = 50_000
+# The most groups without a search whose offers are kept out of the tiles. Nor does this change the result.
+_IDLE_GROUPS = 1_000_000
 
 
 def _requirements(raw: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def _requirements(raw: DataFrame) -> DataFrame:
     those words that another employer uses too, which tells most about the job.
     """
     texts = identified(raw).selectExpr("id", "coalesce(employer.id, employer.name, id) AS asker", "snippet.requirement")
-    mentions = texts.distinct().select("id", "asker", F.explode(words("requirement")).alias("word"))
+    # With a vacancy's texts in one task, its words are gathered there and cross no shuffle one by one.
+    mentions = texts.distinct().repartition("id").select("id", "asker", F.explode(words("requirement")).alias("word"))
     mentions = materialize(mentions.groupBy("id", "word").agg(F.min("asker").alias("asker")))
     usage = mentions.groupBy("word").agg(F.expr("IF(min(asker) < max(asker), count(*), NULL) AS uses"))
     return join_lookup(mentions, usage, ["word"]).groupBy("id").agg(
@@ -111,38 +114,59 @@ def _best_per_employer(candidates: str, count: int) -> str:
 
 
 def _first_employers(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """Within `keys`, each employer's least `id`, for the `count` employers whose ids come first."""
+    """Within `keys`, each employer's least `id`, for the `count` employers whose ids come first, by `position`."""
     offers = rows.groupBy(*keys, "employer").agg(F.min("id").alias("id"))
-    return top_per_group(offers, keys, ["id"], count).drop("position")
+    return top_per_group(offers, keys, ["id"], count)
 
 
-def _group_key(fields: tuple[str, ...]) -> str:
-    """The text shared by the vacancies that match in `fields`. An unknown field matches nothing."""
-    known = " AND ".join(f"{field} IS NOT NULL" for field in fields)
-    return f"IF({known}, to_json(struct({', '.join(fields)})), NULL)"
+def _group_keys(offers: DataFrame) -> DataFrame:
+    """Per `offer` and `tier`, 128 bits that its matches share: `high` and `low`. An unknown field matches nothing."""
 
+    def key(tier: int, known: str, *fields: str) -> str:
+        high, low = (f"xxhash64({', '.join([str(seed), str(tier), *fields])})" for seed in (1, 2))
+        return f"IF({known}, struct({tier} AS tier, {high} AS high, {low} AS low), NULL)"
 
-def _searched_groups(members: DataFrame, count: int) -> DataFrame:
-    """The members of the groups with several employers. One row `leads` each profile that has to search its group."""
-    employers = members.groupBy("shared").agg(F.expr("count(DISTINCT employer) AS employers"))
-    members = join_lookup(members, employers.where("employers > 1"), ["shared"])
-    # No list reaches past the first group that has enough employers to fill it. A profile has `count` rows per tier.
-    of_profile = Window.partitionBy("profile")
-    last_tier = F.min(F.when(F.col("employers") >= count, F.col("tier")).otherwise(_LAST_TIER)).over(of_profile)
-    leads = (F.col("tier") <= last_tier) & (F.col("id") == F.min("id").over(of_profile))
-    return materialize(members.withColumn("leads", leads).drop("employers"))
+    keys = [key(tier, " AND ".join(f"{it} IS NOT NULL" for it in match), *match) for tier, match in enumerate(MATCHES)]
+    keys.append(key(_LAST_TIER, "size(words) > 0"))
+    return offers.selectExpr("offer", "employer", f"inline(array({', '.join(keys)}))").where("tier IS NOT NULL")
+
+
+def _contested_groups(keys: DataFrame, count: int) -> DataFrame:
+    """The groups with several employers, each with a number, `shared`, and whether it surely `fills` a list.
+
+    Each employer sets one bit, so a group has at least as many employers as bits. One that fills a list without
+    showing it only makes its searches go on to the next tier.
+    """
+    lanes, bit = 1 + count // 8, "shiftleft(1L, int(employer & 63))"
+    bits = (f"bit_count(bit_or(IF(pmod(employer DIV 64, {lanes}) = {lane}, {bit}, 0L)))" for lane in range(lanes))
+    groups = keys.withColumn("employer", F.xxhash64("employer")).groupBy("high", "low")
+    judged = groups.agg(F.expr("min(employer) < max(employer) AS several"), F.expr(f"{' + '.join(bits)} AS bits"))
+    fills = f"bits >= {count} AS fills"
+    return judged.where("several").selectExpr("high", "low", "monotonically_increasing_id() AS shared", fills)
+
+
+def _group_members(offers: DataFrame, count: int) -> DataFrame:
+    """The members of the groups with several employers. One row `leads` each profile that has to search its group.
+
+    Groups are found on numbers alone. An offer's words are shuffled and stored once, with its groups of all tiers.
+    """
+    keys = _group_keys(offers)
+    joined = join_lookup(keys.drop("employer"), _contested_groups(keys, count), ["high", "low"])
+    by_tier = ", ".join(f"max(IF(tier = {tier}, shared, NULL))" for tier in range(_LAST_TIER + 1))
+    # No list reaches past the first group that has enough employers to fill it.
+    last_tier = f"min(IF(fills, tier, {_LAST_TIER})) AS last_tier"
+    groups = joined.groupBy("offer").agg(F.expr(f"array({by_tier}) AS groups"), F.expr(last_tier))
+    columns = "profile", "words", "pay_step", "id", "employer"
+    stored = materialize(offers.select("offer", "position", *columns).join(groups, "offer"))
+    members = stored.selectExpr("*", "posexplode(groups) AS (tier, shared)").where("shared IS NOT NULL")
+    return members.selectExpr(*columns, "tier", "shared", "position = 1 AND tier <= last_tier AS leads")
 
 
 def _pay_ladder(members: DataFrame) -> Lookup:
-    """Per `pay_step` of each group that is searched, its `offers`, those `below` it, and the group's `total`."""
-    steps = members.groupBy("shared", "pay_step").agg(F.count("*").alias("offers"), F.max("leads").alias("searched"))
-    group = Window.partitionBy("shared")
-    sums = {
-        "below": F.sum("offers").over(group.orderBy("pay_step")) - F.col("offers"),
-        "total": F.sum("offers").over(group),
-        "searched": F.max("searched").over(group),
-    }
-    return Lookup.of(steps.withColumns(sums).where("searched").drop("searched"))
+    """Per `pay_step` of each group, its `offers` and those `below` it."""
+    steps = members.groupBy("shared", "pay_step").agg(F.count("*").alias("offers"))
+    below = F.sum("offers").over(Window.partitionBy("shared").orderBy("pay_step")) - F.col("offers")
+    return Lookup.of(steps.withColumn("below", below))
 
 
 def _search_tiles(searches: DataFrame, offers: DataFrame, offer_count: int, count: int) -> DataFrame:
@@ -160,7 +184,7 @@ def _search_tiles(searches: DataFrame, offers: DataFrame, offer_count: int, coun
     sides = asking.unionByName(offers.select(*both, "id", "employer"), allowMissingColumns=True)
     calls = max(offers.sparkSession.sparkContext.defaultParallelism, offer_count // _TILE_SIDE)
     dealt = sides.withColumn("call", F.pmod(F.xxhash64("tile"), F.lit(calls)).cast("int"))
-    schema = "profile string, tier int, id string, employer string, gap double, distance int"
+    schema = "profile binary, tier int, id string, employer string, gap double, distance int"
     return dealt.repartitionById(calls, "call").groupBy("call").applyInArrow(shortlist, schema)
 
 
@@ -194,18 +218,27 @@ def _search_outward(members: DataFrame, at_home: DataFrame, ladder: DataFrame, c
 
 
 def _shortlists(members: DataFrame, count: int) -> DataFrame:
-    """Per `profile`, the best vacancies of `count` employers in its own tile of each tier, and in all other tiles."""
-    members = _searched_groups(members, count)
-    ladder = _pay_ladder(members)
-    offer_count, largest = ladder.table.agg(F.sum("offers"), F.max("total")).fillna(0).first()
-    part = F.expr(f"(below + pmod(xxhash64(profile), offers)) DIV {_TILE_SIDE}")
-    placed = ladder.attach_to(members, ["shared", "pay_step"]).withColumn("part", part)
-    tiled = placed.withColumns({"tile": F.concat_ws(" ", "shared", "part"), "reach": F.lit(math.inf)})
-    at_home = _search_tiles(tiled.where("leads"), tiled, offer_count, count)
+    """Per `profile`, the best vacancies of `count` employers in its own tile of each tier, and in all other tiles.
+
+    Only large groups are looked up, which are few, so the members are not shuffled before they go to their tiles.
+    """
+
+    def in_own_tile(placed: DataFrame) -> DataFrame:
+        tiled = placed.withColumns({"tile": F.concat_ws(" ", "shared", "part"), "reach": F.lit(math.inf)})
+        return _search_tiles(tiled.where("leads"), tiled, offer_count, count)
+
+    sizes = materialize(members.groupBy("shared").agg(F.count("*").alias("total"), F.max("leads").alias("searched")))
+    searched = F.when(F.col("searched"), F.col("total"))
+    member_count, offer_count, largest = sizes.agg(F.sum("total"), F.sum(searched), F.max(searched)).fillna(0).first()
+    idle = sizes.where(f"NOT searched AND total > {member_count // _IDLE_GROUPS}").select("shared")
+    members = Lookup.of(idle).excluding(members)
     if largest <= _TILE_SIDE:
-        return at_home
-    at_home, is_cut = materialize(at_home), F.col("total") > _TILE_SIDE
-    return at_home.unionByName(_search_outward(placed.where(is_cut), at_home, ladder.table.where(is_cut), count))
+        return in_own_tile(members.withColumn("part", F.lit(0)))
+    ladder = _pay_ladder(Lookup.of(sizes.where(searched > _TILE_SIDE).select("shared")).matching(members))
+    part = F.expr(f"coalesce((below + pmod(xxhash64(profile), offers)) DIV {_TILE_SIDE}, 0)")
+    placed = ladder.attach_to(members, ["shared", "pay_step"], "left").withColumn("part", part)
+    at_home = materialize(in_own_tile(placed))
+    return at_home.unionByName(_search_outward(placed.where("offers IS NOT NULL"), at_home, ladder.table, count))
 
 
 def nearest_vacancies(vacancies: DataFrame, count: int = 5) -> DataFrame:
@@ -214,21 +247,27 @@ def nearest_vacancies(vacancies: DataFrame, count: int = 5) -> DataFrame:
     Ties go to the least id. Vacancies with the same profile share one list, which is one longer than asked
     for because it may hold a vacancy's own employer.
     """
-    vacancies = vacancies.withColumn("profile", F.md5(F.to_json(F.struct(*_PROFILE))))
-    offers = materialize(_first_employers(vacancies, ["profile", *_PROFILE], count + 1))
-    keys = [*map(_group_key, MATCHES), "IF(size(words) > 0, 'words', NULL)"]
-    groups = f"posexplode(array({', '.join(keys)})) AS (tier, shared)"
-    members = offers.selectExpr("profile", "words", "pay_step", "id", "employer", groups).where("shared IS NOT NULL")
+
+    def in_copies(rows: DataFrame, copy: str) -> DataFrame:
+        return crowded.attach_to(rows, ["profile"], "left").fillna({"copies": 1}).withColumn("copy", F.expr(copy))
+
+    profile = F.unhex(F.md5(F.to_json(F.struct(*_PROFILE))))
+    asking = vacancies.select("id", "employer", profile.alias("profile"))
+    # A list is made once for each tileful of its vacancies, so it can meet them where it is made.
+    copies = asking.groupBy("profile").agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS copies"))
+    crowded = Lookup.of(copies.where("copies > 1"))
+    offers = _first_employers(vacancies, _PROFILE, count + 1)
+    offers = materialize(offers.withColumns({"profile": profile, "offer": F.monotonically_increasing_id()}))
     lists = (
-        _shortlists(members, count + 1)
-        .groupBy("profile")
+        in_copies(_shortlists(_group_members(offers, count + 1), count + 1), "explode(sequence(0L, copies - 1))")
+        .groupBy("profile", "copy")
         .agg(F.expr("collect_list(struct(tier, gap, id, employer, distance)) AS pool"))
-        .selectExpr("profile", f"{_best_per_employer('pool', count + 1)} AS best")
+        .selectExpr("profile", "copy", f"{_best_per_employer('pool', count + 1)} AS best")
     )
     others = f"posexplode(slice(filter(best, it -> it.employer != employer), 1, {count})) AS (rank, other)"
-    suggestions = join_lookup(vacancies, lists, ["profile"]).selectExpr("id", others)
+    suggestions = in_copies(asking, "pmod(xxhash64(id), copies)").join(lists, ["profile", "copy"])
     match_names = F.lit([*(",".join(fields) for fields in MATCHES), "words"])
-    return suggestions.select(
+    return suggestions.selectExpr("id", others).select(
         "id",
         (F.col("rank") + 1).alias("position"),
         F.col("other.id").alias("similar_id"),
