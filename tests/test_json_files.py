@@ -142,3 +142,19 @@ def test_the_sample_dumps_are_cleaned_as_a_plain_parser_reads_them(spark, rates,
     folder = store(tmp_path / "raw", {row["path"]: row["content"] for row in rows})
     cleaned = clean_json_files(spark, folder, rates, str(tmp_path / "cleaned"), MONDAY)
     assert expected and tuples(read_cleaned(spark, cleaned)) == expected
+
+
+def test_a_task_of_the_cleaning_reads_many_small_files(spark, rates, tmp_path):
+    session, tasks = spark.newSession(), []
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+
+    class Counted(JsonFiles):
+        def records(self):
+            tasks.append(self._scan.rdd.getNumPartitions())
+            return super().records()
+
+    folder = store(tmp_path / "raw", {f"{n}.json": as_json([vacancy(id=str(n))]) for n in range(100)})
+    cleaned = clean_json_files(session, folder, rates, str(tmp_path / "cleaned"), MONDAY, reader=Counted)
+    assert tasks == [1] and sorted(row.vacancy_id for row in read_cleaned(spark, cleaned).collect()) == list(range(100))
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None

@@ -9,11 +9,15 @@ from vacancyflow.jobs.ingestion import sound_records
 from vacancyflow.operators.cleaning import clean_records, clean_vacancies
 from vacancyflow.operators.dump_files import dated_dumps
 from vacancyflow.reports.quality import distinct_records, rejected_records
+from vacancyflow.session import defaults
 from vacancyflow.sinks.files import write_cleaned, write_cleaned_days, write_report, write_table
 from vacancyflow.sources.files import day_folder, read_dumps, stored_dates
 from vacancyflow.sources.json_arrays import JsonArrays
 from vacancyflow.sources.json_files import JsonFiles
 
+# Spark counts every file as at least 4 MB. A task then gets only 32 small dumps, which take less than its start.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
+
 
 def cleaned_folder(root: str, run_date: date) -> str:
     """Where the cleaning job leaves a run's table for the mart job."""
@@ -42,10 +46,11 @@ def clean_json_files(
     Records count once across all files, and are compared by value in every field. What is readable in a damaged
     file is kept; see the `reader`. Damaged and blank files are listed by path in `_problems` under `root`, by run.
     """
-    files = reader(spark, path, names)
-    write_report(files.problems(), f"{root}/_problems/{run_date}", "damaged and blank files")
     folder = cleaned_folder(root, run_date)
-    write_cleaned(clean_records(files.records(), rates, integers_as_text=True), folder, file_format)
+    with defaults(spark, _MANY_FILES_PER_TASK):
+        files = reader(spark, path, names)
+        write_report(files.problems(), f"{root}/_problems/{run_date}", "damaged and blank files")
+        write_cleaned(clean_records(files.records(), rates, integers_as_text=True), folder, file_format)
     return folder
 
 
