@@ -83,10 +83,15 @@ def merge_dumps(files: DataFrame, history_root: str, report_path: str) -> dict[d
     return changes
 
 
-def export_dumps(raw: DataFrame, history_root: str) -> dict[date, Change]:
-    """Write a table of raw records as a JSON history like that of `merge_dumps`, with every field that it has."""
+def export_dumps(raw: DataFrame, history_root: str, compressed: bool = True) -> dict[date, Change]:
+    """Write a table of raw records as a JSON history like that of `merge_dumps`, with every field that it has.
+
+    As plain text the records take some twenty times the room of their table, so the files are `compressed` with
+    gzip unless that is turned off. Spark and `read_dumps` read both kinds alike.
+    """
     record = render_record(F.struct(*(f"`{name}`" for name in record_fields(raw))))
-    return write_merged(spread(raw).select("dump_date", record.alias("record")), history_root, "dump_date")
+    records = spread(raw).select("dump_date", record.alias("record"))
+    return write_merged(records, history_root, "dump_date", compressed)
 
 
 def load_rates(documents: DataFrame, report_path: str) -> DataFrame:

@@ -35,13 +35,15 @@ _FORMAT_OPTIONS = {
     # A CSV file with line breaks in its values cannot be split, so its length bounds a reader's task.
     "csv": {**CSV_DIALECT, "quoteAll": True, "maxRecordsPerFile": 1_000_000},
     "json": {"ignoreNullFields": False},
+    # Nor can a gzip file be split.
+    "text.gz": {"compression": "gzip", "maxRecordsPerFile": 250_000},
 }
 # Opening a file takes longer than writing a small day, so even a few kilobytes are worth a task.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    return rows.write.format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {}))
+    return rows.write.format(file_format.removesuffix(".gz")).options(**_FORMAT_OPTIONS.get(file_format, {}))
 
 
 def _same_rows(first: DataFrame, second: DataFrame) -> bool:
@@ -81,12 +83,12 @@ def _by_day(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def write_dumps(records: DataFrame, root: str, column: str) -> None:
+def write_dumps(records: DataFrame, root: str, column: str, compressed: bool = False) -> None:
     """Store each day's `record` texts as JSON Lines, replacing only the days that have records.
 
-    Nothing is shuffled, so the records should come arranged by day.
+    Nothing is shuffled, so the records should come arranged by day. `compressed` files are written with gzip.
     """
-    _write_folders(records.select(column, "record"), root, "text", column)
+    _write_folders(records.select(column, "record"), root, "text.gz" if compressed else "text", column)
 
 
 def _digests(dumps: DataFrame, column: str) -> set[tuple]:
@@ -95,7 +97,7 @@ def _digests(dumps: DataFrame, column: str) -> set[tuple]:
     return {tuple(day) for day in dumps.groupBy(column).agg(F.count("*"), total).collect()}
 
 
-def write_merged(records: DataFrame, root: str, column: str) -> dict[date, Change]:
+def write_merged(records: DataFrame, root: str, column: str, compressed: bool = False) -> dict[date, Change]:
     """Make `records` the whole history under `root`, in the layout of `write_dumps`, and return what changed.
 
     Only the days that differ are written, and only they leave an old copy. They are swapped in one by one once all
@@ -106,14 +108,14 @@ def write_merged(records: DataFrame, root: str, column: str) -> dict[date, Chang
     for folder in (history, *interrupted_folders(spark, root)):
         folder.recover()
     if not exists(spark, root):
-        history.replace(lambda folder: write_dumps(_by_day(records, column), folder, column))
+        history.replace(lambda folder: write_dumps(_by_day(records, column), folder, column, compressed))
         return dict.fromkeys(sorted(stored_dates(spark, root, column)), "added")
 
     offered, stored = _digests(records, column), stored_dates(spark, root, column)
     differing = sorted(day for day, *_ in offered - _digests(read_dumps(spark, root, column), column))
     if differing:
         with history.staging() as staged:
-            write_dumps(_by_day(records.where(on_days(column, differing)), column), staged, column)
+            write_dumps(_by_day(records.where(on_days(column, differing)), column), staged, column, compressed)
             for day in differing:
                 move_here = partial(rename, spark, day_folder(staged, column, day))
                 VersionedFolder(spark, day_folder(root, column, day)).replace(move_here)
