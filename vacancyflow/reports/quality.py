@@ -11,6 +11,7 @@ from vacancyflow.functions.text import experience_years
 from vacancyflow.functions.times import calendar_parts, iso_weekday, local_date, published_ts
 from vacancyflow.operators.cleaning import dedup_raw, derive_cleaned, failed_checks, record_fields, surviving_records
 from vacancyflow.operators.sightings import identified
+from vacancyflow.operators.skew import Lookup
 
 PROFILED_FIELDS = (
     "id",
@@ -96,12 +97,18 @@ def field_profile(raw: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> Da
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """The ids that one dump holds as differing records, with the top-level fields in which they differ.
 
-    Records are told apart by their full content. Only a hash of each field goes on to the second shuffle,
-    where it is compared with those of the same id and dump.
+    No record is shuffled. One hash of each row finds the few ids whose rows differ within a dump, and only these
+    rows are then compared by a hash of each field.
     """
-    fields = sorted(set(record_fields(raw)) - {"id"})
-    variants = identified(raw).groupBy(raw.columns).agg(F.count("*").alias("copies"))
-    hashed = variants.withColumns({name: content_hash([raw.schema[name]]) for name in fields})
+    fields, keys = sorted(set(record_fields(raw)) - {"id"}), ["dump_date", "id"]
+    rows = identified(raw)
+    digests = rows.select(*keys, content_hash(raw.schema.fields).alias("digest"))
+    mixed = digests.groupBy(*keys).agg(F.expr("min(digest) < max(digest) AS mixed")).where("mixed")
+    # A hash of the keys keeps the lookup small. An id that it lets in by chance has one variant and drops out below.
+    group = F.xxhash64(*keys)
+    hashes = rows.withColumns({name: content_hash([raw.schema[name]]) for name in raw.columns if name not in keys})
+    suspects = Lookup.of(mixed.select(group.alias("_group"))).matching(hashes.withColumn("_group", group))
+    hashed = suspects.groupBy(raw.columns).agg(F.count("*").alias("copies"))
     differing = ", ".join(f"IF(min(`{name}`) != max(`{name}`), '{name}', NULL)" for name in fields)
     groups = hashed.groupBy("dump_date", "id").agg(
         F.expr("sum(copies) AS row_count"),
