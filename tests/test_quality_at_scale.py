@@ -24,3 +24,13 @@ def test_conflicting_copies_are_found_without_shuffling_a_record(spark, capsys):
     assert tuples(quality.conflicting_copies(raw.withColumn("dump_date", F.lit(None).cast("date")))) == [
         (None, *row[1:]) for row in tuples(conflicts)
     ]
+
+
+def test_a_profile_takes_more_tasks_for_more_values_and_stays_exact(spark, capsys, monkeypatch):
+    monkeypatch.setattr(quality, "_VALUES_PER_TASK", 2, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    raw = raw_frame(session, [vacancy(id=str(n), name=[None, "", "a", "A", "😀a "][n % 5]) for n in range(100)])
+    profile = quality.field_profile(raw, ["id", "name"])
+    assert re.search(r"value#\d+, 100\), REPARTITION_BY_NUM", shuffled(profile, capsys))
+    assert tuples(profile) == [(MONDAY, "id", 100, 0, 0, 100, 2), (MONDAY, "name", 100, 20, 20, 4, 3)]

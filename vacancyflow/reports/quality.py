@@ -1,7 +1,9 @@
 """What the raw feed holds, and what the cleaning makes of it."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ PROFILED_FIELDS = (
     "published_at",
     "snippet.requirement",
 )
+# The values that one task of a profile is given, repeats included. This bounds its memory and changes no result.
+_VALUES_PER_TASK = 2_000_000
 
 
 def experience_labels(raw: DataFrame) -> DataFrame:
@@ -79,11 +83,34 @@ def cleaning_funnel(raw: DataFrame, rates: DataFrame) -> DataFrame:
     return days.selectExpr("*", "cleaned_rows / distinct_records AS kept_share")
 
 
+def _value_counts(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per `dump_date` and `place` among the fields, each `value` with its `copies`, in tasks of bounded size.
+
+    Spark's own combining would hold all the values that a task reads. Here they are combined batch by batch, which
+    is enough to thin out the common ones, and then dealt to as many tasks as their number asks for.
+    """
+    names = [f"value{place}" for place in range(len(fields))]
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, name in enumerate(names):
+                groups = pa.table(batch).group_by(["dump_date", name], use_threads=False)
+                found = groups.aggregate([([], "count_all")]).select(["dump_date", name, "count_all"])
+                placed = found.append_column("place", pa.repeat(pa.scalar(place, pa.int32()), len(found)))
+                yield from placed.rename_columns(["dump_date", "value", "copies", "place"]).to_batches()
+
+    texts = raw.select("dump_date", *(F.col(field).cast("string").alias(name) for field, name in zip(fields, names)))
+    day_type, keys = raw.schema["dump_date"].dataType.simpleString(), ["dump_date", "place", "value"]
+    values = texts.mapInArrow(combined, f"dump_date {day_type}, value string, copies bigint, place int")
+    needed = math.ceil(raw.count() * len(fields) / _VALUES_PER_TASK)
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, needed)
+    return values.repartition(tasks, *keys).groupBy(*keys).agg(F.sum("copies").alias("copies"))
+
+
 def field_profile(raw: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Per dump and text field: null, empty and distinct values, and the greatest length."""
     # The fields are numbered while they are shuffled, which keeps the key short.
-    values = raw.select("dump_date", F.posexplode(F.array(*fields)).alias("place", "value"))
-    counted = values.groupBy("dump_date", "place", "value").agg(F.count("*").alias("copies"))
+    counted = _value_counts(raw, fields)
     profile = counted.groupBy("dump_date", "place").agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
