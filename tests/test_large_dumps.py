@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests import plain_json
 from tests.builders import MONDAY, SHEET, as_json, tuples, vacancy
 from tests.test_json_files import layouts, store
+from vacancyflow import storage
 from vacancyflow.cli import main
 from vacancyflow.operators.dump_files import records_and_corrupt_dumps
 from vacancyflow.sources.files import read_cleaned, read_dump_parts
@@ -51,3 +52,16 @@ def test_merge_and_backfill_pool_large_and_small_dumps(spark, tmp_path):
     cleaned = read_cleaned(spark, f"{tmp_path}/cleaned", filed_by="dump_date")
     assert sorted(row.vacancy_id for row in cleaned.collect()) == list(range(20))
     assert tuples(spark.read.json(f"{tmp_path}/report"), "path") == [(f"file:{root}/west/{DUMP}",)]
+
+
+def test_a_large_dump_is_stored_only_as_read_and_as_cut(spark, tmp_path, monkeypatch):
+    stored, new_folder = [], storage.fresh_folder
+    monkeypatch.setattr(storage, "fresh_folder", lambda *given: stored.append(given[1]) or new_folder(*given))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    # Some splits begin inside a string, some deep in a record, and some hold no start of a record at all.
+    records = [{"id": n, "text": '{"[ ' * (n % 5 * 90), "more": [{"a": {}}] * (n % 3 * 70)} for n in range(15)]
+    parts = read_dump_parts(session, store(tmp_path, {DUMP: as_json(records)}), whole_dump_bytes=1000)
+    found = [record for (content,) in tuples(parts, "content") for record in json.loads(content)]
+    assert sorted(found, key=lambda it: it["id"]) == records
+    assert stored == ["json-fragments", "json-pieces"]

@@ -2,45 +2,76 @@
 
 A file is handled as fragments: rows (`uri`, `split`, `number`, `text`) whose texts, in the order of the two numbers,
 make up its content. Running totals of their quotes and brackets tell at which of them an element of the outer array
-begins. Fragments are joined into one piece per element, and each piece is validated on its own.
+begins. Fragments are joined into one piece per element, and each piece is validated on its own. What each split
+adds to the totals is found on numbers alone, so the text is shuffled only once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vacancyflow.functions.json_text import record_count, split_array
-from vacancyflow.operators.ranks import running_totals
 from vacancyflow.operators.skew import Lookup
 from vacancyflow.sources.listing import listed_paths, plain_path, scan_tree
-from vacancyflow.storage import Passes, store_pass
+from vacancyflow.storage import materialize, store_pass
 
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def cut_before_elements(fragments: DataFrame) -> DataFrame:
-    """Add each fragment's `piece` and the file's `last_piece`. One that opens an element begins a new piece."""
-    passes = Passes("json-fragments")
+def _before(name: str, window: WindowSpec) -> Column:
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(name)
 
-    def added_up(rows: DataFrame, name: str, weight: Column) -> DataFrame:
-        return running_totals(passes.store(rows.withColumn(name, weight)), ["uri"], "number", F.col("split"), [name])
+
+def with_nesting(fragments: DataFrame) -> DataFrame:
+    """Add a fragment's `quotes`, whether it `opens` with a brace, and the depth that it adds `outside` or `inside`.
+
+    That is, if it begins outside a string or inside one.
+    """
+
+    def depth(text: Column) -> Column:
+        bare = F.regexp_replace(text, '"[^"]*+"?', "")
+        return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
 
     unescaped = F.regexp_replace("text", r"(?s)\\.", "")
-    quoted = added_up(fragments, "quotes", F.regexp_count(unescaped, F.lit('"')))
-    in_string = F.col("quotes_before") % 2 == 1
-    bare = F.regexp_replace(F.concat(F.when(in_string, '"').otherwise(""), unescaped), '"[^"]*+"?', "")
-    nested = added_up(quoted, "depth", F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]")))
-    opens_element = ~in_string & (F.col("depth_before") == 1) & F.col("text").startswith("{")
-    numbered = added_up(nested, "cuts", opens_element.cast("int"))
-    return numbered.selectExpr(*fragments.columns, "cuts_before + cuts AS piece", "cuts_total AS last_piece")
+    quotes = F.octet_length(unescaped) - F.octet_length(F.replace(unescaped, F.lit('"')))
+    opens, inside = F.col("text").startswith("{"), depth(F.concat(F.lit('"'), unescaped))
+    return fragments.withColumns({"quotes": quotes, "opens": opens, "outside": depth(unescaped), "inside": inside})
 
 
-def judged_pieces(fragments: DataFrame) -> DataFrame:
-    """Per piece its `uri`, its `bytes`, and its `records` or null. A file is one array of objects if none is null.
+def _walked(measured: DataFrame) -> DataFrame:
+    """Given the `quotes_before` its split, add the `depth` that a fragment adds, and its `level` within the split.
 
-    A piece is completed to an array of its own, in which an empty object stands in for the rest of the file.
+    Only a fragment that opens an object has a level.
     """
+    in_split = Window.partitionBy("uri", "split").orderBy("number")
+    quoted = measured.withColumn("in_string", (F.col("quotes_before") + _before("quotes", in_split)) % 2 == 1)
+    nested = quoted.withColumn("depth", F.expr("IF(in_string, inside, outside)"))
+    return nested.withColumn("level", F.when(F.col("opens") & ~F.col("in_string"), _before("depth", in_split)))
+
+
+def _split_starts(measured: DataFrame) -> Lookup:
+    """Per split, the `quotes_before`, `depth_before` and `cuts_before` it, its `cuts` and the file's `last_piece`."""
+    keys, in_file = ["uri", "split"], Window.partitionBy("uri").orderBy("split")
+    quotes = measured.groupBy(*keys).agg(F.sum("quotes").alias("quotes"))
+    quotes = Lookup.of(quotes.select(*keys, _before("quotes", in_file).alias("quotes_before")))
+    walked = _walked(quotes.attach_to(measured.drop("text"), keys))
+    tallies = F.sum("depth").alias("depth"), F.count("*").alias("fragments")
+    levels = materialize(walked.groupBy(*keys, "quotes_before", "level").agg(*tallies))
+    depths = levels.groupBy(*keys, "quotes_before").agg(F.sum("depth").alias("depth"))
+    starts = depths.withColumn("depth_before", _before("depth", in_file)).drop("depth")
+    cuts = F.expr("sum(IF(depth_before + level = 1, fragments, 0)) AS cuts")
+    splits = starts.join(levels.select(*keys, "level", "fragments"), keys).groupBy(starts.columns).agg(cuts)
+    last_piece = F.sum("cuts").over(Window.partitionBy("uri"))
+    return Lookup.of(splits.withColumns({"cuts_before": _before("cuts", in_file), "last_piece": last_piece}))
+
+
+def _joined(fragments: DataFrame, *keys: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", "text")))["text"]
-    pieces = fragments.groupBy("uri", "piece", "last_piece").agg(F.array_join(in_order, "").alias("text"))
+    pieces = fragments.groupBy("uri", *keys, "piece", "last_piece").agg(F.array_join(in_order, "").alias("text"))
+    return pieces.drop(*keys)
+
+
+def _judged(pieces: DataFrame) -> DataFrame:
+    """A piece is completed to an array of its own, in which an empty object stands in for the rest of the file."""
     is_first, is_last = F.col("piece") == 0, F.col("piece") == F.col("last_piece")
     array = F.concat(F.when(is_first, "").otherwise("["), "text", F.when(is_last, "").otherwise("{}]"))
     counted = pieces.withColumns({"array": array, "size": record_count(array) - (~is_last).cast("int")})
@@ -48,6 +79,27 @@ def judged_pieces(fragments: DataFrame) -> DataFrame:
     return counted.select("uri", F.octet_length("text").alias("bytes"), records.alias("records"))
 
 
+def judged_pieces(fragments: DataFrame) -> DataFrame:
+    """Per piece its `uri`, its `bytes`, and its `records` or null. A file is one array of objects if none is null.
+
+    The fragments name their `piece` and the file's `last_piece`.
+    """
+    return _judged(_joined(fragments))
+
+
+def judged_elements(measured: DataFrame) -> DataFrame:
+    """For fragments `with_nesting`, the `judged_pieces` that a cut before each element of the outer array gives.
+
+    A piece that lies within one split is joined where the split is. Only those at its two ends move on.
+    """
+    in_split = Window.partitionBy("uri", "split").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    dealt = _split_starts(measured).attach_to(measured, ["uri", "split"]).repartition("uri", "split")
+    cuts = F.count_if(F.col("depth_before") + F.col("level") == 1).over(in_split)
+    numbered = _walked(dealt).withColumn("piece", F.col("cuts_before") + cuts)
+    is_inner = F.expr("cuts_before < piece AND piece < cuts_before + cuts")
+    return _judged(_joined(numbered.where(is_inner), "split").union(_joined(numbered.where(~is_inner))))
+
+
 def file_problems(scan: DataFrame, filled: DataFrame, damaged: DataFrame) -> DataFrame:
     """(`path`, `problem`, `damaged_lines`) of the `damaged` files, and of the blank ones: all that are not `filled`."""
     path = plain_path("uri").alias("path")
@@ -73,14 +125,17 @@ def split_arrays(scan: DataFrame) -> tuple[DataFrame, Lookup]:
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS number",
         "value",
+        "'{' || value AS text",
     )
-    parts = store_pass(parts, "json-fragments")
+    parts = store_pass(with_nesting(parts).drop("text"), "json-fragments")
     first = F.min(F.when(F.col("split") == 0, F.col("number"))).alias("first")
     is_filled = F.bool_or(F.col("value").rlike(r"[^ \t\r\n]")) | (F.sum(F.length("value")) < F.col("file_bytes"))
     files = Lookup.of(parts.groupBy("uri", "file_bytes").agg(first, is_filled.alias("filled")).where("filled"))
-    text = F.concat(F.when(F.col("number") == F.col("first"), "").otherwise("{"), "value").alias("text")
-    fragments = files.attach_to(parts.drop("file_bytes"), ["uri"]).select("uri", "split", "number", text)
-    pieces = store_pass(judged_pieces(cut_before_elements(fragments)), "json-pieces")
+    # No brace stood before a file's first fragment.
+    text, outside = F.expr("IF(opens, '{' || value, value)"), F.expr("IF(opens, outside, outside - 1)")
+    fragments = files.attach_to(parts.drop("file_bytes"), ["uri"]).withColumn("opens", F.expr("NOT number <=> first"))
+    fragments = fragments.withColumns({"text": text, "outside": outside}).drop("value", "first", "filled", "file_bytes")
+    pieces = store_pass(judged_elements(fragments), "json-pieces")
 
     # The reader drops a byte order mark, and a separator at the very end, which only the sizes give away.
     read = pieces.groupBy("uri").agg(F.expr("IF(bool_and(records IS NOT NULL), sum(bytes), NULL) AS bytes"))
@@ -93,7 +148,7 @@ def split_arrays(scan: DataFrame) -> tuple[DataFrame, Lookup]:
 class JsonArrays:
     """Like `JsonFiles`, for files that each hold one array, of any size: even a single line is read by many tasks.
 
-    That costs four shuffles of the text. A file that is not one well-formed array of objects gives no records.
+    That costs one shuffle of the text. A file that is not one well-formed array of objects gives no records.
     """
 
     def __init__(self, spark: SparkSession, path: str, names: str = "*.json"):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vacancyflow.functions.json_text import ANY_OBJECT, parse_strictly, record_count, split_array
 from vacancyflow.operators.skew import Lookup
-from vacancyflow.sources.json_arrays import cut_before_elements, file_problems, judged_pieces
+from vacancyflow.sources.json_arrays import file_problems, judged_elements, judged_pieces, with_nesting
 from vacancyflow.sources.listing import scan_tree
 from vacancyflow.storage import materialize, store_pass
 
@@ -70,7 +70,7 @@ class JsonFiles:
             return whole
         parts = large.select("uri", "split", "number", F.posexplode(F.split("text", r"(?=\{)")).alias("part", "text"))
         fragments = parts.select("uri", "split", F.struct("number", "part").alias("number"), "text")
-        return whole.union(judged_pieces(cut_before_elements(fragments)))
+        return whole.union(judged_elements(with_nesting(fragments)))
 
     def records(self) -> DataFrame:
         """Every `record` as JSON text, with all its fields and as often as the files hold it."""
