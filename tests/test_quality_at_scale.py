@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, raw_frame, tuples, vacancy
+from tests.builders import MONDAY, pay, raw_frame, tuples, vacancy
 from vacancyflow.reports import quality
 
 
@@ -34,3 +34,16 @@ def test_a_profile_takes_more_tasks_for_more_values_and_stays_exact(spark, capsy
     profile = quality.field_profile(raw, ["id", "name"])
     assert re.search(r"value#\d+, 100\), REPARTITION_BY_NUM", shuffled(profile, capsys))
     assert tuples(profile) == [(MONDAY, "id", 100, 0, 0, 100, 2), (MONDAY, "name", 100, 20, 20, 4, 3)]
+
+
+def test_the_funnel_tells_records_apart_in_every_field_without_shuffling_one(spark, rates, capsys):
+    snippets = [{"requirement": "a"}, {"requirement": "a"}, {"responsibility": "a"}, {}, None]
+    records = [vacancy(snippet=snippet) for snippet in snippets] + [vacancy(salary=pay(1, None)), vacancy(name=None)]
+    raw = raw_frame(spark, records)
+    funnel = quality.cleaning_funnel(raw, rates)
+    assert not re.search("(snippet|name|professional_roles)#", shuffled(funnel, capsys))
+    assert tuples(funnel) == [(MONDAY, 7, 6, 4, 1, 4 / 6)]
+
+    maps = "explode(array(map('a', 1, 'b', NULL), map('b', NULL, 'a', 1), map('a', NULL, 'b', 1)))"
+    with_maps = raw.withColumn("extra", F.expr(maps))
+    assert tuples(quality.cleaning_funnel(with_maps, rates)) == [(MONDAY, 21, 12, 8, 2, 4 / 6)]

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 FINGERPRINT_TYPE = "struct<high: bigint, low: bigint>"
 
@@ -16,6 +16,11 @@ def _leaves(path: str, kind: DataType, seed: int, depth: int = 0) -> list[str]:
     elif isinstance(kind, ArrayType):
         element = ", ".join(_leaves(f"element{depth}", kind.elementType, seed, depth + 1))
         inner = [f"size({path})", f"transform({path}, element{depth} -> xxhash64({seed}, {element}))"]
+    elif isinstance(kind, MapType):
+        key = f"key{depth}"
+        entry = _leaves(key, kind.keyType, seed, depth + 1) + _leaves(f"{path}[{key}]", kind.valueType, seed, depth + 1)
+        entries = f"transform(array_sort(map_keys({path})), {key} -> xxhash64({seed}, {', '.join(entry)}))"
+        inner = [f"size({path})", entries]
     else:
         inner = [path]
     return [f"{path} IS NULL", *inner]
