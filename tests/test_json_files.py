@@ -1,5 +1,6 @@
 """Raw JSON files give what a plain parser finds, however they are split. The damage in them is made on purpose."""
 
+import gzip
 import json
 import random
 import re
@@ -98,6 +99,34 @@ def test_one_large_file_is_read_by_several_tasks_without_a_shuffle(small_splits,
     assert not re.search(r"\bExchange|Python", capsys.readouterr().out)
 
 
+def test_small_files_are_read_once_to_judge_them_and_once_for_their_records(spark, tmp_path):
+    def bytes_read() -> int:
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    contents = {name: layouts()[name] + " " * 500_000 for name in ("pretty.json", "lines.json", "two arrays.json")}
+    folder = store(tmp_path, contents)
+    assert spark.read.text(folder).count()
+    before = bytes_read()
+    assert_read_like_a_plain_parser(JsonFiles(spark, folder), tmp_path, contents)
+    assert bytes_read() - before < 2.5 * sum(map(len, contents.values()))
+
+
+def test_small_and_large_files_make_one_batch(spark, tmp_path):
+    contents = dict(list(layouts().items())[:20])
+    assert len(contents["line each.json"]) < 1000 < len(contents["pretty.json"])
+    files = JsonFiles(spark, store(tmp_path, contents), whole_file_bytes=1000)
+    assert_read_like_a_plain_parser(files, tmp_path, contents)
+
+
+def test_marks_compression_nulls_and_repeats(spark, tmp_path):
+    contents = {"a": '\ufeff[\n{"id":null}\n]', "b": '\ufeff{"id":1}\r{"id":1}', "c": "\ufeff\n", "d": "null\n[null]"}
+    (tmp_path / "e.gz").write_bytes(gzip.compress(b'{"id":2}\n{cut'))
+    files = JsonFiles(spark, store(tmp_path, contents), names="*")
+    assert tuples(files.records()) == [('{"id":1}',), ('{"id":1}',), ('{"id":2}',), ('{"id":null}',)]
+    problems = [(Path(path).name, problem, lines) for path, problem, lines in tuples(files.problems())]
+    assert problems == [("c", "blank", 0), ("d", "damaged", 2), ("e.gz", "damaged", 1)]
+
+
 def test_an_array_on_one_line_is_split_too(small_splits, tmp_path):
     long = [{"id": n, "text": '}, {"Ж\\' * (n % 4), "more": [{"a": "]"}]} for n in range(200)]
     contents = layouts() | {"long.json": as_json(long), "brace.json": "{", "open end.json": "[{}]{"}

@@ -70,21 +70,17 @@ def _joined(fragments: DataFrame, *keys: str) -> DataFrame:
     return pieces.drop(*keys)
 
 
-def _judged(pieces: DataFrame) -> DataFrame:
-    """A piece is completed to an array of its own, in which an empty object stands in for the rest of the file."""
+def judged_pieces(pieces: DataFrame, *keep: str) -> DataFrame:
+    """Per piece its `uri`, its `bytes`, and its `records` or null. A file is one array of objects if none is null.
+
+    A row holds the whole `text` of a `piece` and names the file's `last_piece`; the columns in `keep` stay. A piece
+    is completed to an array of its own, in which an empty object stands in for the rest of the file.
+    """
     is_first, is_last = F.col("piece") == 0, F.col("piece") == F.col("last_piece")
     array = F.concat(F.when(is_first, "").otherwise("["), "text", F.when(is_last, "").otherwise("{}]"))
     counted = pieces.withColumns({"array": array, "size": record_count(array) - (~is_last).cast("int")})
     records = F.when(F.isnotnull("size"), F.slice(split_array(F.col("array")), 1, F.col("size")))
-    return counted.select("uri", F.octet_length("text").alias("bytes"), records.alias("records"))
-
-
-def judged_pieces(fragments: DataFrame) -> DataFrame:
-    """Per piece its `uri`, its `bytes`, and its `records` or null. A file is one array of objects if none is null.
-
-    The fragments name their `piece` and the file's `last_piece`.
-    """
-    return _judged(_joined(fragments))
+    return counted.select("uri", *keep, F.octet_length("text").alias("bytes"), records.alias("records"))
 
 
 def judged_elements(measured: DataFrame) -> DataFrame:
@@ -97,7 +93,7 @@ def judged_elements(measured: DataFrame) -> DataFrame:
     cuts = F.count_if(F.col("depth_before") + F.col("level") == 1).over(in_split)
     numbered = _walked(dealt).withColumn("piece", F.col("cuts_before") + cuts)
     is_inner = F.expr("cuts_before < piece AND piece < cuts_before + cuts")
-    return _judged(_joined(numbered.where(is_inner), "split").union(_joined(numbered.where(~is_inner))))
+    return judged_pieces(_joined(numbered.where(is_inner), "split").union(_joined(numbered.where(~is_inner))))
 
 
 def file_problems(scan: DataFrame, filled: DataFrame, damaged: DataFrame) -> DataFrame:
