competing_offers: shuffle offers by market once and count rivals in place

Symptom: Every offer became four range ends, which were shuffled again and again with their title and region to be counted, ranked, joined back and summed.
Evidence: the profiler on the large input (0.06 GB): 260 MB of shuffle written and 307 MB read in 24 stages, of which only 12 MB went to finding the distinct offers.
Fix: Offers are dealt out by market and ranked by windows where they land. A market of over 5,000 offers is split by employer, and such an employer by offer; only those take the two-level totals, through lookups that are measured before any broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 394 s, shuffle 2.62 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 319 -> 105 MB; at 6 GB of input CPU 1971 -> 1007 s, shuffle 14.59 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 218 MB; with hot keys, at 1 GB of input CPU 691 -> 425 s, shuffle 3.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 352 -> 138 MB.

@@ -16,6 +16,10 @@ from vacancyflow.storage import materialize
 EXPERIENCE_LEVELS = ("0", "1", "3", "6")
 # The standard rate of Russian personal income tax.
 INCOME_TAX_RATE = 0.13
+# A title and region with more offers is shared among tasks, as is an employer with more offers there.
+CROWDED_OFFERS = 5_000
+# Each offer becomes four rows after its shuffle, which Spark cannot foresee when it sizes the tasks.
+_OFFERS_PER_TASK = 10_000
 
 
 def at_publication_rate(raw: DataFrame, fixed_rates: DataFrame, dated_rates: DataFrame) -> DataFrame:
@@ -171,11 +175,45 @@ def by_normalized_title(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def competing_offers(raw: DataFrame) -> DataFrame:
+def _mark_crowded(offers: DataFrame, among: DataFrame, keys: list[str], limit: int, mark: str) -> DataFrame:
+    """Add `mark`, which is true where more than `limit` rows of `among` have the offer's `keys`, and otherwise null."""
+    crowded = among.groupBy(keys).count().where(F.col("count") > limit)
+    return join_lookup(offers, crowded.select(*keys, F.lit(True).alias(mark)), keys, "left")
+
+
+def _range_ends(offers: DataFrame) -> DataFrame:
+    """A row per `bound` of each offer and per `scope`: its employer's id, or the empty string for the whole market."""
+    scoped = offers.selectExpr("*", "explode(array('', employer_id)) AS scope")
+    return scoped.selectExpr("*", "stack(2, salary_from, 1, 0, salary_to, 0, 1) AS (bound, lows, highs)")
+
+
+def _ranks_across_tasks(ends: DataFrame, keys: list[str]) -> DataFrame:
+    """Per `bound` of a group, the group's `offers` and how many of them lie wholly `above` and `below` it."""
+    counts = materialize(ends.groupBy(*keys, "bound").agg(F.sum("lows").alias("lows"), F.sum("highs").alias("highs")))
+    return running_totals(counts, keys, "bound", amount_band("bound"), ["lows", "highs"]).selectExpr(
+        *keys, "bound", "lows_total AS offers", "lows_total - lows_before - lows AS above", "highs_before AS below"
+    )
+
+
+def _fill_ranks_in_place(ends: DataFrame, keys: list[str]) -> DataFrame:
+    """Count the ranks that are still null by a window: `offers`, `above` a high end and `below` a low one."""
+    # At one bound the low ends come first, so ranges that only touch overlap.
+    in_order = Window.partitionBy(keys).orderBy("bound", "highs")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offers = F.sum("lows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranks = {"offers": offers, "above": offers - F.sum("lows").over(so_far), "below": F.sum("highs").over(so_far)}
+    return ends.withColumns({name: F.coalesce(name, rank) for name, rank in ranks.items()})
+
+
+def competing_offers(raw: DataFrame, crowded_offers: int = CROWDED_OFFERS) -> DataFrame:
     """For each rouble offer, other employers' offers of that title and region: overlapping, higher and lower.
 
     No two offers are compared. Running totals over the range ends count what lies above or below an
     offer, once in its whole market and once among its employer's own offers, and the second is subtracted.
+
+    Offers are dealt out by market and counted where they land. A market of more than `crowded_offers` is dealt out
+    by employer, and such an employer by offer. The totals of what is thus split are looked up, so that bound does
+    not change the result.
     """
     low, high = F.col("salary.from"), F.col("salary.to")
     in_roubles = (F.col("salary.currency") == BASE_CURRENCY) & (low > 0) & (low <= high) & is_positive_finite(high)
@@ -183,19 +221,20 @@ def competing_offers(raw: DataFrame) -> DataFrame:
     offer = ["id", "employer_id", "vacancy_name", "region_name", "salary_from", "salary_to"]
     offers = materialize(rows.select("id", "employer.id", "name", "area.name", low, high).toDF(*offer).distinct())
 
-    # The scope is the employer's id, or the empty string for the whole market.
-    ends = offers.selectExpr("*", "explode(array('', employer_id)) AS scope").selectExpr(
-        "*", "stack(2, salary_from, 1, 0, salary_to, 0, 1) AS (bound, lows, highs)"
-    )
-    market = ["vacancy_name", "region_name", "scope"]
-    counts = materialize(ends.groupBy(*market, "bound").agg(F.sum("lows").alias("lows"), F.sum("highs").alias("highs")))
-    ranks = running_totals(counts, market, "bound", amount_band("bound"), ["lows", "highs"]).selectExpr(
-        *market, "bound", "lows_total AS offers", "lows_total - lows_before - lows AS above", "highs_before AS below"
-    )
-    signed = join_lookup(ends, ranks, [*market, "bound"]).selectExpr("*", "IF(scope = '', 1, -1) AS sign")
-    rivals = signed.groupBy(offer).agg(
-        F.expr("sum(sign * lows * offers) AS rivals"),
-        F.expr("sum(sign * highs * above) AS higher"),
-        F.expr("sum(sign * lows * below) AS lower"),
-    )
+    market = ["vacancy_name", "region_name"]
+    marked = _mark_crowded(offers, offers, market, crowded_offers, "big_market")
+    marked = _mark_crowded(marked, marked.where("big_market"), [*market, "employer_id"], crowded_offers, "big_employer")
+    split_ends = _range_ends(marked.where("big_market")).where("scope = '' OR big_employer")
+    ranks = _ranks_across_tasks(split_ends, [*market, "scope"])
+
+    part = F.when(F.col("big_employer"), F.hash(*offer)).when(F.col("big_market"), F.hash("employer_id"))
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, offers.count() // _OFFERS_PER_TASK)
+    dealt = marked.select(*offer, part.alias("part")).repartition(tasks, *market, "part")
+    looked_up = join_lookup(_range_ends(dealt), ranks, [*market, "scope", "bound"], "left")
+    ranked = _fill_ranks_in_place(looked_up, [*market, "part", "scope"])
+
+    sign, of_offer = F.expr("IF(scope = '', 1, -1)"), Window.partitionBy(*offer, "part")
+    terms = {"rivals": "lows * offers", "higher": "highs * above", "lower": "lows * below"}
+    summed = ranked.withColumns({name: F.sum(sign * F.expr(term)).over(of_offer) for name, term in terms.items()})
+    rivals = summed.where("scope = '' AND lows = 1")
     return rivals.selectExpr(*offer, "rivals - higher - lower AS overlapping", "higher", "lower")
