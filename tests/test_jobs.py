@@ -130,6 +130,25 @@ def test_reruns_and_single_days_give_what_one_fresh_run_gives(spark, rates, tmp_
     assert versions == {f"run_date={day}/version={n}": n for day, n in [(MONDAY, 1), (TUESDAY, 1), (TUESDAY, 2)]}
 
 
+def test_the_daily_chain_starts_no_task_per_day_to_list_its_folders(spark, rates, tmp_path):
+    session, threshold = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    session.conf.unset(threshold)
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    days, items = [MONDAY + timedelta(n) for n in range(37)], [vacancy(), vacancy(), vacancy(name=None), {}]
+    logged = [page(n, 0, 0, items, run_date=day) for n, day in enumerate(days)]
+    pages = pages_of(session, *logged, logged[0], page(99, 0, 0, body=None))
+    folders, target = daily.DailyFolders.under(str(tmp_path)), FolderTarget(str(tmp_path / "marts"))
+
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    marts = daily.run_days(pages, rates, folders, target)
+    assert sorted(tuples(marts, "run_date", "demand_count")) == [(day, 1) for day in days]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [stage for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage]
+    assert stages and len(days) not in [stage.numTasks for stage in stages]
+    assert session.conf.get(threshold, None) is None
+
+
 def test_numbers_keep_their_digits_and_a_dump_cannot_close_its_own_envelope(spark, tmp_path):
     exact = '{"a":12345678901234567890.5,"b":[1e400,-7,"1.5 \\" 2e999"],"c":"😀"}'
     # These dumps are malformed on purpose.

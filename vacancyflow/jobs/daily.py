@@ -15,6 +15,7 @@ from vacancyflow.jobs.ingestion import extract_dumps
 from vacancyflow.jobs.publishing import publish
 from vacancyflow.operators.cleaning import clean_records
 from vacancyflow.operators.marts import SALARY, salary_and_demand
+from vacancyflow.session import defaults
 from vacancyflow.sinks.files import land_raw, write_cleaned_days
 from vacancyflow.sinks.marts import MartTarget
 from vacancyflow.sources.files import read_cleaned, read_dumps, read_landed, stored_dates
@@ -24,6 +25,10 @@ log = logging.getLogger(__name__)
 
 DAY = "run_date"
 
+# Beyond 32 folders Spark lists a table by a job with a task for each, which the chain would pay at every stage.
+# The driver has just renamed the day folders into place one by one, so it may as well list them, up to this many.
+_LIST_DAYS_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 
 @dataclass(frozen=True)
 class DailyFolders:
@@ -78,9 +83,10 @@ def run_days(
         records = read_landed(spark, folders.landing, DAY, days)
         write_cleaned_days(clean_records(records, rates, per=[DAY]), folders.cleaned, DAY, days)
 
-    _run_stage("landing", land)
-    _run_stage("cleaning", clean)
-    cleaned = read_cleaned(spark, folders.cleaned, filed_by=DAY)
+    with defaults(spark, _LIST_DAYS_WITHOUT_A_JOB):
+        _run_stage("landing", land)
+        _run_stage("cleaning", clean)
+        cleaned = read_cleaned(spark, folders.cleaned, filed_by=DAY)
     latest = max(dumped)
     if latest in days:
         _run_stage("publishing", lambda: publish(cleaned.where(on_days(DAY, [latest])), target, [SALARY]))
